@@ -1,91 +1,134 @@
-"""JSON without coercion, on top of Spark's variant type.
+"""JSON without coercion. Every function here takes and returns the text of a Spark SQL expression.
 
 ``from_json`` reads the number 7 as the string "7", can't tell an absent member from a null one
-and ignores whatever follows the first value. Validating messages needs all three told apart.
-The readers below return null for a value of another type.
+and ignores whatever follows the first value. Validating messages needs all three told apart, and
+Spark's variant type keeps the first two distinctions. For the third, a text is parsed inside an
+array with a seal behind it, which is the second element only if the text was exactly one value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import secrets
+
+from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, MapType, StructType
+
+# A member name that no producer can know.
+SEAL = f"s{secrets.token_hex(4)}"
+
+# The path of the text's own value in the result of `parse_sealed`.
+DOCUMENT = "$[0]"
 
 MEMBERS = "map<string,variant>"
+STRICT_SYNTAX = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'columnNameOfCorruptRecord', 'misfit')"
+)
 
 # Everything up to and including the next -0.0 that stands outside a string.
 UP_TO_NEGATIVE_ZERO = r'\G(?:"(?:[^"\\]++|\\.)*+"|[^"-]++|-(?!0\.0++(?![\deE])))*+-0\.0++'
 
 
-def parse_object(text: Column) -> Column:
-    """The members of a JSON object as a map of variants; null for any other text.
-
-    An object that repeats a member name counts as broken, unless the session sets
-    ``spark.sql.variant.allowDuplicateKeys``.
-    """
+def parse_sealed(text: str) -> str:
+    """A variant in which the text's value lies at ``DOCUMENT``, provided ``holds_object``."""
     # A variant holds plain fractions as decimals, which have no negative zero. With an exponent
     # the number becomes a double and keeps its sign.
-    signed = F.when(
-        text.contains("-0.0"), F.regexp_replace(text, UP_TO_NEGATIVE_ZERO, "$0e0")
-    ).otherwise(text)
-    # The parser stops after one value. The text was exactly one value if its own hash, written
-    # behind it in an array, comes out as the second element.
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(
-        F.concat(F.lit("["), signed, F.lit(","), seal.cast("string"), F.lit("]"))
-    )
-    return F.when(
-        F.try_variant_get(sealed, "$[1]", "bigint") == seal,
-        F.try_variant_get(sealed, "$[0]", MEMBERS),
+    signed = f"regexp_replace({text}, r'{UP_TO_NEGATIVE_ZERO}', '$0e0')"
+    text = f"if(contains({text}, '-0.0'), {signed}, {text})"
+    return f"""try_parse_json(concat('[', {text}, ',{{"{SEAL}":1}}]'))"""
+
+
+def holds_object(sealed: str) -> str:
+    """Whether the text behind a result of ``parse_sealed`` was exactly one JSON object."""
+    return (
+        f"({at(sealed, f'$[1].{SEAL}')} IS NOT NULL "
+        f"AND {at(sealed, DOCUMENT, 'struct<>')} IS NOT NULL)"
     )
 
 
-def at(value: Column, path: str) -> Column:
-    """The nested value at a path such as ``$.geometry.coordinates[0]``."""
-    return F.try_variant_get(value, path, "variant")
+def parse_object(text: str) -> str:
+    """The members of a JSON object as a map of variants; null for any other text."""
+    members = at("sealed", DOCUMENT, MEMBERS)
+    return _let("sealed", parse_sealed(text), f"if({holds_object('sealed')}, {members}, NULL)")
+
 
+def parse_typed(text: str, members: str) -> str:
+    """A large JSON object as a struct; null for any other text. A value of another type is null.
 
-def as_object(value: Column) -> Column:
-    """An object as a map of variants."""
-    return F.try_variant_get(value, "$", MEMBERS)
+    ``members`` is DDL that nests structs, arrays and maps around ``double``, ``bigint`` and
+    ``variant``; declare strings as variants and read them with ``as_string``. A document that
+    fits is read by ``from_json``, which is several times faster. Only the others go by variant.
+    """
+    schema = StructType.fromDDL(f"struct<{members}>")
+    sealed = f"""concat('{{"items":[', {text}, ',{{"{SEAL}":1}}]}}')"""
+    envelope = f"items array<struct<{members}, {SEAL}: int>>, misfit string"
+    fits = f"quick.misfit IS NULL AND get(quick.items, 1).{SEAL} = 1"
+    fields = ", ".join(f"quick.items[0].`{name}` AS `{name}`" for name in schema.names)
+    conformed = f"if({holds_object('sealed')}, {_conform('sealed', DOCUMENT, schema)}, NULL)"
+    return _let(
+        "quick",
+        f"from_json({sealed}, '{envelope}', {STRICT_SYNTAX})",
+        f"if({fits} AND get(quick.items, 0) IS NOT NULL, struct({fields}), "
+        f"{_let('sealed', parse_sealed(text), conformed)})",
+    )
 
 
-def as_array(value: Column) -> Column:
-    """An array as an array of variants."""
-    return F.try_variant_get(value, "$", "array<variant>")
+def at(value: str, path: str = "$", data_type: str = "variant") -> str:
+    """The part of a variant at a path; null if it is absent."""
+    return f"try_variant_get({value}, '{path}', '{data_type}')"
 
 
-def as_string(value: Column) -> Column:
-    """A string. Every variant casts to text, but only a string casts to bytes."""
-    return F.try_variant_get(value, "$", "binary").cast("string")
+def as_string(value: str, path: str = "$") -> str:
+    """A string, or null. Every variant casts to text, but only a string casts to bytes."""
+    return f"string({at(value, path, 'binary')})"
 
 
-def as_number(value: Column) -> Column:
-    """A number as a double."""
-    is_coerced = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(~is_coerced, F.try_variant_get(value, "$", "double"))
+def as_number(value: str, path: str = "$") -> str:
+    """A number as a double, or null."""
+    is_coerced = f"schema_of_variant({at(value, path)}) IN ('STRING', 'BOOLEAN')"
+    return f"if({is_coerced}, NULL, {at(value, path, 'double')})"
 
 
-def as_integer(value: Column) -> Column:
-    """A whole number that fits 64 bits, however it is spelled."""
-    stored_as = F.schema_of_variant(value)
-    truncated = F.try_variant_get(value, "$", "bigint")
-    is_whole = (
-        (stored_as == "BIGINT")
-        | stored_as.like("DECIMAL(%,0)")
-        | ((stored_as == "DOUBLE") & (F.try_variant_get(value, "$", "double") == truncated))
+def as_integer(value: str, path: str = "$") -> str:
+    """A whole number that fits 64 bits, however it is spelled, or null."""
+    stored_as, truncated = f"schema_of_variant({at(value, path)})", at(value, path, "bigint")
+    return (
+        f"if({stored_as} = 'BIGINT' OR {stored_as} LIKE 'DECIMAL(%,0)' OR "
+        f"({stored_as} = 'DOUBLE' AND {at(value, path, 'double')} = {truncated}), "
+        f"{truncated}, NULL)"
     )
-    return F.when(is_whole, truncated)
 
 
-def type_name(value: Column) -> Column:
-    """The narrowest JSON Schema type of a value; null for an absent one."""
-    stored_as = F.schema_of_variant(value)
+def type_name(value: str) -> str:
+    """The narrowest JSON Schema type of a variant."""
     return (
-        F.when(stored_as == "STRING", "string")
-        .when(as_integer(value).isNotNull(), "integer")
-        .when(stored_as == "VOID", "null")
-        .when(stored_as == "BOOLEAN", "boolean")
-        .when(stored_as.startswith("ARRAY"), "array")
-        .when(stored_as.startswith("OBJECT"), "object")
-        .when(value.isNotNull(), "number")
+        f"CASE substring_index(schema_of_variant({value}), '<', 1) WHEN 'STRING' THEN 'string' "
+        "WHEN 'VOID' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array' "
+        f"WHEN 'OBJECT' THEN 'object' ELSE if({as_integer(value)} IS NULL, 'number', 'integer') END"
     )
+
+
+def _conform(value: str, path: str, wanted: DataType) -> str:
+    """A part of a variant as the wanted type, with null for each piece that has another."""
+    match wanted:
+        case StructType():
+            fields = ", ".join(
+                f"{_conform(value, f'{path}.{field.name}', field.dataType)} AS `{field.name}`"
+                for field in wanted
+            )
+            return f"if({at(value, path, 'struct<>')} IS NULL, NULL, struct({fields}))"
+        case ArrayType():
+            item = _conform("item", "$", wanted.elementType)
+            return f"transform({at(value, path, 'array<variant>')}, item -> {item})"
+        case MapType():
+            item = _conform("item", "$", wanted.valueType)
+            return f"transform_values({at(value, path, MEMBERS)}, (_, item) -> {item})"
+        case DoubleType():
+            return as_number(value, path)
+        case LongType():
+            return as_integer(value, path)
+    return at(value, path)
+
+
+def _let(name: str, costly: str, body: str) -> str:
+    """Evaluate an expression once, under a name. Spark would do so anew in each branch."""
+    return f"transform(array({costly}), {name} -> {body})[0]"

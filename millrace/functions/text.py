@@ -6,9 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode White_Space plus the separators U+001C to U+001F: what Python's str.split() splits on.
-WHITE_SPACE = (
-    r"\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-)
+# Naming the category Z, instead of listing its 19 characters, makes Java match many times faster.
+WHITE_SPACE = r"\t\n\x0B\f\r\x1C\x1D\x1E\x1F\x85\p{Z}"
 
 # How log lines, alerts and text keys spell a missing value.
 NULL_TEXT = "None"
@@ -21,7 +20,7 @@ def utf8(raw: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The non-empty pieces between white space, with case, punctuation and accents kept."""
-    return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0)
+    return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]++"), 0)
 
 
 def to_hex(raw: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import finite
-from millrace.functions.strict_json import as_number, as_object, as_string, at, parse_object
+from millrace.functions.strict_json import as_string, parse_typed
 from millrace.functions.times import millis, parse_rfc3339
 from millrace.market.series import PRICE_COLUMNS, PRICES
 from millrace.operators.records import OK, Member, Record, evaluate_once
@@ -22,46 +22,38 @@ BAR = Record(
     volume=Member("Volume", "number"),
 )
 
+POLLED = ("symbol", "bar_time", "poll_id", *PRICES)
 POLLED_BAR = f"symbol string, bar_time timestamp_ntz, poll_id bigint, {PRICE_COLUMNS}"
 
 # The feed's names for open, high, low, close and volume.
 FEED_NAMES = dict(zip(PRICES, "ohlcv"))
+ENTRY = ", ".join(["t: variant", *(f"{name}: double" for name in FEED_NAMES.values())])
+RESPONSE = f"bars: map<string, struct<{ENTRY}>>"
 
 # What a quarantine keeps of a rejected poll or entry.
-EVIDENCE = ("poll_id", "poller_id", "http_status", "symbol", "evidence")
+EVIDENCE = ("poll_id", "poller_id", "http_status", "symbol", "body")
 
 
 def polled_bars(polls: DataFrame) -> DataFrame:
     """One row per entry of every response, and one for each response that has no ``bars``.
 
-    The verdict is ``failed``, ``unreadable``, ``incomplete_bar`` or ok; a reject's JSON is kept
-    as ``evidence``. ``is_watched`` tells whether the poll asked for exactly that symbol.
+    The verdict is ``failed``, ``unreadable``, ``incomplete_bar`` or ok. ``is_watched`` tells
+    whether the poll asked for exactly that symbol.
     """
-    bars, is_complete = F.col("bars"), F.col("is_complete")
+    bars = F.col("bars")
     entries = (
         _with_bars(polls)
         .where(bars.isNull() | (F.size(bars) > 0))
-        .select(
-            "poll_id",
-            "poller_id",
-            "polled_at",
-            "http_status",
-            "watchlist",
-            F.when(bars.isNull(), F.col("body")).alias("body"),
-            F.explode_outer(bars).alias("symbol", "entry"),
-        )
+        .select(*polls.columns, F.explode_outer(bars).alias("symbol", "entry"))
         .withColumn("is_watched", F.array_contains("watchlist", F.col("symbol")))
-        .drop("watchlist")
     )
     verdict = (
-        F.when(is_complete, OK)
+        F.when(F.col("is_complete"), OK)
         .when(F.col("symbol").isNotNull(), "incomplete_bar")
         .when(F.col("http_status") == 200, "unreadable")
         .otherwise("failed")
     )
-    evidence = F.when(~is_complete, F.coalesce(F.to_json("entry"), "body"))
-    judged = _read_entry(entries).withColumns({"verdict": verdict, "evidence": evidence})
-    return judged.drop("body", "entry", "is_complete")
+    return _read_entry(entries).withColumn("verdict", verdict).drop("entry", "is_complete")
 
 
 def newest_bars(bars: DataFrame) -> DataFrame:
@@ -93,20 +85,20 @@ def feed_health(polls: DataFrame) -> DataFrame:
 
 def bar_messages(bars: DataFrame, time: Column, *headers: str) -> DataFrame:
     """Bars as messages that have the JSON record as both key and value."""
-    record = BAR.encode()
-    return as_messages(bars, time=time, key=record, value=record, headers=headers)
+    encoded, record = bars.withColumn("record", BAR.encode()), F.col("record")
+    return as_messages(encoded, time=time, key=record, value=record, headers=headers)
 
 
 def _with_bars(polls: DataFrame) -> DataFrame:
-    body = F.when(F.col("http_status") == 200, F.col("body"))
-    return evaluate_once(polls, bars=as_object(parse_object(body)["bars"]))
+    bars = F.expr(parse_typed("body", RESPONSE))["bars"]
+    return evaluate_once(polls, bars=F.when(F.col("http_status") == 200, bars))
 
 
 def _read_entry(entries: DataFrame) -> DataFrame:
     """Add the typed columns of an ``entry``, and whether it has them all."""
     entry = F.col("entry")
-    numbers = {name: finite(as_number(at(entry, f"$.{key}"))) for name, key in FEED_NAMES.items()}
-    stamped = entries.withColumn("bar_datetime", as_string(at(entry, "$.t")))
+    numbers = {name: finite(entry[key]) for name, key in FEED_NAMES.items()}
+    stamped = entries.withColumn("bar_datetime", F.expr(as_string("entry.t")))
     typed = evaluate_once(stamped, bar_time=parse_rfc3339(F.col("bar_datetime")), **numbers)
     all_present = " AND ".join(f"{name} IS NOT NULL" for name in ("bar_time", *PRICES))
     return typed.withColumn("is_complete", F.expr(all_present))

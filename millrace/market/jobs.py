@@ -8,11 +8,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import parse_rfc3339
-from millrace.market.feed import BAR, EVIDENCE, POLLED_BAR, bar_messages, newest_bars, polled_bars
+from millrace.market.feed import (
+    BAR,
+    EVIDENCE,
+    POLLED,
+    POLLED_BAR,
+    bar_messages,
+    newest_bars,
+    polled_bars,
+)
 from millrace.market.orders import ORDER_PARTITIONS, decode_orders, publish_orders
 from millrace.market.series import BAR_KEY, PRICE_COLUMNS, judge_bars, latest_revisions
 from millrace.market.strategy import Crossover, SignalRule, signals
 from millrace.operators.ordered import Slices, running_max
+from millrace.operators.records import accepted
 from millrace.sources.clock import Clock
 from millrace.sources.tables import BAR_POLLS
 from millrace.sources.topics import Topic, header
@@ -64,7 +73,7 @@ def keep_latest_bars(polls: DataFrame, job: Job) -> KeyedTable:
     def update(bars: DataFrame, batch_id: int) -> None:
         table.upsert(newest_bars(bars), batch_id)
 
-    job.run([job.screened("polls", polled_bars(polls), EVIDENCE, update)])
+    job.run([job.screened("polls", polled_bars(polls), EVIDENCE, update, POLLED)])
     return table
 
 
@@ -80,7 +89,9 @@ def merge_history(loads: DataFrame, job: Job) -> KeyedTable:
     def merge(bars: DataFrame, batch_id: int) -> None:
         history.upsert(corrected(bars), batch_id)
 
-    job.run([job.screened("loads", judge_bars(loads), loads.columns, merge)])
+    judged = judge_bars(loads)
+    merging = Step("history", accepted(judged).select(*history.columns), merge)
+    job.run([merging, job.quarantine("loads", judged, loads.columns)])
     return history
 
 
@@ -109,7 +120,8 @@ def _publishing(polls: DataFrame, job: Job, topic: Topic, watched_only: bool) ->
         messages = bar_messages(wanted, F.col("polled_at"), "poll_id")
         topic.append(messages, ["poll_id", "symbol"], batch_id)
 
-    return job.screened("polls", polled_bars(polls), EVIDENCE, publish)
+    needs = ["poll_id", "polled_at", "is_watched", *BAR.columns]
+    return job.screened("polls", polled_bars(polls), EVIDENCE, publish, needs)
 
 
 def _signalling(messages: DataFrame, job: Job, orders: Topic, rule: SignalRule) -> Step:
@@ -138,4 +150,5 @@ def _signalling(messages: DataFrame, job: Job, orders: Topic, rule: SignalRule)
 
 
 def _dispatching(orders: DataFrame, job: Job, log: BatchLog) -> Step:
-    return job.screened("orders", decode_orders(orders), orders.columns, log.append)
+    decoded = decode_orders(orders)
+    return job.screened("orders", decoded, orders.columns, log.append, log.schema.names)

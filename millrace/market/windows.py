@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import window_start
-from millrace.market.feed import EVIDENCE, POLLED_BAR, polled_bars
+from millrace.market.feed import EVIDENCE, POLLED, POLLED_BAR, polled_bars
 from millrace.market.series import BAR_KEY, PRICE_COLUMNS, latest_revisions, roll_up
 from millrace.operators.ordered import Slices, running_max
 from millrace.session import cached
@@ -43,7 +43,7 @@ def keep_window_bars(polls: DataFrame, job: Job, length: timedelta = WINDOW_LENG
         windows.upsert(roll_up(windowed(current), "window_start"), batch_id)
         history.append(bars, batch_id)
 
-    job.run([job.screened("polls", polled_bars(polls), EVIDENCE, update)])
+    job.run([job.screened("polls", polled_bars(polls), EVIDENCE, update, POLLED)])
     return windows
 
 
@@ -74,7 +74,8 @@ class ExpiringWindows:
 
     def run(self, polls: DataFrame) -> DataFrame:
         """Consume polls, and return all windows with whether each has ``expired``."""
-        self._job.run([self._job.screened("polls", polled_bars(polls), EVIDENCE, self._advance)])
+        bars, needs = polled_bars(polls), [*BAR_KEY, "poll_id", "volume"]
+        self._job.run([self._job.screened("polls", bars, EVIDENCE, self._advance, needs)])
         closed = self.expired.read().withColumn("expired", F.lit(True))
         return closed.unionByName(_totals(self._open.latest()).withColumn("expired", F.lit(False)))
 

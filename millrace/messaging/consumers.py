@@ -11,11 +11,13 @@ from millrace.functions.text import one_line
 from millrace.operators.records import Member, Record, decode_text
 from millrace.sources.tables import POSITION
 from millrace.sources.web import Transport, send_all, with_query
-from millrace.streaming.job import Job, Step
+from millrace.streaming.job import BatchWriter, Job, Step
 from millrace.streaming.outputs import BatchLog
 
 NUMBER = Record(value=Member("value", "integer", nullable=False))
 
+DEFAULT_SUFFIX = "YOLO"
+
 
 class TextLog:
     """A line per message in the text files ``lines``, and where each came from in ``entries``."""
@@ -35,7 +37,7 @@ class TextLog:
             self.lines.append(lines, batch_id)
             self.entries.append(lines, batch_id)
 
-        return self._job.screened("messages", decode_text(messages), messages.columns, write)
+        return _reading_texts(messages, self._job, write)
 
 
 def log_messages(messages: DataFrame, job: Job, prefix: str = "") -> TextLog:
@@ -63,11 +65,13 @@ def chain_stages(
             results = results.withColumn("result", stage(F.col("result")))
             output.append(results, batch_id)
 
-    job.run([job.screened("messages", decode_text(messages), messages.columns, forward)])
+    job.run([_reading_texts(messages, job, forward)])
     return outputs
 
 
-def forward_with_suffix(messages: DataFrame, job: Job, suffix: str = "YOLO") -> list[BatchLog]:
+def forward_with_suffix(
+    messages: DataFrame, job: Job, suffix: str = DEFAULT_SUFFIX
+) -> list[BatchLog]:
     """Two chained stages: the first passes each text on unchanged, the second appends a suffix."""
     stages = [lambda text: text, lambda text: F.concat(text, F.lit(suffix))]
     return chain_stages(messages, job, stages)
@@ -90,5 +94,11 @@ def fan_out(
         answered = send_all(addressed, transport, in_flight=in_flight)
         outcomes.append(answered.withColumnRenamed("http_status", "status_code"), batch_id)
 
-    job.run([job.screened("numbers", NUMBER.decode(messages), messages.columns, request)])
+    decoded = NUMBER.decode(messages)
+    job.run([job.screened("numbers", decoded, messages.columns, request, [*POSITION, "value"])])
     return outcomes
+
+
+def _reading_texts(messages: DataFrame, job: Job, write: BatchWriter) -> Step:
+    texts = decode_text(messages)
+    return job.screened("messages", texts, messages.columns, write, [*POSITION, "msg_time", "text"])

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.strict_json import as_string, parse_object, type_name
-from millrace.functions.text import utf8
+from millrace.functions.strict_json import parse_object, type_name
 from millrace.operators.records import OK, evaluate_once
 
 VERDICTS = ("not_object", "missing_member", "wrong_type", OK)
@@ -32,9 +31,8 @@ def schema_rules(registry: DataFrame) -> DataFrame:
     )
 
     def type_list(_: Column, declared: Column) -> Column:
-        one = as_string(declared["type"])
-        several = F.try_variant_get(declared["type"], "$", "array<string>")
-        listed = F.when(one.isNotNull(), F.array(one)).otherwise(several)
+        one, several = (declared["type"].try_cast(kind) for kind in ("string", "array<string>"))
+        listed = F.coalesce(several, F.when(one.isNotNull(), F.array(one)))
         with_integers = F.array_append(listed, "integer")
         return F.when(F.array_contains(listed, "number"), with_integers).otherwise(listed)
 
@@ -49,9 +47,14 @@ def schema_rules(registry: DataFrame) -> DataFrame:
     return F.broadcast(rules) if size <= BROADCAST_BYTES else rules
 
 
-def member_types(members: Column) -> Column:
+def members_of(raw: str) -> str:
+    """SQL for the members of the JSON object in some bytes; null if they hold anything else."""
+    return parse_object(f"try_validate_utf8(string({raw}))")
+
+
+def member_types(members: str) -> Column:
     """The shape of a parsed object: its members' names as ``key`` and types as ``value``."""
-    return F.map_entries(F.transform_values(members, lambda _, value: type_name(value)))
+    return F.expr(f"map_entries(transform_values({members}, (_, value) -> {type_name('value')}))")
 
 
 def verdict(shape: Column) -> Column:
@@ -78,7 +81,7 @@ def validate(messages: DataFrame, registry: DataFrame, subject: str) -> DataFram
     shaped = evaluate_once(
         messages.where(F.col("msg_value").isNotNull()),
         subject=F.lit(subject),
-        shape=member_types(parse_object(utf8(F.col("msg_value")))),
+        shape=member_types(members_of("msg_value")),
     )
     judged = shaped.join(newest, "subject").withColumn("verdict", verdict(F.col("shape")))
     schema_id = F.when(F.col("verdict") == OK, F.col("schema_id")).alias("schema_id")
@@ -104,7 +107,7 @@ def decode_framed(messages: DataFrame, registry: DataFrame, subject: str) -> Dat
     opened = evaluate_once(
         messages,
         schema_id=F.when(is_framed, named_id),
-        members=parse_object(utf8(F.substr(value, F.lit(FRAME_BYTES + 1)))),
+        members=F.expr(members_of(f"substr(msg_value, {FRAME_BYTES + 1})")),
     )
     outcome = (
         F.when(F.col("schema_id").isNull(), "bad_frame")
@@ -113,7 +116,7 @@ def decode_framed(messages: DataFrame, registry: DataFrame, subject: str) -> Dat
     )
     members = F.when(F.col("verdict") == OK, F.col("members")).alias("members")
     return (
-        opened.withColumn("shape", member_types(F.col("members")))
+        opened.withColumn("shape", member_types("members"))
         .join(schema_rules(registry.where(F.col("subject") == subject)), "schema_id", "left")
         .withColumn("verdict", outcome)
         .select(*messages.columns, "schema_id", "verdict", members)
@@ -126,7 +129,7 @@ def audit_versions(values: DataFrame, registry: DataFrame) -> DataFrame:
     Values are counted by shape first, so a value is parsed once however many versions there are.
     """
     rules = schema_rules(registry)
-    shape = member_types(parse_object(utf8(F.col("msg_value"))))
+    shape = member_types(members_of("msg_value"))
     shapes = (
         values.where(F.col("msg_value").isNotNull())
         .join(rules, "subject", "left_semi")

@@ -78,5 +78,6 @@ def keep_users(messages: DataFrame, job: Job) -> KeyedTable:
     def apply(changes: DataFrame, batch_id: int) -> None:
         users.upsert(last_changes(changes), batch_id)
 
-    job.run([job.screened("changes", user_changes(messages), messages.columns, apply)])
+    changes = user_changes(messages)
+    job.run([job.screened("changes", changes, messages.columns, apply, users.columns)])
     return users

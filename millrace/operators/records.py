@@ -7,8 +7,6 @@ reason for a reject, and leave it to the job to set rejects aside.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +71,13 @@ class Member:
     def __post_init__(self) -> None:
         if self.kind not in READERS:
             raise ValueError(f"member {self.name!r} has unknown kind {self.kind!r}")
+        if not self.name or set(self.name) & set("\"'\\?"):
+            raise ValueError(f"a variant path can't address the member name {self.name!r}")
+
+    @property
+    def path(self) -> str:
+        """Where the member lies in a parsed message."""
+        return f'{strict_json.DOCUMENT}["{self.name}"]'
 
 
 class Record:
@@ -88,32 +93,32 @@ class Record:
         The verdict is the first that applies of ``not_object``, ``missing_member`` and
         ``wrong_type``. Nothing is coerced, and undeclared members are ignored.
         """
-        found = F.col("_members")
-        typed, missing, mistyped = {}, [F.lit(False)], []
+        typed, kept, missing, mistyped = {}, {}, ["false"], []
         for column, member in self.members.items():
-            value = found[member.name]
-            typed[column] = READERS[member.kind](value)
+            raw = strict_json.at("_parsed", member.path)
+            typed[column] = F.expr(READERS[member.kind]("_parsed", member.path))
+            kept[column] = F.expr(f"if(verdict = '{OK}', `{column}`, NULL)")
+            # The variant is asked a second time only about members that came out null.
+            is_absent = f"(`{column}` IS NULL AND {raw} IS NULL)"
+            is_excused = f"is_variant_null({raw})" if member.nullable else "false"
+            mistyped.append(f"(`{column}` IS NULL AND {raw} IS NOT NULL AND NOT {is_excused})")
             if member.required:
-                missing.append(value.isNull())
+                missing.append(is_absent)
             else:
-                typed[column] = F.when(value.isNull(), member.default).otherwise(typed[column])
-            unread = F.col(column).isNull() & value.isNotNull()
-            mistyped.append(unread & ~F.is_variant_null(value) if member.nullable else unread)
-        verdict = (
-            F.when(found.isNull(), "not_object")
-            .when(reduce(or_, missing), "missing_member")
-            .when(reduce(or_, mistyped), "wrong_type")
-            .otherwise(OK)
+                takes_default = F.expr(f"verdict = '{OK}' AND {is_absent}")
+                kept[column] = F.when(takes_default, member.default).otherwise(kept[column])
+        verdict = F.expr(
+            f"CASE WHEN NOT {strict_json.holds_object('_parsed')} THEN 'not_object' "
+            f"WHEN {' OR '.join(missing)} THEN 'missing_member' "
+            f"WHEN {' OR '.join(mistyped)} THEN 'wrong_type' ELSE '{OK}' END"
         )
         judged = (
-            messages.withColumn("_members", strict_json.parse_object(utf8(F.col(source))))
+            messages.withColumn("_text", utf8(F.col(source)))
+            .withColumn("_parsed", F.expr(strict_json.parse_sealed("_text")))
             .withColumns(typed)
             .withColumn("verdict", verdict)
-            .drop("_members")
         )
-        is_ok = F.col("verdict") == OK
-        kept = {column: F.when(is_ok, F.col(column)) for column in self.columns}
-        return evaluate_once(judged, verdict=F.col("verdict"), **kept)
+        return evaluate_once(judged, verdict=F.col("verdict"), **kept).drop("_text", "_parsed")
 
     def encode(self) -> Column:
         """The record's columns as JSON text. Null, NaN and infinity are written as null."""

@@ -11,13 +11,14 @@ from millrace.operators.records import accepted
 from millrace.pages import sessions
 from millrace.pages.views import (
     PAGE_VIEW,
+    VIEW_ORDER,
     VISIT_PAUSE,
     add_window_counts,
     sliding_counts,
     view_counts,
 )
 from millrace.sources.topics import Topic, republish
-from millrace.streaming.job import Job, Step
+from millrace.streaming.job import BatchWriter, Job, Step
 from millrace.streaming.upserts import KeyedTable, span_of
 
 
@@ -51,7 +52,7 @@ def count_recent_views(
     def add(views: DataFrame, batch_id: int) -> None:
         windows.upsert(sliding_counts(views, length, slide), batch_id)
 
-    job.run([job.screened("views", PAGE_VIEW.decode(messages), messages.columns, add)])
+    _consume(messages, job, add, ["page_id", "msg_time"])
     return windows
 
 
@@ -65,7 +66,7 @@ def rekey_views(messages: DataFrame, job: Job, member: str = "id", partitions: i
     def forward(views: DataFrame, batch_id: int) -> None:
         republish(views.withColumn("msg_key", F.col(columns[member])), topic, batch_id)
 
-    job.run([job.screened("views", PAGE_VIEW.decode(messages), messages.columns, forward)])
+    _consume(messages, job, forward, [*VIEW_ORDER, "msg_value", columns[member]])
     return topic
 
 
@@ -84,5 +85,9 @@ def keep_sessions(messages: DataFrame, job: Job, pause: timedelta = VISIT_PAUSE)
         pieces = sessions.session_fragments(views, pause)
         table.upsert(sessions.session_changes(known, pieces, pause), batch_id)
 
-    job.run([job.screened("views", PAGE_VIEW.decode(messages), messages.columns, merge)])
+    _consume(messages, job, merge, [*VIEW_ORDER, *PAGE_VIEW.columns])
     return sessions.describe_sessions(table.read())
+
+
+def _consume(messages: DataFrame, job: Job, write: BatchWriter, needs: list[str]) -> None:
+    job.run([job.screened("views", PAGE_VIEW.decode(messages), messages.columns, write, needs)])

@@ -5,3 +5,27 @@ a streaming job runs it over the whole input in a new folder under ``spark.check
 returns what the job stored. The ``*_sql`` modules state the same results independently, in
 DuckDB's SQL; the tests hold the plans to them.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+DOMAINS = ("words", "pages", "quakes", "market", "telemetry", "messaging")
+
+
+def all_plans() -> dict[str, Plan]:
+    """Every plan by its name."""
+    modules = [importlib.import_module(f"{__name__}.{domain}") for domain in DOMAINS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

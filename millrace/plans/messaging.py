@@ -127,7 +127,7 @@ def framed_record_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = TOPIC_MESSAGES.read_in(spark, data_dir).where(F.col("topic") == "users_framed")
     decoded = registry.decode_framed(messages, _registry(spark, data_dir), "users")
     rejected(decoded).drop("members").write.parquet(scratch_folder(spark, "framed_rejects"))
-    names = [as_string(F.col("members")[name]).alias(name) for name in users.USER.columns]
+    names = [F.expr(as_string(f"members.{name}")).alias(name) for name in users.USER.columns]
     return decoded.select(*POSITION, "schema_id", "verdict", *names)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.geo import location_key, split_location_key
-from millrace.operators.records import accepted, rejected
+from millrace.operators.records import rejected
 from millrace.quakes import feed, jobs, locations, polls, reports
 from millrace.quakes.hotspots import Hotspots, located
 from millrace.quakes.intensity import estimate_intensity
@@ -31,14 +31,14 @@ ALERT_ENDPOINT = "http://alerts.example/quakes"
 
 def geojson_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed record per feature of every readable feed response."""
-    responses = feed.read_responses(QUAKE_POLLS.read_in(spark, data_dir))
-    return feed.flatten(responses, ["event_id", *QUAKE.columns]).drop("feature")
+    recorded = QUAKE_POLLS.read_in(spark, data_dir)
+    return feed.flatten(feed.read_responses(recorded, ["event_id", *QUAKE.columns]))
 
 
 def last_per_poll(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of the last feature of every response that has one."""
-    responses = feed.read_responses(QUAKE_POLLS.read_in(spark, data_dir))
-    return feed.last_features(responses, QUAKE.columns).select("poll_id", *QUAKE.columns)
+    recorded = QUAKE_POLLS.read_in(spark, data_dir)
+    return feed.last_features(feed.read_responses(recorded, QUAKE.columns))
 
 
 def poll_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +165,7 @@ def quake_intensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accepted(QUAKE.decode(QUAKE_MESSAGES.read_in(spark, data_dir)))
+    return locations.decode_records(QUAKE_MESSAGES.read_in(spark, data_dir))
 
 
 def _new_sql_table(job: Job) -> tuple[Database, str]:

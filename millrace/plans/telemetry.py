@@ -76,6 +76,16 @@ def in_flight_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.in_flight_peaks(TELEMETRY.read_in(spark, data_dir))
 
 
+def named_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fleet's totals of the application's own counters and of the business KPI."""
+    return reports.named_counters(TELEMETRY.read_in(spark, data_dir))
+
+
+def rebalance_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each worker's assignment outcomes, and its rebalances that are running or recovering."""
+    return reports.rebalance_status(TELEMETRY.read_in(spark, data_dir))
+
+
 def rebalance_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rebalance of each worker, with how far it got and how long it took."""
     return reports.rebalance_episodes(TELEMETRY.read_in(spark, data_dir))

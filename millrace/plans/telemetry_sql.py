@@ -155,6 +155,26 @@ SELECT worker_id, gauge, max(level) AS peak, first(seq ORDER BY level DESC, seq)
 FROM levels GROUP BY ALL
 """
 
+NAMED_COUNTERS = f"""
+WITH {CALLS}
+SELECT 'metrics_by_name' AS metric, item_name AS name, sum(coalesce(n, 1))::BIGINT AS total
+FROM calls WHERE kind = 'count' AND item_name IS NOT NULL GROUP BY item_name
+UNION ALL
+SELECT 'kpi', NULL, count(*) FROM calls WHERE kind = 'customer_hit' GROUP BY kind
+"""
+
+REBALANCE_STATUS = f"""
+WITH {CALLS}
+SELECT worker_id, count(*) FILTER (kind = 'assignment_completed') AS assignments_completed,
+       count(*) FILTER (kind = 'assignment_error') AS assignment_errors,
+       count(*) FILTER (kind = 'rebalance_start') - count(*) FILTER (kind = 'rebalance_return')
+           AS rebalancing,
+       count(*) FILTER (kind = 'rebalance_return') - count(*) FILTER (kind = 'rebalance_end')
+           AS recovering
+FROM calls WHERE kind SIMILAR TO 'rebalance_(start|return|end)|assignment_(completed|error)'
+GROUP BY worker_id
+"""
+
 REBALANCE_EPISODES = f"""
 WITH {CALLS},
 starts AS (

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.records import decode_text
+from millrace.session import scratch_folder
+from millrace.sources.files import Location
 from millrace.sources.tables import COUNT_REQUESTS, DOCUMENTS, POSITION, POSTS
 from millrace.streaming.job import Job
 from millrace.words import counts, jobs
@@ -28,7 +30,7 @@ def word_count_app(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every count request, from a stored table of the posts' word counts."""
-    table = jobs.count_table(Job.scratch(spark, "word_count_lookup"))
+    table = jobs.count_table(Location(spark, scratch_folder(spark, "word_counts")))
     table.upsert(counts.word_counts(_posts(spark, data_dir)), batch_id=0)
     return counts.answer_requests(COUNT_REQUESTS.read_in(spark, data_dir), table.read())
 

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.strict_json import as_integer, parse_object
+from millrace.functions.strict_json import parse_typed
 from millrace.functions.times import MILLISECOND, epoch_millis, from_epoch_micros
 from millrace.quakes.feed import flatten, newest_revisions, read_responses
 from millrace.session import cached
@@ -35,7 +35,7 @@ class EventService:
         """
         tasks = slices.sparkSession.sparkContext.defaultParallelism
         counted = self._ask(slices.repartition(tasks, *SLICE), "count")
-        expected = as_integer(parse_object(F.col("body"))["count"])
+        expected = F.expr(parse_typed("body", "count: bigint"))["count"]
         offsets = F.sequence(F.lit(1), F.greatest("expected", F.lit(1)), F.lit(self.page_size))
         pages = (
             counted.where(F.col("http_status") == 200)
@@ -105,16 +105,18 @@ class Backfill:
 
     def _land(self, batch_id: int) -> None:
         """Store the events of the slices that came whole, and then mark those slices."""
-        responses = read_responses(self._responses.read_batch(batch_id))
+        columns = ["time_ms", "mag", "place"]
+        stored = self._responses.read_batch(batch_id)
+        responses = read_responses(stored, ["event_id", "updated_ms", *columns])
         whole = (
-            responses.groupBy(*SLICE, "expected")
+            read_responses(stored)
+            .groupBy(*SLICE, "expected")
             .agg(F.sum(F.array_size("features")).alias("received"))
             .where(F.col("received") == F.col("expected"))
         )
-        columns = ["time_ms", "mag", "place"]
         with cached(whole):
             features = (
-                flatten(responses, ["event_id", "updated_ms", *columns], keep=[*SLICE, "offset"])
+                flatten(responses, keep=[*SLICE, "offset"])
                 .where(F.col("time_ms").between(F.col("start_ms"), F.col("end_ms") - 1))
                 .join(whole, list(SLICE), "left_semi")
                 .withColumns({"poll_id": F.col("offset"), "slice_start": _time("start_ms")})

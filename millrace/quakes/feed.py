@@ -7,82 +7,77 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.strict_json import (
-    as_array,
-    as_integer,
-    as_number,
-    as_string,
-    at,
-    parse_object,
-)
+from millrace.functions.strict_json import as_string, parse_typed
 from millrace.operators.records import OK, evaluate_once
 
-# The columns of a feature: where each lies in the GeoJSON, and its type.
-FEATURE_FIELDS = {
-    "event_id": ("$.id", as_string),
-    "title": ("$.properties.title", as_string),
-    "place": ("$.properties.place", as_string),
-    "event_type": ("$.properties.type", as_string),
-    "mag": ("$.properties.mag", as_number),
-    "mag_type": ("$.properties.magType", as_string),
-    "time_ms": ("$.properties.time", as_integer),
-    "updated_ms": ("$.properties.updated", as_integer),
-    "alert": ("$.properties.alert", as_string),
-    "cdi": ("$.properties.cdi", as_number),
-    "tsunami": ("$.properties.tsunami", as_integer),
-    "longitude": ("$.geometry.coordinates[0]", as_number),
-    "latitude": ("$.geometry.coordinates[1]", as_number),
-    "depth_km": ("$.geometry.coordinates[2]", as_number),
+# Our columns for a feature's properties: the name of each in the feed, and how it is parsed.
+PROPERTIES = {
+    "title": ("title", "variant"),
+    "place": ("place", "variant"),
+    "event_type": ("type", "variant"),
+    "mag": ("mag", "double"),
+    "mag_type": ("magType", "variant"),
+    "time_ms": ("time", "bigint"),
+    "updated_ms": ("updated", "bigint"),
+    "alert": ("alert", "variant"),
+    "cdi": ("cdi", "double"),
+    "tsunami": ("tsunami", "bigint"),
 }
+COORDINATES = ("longitude", "latitude", "depth_km")
+COORDINATES_LATITUDE_FIRST = ("latitude", "longitude", "depth_km")
 
 # Of two features with one id, the greater in these columns is the newer; null is lowest.
 REVISION = ("updated_ms", "poll_id", "feature_no")
 
 
-def read_responses(polls: DataFrame) -> DataFrame:
-    """Add each response's ``features`` and the verdict ``failed``, ``unreadable`` or ok."""
+def read_responses(
+    polls: DataFrame, names: Sequence[str] = ("time_ms",), latitude_first: bool = False
+) -> DataFrame:
+    """Add each response's ``features`` and the verdict ``failed``, ``unreadable`` or ok.
+
+    Only the named fields of a feature are parsed: ``event_id``, properties and coordinates.
+    Whatever is absent or of another type is null. GeoJSON puts the longitude first;
+    ``latitude_first`` serves feeds, and stored results, that take it the other way around.
+    """
+    coordinates = COORDINATES_LATITUDE_FIRST if latitude_first else COORDINATES
+    properties = ", ".join("`{}`: {}".format(*PROPERTIES[n]) for n in names if n in PROPERTIES)
+    parts = {
+        "id: variant": "event_id" in names,
+        f"properties: struct<{properties}>": properties,
+        "geometry: struct<coordinates: array<double>>": set(names) & set(coordinates),
+    }
+    members = f"features: array<struct<{', '.join(part for part in parts if parts[part])}>>"
+
+    def field(name: str) -> str:
+        if name == "event_id":
+            return as_string("feature.id")
+        if name in coordinates:
+            return f"get(feature.geometry.coordinates, {coordinates.index(name)})"
+        feed_name, parsed_as = PROPERTIES[name]
+        value = f"feature.properties.`{feed_name}`"
+        return as_string(value) if parsed_as == "variant" else value
+
+    fields = ", ".join(f"{field(name)} AS {name}" for name in names)
+    parsed = parse_typed("body", members)
+    features = F.expr(f"transform({parsed}.features, feature -> struct({fields}))")
     succeeded = F.col("http_status").eqNullSafe(200)
-    features = as_array(parse_object(F.when(succeeded, F.col("body")))["features"])
     verdict = (
         F.when(~succeeded, "failed").when(F.col("features").isNull(), "unreadable").otherwise(OK)
     )
-    return evaluate_once(polls, features=features).withColumn("verdict", verdict)
-
-
-def feature_columns(
-    feature: Column, names: Sequence[str], latitude_first: bool = False
-) -> dict[str, Column]:
-    """Typed columns of a feature; whatever is absent or of another type is null.
-
-    GeoJSON puts the longitude first. ``latitude_first`` serves feeds, and stored results, that
-    take the coordinates the other way around.
-    """
-    swapped = {"latitude": "longitude", "longitude": "latitude"} if latitude_first else {}
-    fields = {name: FEATURE_FIELDS[swapped.get(name, name)] for name in names}
-    return {name: read(at(feature, path)) for name, (path, read) in fields.items()}
+    return evaluate_once(polls, features=F.when(succeeded, features)).withColumn("verdict", verdict)
 
 
-def flatten(
-    responses: DataFrame,
-    names: Sequence[str],
-    keep: Sequence[str] = ("poll_id",),
-    latitude_first: bool = False,
-) -> DataFrame:
-    """One row per ``feature``, with its position as ``feature_no`` and the named columns."""
+def flatten(responses: DataFrame, keep: Sequence[str] = ("poll_id",)) -> DataFrame:
+    """One row per feature, with its position as ``feature_no`` and its fields."""
     exploded = responses.select(*keep, F.posexplode("features").alias("feature_no", "feature"))
-    return exploded.withColumns(feature_columns(F.col("feature"), names, latitude_first))
+    return exploded.select(*keep, "feature_no", "feature.*")
 
 
-def last_features(
-    responses: DataFrame, names: Sequence[str], latitude_first: bool = False
-) -> DataFrame:
-    """The responses that have a feature, with the named columns of their last one."""
-    last = F.try_element_at("features", F.lit(-1))
-    return (
-        responses.where(F.array_size("features") > 0)
-        .withColumns(feature_columns(last, names, latitude_first))
-        .drop("features")
-    )
+def last_features(responses: DataFrame, keep: Sequence[str] = ("poll_id",)) -> DataFrame:
+    """One row per response that has a feature, with the fields of its last one."""
+    last = F.try_element_at("features", F.lit(-1)).alias("feature")
+    chosen = responses.where(F.array_size("features") > 0).select(*keep, last)
+    return chosen.select(*keep, "feature.*")
 
 
 def newest_revisions(features: DataFrame, names: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -94,5 +89,5 @@ def newest_revisions(features: DataFrame, names: Sequence[str], *aggregates: Col
 
 def events(polls: DataFrame, *names: str) -> DataFrame:
     """The distinct events in recorded polls. Only the named columns are extracted and shuffled."""
-    features = flatten(read_responses(polls), ["event_id", "updated_ms", *names])
+    features = flatten(read_responses(polls, ["event_id", "updated_ms", *names]))
     return newest_revisions(features, names).select("event_id", *names)

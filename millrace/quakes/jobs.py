@@ -127,31 +127,34 @@ def keep_catalog(polls: DataFrame, job: Job) -> KeyedTable:
         return feed.newest_revisions(features, CATALOG_FIELDS, first_poll)
 
     catalog = job.table("catalog", CATALOG, ["event_id"], combine=newest)
-    nameless = job.log("features_without_id", "poll_id bigint, feature_no int, feature string")
+    nameless = job.log("features_without_id", CATALOG)
 
     def merge(responses: DataFrame, batch_id: int) -> None:
-        features = feed.flatten(responses, ["event_id", *CATALOG_FIELDS])
-        without_id = features.where(F.col("event_id").isNull())
-        nameless.append(without_id.withColumn("feature", F.to_json("feature")), batch_id)
-        catalog.upsert(newest(features.withColumn("first_poll_id", F.col("poll_id"))), batch_id)
+        features = feed.flatten(responses).withColumn("first_poll_id", F.col("poll_id"))
+        nameless.append(features.where(F.col("event_id").isNull()), batch_id)
+        catalog.upsert(newest(features), batch_id)
 
-    job.run([job.screened("polls", feed.read_responses(polls), polls.columns, merge)])
+    responses = feed.read_responses(polls, ["event_id", *CATALOG_FIELDS])
+    job.run([job.screened("polls", responses, polls.columns, merge, ["poll_id", "features"])])
     return catalog
 
 
 def _publishing(polls: DataFrame, job: Job, topic: Topic, latitude_first: bool) -> Step:
+    stamp = ["poll_id", "host_time", "host_zone"]
+
     def publish(responses: DataFrame, batch_id: int) -> None:
-        records = feed.last_features(responses, QUAKE.columns, latitude_first)
+        records = feed.last_features(responses, keep=stamp).withColumn("record", QUAKE.encode())
         messages = as_messages(
             with_utc(records, "polled_at", F.col("host_time")),
             time=F.coalesce("polled_at", "host_time"),
-            key=QUAKE.encode(),
-            value=QUAKE.encode(),
+            key=F.col("record"),
+            value=F.col("record"),
             headers=["poll_id"],
         )
         topic.append(messages, ["poll_id"], batch_id)
 
-    return job.screened("polls", feed.read_responses(polls), polls.columns, publish)
+    responses = feed.read_responses(polls, QUAKE.columns, latitude_first)
+    return job.screened("polls", responses, polls.columns, publish, [*stamp, "features"])
 
 
 def _deliveries(job: Job) -> BatchLog:
@@ -178,7 +181,8 @@ def _alerting(messages: DataFrame, job: Job, transport: Transport, endpoint: str
             raise RuntimeError(f"{tally['undelivered']} alerts could not be delivered")
         deliveries.append(pushed, batch_id)
 
-    return job.screened("alerts", QUAKE.decode(messages), messages.columns, push)
+    decoded = QUAKE.decode(messages)
+    return job.screened("alerts", decoded, messages.columns, push, [*POSITION, "title"])
 
 
 def _snapshot_table(database: Database, name: str) -> SnapshotTable:

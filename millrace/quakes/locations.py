@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import carry_forward
-from millrace.operators.records import Member, Record
+from millrace.operators.records import Member, Record, accepted
 from millrace.session import materialize
 from millrace.sources.files import Location
 from millrace.streaming.outputs import DividedLog
@@ -29,6 +29,11 @@ LOCATION = ("latitude", "longitude")
 DAILY_SNAPSHOT = "snapshot_date date, latitude double, longitude double, occurrence bigint"
 
 
+def decode_records(messages: DataFrame) -> DataFrame:
+    """The messages that hold a well-formed record, with its columns."""
+    return accepted(QUAKE.decode(messages))
+
+
 def location_counts(records: DataFrame, *by: str) -> DataFrame:
     """Records per exact coordinate pair, for a table or a stream. Spark groups -0.0 with 0.0."""
     return records.groupBy(*by, *LOCATION).agg(F.count("*").alias("occurrence"))

@@ -62,10 +62,11 @@ def coverage_gaps(polls: DataFrame) -> DataFrame:
 
 def publication_audit(polls: DataFrame) -> DataFrame:
     """The events that publishing only each response's last feature misses or repeats."""
-    responses = read_responses(polls).withColumn("last_no", F.array_size("features") - 1)
+    responses = read_responses(polls, ["event_id", "mag"])
+    responses = responses.withColumn("last_no", F.array_size("features") - 1)
     published = F.col("times_published")
     return (
-        flatten(responses, ["event_id", "mag"], keep=["poll_id", "last_no"])
+        flatten(responses, keep=["poll_id", "last_no"])
         .where(F.col("event_id").isNotNull())
         .groupBy("event_id")
         .agg(

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import epoch_millis, from_epoch_micros
+from millrace.session import settings_under
+
+SETTING_PREFIX = "spark.millrace.broker."
 
 LOGIN_MODULES = {
     "PLAIN": "org.apache.kafka.common.security.plain.PlainLoginModule",
@@ -32,6 +35,13 @@ class Broker:
     mechanism: str = "PLAIN"
     certificates: str | None = None
 
+    @classmethod
+    def configured(cls, spark: SparkSession) -> Broker | None:
+        """The broker that the ``spark.millrace.broker.*`` settings describe, if any."""
+        settings = settings_under(spark, SETTING_PREFIX)
+        tls = settings.pop("tls", "false").lower() == "true"
+        return cls(tls=tls, **settings) if "servers" in settings else None
+
     def options(self) -> dict[str, str]:
         """The connector's options for this cluster. ``certificates`` is a PEM file to trust."""
         protocol = "SSL" if self.tls else "PLAINTEXT"

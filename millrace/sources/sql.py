@@ -13,7 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.session import scratch_folder
+from millrace.session import scratch_folder, settings_under
 from millrace.sources.files import Location
 
 SETTING_PREFIX = "spark.millrace.database."
@@ -55,11 +55,7 @@ class Database:
     @classmethod
     def configured(cls, spark: SparkSession) -> Database | None:
         """The database that the ``spark.millrace.database.*`` settings describe, if any."""
-        properties = {
-            key.removeprefix(SETTING_PREFIX): value
-            for key, value in spark.conf.getAll.items()
-            if key.startswith(SETTING_PREFIX)
-        }
+        properties = settings_under(spark, SETTING_PREFIX)
         return cls(spark, properties.pop("url"), properties) if "url" in properties else None
 
     def query(self, statement: str, *values: object) -> list[tuple]:

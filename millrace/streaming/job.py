@@ -10,11 +10,12 @@ from datetime import timedelta
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from millrace.functions.times import MILLISECOND
-from millrace.operators.records import accepted, rejected
+from millrace.operators.records import OK, rejected
 from millrace.session import cached, is_local, scratch_folder
 from millrace.sources.files import Location
 from millrace.sources.kafka import Broker, KafkaTopic
@@ -123,17 +124,27 @@ class Job:
         return Step(f"{name}_rejects", rejects, log.append)
 
     def screened(
-        self, name: str, decoded: DataFrame, keep: Sequence[str], write: BatchWriter
+        self,
+        name: str,
+        decoded: DataFrame,
+        keep: Sequence[str],
+        write: BatchWriter,
+        needs: Sequence[str],
     ) -> Step:
-        """A step that decodes each batch once, quarantines its rejects and writes the rest."""
-        set_aside = self.quarantine(name, decoded, keep).write
+        """A step that decodes each batch once, quarantines its rejects and writes the rest.
+
+        ``write`` gets the columns that it ``needs``; the others are cached for rejects only.
+        """
+        reject = F.when(F.col("verdict") != OK, F.struct(*keep, "verdict")).alias("_reject")
+        rows = decoded.select(*needs, reject)
+        quarantine = self.log(f"{name}_rejects", rows.schema["_reject"].dataType)
 
         def screen(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
-                set_aside(rejected(batch), batch_id)
-                write(accepted(batch), batch_id)
+                quarantine.append(batch.dropna(subset="_reject").select("_reject.*"), batch_id)
+                write(batch.where(F.col("_reject").isNull()).drop("_reject"), batch_id)
 
-        return Step(name, decoded, screen)
+        return Step(name, rows, screen)
 
     def run(self, *stages: Sequence[Step]) -> None:
         """Run stages of steps, each stage reading what those before it write.

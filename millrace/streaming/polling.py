@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import EPOCH, millis, moment
+from millrace.operators.ordered import Slices, running_count
+from millrace.session import materialize_counted
 from millrace.sources.clock import Clock, Ticks
 from millrace.sources.tables import Table
 from millrace.sources.web import Transport, send_all
@@ -16,8 +18,8 @@ from millrace.streaming.job import Job
 from millrace.streaming.outputs import BatchLog
 from millrace.streaming.timers import on_ticks
 
-# A poll's id is its time in milliseconds followed by six digits of its poller's id.
-POLLER_IDS = 1_000_000
+# A poll's id is its time in milliseconds followed by six digits for its poller's place.
+MAX_POLLERS = 1_000_000
 
 
 def record_polls(
@@ -35,14 +37,15 @@ def record_polls(
     ``ask`` gets the pollers with a ``tick_time`` and adds the ``url`` and any columns of its own.
     Failed polls are recorded too, so that audits can find what they left uncovered.
     """
-    in_range = F.col("poller_id").between(0, POLLER_IDS - 1).eqNullSafe(True)
-    if not pollers.where(~in_range).isEmpty():
-        raise ValueError(f"poller ids must lie between 0 and {POLLER_IDS - 1}")
+    pollers, count = materialize_counted(pollers)
+    if count >= MAX_POLLERS:
+        raise ValueError(f"one job runs fewer than {MAX_POLLERS} pollers")
+    numbered = Slices.fit(pollers, [], ["poller_id"], count).running(pollers, place=running_count())
     log = job.log(table.name, f"{table.schema}, error string")
-    poll_id = millis(F.col("tick_time") - moment(EPOCH)) * POLLER_IDS + F.col("poller_id")
+    poll_id = millis(F.col("tick_time") - moment(EPOCH)) * MAX_POLLERS + F.col("place")
 
     def poll(ticks: Ticks, batch_id: int) -> None:
-        requests = ask(ticks.repeat(pollers)).withColumn("poll_id", poll_id)
+        requests = ask(ticks.repeat(numbered)).withColumn("poll_id", poll_id)
         log.append(send_all(requests, transport), batch_id)
 
     job.run([on_ticks(job, table.name, clock, interval, poll)])

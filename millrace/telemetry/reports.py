@@ -19,7 +19,7 @@ from millrace.telemetry.callbacks import (
     prefixed,
     stream_label,
 )
-from millrace.telemetry.catalog import IN_FLIGHT
+from millrace.telemetry.catalog import IN_FLIGHT, NAMED_COUNTS
 
 SEND_OUTCOMES = {
     "send_initiated": "attempts",
@@ -137,6 +137,36 @@ def in_flight_peaks(telemetry: DataFrame) -> DataFrame:
     )
 
 
+def rebalance_status(telemetry: DataFrame) -> DataFrame:
+    """Per worker, its assignments by outcome and how many rebalances are running or recovering."""
+    kinds = (*REBALANCE_KINDS, "assignment_completed")
+    started, returned, ended, failed, completed = (F.count_if(is_kind(kind)) for kind in kinds)
+    return (
+        callbacks(telemetry, kinds, "worker_id")
+        .groupBy("worker_id")
+        .agg(
+            completed.alias("assignments_completed"),
+            failed.alias("assignment_errors"),
+            (started - returned).alias("rebalancing"),
+            (returned - ended).alias("recovering"),
+        )
+    )
+
+
+def named_counters(telemetry: DataFrame) -> DataFrame:
+    """The fleet's total of each application counter, and of the KPI, whose name is null."""
+    is_named = is_kind("count")
+    return (
+        callbacks(telemetry, ["count", "customer_hit"], "item_name", "n")
+        .where(~is_named | F.col("item_name").isNotNull())
+        .groupBy(
+            F.when(is_named, NAMED_COUNTS.name).otherwise("kpi").alias("metric"),
+            F.when(is_named, F.col("item_name")).alias("name"),
+        )
+        .agg(F.sum(F.coalesce(F.when(is_named, F.col("n")), F.lit(1))).alias("total"))
+    )
+
+
 def rebalance_episodes(telemetry: DataFrame) -> DataFrame:
     """Each rebalance of each worker, from its start up to the next: how far it got, how fast."""
 

@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 from millrace.functions.text import words
 from millrace.operators import frequent
 from millrace.operators.records import decode_text
+from millrace.sources.files import Location
 from millrace.streaming.job import Job, Step
 from millrace.streaming.upserts import KeyedTable
 from millrace.words.counts import word_counts
 
 
-def count_table(job: Job) -> KeyedTable:
+def count_table(folder: Location) -> KeyedTable:
     """The table in which ``count_words`` keeps its counts."""
-    return job.table("word_counts", "word string, n bigint", ["word"])
+    return KeyedTable(folder, "word string, n bigint", ["word"])
 
 
 def count_words(posts: DataFrame, job: Job) -> KeyedTable:
     """Keep a running count of every word, upserting the counts that each batch changes."""
-    texts, counts = decode_text(posts), count_table(job)
+    texts, counts = decode_text(posts), count_table(job.output("word_counts"))
     counting = Step("word_counts", word_counts(texts), counts.upsert, mode="update")
     job.run([counting, job.quarantine("posts", texts, posts.columns)])
     return counts
