@@ -1,12 +1,14 @@
-"""Comparing a DataFrame with the result of DuckDB's SQL over the same tables."""
+"""Independent results to hold DataFrames to, and the comparisons with them."""
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 SPARK_TYPES = {
@@ -58,6 +60,32 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
         assert_same_rows(frame, result.fetchall())
 
 
+def assert_dense_offsets(topic: DataFrame) -> None:
+    """Each partition's offsets run from 0 without holes or repeats."""
+    offsets = defaultdict(list)
+    for partition, offset in rows_of(topic.select("partition_no", "msg_offset")):
+        offsets[partition].append(offset)
+    assert offsets and all(sorted(found) == list(range(len(found))) for found in offsets.values())
+
+
+def assert_one_partition_each(topic: DataFrame, *key: str) -> None:
+    """Messages that are equal in some columns share a partition."""
+    assert topic.select(*key, "partition_no").distinct().count() == (
+        topic.select(*key).distinct().count()
+    )
+
+
+def exact_page_rank(nodes: Iterable, links: Iterable[tuple], damping: float = 0.85) -> dict:
+    """The limit of the random walk, from a dense linear system."""
+    place = {node: number for number, node in enumerate(nodes)}
+    flow = np.zeros((len(place), len(place)))
+    for source, target, weight in links:
+        flow[place[target], place[source]] += weight
+    flow[:, flow.sum(axis=0) == 0] = 1
+    step = np.eye(len(place)) - damping * flow / flow.sum(axis=0)
+    return dict(zip(place, np.linalg.solve(step, np.full(len(place), (1 - damping) / len(place)))))
+
+
 def _order(row: tuple) -> tuple:
     """Sorts by the exact columns first, so that rounding can't pair up the wrong rows."""
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
