@@ -20,7 +20,7 @@ def utf8(raw: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The non-empty pieces between white space, with case, punctuation and accents kept."""
-    return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]++"), 0)
+    return F.array_remove(F.split(text, f"[{WHITE_SPACE}]"), "")
 
 
 def to_hex(raw: Column) -> Column:

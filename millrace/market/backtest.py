@@ -11,11 +11,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millrace.market.series import BAR_KEY, judge_bars, price_series, symbol_slices
+from millrace.market.series import Series, judge_bars, usable_bars
 from millrace.market.strategy import Crossover, SignalRule
 from millrace.operators.joins import carry_forward
 from millrace.operators.ordered import Slices, last_seen, running_max, running_product, running_sum
-from millrace.operators.records import accepted, rejected
+from millrace.operators.records import rejected
 from millrace.session import materialize, materialize_measured
 
 TRADE = (
@@ -60,15 +60,12 @@ class Backtest:
     @classmethod
     def of_bars(cls, bars: DataFrame, rule: SignalRule, account: Account = Account()) -> Backtest:
         """Trade a rule on each symbol's whole history."""
-        return cls.of_series(price_series(bars), symbol_slices(bars), rule, account)
+        return cls.of_series(Series.of_loads(bars), rule, account)
 
     @classmethod
-    def of_series(
-        cls, series: DataFrame, slices: Slices, rule: SignalRule, account: Account
-    ) -> Backtest:
-        """Trade a rule on each of the series that the keys of the slices tell apart."""
-        fills = slices.reusable(_fills(series, slices, rule))
-        slices = slices.within("variant")
+    def of_series(cls, series: Series, rule: SignalRule, account: Account) -> Backtest:
+        """Trade a rule on each series by itself."""
+        fills, slices = series.slices.within("variant").refit(_fills(series, rule))
         is_trade = F.col("side") != 0
         at_open, at_close = (
             F.struct(F.col("bar_time").alias("time"), F.col(price).alias("price"))
@@ -139,7 +136,7 @@ class Backtest:
         )
 
 
-def _fills(series: DataFrame, slices: Slices, rule: SignalRule) -> DataFrame:
+def _fills(series: Series, rule: SignalRule) -> DataFrame:
     """Per variant, the bars that follow a signal, and each slice's last bar for its close."""
 
     def mark(bars: DataFrame, window: WindowSpec) -> DataFrame:
@@ -151,12 +148,11 @@ def _fills(series: DataFrame, slices: Slices, rule: SignalRule) -> DataFrame:
             }
         )
 
-    prices = series.select(*slices.keys, "bar_time", "open_price", "close_price")
     return (
-        slices.trailing(prices, rule.history + 1, mark)
-        .select(*prices.columns, "is_last", F.posexplode("sides").alias("variant", "side"))
+        series.scan(["open_price", "close_price"], rule.history + 1, mark)
+        .select("*", F.posexplode("sides").alias("variant", "side"))
         .where((F.col("side") != 0) | F.col("is_last"))
-        .drop("is_last")
+        .select(*series.slices.keys, "variant", "bar_time", "side", "open_price", "close_price")
     )
 
 
@@ -187,9 +183,8 @@ def walk_forward(bars: DataFrame, grid: Crossover, account: Account = Account())
     """
     day = F.col("bar_time").cast("date")
     half_year = F.make_date(F.year(day), F.when(F.month(day) > 6, 7).otherwise(1), F.lit(1))
-    slices = Slices.fit(bars.withColumn("half", half_year), ["symbol", "half"], ["bar_time"])
-    series = price_series(bars).withColumn("half", half_year)
-    outcomes = Backtest.of_series(series, slices, grid, account).outcomes()
+    series = Series.of_loads(bars.withColumn("half", half_year), "half")
+    outcomes = Backtest.of_series(series, grid, account).outcomes()
 
     # A symbol now has one row per half-year and pair, however many bars it has.
     best_first = Window.partitionBy("symbol", "half").orderBy(
@@ -221,8 +216,7 @@ def equity_curve(
     Equities are carried forward and summed afresh for each date. Adding up their changes would
     be cheaper, but one symbol's rise and fall would wipe out the digits of all the others.
     """
-    usable = accepted(judge_bars(bars)).select(*BAR_KEY)
-    dates = usable.select(F.col("bar_time").cast("date").alias("trade_date")).distinct()
+    dates = usable_bars(bars).select(F.col("bar_time").cast("date").alias("trade_date")).distinct()
     dates, calendar = materialize_measured(dates, first=F.min("trade_date"), days=F.count("*"))
     steps = Backtest.of_bars(bars, rule, account).steps.where(F.col("variant") == 0)
 
@@ -250,6 +244,6 @@ def equity_curve(
             (F.count("*") * float(account.cash)).alias("invested"),
         )
     )
-    by_date = Slices.fit(dates, [], ["trade_date"], calendar["days"])
+    curve, by_date = Slices.fit(dates, [], ["trade_date"], calendar["days"]).refit(curve)
     peak = running_max(F.greatest("equity", "invested"))
-    return by_date.running(by_date.reusable(curve), peak_equity=peak).drop("invested")
+    return by_date.running(curve, peak_equity=peak).drop("invested")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import clamp
 from millrace.functions.times import moment
-from millrace.market.series import BAR_KEY, moving_average, price_series, symbol_slices
+from millrace.market.series import BAR_KEY, Series, moving_average
 from millrace.operators.linear import LinearModel, fit_logistic
 from millrace.session import materialize
 from millrace.sources.files import Location
@@ -50,10 +50,9 @@ def examples(bars: DataFrame) -> DataFrame:
             .withColumn("example", F.lag("own").over(window))
         )
 
-    closes = price_series(bars).select(*BAR_KEY, "close_price")
     return (
-        symbol_slices(bars)
-        .trailing(closes, SLOW, describe)
+        Series.of_loads(bars)
+        .scan(["close_price"], SLOW, describe)
         .where(F.col("example").isNotNull())
         .select(
             "symbol",

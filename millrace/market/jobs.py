@@ -18,7 +18,7 @@ from millrace.market.feed import (
     polled_bars,
 )
 from millrace.market.orders import ORDER_PARTITIONS, decode_orders, publish_orders
-from millrace.market.series import BAR_KEY, PRICE_COLUMNS, judge_bars, latest_revisions
+from millrace.market.series import BAR_KEY, PRICE_COLUMNS, Series, judge_bars, latest_revisions
 from millrace.market.strategy import Crossover, SignalRule, signals
 from millrace.operators.ordered import Slices, running_max
 from millrace.operators.records import accepted
@@ -134,15 +134,15 @@ def _signalling(messages: DataFrame, job: Job, orders: Topic, rule: SignalRule)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         # Bars from the state have no poll id, which sorts them before all new ones.
-        bars = batch.unionByName(recent.latest(before=batch_id), allowMissingColumns=True)
+        bars = batch.unionByName(recent.read(before=batch_id), allowMissingColumns=True)
         bars, slices = Slices.stage(bars, ["symbol"], ["poll_id", "bar_time"])
-        series = slices.reusable(
+        kept, slices = slices.refit(
             slices.running(bars, clock=running_max(F.col("bar_time")).before())
             .where(F.col("clock").isNull() | (F.col("bar_time") > F.col("clock")))
             .drop("clock")
         )
-        publish_orders(signals(series, slices, rule), orders, batch_id)
-        recent.append(series.withColumn("age", age).where(F.col("age") <= rule.history), batch_id)
+        publish_orders(signals(Series(kept, slices), rule), orders, batch_id)
+        recent.store(kept.withColumn("age", age).where(F.col("age") <= rule.history), batch_id)
 
     time = parse_rfc3339(F.col("bar_datetime")).alias("bar_time")
     closes = BAR.decode(messages).select("symbol", time, header("poll_id", "long"), "close_price")

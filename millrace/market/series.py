@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import finite, is_positive
-from millrace.operators.ordered import Slices
+from millrace.operators.ordered import Slices, WindowLogic, greatest_revisions
 from millrace.operators.records import OK
 
 PRICES = ("open_price", "high_price", "low_price", "close_price", "volume")
@@ -23,20 +26,41 @@ def judge_bars(bars: DataFrame) -> DataFrame:
 
 def latest_revisions(bars: DataFrame, revision: str) -> DataFrame:
     """One row per symbol and time: that of the greatest revision. Equal revisions are copies."""
-    # Picking each number by itself keeps the aggregate in a hash table; a struct would be sorted.
-    picked = [F.max_by(name, revision).alias(name) for name in PRICES]
-    return bars.groupBy(*BAR_KEY).agg(F.max(revision).alias(revision), *picked)
+    return greatest_revisions(bars.select(*BAR_KEY, revision, *PRICES), BAR_KEY, revision)
+
+
+def usable_bars(bars: DataFrame) -> DataFrame:
+    """The loaded rows that may enter a series. An unusable correction displaces nothing."""
+    return bars.where(is_positive(F.col("open_price")) & is_positive(F.col("close_price")))
 
 
 def price_series(bars: DataFrame) -> DataFrame:
-    """Each symbol's usable bars, with corrections applied. An unusable row displaces nothing."""
-    usable = bars.where(is_positive(F.col("open_price")) & is_positive(F.col("close_price")))
-    return latest_revisions(usable, "bar_id")
+    """Each symbol's usable bars, with corrections applied."""
+    return latest_revisions(usable_bars(bars), "bar_id")
+
+
+@dataclass(frozen=True)
+class Series:
+    """The bars of many series, ready to be scanned along time.
+
+    The keys of the slices tell the series apart. If ``revision`` is given, a time may have
+    several rows, and that of the greatest revision counts.
+    """
+
+    bars: DataFrame
+    slices: Slices
+    revision: str | None = None
 
+    @classmethod
+    def of_loads(cls, bars: DataFrame, *pieces: str) -> Series:
+        """A series per symbol from loaded bars, or one per symbol and further columns."""
+        return cls(usable_bars(bars), Slices.fit(bars, ["symbol", *pieces], ["bar_time"]), "bar_id")
 
-def symbol_slices(bars: DataFrame) -> Slices:
-    """Slices for scans along each symbol's time. Raw bars serve as well as their series."""
-    return Slices.fit(bars, ["symbol"], ["bar_time"])
+    def scan(self, prices: Sequence[str], history: int, compute: WindowLogic) -> DataFrame:
+        """Apply window logic to some price columns, looking at most ``history`` bars back."""
+        revisions = [] if self.revision is None else [self.revision]
+        narrow = self.bars.select(*self.slices.keys, *self.slices.order, *prices, *revisions)
+        return self.slices.trailing(narrow, history, compute, self.revision).drop(*revisions)
 
 
 def moving_average(window: WindowSpec, period: int) -> Column:
@@ -51,8 +75,7 @@ def moving_averages(bars: DataFrame, **periods: int) -> DataFrame:
     def add_averages(series: DataFrame, window: WindowSpec) -> DataFrame:
         return series.withColumns({name: moving_average(window, n) for name, n in periods.items()})
 
-    closes = price_series(bars).select(*BAR_KEY, "close_price")
-    return symbol_slices(bars).trailing(closes, max(periods.values()), add_averages)
+    return Series.of_loads(bars).scan(["close_price"], max(periods.values()), add_averages)
 
 
 def roll_up(series: DataFrame, period: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import clamp
-from millrace.operators.ordered import Slices
+from millrace.market.series import Series
 
 # Closes are compared as exact decimals with four places. A close too large for the type is held
 # at the limit, where it still outweighs any real price, instead of failing the job.
@@ -88,11 +88,11 @@ class Crossover:
         )
 
 
-def signals(series: DataFrame, slices: Slices, rule: SignalRule) -> DataFrame:
+def signals(series: Series, rule: SignalRule) -> DataFrame:
     """The bars on which the first variant of a rule signals, with the ``action`` buy or sell."""
     side = F.col("signals")[0]
     return (
-        slices.trailing(series, rule.history, rule.add_signals)
+        series.scan(["close_price"], rule.history, rule.add_signals)
         .where(side != 0)
         .withColumn("action", F.when(side > 0, "buy").otherwise("sell"))
         .drop("signals")

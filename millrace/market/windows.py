@@ -19,6 +19,8 @@ WINDOW_LENGTH = timedelta(seconds=10)
 WINDOW_EXPIRY = timedelta(seconds=60)
 WINDOW_KEY = ("symbol", "window_start")
 
+BEFORE_ALL_POLLS = -(2**63)
+
 
 def keep_window_bars(polls: DataFrame, job: Job, length: timedelta = WINDOW_LENGTH) -> KeyedTable:
     """Keep one bar per symbol and window, made of the latest revision of each polled bar.
@@ -55,7 +57,8 @@ class ExpiringWindows:
     Polls must arrive in the order of their ids; of a bar's sightings the first counts.
 
     A window is appended to ``expired_windows`` once. Only bars of open windows are kept as state,
-    and ``late_bars`` counts, per symbol and batch, the sightings that came after expiry.
+    and ``late_bars`` counts, per symbol and batch, the bars that came after expiry. With
+    nothing left to compare it to, a bar that a later batch repeats after expiry is late as well.
     """
 
     def __init__(
@@ -77,30 +80,32 @@ class ExpiringWindows:
         bars, needs = polled_bars(polls), [*BAR_KEY, "poll_id", "volume"]
         self._job.run([self._job.screened("polls", bars, EVIDENCE, self._advance, needs)])
         closed = self.expired.read().withColumn("expired", F.lit(True))
-        return closed.unionByName(_totals(self._open.latest()).withColumn("expired", F.lit(False)))
+        return closed.unionByName(_totals(self._open.read()).withColumn("expired", F.lit(False)))
 
     def _advance(self, bars: DataFrame, batch_id: int) -> None:
-        has_expired = F.col("clock") >= F.col("window_start") + self._lifetime
+        # Bars from the state have no poll id, which puts them before all new ones.
+        turn = F.coalesce("poll_id", F.lit(BEFORE_ALL_POLLS))
+        firsts, slices = Slices.stage(
+            bars.unionByName(self._open.read(before=batch_id), allowMissingColumns=True)
+            .groupBy(*BAR_KEY)
+            .agg(F.min(turn).alias("turn"), F.min_by("volume", turn).alias("volume")),
+            ["symbol"],
+            ["turn", "bar_time"],
+        )
         clock = running_max(F.col("bar_time"))
-        start = window_start(F.col("bar_time"), self._length).alias("window_start")
-        # Bars from the state have no poll id, which sorts them before all new ones.
-        sightings = bars.select(*BAR_KEY, "poll_id", "volume", start).unionByName(
-            self._open.latest(before=batch_id), allowMissingColumns=True
+        clocked = slices.running(firsts, clock_then=clock, clock_now=clock.overall())
+        end_of_life = F.col("window_start") + self._lifetime
+        fate = (
+            F.when(F.col("clock_then") >= end_of_life, "late")
+            .when(F.col("clock_now") >= end_of_life, "expired")
+            .otherwise("open")
         )
-        slices = Slices.fit(sightings, ["symbol"], ["poll_id", "bar_time"])
-        so_far = slices.running(sightings, clock=clock).withColumn("is_late", has_expired)
-        # The greatest clock from a bar onwards is the symbol's clock after the batch.
-        at_end = slices.running(so_far, reverse=True, clock=running_max(F.col("clock")))
-        with cached(at_end.withColumn("has_expired", has_expired)) as judged:
-            late = judged.where("is_late").groupBy("symbol").agg(F.count("*").alias("late_bars"))
-            self.late.append(late, batch_id)
-            firsts = (
-                judged.where(~F.col("is_late"))
-                .groupBy(*WINDOW_KEY, "bar_time", "has_expired")
-                .agg(F.min_by("volume", F.struct("poll_id")).alias("volume"))
-            )
-            self.expired.append(_totals(firsts.where("has_expired")), batch_id)
-            self._open.append(firsts.where(~F.col("has_expired")), batch_id)
+        windowed = clocked.withColumn("window_start", window_start(F.col("bar_time"), self._length))
+        with cached(windowed.select(*WINDOW_KEY, "bar_time", "volume", fate.alias("fate"))) as rows:
+            late = rows.where("fate = 'late'").groupBy("symbol").count()
+            self.late.append(late.withColumnRenamed("count", "late_bars"), batch_id)
+            self.expired.append(_totals(rows.where("fate = 'expired'")), batch_id)
+            self._open.store(rows.where("fate = 'open'"), batch_id)
 
 
 def _totals(bars: DataFrame) -> DataFrame:

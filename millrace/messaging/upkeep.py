@@ -32,13 +32,13 @@ def archive_since(messages: DataFrame, job: Job, since: datetime) -> DataFrame:
         candidates = batch.where(F.col("msg_time") >= moment(since)).select(
             *PARTITION, F.col("msg_offset").alias("start_offset")
         )
-        starts.append(
-            candidates.unionByName(starts.latest(before=batch_id))
+        starts.store(
+            candidates.unionByName(starts.read(before=batch_id))
             .groupBy(*PARTITION)
             .agg(F.min("start_offset").alias("start_offset")),
             batch_id,
         )
-        known = starts.read_batch(batch_id)
+        known = starts.read()
         started = batch.join(broadcast_if_small(known, known.count()), list(PARTITION))
         archive.append(started.where(F.col("msg_offset") >= F.col("start_offset")), batch_id)
 

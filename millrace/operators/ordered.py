@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from millrace.session import materialize, materialize_counted, shuffle_partitions
+from millrace.session import materialize_counted, shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.millrace.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
@@ -26,6 +26,8 @@ SAMPLED_ROWS_PER_SLICE = 32
 
 SLICE = "_slice"
 
+WindowLogic = Callable[[DataFrame, WindowSpec], DataFrame]
+
 
 @dataclass(frozen=True)
 class Running:
@@ -41,6 +43,21 @@ class Running:
         """The same aggregate without the current row."""
         return replace(self, frame_end=-1)
 
+    def overall(self) -> Running:
+        """The same aggregate over all rows of the key, later ones included."""
+        return replace(self, frame_end=Window.unboundedFollowing)
+
+    def carried(self, totals: Column, slices: WindowSpec) -> Column:
+        """What a slice needs to know about the totals of its key's slices."""
+        is_overall = self.frame_end == Window.unboundedFollowing
+        return self.aggregate(totals).over(_up_to(slices, self.frame_end if is_overall else -1))
+
+    def completed(self, carried: Column, own: Column) -> Column:
+        """The aggregate over the key, from that within the slice and what was carried to it."""
+        if self.frame_end == Window.unboundedFollowing:
+            return F.coalesce(carried, own)
+        return F.coalesce(self.combine(carried, own), own, carried)
+
 
 def running_sum(value: Column) -> Running:
     """The sum so far."""
@@ -69,6 +86,13 @@ def last_seen(value: Column) -> Running:
     )
 
 
+def greatest_revisions(rows: DataFrame, keys: Sequence[str], revision: str) -> DataFrame:
+    """Each key's row of the greatest revision. Rows of equal revision must be copies."""
+    # Picking each number by itself keeps the aggregate in a hash table; a struct would be sorted.
+    picked = [F.max_by(name, revision).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*picked)
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """A fixed-width stand-in for a key, however long the key is."""
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
@@ -140,9 +164,15 @@ class Slices:
         """The same cuts for scans that run apart for each of a fixed, small set of subkeys."""
         return replace(self, subkeys=subkeys)
 
-    def reusable(self, rows: DataFrame) -> DataFrame:
-        """Materialize rows if a scan over them would read them twice."""
-        return materialize(rows) if self.is_split else rows
+    def refit(self, rows: DataFrame) -> tuple[DataFrame, Slices]:
+        """Slices for what a scan has left of the rows, in which a key may no longer be large.
+
+        Rows that had large keys are materialized, as the next scan might read them twice.
+        """
+        if not self.is_split:
+            return rows, self
+        stored, slices = Slices.stage(rows, self.keys, self.order)
+        return stored, slices.within(*self.subkeys)
 
     def in_large_key(self) -> Column:
         """Whether a row's key is cut."""
@@ -179,11 +209,8 @@ class Slices:
         if not self.is_split:
             return scanned
 
-        earlier_slices = _up_to(Window.partitionBy(*groups).orderBy(sort(SLICE)), -1)
-        carried = [
-            scan.aggregate(F.col(name)).over(earlier_slices).alias(name)
-            for name, scan in scans.items()
-        ]
+        by_slice = Window.partitionBy(*groups).orderBy(sort(SLICE))
+        carried = [scan.carried(F.col(name), by_slice).alias(name) for name, scan in scans.items()]
         carry = (
             rows.where(self.in_large_key())
             .groupBy(*groups, SLICE)
@@ -191,10 +218,10 @@ class Slices:
             .select(F.struct(*groups, SLICE, *carried).alias("_carry"))
         )
         same_slice = [F.col(name).eqNullSafe(F.col("_carry")[name]) for name in [*groups, SLICE]]
-        completed = {}
-        for name, scan in scans.items():
-            earlier, own = F.col("_carry")[name], F.col(name)
-            completed[name] = F.coalesce(scan.combine(earlier, own), own, earlier)
+        completed = {
+            name: scan.completed(F.col("_carry")[name], F.col(name))
+            for name, scan in scans.items()
+        }
         return (
             scanned.join(F.broadcast(carry), reduce(and_, same_slice), "left")
             .withColumns(completed)
@@ -202,37 +229,49 @@ class Slices:
         )
 
     def trailing(
-        self, rows: DataFrame, history: int, compute: Callable[[DataFrame, WindowSpec], DataFrame]
+        self, rows: DataFrame, history: int, compute: WindowLogic, revision: str | None = None
     ) -> DataFrame:
         """Apply window logic that looks at most ``history`` rows back.
 
         ``compute`` gets the rows and their ordered window, and adds columns. The order must have
-        no ties within a key.
+        no ties within a key, unless a ``revision`` column settles them: then only the row of the
+        greatest revision counts. It is picked within the window's own shuffle.
         """
         groups = [*self.keys, *self.subkeys]
+        if self.is_split:
+            groups.append(SLICE)
+            rows = self._padded(rows, history, revision)
+        if revision is not None:
+            rows = greatest_revisions(rows.repartition(*groups), [*groups, *self.order], revision)
+        computed = compute(rows, Window.partitionBy(*groups).orderBy(*self.order))
         if not self.is_split:
-            return compute(rows, Window.partitionBy(*groups).orderBy(*self.order))
+            return computed
+        return computed.where(~F.col("_borrowed")).drop("_borrowed", SLICE)
 
-        rows = rows.withColumn(SLICE, self.number())
-        in_slice = Window.partitionBy(*groups, SLICE)
+    def _padded(self, rows: DataFrame, history: int, revision: str | None) -> DataFrame:
+        """The rows with their slices, and ``_borrowed`` copies of those just before each slice."""
+        groups = [*self.keys, *self.subkeys]
+        large = rows.where(self.in_large_key())
+        if revision is not None:
+            # No cut can divide the copies of one row, so they are reduced before they are moved.
+            large = greatest_revisions(large, [*groups, *self.order], revision)
+            rows = rows.where(~self.in_large_key()).unionByName(large)
         in_key = Window.partitionBy(*groups)
-        from_end = F.row_number().over(in_slice.orderBy(*map(F.desc, self.order)))
+        backwards = Window.partitionBy(*groups, SLICE).orderBy(*map(F.desc, self.order))
         # A short slice passes on rows that it borrowed itself, so a row may serve several.
         last_borrower = F.coalesce(
             F.lead(SLICE, history).over(in_key.orderBy(*self.order)), F.max(SLICE).over(in_key)
         )
         lent = (
-            rows.where(self.in_large_key())
-            .withColumn("_from_end", from_end)
+            large.withColumn(SLICE, self.number())
+            .withColumn("_from_end", F.row_number().over(backwards))
             .where(F.col("_from_end") <= history)
             .withColumn("_until", last_borrower)
             .where(F.col("_until") > F.col(SLICE))
             .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, F.col("_until"))))
-            .select(*rows.columns, F.lit(True).alias("_borrowed"))
+            .select(*rows.columns, SLICE, F.lit(True).alias("_borrowed"))
         )
-        padded = rows.withColumn("_borrowed", F.lit(False)).unionByName(lent)
-        computed = compute(padded, in_slice.orderBy(*self.order))
-        return computed.where(~F.col("_borrowed")).drop("_borrowed", SLICE)
+        return rows.withColumns({SLICE: self.number(), "_borrowed": F.lit(False)}).unionByName(lent)
 
     def _slice_total(self, scan: Running, reverse: bool) -> Column:
         if not scan.positional:

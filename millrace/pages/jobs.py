@@ -7,27 +7,33 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.records import accepted
 from millrace.pages import sessions
 from millrace.pages.views import (
     PAGE_VIEW,
     VIEW_ORDER,
     VISIT_PAUSE,
+    add_view_counts,
     add_window_counts,
     sliding_counts,
     view_counts,
 )
 from millrace.sources.topics import Topic, republish
-from millrace.streaming.job import BatchWriter, Job, Step
+from millrace.streaming.job import BatchWriter, Job
 from millrace.streaming.upserts import KeyedTable, span_of
 
 
 def count_views(messages: DataFrame, job: Job) -> KeyedTable:
-    """Keep a running count of views per page, upserting the counts that each batch changes."""
-    decoded = PAGE_VIEW.decode(messages)
-    counts = job.table("view_counts", "page_id string, views bigint", ["page_id"])
-    counting = Step("view_counts", view_counts(accepted(decoded)), counts.upsert, mode="update")
-    job.run([counting, job.quarantine("views", decoded, messages.columns)])
+    """Keep a running count of views per page, adding each batch's views to their pages' rows.
+
+    Decoding is nearly all of the work. A streaming aggregate would need a second query for the
+    quarantine, and so decode every message twice.
+    """
+    counts = job.table("view_counts", "page_id string, views bigint", ["page_id"], add_view_counts)
+
+    def add(views: DataFrame, batch_id: int) -> None:
+        counts.upsert(view_counts(views), batch_id)
+
+    _consume(messages, job, add, ["page_id"])
     return counts
 
 

@@ -34,6 +34,11 @@ def view_counts(views: DataFrame) -> DataFrame:
     return views.groupBy("page_id").agg(F.count("*").alias("views"))
 
 
+def add_view_counts(counts: DataFrame) -> DataFrame:
+    """Add up partial counts of the same page."""
+    return counts.groupBy("page_id").agg(F.sum("views").alias("views"))
+
+
 def changelog(views: DataFrame) -> DataFrame:
     """Each view with its page's count up to and including it."""
     staged, slices = Slices.stage(views.select("page_id", *VIEW_ORDER), ["page_id"], VIEW_ORDER)

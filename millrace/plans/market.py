@@ -55,13 +55,13 @@ def bar_tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_window_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume in ten-second windows that stop taking bars 60 seconds after their end."""
     job = Job.scratch(spark, "bar_window_expiry")
-    return windows.ExpiringWindows(job).run(BAR_POLLS.stream_in(spark, data_dir))
+    return windows.ExpiringWindows(job).run(BAR_POLLS.stream_in(spark, data_dir, in_order=True))
 
 
 def market_signal_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dispatch log after the whole trading flow has run over the polled bars."""
     job = Job.scratch(spark, "market_signal_app")
-    log = jobs.trade(BAR_POLLS.stream_in(spark, data_dir), job)
+    log = jobs.trade(BAR_POLLS.stream_in(spark, data_dir, in_order=True), job)
     return log.read().select("symbol", F.col("msg_time").alias("bar_time"), "action", "line")
 
 
@@ -105,10 +105,9 @@ def sma(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sma_cross_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crossover signals of the stored history, as read back from the order topic."""
-    bars = PRICE_BARS.read_in(spark, data_dir)
-    closes = series.price_series(bars).select(*BAR_KEY, "close_price")
+    history = series.Series.of_loads(PRICE_BARS.read_in(spark, data_dir))
     topic = Job.scratch(spark, "sma_cross_signals").topic("orders", orders.ORDER_PARTITIONS)
-    orders.publish_orders(signals(closes, series.symbol_slices(bars), Crossover()), topic, 0)
+    orders.publish_orders(signals(history, Crossover()), topic, sequence=0)
     return orders.decode_orders(topic.read()).select(
         "symbol", F.col("msg_time").alias("bar_time"), "action", header("close_price", "double")
     )

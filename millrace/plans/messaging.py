@@ -98,7 +98,8 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of all topics from the start of 2022 on, as read back."""
-    messages, job = TOPIC_MESSAGES.stream_in(spark, data_dir), Job.scratch(spark, "topic_replay")
+    job = Job.scratch(spark, "topic_replay")
+    messages = TOPIC_MESSAGES.stream_in(spark, data_dir, in_order=True)
     archive = upkeep.archive_since(messages, job, datetime(2022, 1, 1))
     return archive.select("topic", *POSITION, "msg_time", _hex("key"), _hex("value"))
 
@@ -106,7 +107,7 @@ def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_retry_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earthquake topic without its producer retries, as read back."""
     job = Job.scratch(spark, "topic_retry_dedup")
-    cleaned = upkeep.remove_retries(QUAKE_MESSAGES.stream_in(spark, data_dir), job)
+    cleaned = upkeep.remove_retries(QUAKE_MESSAGES.stream_in(spark, data_dir, in_order=True), job)
     return cleaned.read().select(*POSITION, "msg_time", _hex("value"))
 
 
@@ -188,9 +189,9 @@ HOLDINGS = Fold("holding bigint, refused bigint", (0, 0), apply_order, join_hold
 
 def custom_keyed_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdings per partition and symbol, kept by a plain Python function in message order."""
-    orders = decode_orders(STOCK_ORDERS.stream_in(spark, data_dir)).dropna(subset="symbol")
+    orders = decode_orders(STOCK_ORDERS.stream_in(spark, data_dir, in_order=True))
     return keyed_state.fold_stream(
-        orders.select(*POSITION, "symbol", "action"),
+        orders.select(*POSITION, "symbol", "action").dropna(subset="symbol"),
         Job.scratch(spark, "custom_keyed_state"),
         HOLDINGS,
         keys=["partition_no", "symbol"],

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millrace.functions.strict_json import parse_typed
 from millrace.functions.times import MILLISECOND, epoch_millis, from_epoch_micros
 from millrace.quakes.feed import flatten, newest_revisions, read_responses
-from millrace.session import cached
+from millrace.session import cached, cores
 from millrace.sources.web import Transport, send_all, with_query
 from millrace.streaming.job import Job
 
@@ -33,7 +33,7 @@ class EventService:
 
         A slice is counted first, so that a crowded one comes in pages that many tasks share.
         """
-        tasks = slices.sparkSession.sparkContext.defaultParallelism
+        tasks = cores(slices.sparkSession)
         counted = self._ask(slices.repartition(tasks, *SLICE), "count")
         expected = F.expr(parse_typed("body", "count: bigint"))["count"]
         offsets = F.sequence(F.lit(1), F.greatest("expected", F.lit(1)), F.lit(self.page_size))

@@ -16,7 +16,7 @@ from millrace.operators.records import accepted
 from millrace.quakes import feed
 from millrace.quakes.locations import LOCATION, QUAKE, location_counts
 from millrace.quakes.polls import local_start, with_utc
-from millrace.session import cached, materialize_measured
+from millrace.session import cached, cores, materialize_measured
 from millrace.sources.clock import Clock, heartbeat
 from millrace.sources.sql import Database
 from millrace.sources.tables import POSITION, QUAKE_POLLS
@@ -170,7 +170,7 @@ def _alerting(messages: DataFrame, job: Job, transport: Transport, endpoint: str
             return
         alerts = records.select(
             *POSITION, or_none(F.col("title")).alias("alert_text"), F.lit(endpoint).alias("url")
-        )
+        ).repartition(cores(job.spark), *POSITION)
         key = F.concat_ws("/", *POSITION)
         pushed, tally = materialize_measured(
             send_all(alerts, transport, body=F.col("alert_text"), key=key, attempts=3),

@@ -62,9 +62,9 @@ def grid_summary(polls: DataFrame) -> DataFrame:
     )
     staged, slices = Slices.stage(per_magnitude, CELL, ["mag"])
     measured = running_sum(F.col("measured"))
-    ranked = slices.running(slices.running(staged, up_to=measured), reverse=True, onward=measured)
-    # A magnitude is in the middle if it outweighs the imbalance between its two sides.
-    is_middle = F.abs(F.col("up_to") - F.col("onward")) <= F.col("measured")
+    ranked = slices.running(staged, up_to=measured, total=measured.overall())
+    below, above = F.col("up_to") - F.col("measured"), F.col("total") - F.col("up_to")
+    is_middle = 2 * F.greatest(below, above) <= F.col("total")
     return ranked.groupBy(*CELL).agg(
         F.sum("events").alias("events"),
         F.max("mag").alias("max_mag"),

@@ -37,9 +37,15 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that follow a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The most tasks that follow a shuffle."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:

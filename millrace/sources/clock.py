@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import EPOCH, MICROSECOND, from_epoch_micros
+from millrace.session import cores
 
 TICKS_PER_BLOCK = 1_000
 
@@ -37,7 +38,7 @@ class Ticks:
         in_block = F.sequence("_from", F.least(F.col("_from") + (TICKS_PER_BLOCK - 1), last))
         return (
             rows.withColumn("_from", F.explode(block_starts))
-            .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+            .repartition(cores(rows.sparkSession))
             .withColumn("_tick", F.explode(in_block))
             .select(*rows.columns, self._time(F.col("_tick")))
         )

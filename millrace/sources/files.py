@@ -1,9 +1,10 @@
-"""Small file operations on any file system that Spark can read. Nothing here removes a file."""
+"""Small file operations on any file system that Spark can read."""
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -52,14 +53,19 @@ class Location:
         """The bytes of the file, or of everything in the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def file_sizes(self, at_most: int) -> list[int]:
-        """The sizes of the first data files at or under this path."""
-        files, sizes = self._system.listFiles(self._path, True), []
-        while len(sizes) < at_most and files.hasNext():
-            status = files.next()
-            if not status.getPath().getName().startswith(("_", ".")):
-                sizes.append(status.getLen())
-        return sizes
+    def data_files(self) -> Iterator[Location]:
+        """The files at or under this path that Spark would read, listed as they are needed."""
+        entries = self._system.listStatusIterator(self._path)
+        while entries.hasNext():
+            entry = entries.next()
+            found = Location(self.spark, entry.getPath().toString())
+            if not found.name.startswith(("_", ".")):
+                yield from found.data_files() if entry.isDirectory() else [found]
+
+    def row_groups(self) -> int:
+        """The row groups of a Parquet file, which are the most tasks that can share its reading."""
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._system.getConf(), self._path).getBlocks().size()
 
     def rename(self, target: Location) -> None:
         """Move to a path that must still be free, so that a second writer fails loudly."""
@@ -87,3 +93,22 @@ class Location:
         finally:
             stream.close()
         draft.rename(self)
+
+
+class Draft:
+    """A new hidden folder that is filled, and then committed under its final name.
+
+    Only a draft can be discarded, so the library never removes what this run didn't make.
+    """
+
+    def __init__(self, parent: Location) -> None:
+        self.folder = parent / f"_pending-{uuid.uuid4().hex}"
+
+    def commit(self, target: Location) -> None:
+        """Make the folder visible, whole and at once, at a path that must still be free."""
+        self.folder.rename(target)
+        self.folder = target
+
+    def discard(self) -> None:
+        """Remove the folder, committed or not."""
+        self.folder._system.delete(self.folder._path, True)

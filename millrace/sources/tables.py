@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from millrace.session import cores
 from millrace.sources.files import Location
 
 POSITION = ("partition_no", "msg_offset")
@@ -17,15 +19,19 @@ MESSAGE = (
     "msg_key binary, msg_value binary"
 )
 
+# Spark makes no file split smaller than the first; less than the second isn't worth a task.
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
 MIN_TASK_BYTES = 128 * 1024
 
+BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Table:
     """A Parquet table with a declared schema, stored as one file or as a folder of files.
 
-    ``spread_by`` marks a table whose rows are costly to parse. If it has fewer files than there
-    are cores, its rows are first spread over the cores by that column. A large table never is.
+    ``spread_by`` marks a table whose rows are costly to parse. If its files would leave most
+    cores idle, the rows are first spread over the cores by that column. A large table never is.
     """
 
     name: str
@@ -42,12 +48,21 @@ class Table:
         rows = spark.read.schema(self.schema).parquet(path)
         return self._spread(rows.select(*self.columns), Location(spark, path))
 
-    def stream(self, spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-        """The files that are at a path or arrive there, at most ``max_files`` per batch."""
+    def stream(
+        self, spark: SparkSession, path: str, max_files: int | None = None, in_order: bool = False
+    ) -> DataFrame:
+        """The files that are at a path or arrive there.
+
+        A backlog comes in batches that suit the cluster's size, or of ``max_files`` files. Spark
+        orders files by their age, which says nothing about rows that were written side by side.
+        A job that needs its rows ``in_order`` therefore gets all that has arrived in one batch.
+        """
         location = Location(spark, path)
         reader = spark.readStream.schema(self.schema)
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
+        elif not in_order:
+            reader = reader.option("maxBytesPerTrigger", cores(spark) * BATCH_BYTES_PER_CORE)
         if location.is_file():
             # The file source takes folders and patterns only.
             name = re.sub(r"([\\*?\[\]{},])", r"\\\1", location.name)
@@ -60,17 +75,27 @@ class Table:
         """The table under its own name in a data folder."""
         return self.read(spark, f"{data_dir}/{self.name}.parquet")
 
-    def stream_in(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def stream_in(self, spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
         """The table under its own name in a data folder, as a stream."""
-        return self.stream(spark, f"{data_dir}/{self.name}.parquet")
+        return self.stream(spark, f"{data_dir}/{self.name}.parquet", in_order=in_order)
 
     def _spread(self, rows: DataFrame, location: Location) -> DataFrame:
         if self.spread_by is None or not location.exists():
             return rows
-        cores = location.spark.sparkContext.defaultParallelism
-        sizes = location.file_sizes(at_most=cores)
-        tasks = min(cores, sum(sizes) // MIN_TASK_BYTES)
-        return rows.repartition(tasks, self.spread_by) if tasks > 2 * len(sizes) else rows
+        available = cores(location.spark)
+        files = list(islice(location.data_files(), available // 2 + 1))
+        if len(files) > available // 2:
+            return rows
+        sizes = {file: file.size() for file in files}
+        readers = sum(
+            min(file.row_groups(), size // MIN_SPLIT_BYTES + 1) if size > MIN_SPLIT_BYTES else 1
+            for file, size in sizes.items()
+        )
+        tasks = min(available, sum(sizes.values()) // MIN_TASK_BYTES)
+        if tasks <= 2 * readers:
+            return rows
+        may_grow = rows.isStreaming and not location.is_file()
+        return rows.repartition(available if may_grow else tasks, self.spread_by)
 
 
 DOCUMENTS = Table("documents", "doc_id bigint, text string", spread_by="doc_id")

@@ -7,8 +7,10 @@ import urllib.error
 import urllib.request
 import uuid
 from abc import ABC, abstractmethod
+from collections import deque
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -143,13 +145,26 @@ def send_all(
                 break
         return outcome
 
+    def attempt_all(pool: ThreadPoolExecutor, requests: list[Request]) -> list[tuple]:
+        waiting, outcomes = deque(enumerate(requests)), [None] * len(requests)
+
+        def work() -> None:
+            with suppress(IndexError):
+                while True:
+                    place, request = waiting.popleft()
+                    outcomes[place] = attempt(request)
+
+        for worker in [pool.submit(work) for _ in range(in_flight)]:
+            worker.result()
+        return outcomes
+
     def exchange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(in_flight) as pool:
             for batch in batches:
                 for start in range(0, batch.num_rows, REQUESTS_PER_CHUNK):
                     chunk = batch.slice(start, REQUESTS_PER_CHUNK)
-                    requests = [Request(**fields) for fields in chunk["_request"].to_pylist()]
-                    statuses, bodies, errors = zip(*pool.map(attempt, requests))
+                    fields = (field.to_pylist() for field in chunk["_request"].flatten())
+                    statuses, bodies, errors = zip(*attempt_all(pool, list(map(Request, *fields))))
                     transport.flush()
                     yield (
                         chunk.drop_columns("_request")

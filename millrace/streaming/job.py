@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -16,11 +16,11 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.times import MILLISECOND
 from millrace.operators.records import OK, rejected
-from millrace.session import cached, is_local, scratch_folder
+from millrace.session import cached, cores, is_local, scratch_folder
 from millrace.sources.files import Location
 from millrace.sources.kafka import Broker, KafkaTopic
 from millrace.sources.topics import FileTopic, Topic
-from millrace.streaming.outputs import BatchLog
+from millrace.streaming.outputs import BatchLog, Memory
 from millrace.streaming.upserts import History, KeyedTable, Transform
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -36,6 +36,14 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a local disk Spark's default manager starts several processes for every checkpoint file.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Step:
@@ -57,8 +65,8 @@ class Job:
     """The locations and pace of a job. Running it again with the same locations resumes it.
 
     Results go under ``target`` and progress under ``state``. By default a job works off the input
-    that is there and returns. With ``follow`` it runs until ``stop`` is set or a query fails.
-    Its topics are folders under the target, unless a ``broker`` is given.
+    that is there and returns. With ``follow`` it first keeps up with its source until ``stop`` is
+    set or a query fails. Its topics are folders under the target, unless a ``broker`` is given.
     """
 
     spark: SparkSession
@@ -109,9 +117,9 @@ class Job:
             return KafkaTopic(self.spark, self.broker, name)
         return FileTopic(self.output(name), partitions)
 
-    def memory(self, name: str, schema: str | StructType) -> BatchLog:
+    def memory(self, name: str, schema: str | StructType) -> Memory:
         """State that each batch hands whole to the next."""
-        return BatchLog(Location(self.spark, f"{self.state}/memory/{name}"), schema)
+        return Memory(Location(self.spark, f"{self.state}/memory/{name}"), schema)
 
     def history(self, name: str, schema: str | StructType, column: str) -> History:
         """State that grows with the input, and is looked up by ranges of a column."""
@@ -149,44 +157,55 @@ class Job:
     def run(self, *stages: Sequence[Step]) -> None:
         """Run stages of steps, each stage reading what those before it write.
 
-        The steps of a stage run side by side. A following job runs all its stages at once.
+        The steps of a stage run side by side. A following job runs all its stages at once, and
+        when it is stopped runs them once more in turn, so that nothing is left between two.
         """
         self._pair_target_with_state()
         if self.follow:
-            with self._started([step for stage in stages for step in stage]) as queries:
-                while all(query.isActive for query in queries) and not self.stop.wait(0.5):
-                    pass
-                for query in queries:
-                    if query.exception() is not None:
-                        raise query.exception()
-            return
+            self._follow([step for stage in stages for step in stage])
         for stage in stages:
-            with self._started(stage) as queries:
+            with self._started(stage, follow=False) as queries:
                 for query in queries:
                     query.awaitTermination()
 
+    def _follow(self, steps: Sequence[Step]) -> None:
+        with self._started(steps, follow=True) as queries:
+            while all(query.isActive for query in queries) and not self.stop.wait(0.5):
+                pass
+            for query in queries:
+                if query.exception() is not None:
+                    raise query.exception()
+
     @contextmanager
-    def _started(self, steps: Sequence[Step]) -> Iterator[list[StreamingQuery]]:
+    def _started(self, steps: Sequence[Step], follow: bool) -> Iterator[list[StreamingQuery]]:
         queries = []
         try:
-            with _state_defaults(self.spark):
+            with _unless_set(self.spark, self._default_settings()):
                 for step in steps:
-                    queries.append(self._start(step))
+                    queries.append(self._start(step, follow))
             yield queries
         finally:
             for query in queries:
                 query.stop()
 
-    def _start(self, step: Step) -> StreamingQuery:
+    def _start(self, step: Step, follow: bool) -> StreamingQuery:
         pace = {"processingTime": f"{step.every // MILLISECOND} milliseconds"}
         return (
             step.rows.writeStream.outputMode(step.mode)
             .option("checkpointLocation", self.checkpoint(step.name))
-            .trigger(**(pace if self.follow else {"availableNow": True}))
+            .trigger(**(pace if follow else {"availableNow": True}))
             .foreachBatch(step.write)
             .start()
         )
 
+    def _default_settings(self) -> dict[str, str]:
+        settings = dict(STATE_SETTINGS)
+        if is_local(self.spark):
+            settings["spark.sql.shuffle.partitions"] = str(cores(self.spark))
+            if Location(self.spark, self.state).uri.startswith("file:"):
+                settings |= LOCAL_DISK_SETTINGS
+        return settings
+
     def _pair_target_with_state(self) -> None:
         """Refuse a target that was filled from other state, whose batch numbers would clash."""
         marker, identity = self.output(IDENTITY), {"id": self.identity()}
@@ -197,11 +216,8 @@ class Job:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset streaming settings while queries start; each keeps its own copy."""
-    wanted = dict(STATE_SETTINGS)
-    if is_local(spark):
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+def _unless_set(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings while queries start; each query keeps its own copy."""
     unset = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)

@@ -2,19 +2,20 @@
 
 A batch is written to a hidden folder and then renamed to ``batch=N``. Readers see all of it or
 none, and a batch that Spark replays after a stop finds its folder and is skipped. As with Spark's
-own checkpoints, the file system must rename atomically. Nothing is overwritten or removed.
+own checkpoints, the file system must rename atomically. Nothing is ever overwritten.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+import time
+from collections.abc import Collection, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.sources.files import Location
+from millrace.sources.files import Draft, Location
 
 BATCH = "batch"
 NOTE = "_note.json"
@@ -47,11 +48,12 @@ class BatchLog:
         target = self.batch(batch_id)
         if target.exists():
             return
-        pending = _pending(self.folder)
-        rows.select(*self.schema.names).write.format(self.form).save(pending.path)
+        draft = Draft(self.folder)
+        rows.select(*self.schema.names).write.format(self.form).save(draft.folder.path)
         if note is not None:
-            (pending / NOTE).write_json(note)
-        pending.rename(target)
+            (draft.folder / NOTE).write_json(note)
+        draft.commit(target)
+        self._committed(batch_id, draft)
 
     def last_note(self, before: int | None = None) -> dict:
         """The note of the newest batch; empty before the first."""
@@ -62,11 +64,6 @@ class BatchLog:
         """The rows of all batches."""
         return self.read_batches(self.batch_ids()).drop(BATCH)
 
-    def latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the newest batch, for a log in which each batch is a full snapshot."""
-        last = self.last_id(before)
-        return _no_rows(self.folder.spark, self.schema) if last is None else self.read_batch(last)
-
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""
         return self.read_batches([batch_id]).drop(BATCH)
@@ -86,6 +83,47 @@ class BatchLog:
         reader = self.folder.spark.readStream.format(self.form).schema(self.schema)
         return reader.option("recursiveFileLookup", True).load(self.folder.path)
 
+    def _committed(self, batch_id: int, draft: Draft) -> None:
+        """Called once for each batch that this object writes."""
+
+
+class RollingLog(BatchLog):
+    """A log whose batches supersede earlier ones, so that it need not grow while a job runs."""
+
+    def __init__(self, folder: Location, schema: str | StructType, grace: timedelta) -> None:
+        super().__init__(folder, schema)
+        self._grace_s = grace.total_seconds()
+        self._written: dict[int, Draft] = {}
+        self._released_at: dict[int, float] = {}
+
+    def keep_only(self, needed: Collection[int]) -> None:
+        """Remove the other earlier batches that this run wrote, once their grace has passed."""
+        now, newest = time.monotonic(), max(needed)
+        for batch_id in [n for n in self._written if n < newest and n not in needed]:
+            if now - self._released_at.setdefault(batch_id, now) >= self._grace_s:
+                self._written.pop(batch_id).discard()
+                del self._released_at[batch_id]
+
+    def _committed(self, batch_id: int, draft: Draft) -> None:
+        self._written[batch_id] = draft
+
+
+class Memory:
+    """A job's own state, which each batch hands whole to the next."""
+
+    def __init__(self, folder: Location, schema: str | StructType) -> None:
+        self._log = RollingLog(folder, schema, grace=timedelta(0))
+
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        """Save the state after a batch. The one before stays, for a replay to start from."""
+        self._log.append(rows, batch_id)
+        self._log.keep_only({self._log.last_id(before=batch_id), batch_id} - {None})
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest state, or the state as it stood before a batch; no rows at first."""
+        last = self._log.last_id(before)
+        return self._log.read_batches([] if last is None else [last]).drop(BATCH)
+
 
 class DividedLog:
     """A batch log with a folder for each value of one column, such as a topic or a date."""
@@ -97,12 +135,13 @@ class DividedLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Commit a batch folder by folder. A replay completes the folders that are missing."""
-        pending = _pending(self.folder)
-        rows.select(*self.schema.names).write.partitionBy(self.column).parquet(pending.path)
-        for division in self._divisions(pending):
+        draft = Draft(self.folder)
+        rows.select(*self.schema.names).write.partitionBy(self.column).parquet(draft.folder.path)
+        for division in self._divisions(draft.folder):
             target = self.folder / f"{division}/{BATCH}={batch_id}"
             if not target.exists():
-                (pending / division).rename(target)
+                (draft.folder / division).rename(target)
+        draft.discard()
 
     def replace(self, rows: DataFrame) -> None:
         """Append a batch that supersedes, for ``latest``, the folders in which it has rows."""
@@ -136,10 +175,6 @@ def _batch_ids(folder: Location) -> list[int]:
     return sorted(int(name[len(prefix) :]) for name in folder.children() if name.startswith(prefix))
 
 
-def _pending(folder: Location) -> Location:
-    return folder / f"_pending-{uuid.uuid4().hex}"
-
-
 def _as_struct(schema: str | StructType) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 

@@ -15,22 +15,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.sources.files import Location
-from millrace.streaming.outputs import BATCH, BatchLog
+from millrace.streaming.outputs import BATCH, RollingLog
 
 Transform = Callable[[DataFrame], DataFrame]
 
 PARTS_PER_MERGE = 7
 
+# How long a query may go on reading a table whose parts have since been merged.
+READER_GRACE = timedelta(hours=1)
+
 
 class _Parts:
     """The live parts of a stored table."""
 
-    def __init__(self, folder: Location, schema: str | StructType) -> None:
-        self._log = BatchLog(folder, schema)
+    def __init__(self, folder: Location, schema: str | StructType, grace: timedelta) -> None:
+        self._log = RollingLog(folder, schema, grace)
         self.columns = self._log.schema.names
 
     def superseded(self) -> list[str]:
-        """Folders that neither new readers nor a replay of the last batch need any more."""
+        """Folders that neither new readers nor a replay of the last batch need any more.
+
+        A run removes its own in due course. Those of earlier runs are left to the table's owner.
+        """
         ids = self._log.batch_ids()
         needed = {*self._live(), *self._live(before=ids[-1])} if ids else set()
         return [self._log.batch(batch_id).path for batch_id in ids if batch_id not in needed]
@@ -46,6 +52,7 @@ class _Parts:
             rows = merge(own.unionByName(self._log.read_batches(absorbed)))
         kept = [part for part in live if part not in absorbed]
         self._log.append(rows, batch_id, note={"parts": [*kept, batch_id]})
+        self._log.keep_only({*live, batch_id})
 
     def _ripe(self, live: list[int]) -> list[int]:
         """The newest parts up to one that is over twice their size, if they are enough to merge."""
@@ -74,7 +81,7 @@ class KeyedTable(_Parts):
         keys: Sequence[str],
         combine: Transform | None = None,
     ) -> None:
-        super().__init__(folder, schema)
+        super().__init__(folder, schema, READER_GRACE)
         self.keys = list(keys)
         self._combine = combine or self._newest
 
@@ -104,7 +111,7 @@ class History(_Parts):
     """Rows that later batches may need however late they come, clustered by a time or a number."""
 
     def __init__(self, folder: Location, schema: str | StructType, column: str) -> None:
-        super().__init__(folder, schema)
+        super().__init__(folder, schema, grace=timedelta(0))
         self._column = column
 
     def append(self, rows: DataFrame, batch_id: int) -> None:

@@ -93,9 +93,9 @@ def track_silences(
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         pieces = fragments(batch, ["worker_id"], "ts", longest)
-        pieces = pieces.unionByName(activity.latest(before=batch_id))
-        activity.append(merge_spans(pieces, ["worker_id"], longest), batch_id)
-        due, stored = silences(activity.read_batch(batch_id), longest), alerts.read(before=batch_id)
+        pieces = pieces.unionByName(activity.read(before=batch_id))
+        activity.store(merge_spans(pieces, ["worker_id"], longest), batch_id)
+        due, stored = silences(activity.read(), longest), alerts.read(before=batch_id)
         raised = due.subtract(stored).withColumn("deleted", F.lit(False))
         withdrawn = stored.join(due, key, "left_anti").withColumn("deleted", F.lit(True))
         alerts.upsert(raised.unionByName(withdrawn), batch_id)

@@ -12,6 +12,7 @@ from millrace.operators import frequent
 from millrace.operators.records import decode_text
 from millrace.sources.files import Location
 from millrace.streaming.job import Job, Step
+from millrace.streaming.outputs import Memory
 from millrace.streaming.upserts import KeyedTable
 from millrace.words.counts import word_counts
 
@@ -37,12 +38,12 @@ def track_frequent_words(
     An estimate is at most ``error`` times the total too low. The state has ``1 / error`` rows.
     """
     counters = math.ceil(1 / error)
-    summaries = job.log("word_summaries", frequent.SUMMARY)
+    summaries = Memory(job.output("word_summaries"), frequent.SUMMARY)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        earlier = summaries.latest(before=batch_id)
-        summaries.append(frequent.absorb(earlier, batch, words(F.col("text")), counters), batch_id)
+        earlier = summaries.read(before=batch_id)
+        summaries.store(frequent.absorb(earlier, batch, words(F.col("text")), counters), batch_id)
 
     job.run([Step("word_summaries", decode_text(posts).select("text"), absorb)])
-    report = frequent.frequent_items(summaries.latest(), share, counters)
+    report = frequent.frequent_items(summaries.read(), share, counters)
     return report.toDF("word", "estimate", "total_words")

@@ -13,7 +13,7 @@ from millrace.market.backtest import Account, Backtest, write_backtest
 from millrace.market.direction import predict_direction
 from millrace.market.feed import BAR
 from millrace.market.orders import publish_orders
-from millrace.market.series import price_series, symbol_slices
+from millrace.market.series import Series
 from millrace.market.strategy import Crossover, signals
 from millrace.market.windows import ExpiringWindows
 from millrace.plans import market
@@ -58,7 +58,7 @@ def test_a_backtest_worked_out_by_hand(spark, folder):
 def test_averages_that_touch_exactly_give_no_signal(spark):
     # On the fourth bar both averages are 0.2, which doubles would not agree on.
     bars = daily_bars(spark, [0.9, 0.2, 0.1, 0.3, 0.7])
-    assert signals(price_series(bars), symbol_slices(bars), QUICK).isEmpty()
+    assert signals(Series.of_loads(bars), QUICK).isEmpty()
 
 
 def test_another_rule_and_account_can_be_plugged_in(spark):
@@ -81,7 +81,7 @@ def test_periods_must_make_sense():
 
 def test_each_symbols_orders_are_in_time_order(spark, awkward_dir, job, sliced):
     bars, topic = PRICE_BARS.read_in(spark, awkward_dir), job.topic("orders", 2)
-    publish_orders(signals(price_series(bars), symbol_slices(bars), QUICK), topic, 0)
+    publish_orders(signals(Series.of_loads(bars), QUICK), topic, 0)
     assert_one_partition_each(topic.read(), "msg_key")
     orders = rows_of(topic.read().orderBy("msg_key", "msg_offset").select("msg_key", "msg_time"))
     assert len(orders) > 100 and orders == sorted(orders)

@@ -31,7 +31,7 @@ def test_a_replayed_batch_is_skipped_and_a_failed_one_is_invisible(spark, folder
         log.append(failing.toDF("id"), 1)
     assert log.read().count() == spark.read.parquet(folder.path).count() == 3
     log.append(spark.range(2), 1)
-    assert (log.read().count(), log.latest().count(), log.latest(before=1).count()) == (5, 2, 3)
+    assert (log.read().count(), log.read_batch(1).count(), log.read_batch(0).count()) == (5, 2, 3)
 
 
 def test_a_second_writer_fails_instead_of_mixing_its_files_in(folder):
