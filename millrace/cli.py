@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import signal
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from typing import get_args, get_origin
@@ -38,10 +39,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     wanted = inspect.signature(command.run).parameters
     values = {**vars(options), "spark": spark}
     if "job" in wanted:
-        broker = Broker.configured(spark)
-        values["job"] = Job(spark, options.target, options.state, options.follow, broker)
+        values["job"] = _job(spark, options)
     if command.source is not None:
-        values["source"] = _source(spark, command.source, options, is_stream="job" in wanted)
+        values["source"] = _source(spark, command, options, is_stream="job" in wanted)
     command.run(**{name: values[name] for name in wanted})
 
 
@@ -68,6 +68,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
         parser.add_argument("--target", required=True, help="the folder for results")
         parser.add_argument("--state", required=True, help="the folder for progress and state")
         parser.add_argument("--follow", action="store_true", help="keep waiting for input")
+        parser.add_argument("--every", type=seconds, default=Job.every, help="seconds per batch")
     for name, parameter in parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
             parser.add_argument(f"--{name.replace('_', '-')}", **_describe(parameter))
@@ -85,13 +86,22 @@ def _describe(parameter: inspect.Parameter) -> dict:
     return {**description, "type": PARSERS.get(kind, kind)}
 
 
+def _job(spark: SparkSession, options: argparse.Namespace) -> Job:
+    broker = Broker.configured(spark)
+    job = Job(spark, options.target, options.state, options.follow, broker, options.every)
+    if job.follow:
+        signal.signal(signal.SIGTERM, lambda *_: job.stop.set())
+    return job
+
+
 def _source(
-    spark: SparkSession, table: Table, options: argparse.Namespace, is_stream: bool
+    spark: SparkSession, command: Command, options: argparse.Namespace, is_stream: bool
 ) -> DataFrame:
+    table = command.source
     if not is_stream:
         return table.read(spark, options.source)
     if options.source is not None:
-        rows = table.stream(spark, options.source, options.max_files)
+        rows = table.stream(spark, options.source, options.max_files, command.in_order)
         is_mixed = options.topic and "topic" in table.columns
         return rows.where(F.col("topic").isin(options.topic)) if is_mixed else rows
     broker = Broker.configured(spark)

@@ -6,6 +6,7 @@ times in UTC. A command that takes a ``job`` gets its ``source`` as a stream and
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from typing import NamedTuple
@@ -19,6 +20,7 @@ from millrace.market import jobs as market_jobs
 from millrace.market import windows
 from millrace.market.strategy import Crossover
 from millrace.messaging import consumers, producers, upkeep, users
+from millrace.messaging.registry import register
 from millrace.pages import jobs as page_jobs
 from millrace.plans import all_plans
 from millrace.quakes import jobs as quake_jobs
@@ -31,6 +33,8 @@ from millrace.sources.files import Location
 from millrace.sources.topics import FileTopic, as_messages
 from millrace.sources.web import HttpTransport
 from millrace.streaming.job import Job
+from millrace.streaming.keyed_state import saved_counts
+from millrace.streaming.watermarks import WINDOW_EXPIRY, WINDOW_LENGTH
 from millrace.telemetry import exposition, liveness
 from millrace.telemetry.catalog import DEFAULT_BOUNDS
 from millrace.telemetry.monitor import FAMILIES, Monitor
@@ -39,20 +43,21 @@ from millrace.words.counts import answer_requests
 
 
 class Command(NamedTuple):
-    """A function to run, and the table that it reads."""
+    """A function to run, the table that it reads, and whether its rows must come in order."""
 
     run: Callable[..., None]
     source: tables.Table | None
+    in_order: bool
 
 
 COMMANDS: dict[str, Command] = {}
 
 
-def command(source: tables.Table | None = None) -> Callable:
+def command(source: tables.Table | None = None, in_order: bool = False) -> Callable:
     """Offer a function as the command of the same name."""
 
     def register(run: Callable[..., None]) -> Callable[..., None]:
-        COMMANDS[run.__name__.replace("_", "-")] = Command(run, source)
+        COMMANDS[run.__name__.replace("_", "-")] = Command(run, source, in_order)
         return run
 
     return register
@@ -77,6 +82,12 @@ def count_words(source: DataFrame, job: Job) -> None:
     word_jobs.count_words(source, job)
 
 
+@command()
+def list_state(job: Job, *, step: str, listing: str) -> None:
+    """Write every key and count in the saved state of a step, such as word_counts."""
+    saved_counts(job, step).write.parquet(listing)
+
+
 @command(tables.COUNT_REQUESTS)
 def look_up_words(source: DataFrame, *, counts: str, target: str) -> None:
     """Answer count requests from the word_counts folder that count-words keeps."""
@@ -84,6 +95,12 @@ def look_up_words(source: DataFrame, *, counts: str, target: str) -> None:
     answer_requests(source, table.read()).write.parquet(target)
 
 
+@command(tables.COUNT_REQUESTS)
+def serve_counts(source: DataFrame, job: Job, *, counts: str) -> None:
+    """Keep answering count requests as they arrive, while count-words keeps the counts."""
+    word_jobs.serve_counts(source, job, word_jobs.count_table(Location(job.spark, counts)))
+
+
 @command(tables.POSTS)
 def track_frequent_words(source: DataFrame, job: Job) -> None:
     """Track the most frequent words in state of fixed size, and show the first of them."""
@@ -194,7 +211,7 @@ def poll_bars(job: Job, *, endpoint: str, symbols: Sequence[str]) -> None:
     market_jobs.poll_bars(watchlists, job, _http(job.spark), endpoint, Clock())
 
 
-@command(tables.BAR_POLLS)
+@command(tables.BAR_POLLS, in_order=True)
 def trade(source: DataFrame, job: Job, *, fast: int = 10, slow: int = 20) -> None:
     """Run the whole trading flow: bar topic, signals, order topic and dispatch log."""
     market_jobs.trade(source, job, Crossover(((fast, slow),)))
@@ -213,18 +230,18 @@ def keep_latest_bars(source: DataFrame, job: Job) -> None:
 
 
 @command(tables.BAR_POLLS)
-def roll_up_bars(source: DataFrame, job: Job, *, length: timedelta = windows.WINDOW_LENGTH) -> None:
+def roll_up_bars(source: DataFrame, job: Job, *, length: timedelta = WINDOW_LENGTH) -> None:
     """Keep one bar per symbol and window."""
     windows.keep_window_bars(source, job, length)
 
 
-@command(tables.BAR_POLLS)
+@command(tables.BAR_POLLS, in_order=True)
 def expire_windows(
     source: DataFrame,
     job: Job,
     *,
-    length: timedelta = windows.WINDOW_LENGTH,
-    expiry: timedelta = windows.WINDOW_EXPIRY,
+    length: timedelta = WINDOW_LENGTH,
+    expiry: timedelta = WINDOW_EXPIRY,
 ) -> None:
     """Sum volume in windows that stop taking bars some time after their end."""
     windows.ExpiringWindows(job, length, expiry).run(source)
@@ -236,6 +253,18 @@ def dispatch_orders(source: DataFrame, job: Job) -> None:
     market_jobs.dispatch_orders(source, job)
 
 
+@command(tables.STOCK_ORDERS, in_order=True)
+def track_order_flow(
+    source: DataFrame,
+    job: Job,
+    *,
+    length: timedelta = WINDOW_LENGTH,
+    expiry: timedelta = WINDOW_EXPIRY,
+) -> None:
+    """Count buys and sells per symbol in windows that close by a watermark."""
+    market_jobs.track_order_flow(source, job, length, expiry)
+
+
 @command(tables.PRICE_BARS)
 def merge_history(source: DataFrame, job: Job) -> None:
     """Merge price loads and their corrections into one history."""
@@ -269,9 +298,15 @@ def monitor(
     Monitor(job, families, bounds).run(source)
 
 
+@command()
+def monitor_pages(job: Job, *, pages: str, bounds: Sequence[float] = DEFAULT_BOUNDS) -> None:
+    """Write each worker's metrics page from the tables that a monitor job keeps."""
+    Monitor(job, bounds=bounds).write_pages(pages)
+
+
 @command(tables.TELEMETRY)
 def metrics_pages(source: DataFrame, *, target: str) -> None:
-    """Write each worker's metrics page as text."""
+    """Write each worker's metrics page from stored telemetry."""
     exposition.write_worker_pages(source, target)
 
 
@@ -334,6 +369,13 @@ def fan_out(source: DataFrame, job: Job, *, endpoint: str, in_flight: int = 10)
     consumers.fan_out(source, job, _http(job.spark), endpoint, in_flight)
 
 
+@command()
+def register_schema(spark: SparkSession, *, registry: str, subject: str, schema_file: str) -> None:
+    """Add a JSON Schema to a registry folder as a subject's next version, and print its id."""
+    json_schema = json.dumps(Location(spark, schema_file).read_json())
+    print(register(Location(spark, registry), subject, json_schema))
+
+
 @command(tables.TOPIC_MESSAGES)
 def publish_valid(source: DataFrame, job: Job, *, registry: str, subject: str) -> None:
     """Publish the messages that fit a subject's newest schema, framed with its id."""
@@ -346,24 +388,26 @@ def keep_users(source: DataFrame, job: Job) -> None:
     users.keep_users(source, job)
 
 
-@command(tables.TOPIC_MESSAGES)
+@command(tables.TOPIC_MESSAGES, in_order=True)
 def archive(source: DataFrame, job: Job, *, since: datetime) -> None:
     """Archive topics byte for byte from a point in time."""
     upkeep.archive_since(source, job, since)
 
 
-@command(tables.QUAKE_MESSAGES)
+@command(tables.QUAKE_MESSAGES, in_order=True)
 def remove_retries(source: DataFrame, job: Job) -> None:
     """Copy a topic without its producer retries."""
     upkeep.remove_retries(source, job)
 
 
 @command()
-def export_table(spark: SparkSession, *, table: str, target: str, url: str = "") -> None:
+def export_table(
+    spark: SparkSession, *, table: str, target: str, url: str = "", split_by: str = ""
+) -> None:
     """Export an SQL table and the description of its columns."""
     if url:
         spark.conf.set(f"{sql.SETTING_PREFIX}url", url)
-    sql.export_table(_database(spark), table, target)
+    sql.export_table(_database(spark), table, target, split_by or None)
 
 
 def _http(spark: SparkSession) -> HttpTransport:

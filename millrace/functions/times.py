@@ -48,10 +48,14 @@ def to_epoch_micros(time: Column) -> Column:
     return micros(time - moment(EPOCH))
 
 
+def interval_text(span: timedelta) -> str:
+    """A length of time as Spark's windows, watermarks and triggers take it."""
+    return f"{span // MICROSECOND} microseconds"
+
+
 def window_start(time: Column, length: timedelta, slide: timedelta | None = None) -> Column:
     """The start of the window that holds the time; with a slide, a row for each such window."""
-    spans = [f"{span // MICROSECOND} microseconds" for span in (length, slide or length)]
-    return F.window(time, *spans)["start"]
+    return F.window(time, interval_text(length), interval_text(slide or length))["start"]
 
 
 def seconds_text(time: Column, separator: str = "T") -> Column:

@@ -12,6 +12,7 @@ from millrace.market.series import PRICE_COLUMNS, PRICES
 from millrace.operators.records import OK, Member, Record, evaluate_once
 from millrace.sources.topics import as_messages
 
+# Our columns, and the members that hold them in a message.
 BAR = Record(
     symbol=Member("Name", "string"),
     bar_datetime=Member("datetime", "string"),

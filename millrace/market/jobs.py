@@ -17,7 +17,7 @@ from millrace.market.feed import (
     newest_bars,
     polled_bars,
 )
-from millrace.market.orders import ORDER_PARTITIONS, decode_orders, publish_orders
+from millrace.market.orders import ORDER_PARTITIONS, decode_orders, publish_orders, trading_orders
 from millrace.market.series import BAR_KEY, PRICE_COLUMNS, Series, judge_bars, latest_revisions
 from millrace.market.strategy import Crossover, SignalRule, signals
 from millrace.operators.ordered import Slices, running_max
@@ -30,6 +30,7 @@ from millrace.streaming.job import Job, Step
 from millrace.streaming.outputs import BatchLog
 from millrace.streaming.polling import record_polls
 from millrace.streaming.upserts import KeyedTable
+from millrace.streaming.watermarks import WINDOW_EXPIRY, WINDOW_LENGTH, tumbling
 
 BAR_PARTITIONS = 2
 POLL_INTERVAL = timedelta(seconds=1)
@@ -102,8 +103,32 @@ def dispatch_orders(orders: DataFrame, job: Job) -> BatchLog:
     return log
 
 
+def track_order_flow(
+    orders: DataFrame,
+    job: Job,
+    length: timedelta = WINDOW_LENGTH,
+    expiry: timedelta = WINDOW_EXPIRY,
+) -> BatchLog:
+    """Append each symbol's buys and sells per window, once the window has expired."""
+    job.pin(length=length)
+    buys, sells = (F.count_if(F.col("action") == action) for action in ("buy", "sell"))
+    flow = tumbling(
+        trading_orders(orders),
+        ["symbol"],
+        "msg_time",
+        buys.alias("buys"),
+        sells.alias("sells"),
+        length=length,
+        expiry=expiry,
+    )
+    log = job.log("order_flow", flow.schema)
+    job.run([Step("order_flow", flow, log.append)])
+    return log
+
+
 def trade(polls: DataFrame, job: Job, rule: SignalRule = Crossover()) -> BatchLog:
     """The whole flow: polls to a bar topic, signals to an order topic, orders to a dispatch log."""
+    job.pin(bars_of_history=rule.history)
     bars, orders = job.topic("bars", BAR_PARTITIONS), job.topic("orders", ORDER_PARTITIONS)
     log = job.log("dispatch_log", DISPATCH)
     job.run(

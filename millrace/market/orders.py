@@ -16,6 +16,9 @@ from millrace.sources.topics import Topic, as_messages
 ORDER_PARTITIONS = 10
 ACTIONS = ("buy", "sell")
 
+# The entry of the dispatch log, for a symbol and an action.
+DISPATCH_LINE = "Send Order %s to %s"
+
 
 def decode_orders(messages: DataFrame) -> DataFrame:
     """Add ``symbol``, ``action`` and the dispatch ``line``. Only invalid UTF-8 is rejected."""
@@ -25,11 +28,20 @@ def decode_orders(messages: DataFrame) -> DataFrame:
         .when(action.isNull() & F.col("msg_value").isNotNull(), "invalid_value")
         .otherwise(OK)
     )
-    line = F.concat(F.lit("Send Order "), or_none(symbol), F.lit(" to "), or_none(action))
+    line = F.format_string(DISPATCH_LINE, or_none(symbol), or_none(action))
     decoded = {"symbol": utf8(F.col("msg_key")), "action": utf8(F.col("msg_value"))}
     return messages.withColumns(decoded).withColumns({"verdict": verdict, "line": line})
 
 
+def trading_orders(messages: DataFrame) -> DataFrame:
+    """The orders that have a symbol and say exactly buy or sell."""
+    return (
+        decode_orders(messages)
+        .where(F.col("symbol").isNotNull() & F.col("action").isin(*ACTIONS))
+        .select(*POSITION, "symbol", "action", "msg_time")
+    )
+
+
 def publish_orders(signals: DataFrame, topic: Topic, sequence: int) -> None:
     """Publish signals as orders in time order, with the close that caused each as a header."""
     messages = as_messages(
@@ -44,11 +56,7 @@ def publish_orders(signals: DataFrame, topic: Topic, sequence: int) -> None:
 
 def price_orders(messages: DataFrame, bars: DataFrame) -> DataFrame:
     """Every buy or sell order with its symbol's last close at or before the order's time."""
-    orders = (
-        decode_orders(messages)
-        .where(F.col("symbol").isNotNull() & F.col("action").isin(*ACTIONS))
-        .select(*POSITION, "symbol", "action", "msg_time")
-    )
+    orders = trading_orders(messages)
     closes = price_series(bars).select("symbol", F.col("bar_time").alias("msg_time"), "close_price")
     close = F.col("close_price")
     bar = F.when(close.isNotNull(), F.struct(F.col("msg_time").alias("bar_time"), close))

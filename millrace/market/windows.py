@@ -14,9 +14,8 @@ from millrace.operators.ordered import Slices, running_max
 from millrace.session import cached
 from millrace.streaming.job import Job
 from millrace.streaming.upserts import KeyedTable
+from millrace.streaming.watermarks import WINDOW_EXPIRY, WINDOW_LENGTH
 
-WINDOW_LENGTH = timedelta(seconds=10)
-WINDOW_EXPIRY = timedelta(seconds=60)
 WINDOW_KEY = ("symbol", "window_start")
 
 BEFORE_ALL_POLLS = -(2**63)
@@ -28,6 +27,7 @@ def keep_window_bars(polls: DataFrame, job: Job, length: timedelta = WINDOW_LENG
     A revision can lower a high, so a window can't be updated from its own numbers. The polled
     bars are remembered, and each batch recomputes just the windows that it touches.
     """
+    job.pin(length=length)
     history = job.history("polled_bars", POLLED_BAR, "bar_time")
     windows = job.table(
         "window_bars",
@@ -77,6 +77,7 @@ class ExpiringWindows:
 
     def run(self, polls: DataFrame) -> DataFrame:
         """Consume polls, and return all windows with whether each has ``expired``."""
+        self._job.pin(length=self._length, lifetime=self._lifetime)
         bars, needs = polled_bars(polls), [*BAR_KEY, "poll_id", "volume"]
         self._job.run([self._job.screened("polls", bars, EVIDENCE, self._advance, needs)])
         closed = self.expired.read().withColumn("expired", F.lit(True))

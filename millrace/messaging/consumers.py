@@ -16,6 +16,7 @@ from millrace.streaming.outputs import BatchLog
 
 NUMBER = Record(value=Member("value", "integer", nullable=False))
 
+# What the second of two chained stages appends, unless it is told otherwise.
 DEFAULT_SUFFIX = "YOLO"
 
 

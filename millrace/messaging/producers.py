@@ -17,6 +17,7 @@ from millrace.sources.topics import Topic, as_messages
 from millrace.streaming.job import Job, Step
 from millrace.streaming.timers import on_ticks
 
+# What the log puts before each random number that it receives.
 RECEIPT_PREFIX = "Rec:"
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.strict_json import parse_object, type_name
 from millrace.operators.records import OK, evaluate_once
+from millrace.sources.files import Draft, Location
+from millrace.sources.tables import SUBJECT_SCHEMAS
 
 VERDICTS = ("not_object", "missing_member", "wrong_type", OK)
 
@@ -21,6 +23,31 @@ FRAME_BYTES = 5
 BROADCAST_BYTES = 8 * 1024 * 1024
 
 
+def register(folder: Location, subject: str, json_schema: str) -> int:
+    """The id of a subject's schema in a registry folder, which takes a new one as the next version.
+
+    Of two callers who register at once, one fails and can simply try again.
+    """
+    folder.make_folder()
+    in_subject = F.col("subject") == subject
+    known_id, last_id, last_version = (
+        SUBJECT_SCHEMAS.read(folder.spark, folder.path)
+        .agg(
+            F.max(F.when(in_subject & (F.col("json_schema") == json_schema), F.col("schema_id"))),
+            F.zeroifnull(F.max("schema_id")),
+            F.zeroifnull(F.max(F.when(in_subject, F.col("version_no")))),
+        )
+        .first()
+    )
+    if known_id is not None:
+        return known_id
+    entry = [(last_id + 1, subject, last_version + 1, json_schema)]
+    draft = Draft(folder)
+    folder.spark.createDataFrame(entry, SUBJECT_SCHEMAS.schema).write.parquet(draft.folder.path)
+    draft.commit(folder / f"entry={last_id + 1}")
+    return last_id + 1
+
+
 def schema_rules(registry: DataFrame) -> DataFrame:
     """The registry with each schema's ``required`` names and ``allowed`` types per member.
 
@@ -146,3 +173,19 @@ def audit_versions(values: DataFrame, registry: DataFrame) -> DataFrame:
     ]
     every_version = judged.unionByName(registry.select(*version), allowMissingColumns=True)
     return every_version.groupBy(*version).agg(*tallies)
+
+
+def profile_members(messages: DataFrame) -> DataFrame:
+    """Which members the JSON objects of each ``topic`` have, with which types, how often and when.
+
+    This is what a topic's first schema is written from, and how a producer's drift shows.
+    """
+    return (
+        messages.select("topic", "msg_time", F.inline(member_types(members_of("msg_value"))))
+        .groupBy("topic", F.col("key").alias("member"), F.col("value").alias("json_type"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("msg_time").alias("first_seen"),
+            F.max("msg_time").alias("last_seen"),
+        )
+    )

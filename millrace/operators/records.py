@@ -6,6 +6,7 @@ reason for a reject, and leave it to the job to set rejects aside.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,18 @@ def rejected(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("verdict") != OK)
 
 
+def store_by_verdict(decoded: DataFrame, target: str) -> DataFrame:
+    """Write decoded messages to a folder per verdict, in one pass, and return them as stored.
+
+    Only rejects keep their key and value, so that they can be examined and fed in again.
+    """
+    evidence = {
+        name: F.when(F.col("verdict") != OK, F.col(name)) for name in ("msg_key", "msg_value")
+    }
+    decoded.withColumns(evidence).write.partitionBy("verdict").parquet(target)
+    return decoded.sparkSession.read.schema(decoded.schema).parquet(target)
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters read them instead of computing them again.
 
@@ -127,3 +140,13 @@ class Record:
             for column, member in self.members.items()
         ]
         return F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
+
+    def json_schema(self) -> str:
+        """The flat JSON Schema that accepts exactly the messages that ``decode`` does."""
+        members = self.members.values()
+        properties = {
+            member.name: {"type": [member.kind, "null"] if member.nullable else member.kind}
+            for member in members
+        }
+        required = [member.name for member in members if member.required]
+        return json.dumps({"type": "object", "properties": properties, "required": required})

@@ -48,6 +48,7 @@ def count_recent_views(
     The table itself is the state, so a view counts however late it is, and old windows rest in
     Parquet instead of in a state store that could never let go of them.
     """
+    job.pin(length=length, slide=slide)
     windows = job.table(
         "view_windows",
         "page_id string, window_start timestamp_ntz, views bigint",
@@ -67,6 +68,7 @@ def rekey_views(messages: DataFrame, job: Job, member: str = "id", partitions: i
     columns = {declared.name: column for column, declared in PAGE_VIEW.members.items()}
     if member not in columns:
         raise ValueError(f"a page view has no member {member!r}")
+    job.pin(member=member)
     topic = job.topic(f"views_by_{member}", partitions)
 
     def forward(views: DataFrame, batch_id: int) -> None:
@@ -78,6 +80,7 @@ def rekey_views(messages: DataFrame, job: Job, member: str = "id", partitions: i
 
 def keep_sessions(messages: DataFrame, job: Job, pause: timedelta = VISIT_PAUSE) -> DataFrame:
     """Keep every user's visits in a table, removing those that a late view merges into others."""
+    job.pin(pause=pause)
     table = job.table("sessions", sessions.SESSION, sessions.SESSION_KEY)
 
     def merge(views: DataFrame, batch_id: int) -> None:

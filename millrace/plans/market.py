@@ -11,6 +11,7 @@ from millrace.functions.times import seconds_text
 from millrace.market import backtest, feed, jobs, orders, series, windows
 from millrace.market.direction import predict_direction
 from millrace.market.feed import BAR
+from millrace.market.performance import trade_statistics
 from millrace.market.series import BAR_KEY, PRICES
 from millrace.market.strategy import Crossover, signals
 from millrace.operators.records import accepted
@@ -72,6 +73,12 @@ def order_dispatch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read().select(*POSITION, "line")
 
 
+def window_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buys and sells per symbol in the ten-second windows that the watermark has closed."""
+    job = Job.scratch(spark, "window_expiry")
+    return jobs.track_order_flow(STOCK_ORDERS.stream_in(spark, data_dir, in_order=True), job).read()
+
+
 def order_price_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order priced at the last close at or before its time."""
     bars = PRICE_BARS.read_in(spark, data_dir)
@@ -125,6 +132,11 @@ def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.write_backtest(PRICE_BARS.read_in(spark, data_dir), target).drop("variant")
 
 
+def crossover_trade_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the quality and length of the 10/20 crossover's trades, beside buy and hold."""
+    return trade_statistics(trade_ledger(spark, data_dir), PRICE_BARS.read_in(spark, data_dir))
+
+
 def crossover_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades and final equity of nine pairs of periods on every symbol."""
     return backtest.sweep(PRICE_BARS.read_in(spark, data_dir), PERIOD_GRID)

@@ -146,6 +146,15 @@ SELECT partition_no, msg_offset,
 FROM decoded WHERE (symbol IS NULL) = (msg_key IS NULL) AND (action IS NULL) = (msg_value IS NULL)
 """
 
+EXPIRED_ORDER_FLOW = f"""
+WITH {ORDERS},
+traded AS (SELECT * FROM decoded WHERE symbol IS NOT NULL AND action IN ('buy', 'sell'))
+SELECT symbol, {window_of("msg_time", "10 SECOND")} AS window_start,
+       count(*) FILTER (action = 'buy') AS buys, count(*) FILTER (action = 'sell') AS sells
+FROM traded WHERE window_start + INTERVAL 70 SECOND <= (SELECT max(msg_time) FROM traded)
+GROUP BY ALL
+"""
+
 PRICED_ORDERS = f"""
 WITH {ORDERS}, {SERIES}
 SELECT partition_no, msg_offset, o.symbol, action, bar_time, close_price
@@ -197,6 +206,22 @@ SELECT symbol, trades, avg((ret > 1e-12)::INT) AS win_rate, final_equity,
 FROM outcomes LEFT JOIN peaks USING (symbol) GROUP BY ALL
 """
 
+TRADE_STATISTICS = f"""
+WITH {_traded()},
+holding AS (
+    SELECT symbol, epoch_us(max(bar_time)) - epoch_us(min(bar_time)) AS listed_us,
+           arg_max(close_price, bar_time) / arg_min(close_price, bar_time) - 1
+               AS buy_and_hold_return
+    FROM series GROUP BY symbol),
+timed AS (SELECT symbol, ret, epoch_us(exit_time) - epoch_us(entry_time) AS held_us FROM ledger)
+SELECT symbol, buy_and_hold_return, count(ret) AS trades, max(ret) AS best_return,
+       min(ret) AS worst_return, avg(ret) AS mean_return, stddev(ret) AS return_deviation,
+       sum(greatest(ret, 0)) / -sum(ret) FILTER (ret < 0) AS profit_factor,
+       max(held_us) / 86400e6 AS longest_days,
+       coalesce(sum(held_us) / any_value(listed_us), 0) AS exposure
+FROM holding LEFT JOIN timed USING (symbol) GROUP BY ALL
+"""
+
 SWEEP_OUTCOMES = f"""
 WITH {_traded(NINE_PAIRS)} SELECT symbol, fast, slow, trades, final_equity FROM outcomes
 """

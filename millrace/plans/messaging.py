@@ -12,7 +12,7 @@ from millrace.functions.strict_json import as_string
 from millrace.functions.text import to_hex, utf8
 from millrace.market.orders import ORDER_PARTITIONS, decode_orders
 from millrace.messaging import consumers, producers, registry, upkeep, users
-from millrace.operators.records import accepted, decode_text, rejected
+from millrace.operators.records import accepted, decode_text, store_by_verdict
 from millrace.operators.user_code import Fold, flat_map
 from millrace.session import scratch_folder
 from millrace.sources.tables import (
@@ -127,16 +127,21 @@ def framed_record_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every framed user record judged by the schema that it names; rejects are quarantined."""
     messages = TOPIC_MESSAGES.read_in(spark, data_dir).where(F.col("topic") == "users_framed")
     decoded = registry.decode_framed(messages, _registry(spark, data_dir), "users")
-    rejected(decoded).drop("members").write.parquet(scratch_folder(spark, "framed_rejects"))
-    names = [F.expr(as_string(f"members.{name}")).alias(name) for name in users.USER.columns]
-    return decoded.select(*POSITION, "schema_id", "verdict", *names)
+    names = {name: F.expr(as_string(f"members.{name}")) for name in users.USER.columns}
+    records = decoded.withColumns(names).drop("members")
+    stored = store_by_verdict(records, scratch_folder(spark, "framed_records"))
+    return stored.select(*POSITION, "schema_id", "verdict", *names)
 
 
 def schema_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the stored messages fare under every registered version of their subject's schema."""
-    topics = TOPIC_MESSAGES.read_in(spark, data_dir).withColumnRenamed("topic", "subject")
-    views = PAGE_VIEWS.read_in(spark, data_dir).withColumn("subject", F.lit(PAGE_VIEWS.name))
-    return registry.audit_versions(topics.unionByName(views), _registry(spark, data_dir))
+    values = _topics_and_views(spark, data_dir).withColumnRenamed("topic", "subject")
+    return registry.audit_versions(values, _registry(spark, data_dir))
+
+
+def topic_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members and types that each topic's JSON messages really have, to spot drift."""
+    return registry.profile_members(_topics_and_views(spark, data_dir))
 
 
 def user_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,6 +209,11 @@ def _topic_stream(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     return TOPIC_MESSAGES.stream_in(spark, data_dir).where(F.col("topic") == topic)
 
 
+def _topics_and_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    views = PAGE_VIEWS.read_in(spark, data_dir).withColumn("topic", F.lit(PAGE_VIEWS.name))
+    return TOPIC_MESSAGES.read_in(spark, data_dir).unionByName(views)
+
+
 def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return SUBJECT_SCHEMAS.read_in(spark, data_dir)
 

@@ -124,6 +124,19 @@ SELECT schema_id, subject, version_no, count(*) FILTER (verdict = 'not_object')
 FROM subject_schemas LEFT JOIN judged USING (schema_id) GROUP BY ALL
 """
 
+MEMBER_PROFILE = f"""
+WITH stored AS (
+    SELECT topic, msg_time, msg_value FROM topic_messages
+    UNION ALL SELECT 'page_views', msg_time, msg_value FROM page_views)
+SELECT topic, m.key AS member,
+       CASE WHEN m.type = 'VARCHAR' THEN 'string'
+            WHEN m.type LIKE '%BIGINT' AND try_cast(m.value AS BIGINT) IS NOT NULL THEN 'integer'
+            WHEN m.type IN ('UBIGINT', 'DOUBLE') THEN 'number'
+            ELSE lower(m.type) END AS json_type,
+       count(*) AS messages, min(msg_time) AS first_seen, max(msg_time) AS last_seen
+FROM (SELECT *, {object_of(TEXT)} AS doc FROM stored), json_each(doc) m GROUP BY ALL
+"""
+
 CURRENT_USERS = f"""
 WITH changes AS (
     SELECT *, {text_of("msg_key")} AS user_key,

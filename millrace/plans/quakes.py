@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.geo import location_key, split_location_key
-from millrace.operators.records import rejected
+from millrace.operators.records import store_by_verdict
 from millrace.quakes import feed, jobs, locations, polls, reports
 from millrace.quakes.hotspots import Hotspots, located
 from millrace.quakes.intensity import estimate_intensity
@@ -63,11 +63,9 @@ def quake_missed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quake_record_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as a typed record with its verdict; rejects are also quarantined."""
-    messages = QUAKE_MESSAGES.read_in(spark, data_dir)
-    decoded = QUAKE.decode(messages)
-    quarantine = scratch_folder(spark, "quake_rejects")
-    rejected(decoded).select(*messages.columns, "verdict").write.parquet(quarantine)
-    return decoded.select(*POSITION, "verdict", *QUAKE.columns)
+    decoded = QUAKE.decode(QUAKE_MESSAGES.read_in(spark, data_dir))
+    stored = store_by_verdict(decoded, scratch_folder(spark, "quake_records"))
+    return stored.select(*POSITION, "verdict", *QUAKE.columns)
 
 
 def geo_key(spark: SparkSession, data_dir: str) -> DataFrame:

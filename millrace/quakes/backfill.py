@@ -75,10 +75,7 @@ class Backfill:
             "start_ms bigint, end_ms bigint, expected bigint, offset bigint, "
             "http_status int, body string",
         )
-        plan, slicing = job.output("_slices.json"), {"starts": repr(self._starts)}
-        if not plan.exists():
-            plan.write_json(slicing)
-        elif plan.read_json() != slicing:
+        if not job.output("_slices.json").claim({"starts": repr(self._starts)}):
             raise ValueError(f"{job.target} holds a backfill of other slices")
 
     def run(self, service: EventService, slices_per_batch: int = 2_000) -> DataFrame:

@@ -14,6 +14,7 @@ from millrace.session import materialize
 from millrace.sources.files import Location
 from millrace.streaming.outputs import DividedLog
 
+# Our columns, and the members that hold them in a message.
 QUAKE = Record(
     title=Member("title", "string"),
     place=Member("place", "string"),

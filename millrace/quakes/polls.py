@@ -13,6 +13,7 @@ from millrace.operators.ordered import Slices, running_max
 from millrace.operators.records import accepted
 from millrace.quakes.feed import flatten, read_responses
 
+# The lookback and the time zone of a poller that records none.
 DEFAULT_LOOKBACK_S = 5
 DEFAULT_ZONE = "Asia/Shanghai"
 

@@ -94,6 +94,13 @@ class Location:
             stream.close()
         draft.rename(self)
 
+    def claim(self, content: dict) -> bool:
+        """Create a small JSON file unless it is there, and tell whether it has this content."""
+        if self.exists():
+            return self.read_json() == content
+        self.write_json(content)
+        return True
+
 
 class Draft:
     """A new hidden folder that is filled, and then committed under its final name.

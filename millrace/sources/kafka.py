@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import epoch_millis, from_epoch_micros
-from millrace.session import settings_under
+from millrace.session import cores, settings_under
 
 SETTING_PREFIX = "spark.millrace.broker."
 
+BATCH_MESSAGES_PER_CORE = 5_000_000
+
 LOGIN_MODULES = {
     "PLAIN": "org.apache.kafka.common.security.plain.PlainLoginModule",
     "SCRAM-SHA-256": "org.apache.kafka.common.security.scram.ScramLoginModule",
@@ -76,8 +78,9 @@ class Broker:
     ) -> DataFrame:
         """The messages of topics as a stream. A busy partition is read by several tasks."""
         reader = spark.readStream.format("kafka").options(**self.subscription(topics, since))
-        reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
-        return from_kafka(reader.load())
+        tasks = cores(spark)
+        limits = {"minPartitions": tasks, "maxOffsetsPerTrigger": tasks * BATCH_MESSAGES_PER_CORE}
+        return from_kafka(reader.options(**limits).load())
 
 
 @dataclass(frozen=True)

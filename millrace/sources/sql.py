@@ -154,10 +154,12 @@ class Database:
             yield connection
 
 
-def export_table(database: Database, table: str, target: str) -> DataFrame:
+def export_table(
+    database: Database, table: str, target: str, split_by: str | None = None
+) -> DataFrame:
     """Copy a table to ``target/rows`` and describe it in ``target/columns``; return the copy."""
     spark = database.spark
-    rows = database.read(table)
+    rows = database.read(table, split_by)
     rows.write.parquet(f"{target}/rows")
     described = [
         F.struct(

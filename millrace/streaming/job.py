@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from millrace.functions.times import MILLISECOND
+from millrace.functions.times import interval_text
 from millrace.operators.records import OK, rejected
 from millrace.session import cached, cores, is_local, scratch_folder
 from millrace.sources.files import Location
@@ -26,6 +26,7 @@ from millrace.streaming.upserts import History, KeyedTable, Transform
 BatchWriter = Callable[[DataFrame, int], None]
 
 IDENTITY = "_job.json"
+PARAMETERS = "_parameters.json"
 
 # Used unless the session says otherwise: state on disk, checkpointed by its changes.
 STATE_SETTINGS = {
@@ -49,15 +50,15 @@ LOCAL_DISK_SETTINGS = {
 class Step:
     """One streaming query: its rows, and what to do with each batch of them.
 
-    ``write`` must tolerate being called again for the last batch after a stop. ``every`` is the
-    pace of a job that follows its source.
+    ``write`` must tolerate being called again for the last batch after a stop. ``every`` gives
+    the step a pace of its own while the job follows its source.
     """
 
     name: str
     rows: DataFrame
     write: BatchWriter
     mode: str = "append"
-    every: timedelta = timedelta(seconds=1)
+    every: timedelta | None = None
 
 
 @dataclass(frozen=True)
@@ -65,8 +66,9 @@ class Job:
     """The locations and pace of a job. Running it again with the same locations resumes it.
 
     Results go under ``target`` and progress under ``state``. By default a job works off the input
-    that is there and returns. With ``follow`` it first keeps up with its source until ``stop`` is
-    set or a query fails. Its topics are folders under the target, unless a ``broker`` is given.
+    that is there and returns. With ``follow`` it first keeps up with its source, taking a batch
+    ``every`` so often, until ``stop`` is set or a query fails. Its topics are folders under the
+    target, unless a ``broker`` is given.
     """
 
     spark: SparkSession
@@ -74,6 +76,7 @@ class Job:
     state: str
     follow: bool = False
     broker: Broker | None = None
+    every: timedelta = timedelta(seconds=1)
     stop: Event = field(default_factory=Event)
 
     @classmethod
@@ -89,6 +92,12 @@ class Job:
             marker.write_json({"id": uuid.uuid4().hex})
         return marker.read_json()["id"]
 
+    def pin(self, **parameters: object) -> None:
+        """Note parameters that the stored results depend on, and refuse to resume with others."""
+        marker = Location(self.spark, f"{self.state}/{PARAMETERS}")
+        if not marker.claim({name: str(value) for name, value in parameters.items()}):
+            raise ValueError(f"the job in {self.state} was started with {marker.read_json()}")
+
     def output(self, name: str) -> Location:
         """A folder under the target."""
         return Location(self.spark, f"{self.target}/{name}")
@@ -189,7 +198,7 @@ class Job:
                 query.stop()
 
     def _start(self, step: Step, follow: bool) -> StreamingQuery:
-        pace = {"processingTime": f"{step.every // MILLISECOND} milliseconds"}
+        pace = {"processingTime": interval_text(step.every or self.every)}
         return (
             step.rows.writeStream.outputMode(step.mode)
             .option("checkpointLocation", self.checkpoint(step.name))
@@ -208,10 +217,7 @@ class Job:
 
     def _pair_target_with_state(self) -> None:
         """Refuse a target that was filled from other state, whose batch numbers would clash."""
-        marker, identity = self.output(IDENTITY), {"id": self.identity()}
-        if not marker.exists():
-            marker.write_json(identity)
-        elif marker.read_json() != identity:
+        if not self.output(IDENTITY).claim({"id": self.identity()}):
             raise ValueError(f"{self.target} was not written with the state in {self.state}")
 
 

@@ -62,7 +62,10 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self.read_batches(self.batch_ids()).drop(BATCH)
+        if not self.folder.exists():
+            return _no_rows(self.folder.spark, self.schema)
+        reader = self.folder.spark.read.format(self.form).schema(self.schema)
+        return reader.option("recursiveFileLookup", True).load(self.folder.path)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""

@@ -116,7 +116,8 @@ class History(_Parts):
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Remember a batch's rows. A replayed batch changes nothing."""
-        self._add(rows, batch_id, lambda merged: merged.orderBy(self._column))
+        clustered = rows.sortWithinPartitions(self._column)
+        self._add(clustered, batch_id, lambda merged: merged.orderBy(self._column))
 
     def near(self, rows: DataFrame, before: int, margin: timedelta | None = None) -> DataFrame:
         """The rows of earlier batches that lie within the range that the given rows span.

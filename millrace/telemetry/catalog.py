@@ -15,7 +15,7 @@ class Metric:
 
     ``kinds`` gives the weight of each kind of callback. ``labels`` maps at most two label names to
     the columns that hold their values. ``measure`` is what a callback contributes: ``calls`` (1),
-    ``increments`` (its ``n``) or ``offset`` (its offset, of which the last one stands).
+    ``n`` (1 if null), ``msg_offset`` (of which the last one stands) or ``duration_ms``.
     """
 
     name: str
@@ -76,14 +76,14 @@ NAMED_COUNTS = Metric(
     "Counts that the application keeps under its own names.",
     {"count": 1},
     {"metric": "item_name"},
-    measure="increments",
+    measure="n",
 )
 END_OFFSETS = Metric(
     "topic_partition_end_offset",
     "The last reported end offset of each partition.",
     {"tp_end_offset": 1},
     PARTITION_LABELS,
-    measure="offset",
+    measure="msg_offset",
 )
 IN_FLIGHT = (
     Metric(
@@ -112,35 +112,32 @@ GAUGES = (
         "The last offset read from each partition.",
         {"message_in": 1},
         PARTITION_LABELS,
-        measure="offset",
+        measure="msg_offset",
     ),
     Metric(
         "topic_partition_offset_commited",
         "The last offset committed for each partition.",
         {"tp_commit": 1},
         PARTITION_LABELS,
-        measure="offset",
+        measure="msg_offset",
     ),
     END_OFFSETS,
 )
 
+
+def _latency(name: str, span: str, *kinds: str) -> Metric:
+    return Metric(name, f"Milliseconds {span}.", dict.fromkeys(kinds, 1), measure="duration_ms")
+
+
 HISTOGRAMS = (
-    Metric("events_runtime_ms", "Milliseconds spent on an event.", {"event_out": 1}),
-    Metric("producer_send_latency", "Milliseconds until a send completed.", {"send_completed": 1}),
-    Metric("producer_error_send_latency", "Milliseconds until a send failed.", {"send_error": 1}),
-    Metric(
-        "assign_latency",
-        "Milliseconds spent on a partition assignment.",
-        {"assignment_completed": 1, "assignment_error": 1},
-    ),
-    Metric(
-        "revalance_done_consumer_latency",
-        "Milliseconds until a rebalance returned.",
-        {"rebalance_return": 1},
-    ),
-    Metric("revalance_done_latency", "Milliseconds until a rebalance ended.", {"rebalance_end": 1}),
-    Metric("http_latency", "Milliseconds spent on a web request.", {"web_request_end": 1}),
-    Metric("consumer_commit_latency", "Milliseconds spent on a commit.", {"commit_completed": 1}),
+    _latency("events_runtime_ms", "spent on an event", "event_out"),
+    _latency("producer_send_latency", "until a send completed", "send_completed"),
+    _latency("producer_error_send_latency", "until a send failed", "send_error"),
+    _latency("assign_latency", "spent assigning", "assignment_completed", "assignment_error"),
+    _latency("revalance_done_consumer_latency", "until a rebalance returned", "rebalance_return"),
+    _latency("revalance_done_latency", "until a rebalance ended", "rebalance_end"),
+    _latency("http_latency", "spent on a web request", "web_request_end"),
+    _latency("consumer_commit_latency", "spent on a commit", "commit_completed"),
 )
 
 # The default bucket bounds of the Prometheus client libraries. +Inf is always added.

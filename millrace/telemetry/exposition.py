@@ -11,7 +11,6 @@ from millrace.functions.literals import constant, translate
 from millrace.functions.text import backslash_escape
 from millrace.operators.ordered import Slices, running_count
 from millrace.session import materialize
-from millrace.telemetry.callbacks import of_kinds
 from millrace.telemetry.catalog import (
     COUNTERS,
     DEFAULT_BOUNDS,
@@ -26,12 +25,14 @@ from millrace.telemetry.metrics import (
     SERIES_KEY,
     bound_labels,
     histogram_buckets,
-    kinds_of,
+    inputs_of,
     merge_buckets,
     merge_series,
     series_values,
 )
 
+SERIES_METRICS = (*COUNTERS, *GAUGES)
+
 # The order of a metric's lines.
 HELP, TYPE, SAMPLE, COUNT, SUM = range(5)
 LINE_ORDER = ("metric", "part", "bound", "line")
@@ -44,8 +45,8 @@ def write_fleet_gauges(
 
     The files, in the order of their names, hold each metric's lines behind its HELP and TYPE.
     """
-    fleet = of_kinds(telemetry, kinds_of(gauges)).drop("ts", "duration_ms")
-    values = series_values(fleet.withColumn("worker_id", F.lit(0)).distinct(), gauges)
+    fleet = inputs_of(telemetry.withColumn("worker_id", F.lit(0)), gauges).distinct()
+    values = series_values(fleet, gauges)
     samples = materialize(values.select("metric", _sample(gauges).alias("line")))
     headings = telemetry.sparkSession.tvf.inline(_headings({"gauge": gauges}))
     page = samples.withColumn("part", F.lit(SAMPLE)).unionByName(headings)
@@ -55,17 +56,27 @@ def write_fleet_gauges(
 
 def write_worker_pages(
     telemetry: DataFrame, target: str, bounds: Sequence[float] = DEFAULT_BOUNDS
+) -> DataFrame:
+    """Compute every worker's metrics from stored callbacks, and write them with ``write_pages``."""
+    series = series_values(inputs_of(telemetry, SERIES_METRICS).distinct(), SERIES_METRICS)
+    buckets = histogram_buckets(inputs_of(telemetry, HISTOGRAMS).distinct(), bounds)
+    return write_pages(telemetry, series, buckets, target, bounds)
+
+
+def write_pages(
+    workers: DataFrame, series: DataFrame, buckets: DataFrame, target: str, bounds: Sequence[float]
 ) -> DataFrame:
     """Write each worker's whole page under ``target/worker_id=N``, and return the numbered lines.
 
     Every page declares every metric, and shows 0 for an unlabelled one that nothing has moved.
     """
-    workers = materialize(telemetry.select("worker_id").distinct())
+    workers = materialize(workers.select("worker_id").distinct())
     families = {"counter": COUNTERS, "gauge": GAUGES, "histogram": HISTOGRAMS}
+    headings = workers.select("worker_id", F.inline(_headings(families)))
     lines = (
-        _histogram_lines(telemetry, workers, bounds)
-        .unionByName(_series_lines(telemetry, workers), allowMissingColumns=True)
-        .unionByName(workers.select("worker_id", F.inline(_headings(families))), True)
+        _histogram_lines(buckets, workers, bounds)
+        .unionByName(_series_lines(series, workers), allowMissingColumns=True)
+        .unionByName(headings, allowMissingColumns=True)
     )
     lines, slices = Slices.stage(lines, ["worker_id"], LINE_ORDER)
     pages = lines.orderBy("worker_id", *LINE_ORDER).select("worker_id", "line")
@@ -74,27 +85,22 @@ def write_worker_pages(
     return numbered.select("worker_id", "line_no", "metric", "line")
 
 
-def _series_lines(telemetry: DataFrame, workers: DataFrame) -> DataFrame:
-    metrics = (*COUNTERS, *GAUGES)
-    moved = series_values(telemetry.drop("ts", "duration_ms").distinct(), metrics)
-    unlabelled = F.lit([metric.name for metric in metrics if not metric.labels])
+def _series_lines(series: DataFrame, workers: DataFrame) -> DataFrame:
+    unlabelled = F.lit([metric.name for metric in SERIES_METRICS if not metric.labels])
     zeros = workers.select("worker_id", F.explode(unlabelled), F.lit(""), F.lit(""), F.lit(0))
-    values = merge_series(moved.unionByName(zeros.toDF(*SERIES_KEY, "value"), True))
-    return values.select(
-        "worker_id", "metric", F.lit(SAMPLE).alias("part"), _sample(metrics).alias("line")
+    zeros = zeros.toDF(*SERIES_KEY, "value")
+    return merge_series(series.unionByName(zeros, allowMissingColumns=True)).select(
+        "worker_id", "metric", F.lit(SAMPLE).alias("part"), _sample(SERIES_METRICS).alias("line")
     )
 
 
-def _histogram_lines(
-    telemetry: DataFrame, workers: DataFrame, bounds: Sequence[float]
-) -> DataFrame:
-    timed = telemetry.select("seq", "worker_id", "kind", "duration_ms").distinct()
+def _histogram_lines(buckets: DataFrame, workers: DataFrame, bounds: Sequence[float]) -> DataFrame:
     zeros = (
         workers.withColumn("metric", F.explode(F.lit([metric.name for metric in HISTOGRAMS])))
         .withColumn("le", F.explode(F.lit(bound_labels(bounds))))
         .selectExpr(*BUCKET_KEY, "0 AS bucket_count", "0 AS total_count", "0 AS sum_ms")
     )
-    buckets = merge_buckets(histogram_buckets(timed, bounds).unionByName(zeros))
+    buckets = merge_buckets(buckets.unionByName(zeros))
     is_last = F.col("le") == "+Inf"
     parts = {
         SAMPLE: F.format_string('%s_bucket{le="%s"} %s', "metric", "le", "bucket_count"),

@@ -46,6 +46,7 @@ def track_acknowledgements(
     telemetry: DataFrame, job: Job, deadline: timedelta = ACK_DEADLINE
 ) -> KeyedTable:
     """Keep every received message with its latency, which is null while it is unacknowledged."""
+    job.pin(deadline=deadline)
     history = job.history("traffic", f"{MESSAGE}, kind string, ts timestamp_ntz", "ts")
     latencies = job.table("latencies", f"{MESSAGE}, latency_us bigint", ["seq"], combine=_fastest)
 
@@ -81,6 +82,7 @@ def track_silences(
 
     The state is one row per unbroken span of a worker's activity.
     """
+    job.pin(longest=longest)
     activity = job.memory(
         "activity", "worker_id bigint, span_start timestamp_ntz, span_end timestamp_ntz"
     )

@@ -28,12 +28,26 @@ BUCKET = (
 
 OPERATIONS = {**TABLE_OPERATIONS, "assignment_completed": "completed", "assignment_error": "error"}
 
+# Label columns that callbacks lack, and the column that each is made from.
+LABEL_SOURCES = {
+    "topic_label": "topic",
+    "table_label": "item_name",
+    "stream_label": "item_name",
+    "operation": "kind",
+}
+
 
 def kinds_of(metrics: Iterable[Metric]) -> list[str]:
     """The kinds of callback that move any of the metrics."""
     return sorted({kind for metric in metrics for kind in metric.kinds})
 
 
+def inputs_of(telemetry: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    """Just the rows and columns that the metrics need, which is what removing repeats shuffles."""
+    measured = sorted({metric.measure for metric in metrics} - {"calls"})
+    return of_kinds(telemetry, kinds_of(metrics)).select("seq", *_tally_key(metrics), *measured)
+
+
 def series_values(callbacks: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     """The ``value`` of every series of counters or gauges; for an offset also its ``seq``.
 
@@ -41,23 +55,26 @@ def series_values(callbacks: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     once per callback. A callback whose label or needed offset is null moves no labelled series.
     """
     offset_seq = F.when(F.col("msg_offset").isNotNull(), F.col("seq"))
+    totals = {
+        "calls": [F.count("*").alias("calls")],
+        "n": [F.sum(F.coalesce("n", F.lit(1)).cast("decimal(20,0)")).alias("n")],
+        "msg_offset": [
+            F.max_by("msg_offset", offset_seq).alias("msg_offset"),
+            F.max(offset_seq).alias("offset_seq"),
+        ],
+    }
+    labels = {
+        "topic_label": prefixed("topic", "topic"),
+        "table_label": prefixed("table", "item_name"),
+        "stream_label": stream_label(F.col("item_name")),
+        "operation": translate("kind", OPERATIONS),
+    }
+    used = {name for metric in metrics for name in (metric.measure, *metric.labels.values())}
     tallies = (
         of_kinds(callbacks, kinds_of(metrics))
-        .groupBy("worker_id", "kind", "topic", "partition_no", "item_name", "status_code")
-        .agg(
-            F.count("*").alias("calls"),
-            F.sum(F.coalesce("n", F.lit(1)).cast("decimal(20,0)")).alias("increments"),
-            F.max_by("msg_offset", offset_seq).alias("offset"),
-            F.max(offset_seq).alias("offset_seq"),
-        )
-        .withColumns(
-            {
-                "topic_label": prefixed("topic", "topic"),
-                "table_label": prefixed("table", "item_name"),
-                "stream_label": stream_label(F.col("item_name")),
-                "operation": translate("kind", OPERATIONS),
-            }
-        )
+        .groupBy(*_tally_key(metrics))
+        .agg(*[total for name in totals if name in used for total in totals[name]])
+        .withColumns({name: label for name, label in labels.items() if name in used})
     )
     contributions = F.expr(f"array({', '.join(map(_contribution, metrics))})")
     rows = tallies.select("worker_id", F.inline(contributions))
@@ -107,6 +124,11 @@ def merge_buckets(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*BUCKET_KEY).agg(*totals)
 
 
+def _tally_key(metrics: Sequence[Metric]) -> list[str]:
+    named = {LABEL_SOURCES.get(name, name) for metric in metrics for name in metric.labels.values()}
+    return sorted({"worker_id", "kind", *named})
+
+
 def _contribution(metric: Metric) -> str:
     """SQL for what a tally adds to a metric. The value is null if its kind doesn't move it."""
     labels = [f"string({column})" for column in metric.labels.values()]
@@ -115,5 +137,5 @@ def _contribution(metric: Metric) -> str:
     return (
         f"named_struct('metric', '{metric.name}', 'label1', {label1}, 'label2', {label2}, "
         f"'value', cast(CASE kind {weights} END * `{metric.measure}` AS decimal(38,0)), "
-        f"'seq', {'offset_seq' if metric.measure == 'offset' else 'bigint(NULL)'})"
+        f"'seq', {'offset_seq' if metric.measure == 'msg_offset' else 'bigint(NULL)'})"
     )

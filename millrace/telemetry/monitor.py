@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from millrace.session import cached
 from millrace.streaming.job import Job, Step
 from millrace.telemetry import metrics
-from millrace.telemetry.callbacks import of_kinds
 from millrace.telemetry.catalog import COUNTERS, DEFAULT_BOUNDS, GAUGES, HISTOGRAMS
+from millrace.telemetry.exposition import write_pages
 from millrace.telemetry.metrics import BUCKET, BUCKET_KEY, SERIES, SERIES_KEY
 
 FAMILIES = {"counters": COUNTERS, "gauges": GAUGES, "histograms": HISTOGRAMS}
@@ -23,7 +23,7 @@ class Monitor:
 
     A repeated callback counts once however late its copy comes. The numbers seen so far are kept
     as a Parquet column, of which a batch reads only the range that it overlaps; a state store
-    would need an entry for every callback ever made. A job must keep its families and bounds.
+    would need an entry for every callback ever made.
     """
 
     def __init__(
@@ -32,7 +32,9 @@ class Monitor:
         families: Sequence[str] = tuple(FAMILIES),
         bounds: Sequence[float] = DEFAULT_BOUNDS,
     ) -> None:
-        self._job, self._families = job, families
+        if not families or not set(families) <= FAMILIES.keys():
+            raise ValueError(f"choose families of metrics from: {', '.join(FAMILIES)}")
+        self._job, self._families, self._bounds = job, families, bounds
         self._seen = job.history("seen_callbacks", "seq bigint", "seq")
         self._tables = {
             "counters": job.table("counters", SERIES, SERIES_KEY, metrics.merge_series),
@@ -47,8 +49,9 @@ class Monitor:
 
     def run(self, telemetry: DataFrame) -> Monitor:
         """Consume a stream of callbacks."""
-        kinds = metrics.kinds_of(metric for name in self._families for metric in FAMILIES[name])
-        self._job.run([Step("metrics", of_kinds(telemetry, kinds).drop("ts"), self._absorb)])
+        self._job.pin(families=sorted(self._families), bounds=metrics.bound_labels(self._bounds))
+        kept = [metric for name in self._families for metric in FAMILIES[name]]
+        self._job.run([Step("metrics", metrics.inputs_of(telemetry, kept), self._absorb)])
         return self
 
     def counters(self) -> DataFrame:
@@ -63,6 +66,13 @@ class Monitor:
         """Every cumulative bucket, with the count and the sum of its histogram."""
         return self._tables["histograms"].read()
 
+    def write_pages(self, target: str) -> DataFrame:
+        """Write each worker's metrics page from the stored tables, without reading callbacks."""
+        series = self._tables["counters"].read().unionByName(self._tables["gauges"].read())
+        buckets = self.histograms()
+        workers = series.select("worker_id").union(buckets.select("worker_id"))
+        return write_pages(workers, series, buckets, target, self._bounds)
+
     def _series(self, family: str, name: str) -> DataFrame:
         value = F.col("value").try_cast("long").alias(name)
         return self._tables[family].read().select(*SERIES_KEY, value)

@@ -156,6 +156,7 @@ def rebalance_status(telemetry: DataFrame) -> DataFrame:
 def named_counters(telemetry: DataFrame) -> DataFrame:
     """The fleet's total of each application counter, and of the KPI, whose name is null."""
     is_named = is_kind("count")
+    increment = F.coalesce(F.when(is_named, F.col("n")), F.lit(1)).cast("decimal(20,0)")
     return (
         callbacks(telemetry, ["count", "customer_hit"], "item_name", "n")
         .where(~is_named | F.col("item_name").isNotNull())
@@ -163,7 +164,7 @@ def named_counters(telemetry: DataFrame) -> DataFrame:
             F.when(is_named, NAMED_COUNTS.name).otherwise("kpi").alias("metric"),
             F.when(is_named, F.col("item_name")).alias("name"),
         )
-        .agg(F.sum(F.coalesce(F.when(is_named, F.col("n")), F.lit(1))).alias("total"))
+        .agg(F.sum(increment).try_cast("long").alias("total"))
     )
 
 

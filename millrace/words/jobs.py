@@ -12,9 +12,9 @@ from millrace.operators import frequent
 from millrace.operators.records import decode_text
 from millrace.sources.files import Location
 from millrace.streaming.job import Job, Step
-from millrace.streaming.outputs import Memory
+from millrace.streaming.outputs import BatchLog, Memory
 from millrace.streaming.upserts import KeyedTable
-from millrace.words.counts import word_counts
+from millrace.words.counts import answer_requests, word_counts
 
 
 def count_table(folder: Location) -> KeyedTable:
@@ -30,6 +30,17 @@ def count_words(posts: DataFrame, job: Job) -> KeyedTable:
     return counts
 
 
+def serve_counts(requests: DataFrame, job: Job, counts: KeyedTable) -> BatchLog:
+    """Answer a stream of requests, each batch from the count table as it then stands."""
+    answers = job.log("answers", "request_id bigint, word string, n bigint, reply string")
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        answers.append(answer_requests(batch, counts.read()), batch_id)
+
+    job.run([Step("answers", requests, answer)])
+    return answers
+
+
 def track_frequent_words(
     posts: DataFrame, job: Job, share: float = 0.001, error: float = 0.00025
 ) -> DataFrame:
@@ -37,6 +48,7 @@ def track_frequent_words(
 
     An estimate is at most ``error`` times the total too low. The state has ``1 / error`` rows.
     """
+    job.pin(error=error)
     counters = math.ceil(1 / error)
     summaries = Memory(job.output("word_summaries"), frequent.SUMMARY)
 

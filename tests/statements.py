@@ -51,6 +51,7 @@ STATEMENTS = {
     market.bar_window_expiry: market_sql.EXPIRING_WINDOWS,
     market.market_signal_app: market_sql.LIVE_ORDERS,
     market.order_dispatch_log: market_sql.DISPATCH_LINES,
+    market.window_expiry: market_sql.EXPIRED_ORDER_FLOW,
     market.order_price_asof: market_sql.PRICED_ORDERS,
     market.bar_history_merge: market_sql.CLEAN_HISTORY,
     market.bars_resample: market_sql.WEEKLY_BARS,
@@ -58,6 +59,7 @@ STATEMENTS = {
     market.sma_cross_signals: market_sql.CROSSOVER_SIGNALS,
     market.trade_ledger: market_sql.TRADES,
     market.crossover_backtest: market_sql.BACKTEST_SUMMARY,
+    market.crossover_trade_stats: market_sql.TRADE_STATISTICS,
     market.crossover_parameter_sweep: market_sql.SWEEP_OUTCOMES,
     market.crossover_walk_forward: market_sql.WALK_FORWARD_OUTCOMES,
     market.portfolio_equity_curve: market_sql.EQUITY_CURVE,
@@ -88,6 +90,7 @@ STATEMENTS = {
     messaging.user_schema_publish: messaging_sql.USER_VERDICTS,
     messaging.framed_record_decode: messaging_sql.FRAMED_RECORDS,
     messaging.schema_version_audit: messaging_sql.VERDICTS_PER_VERSION,
+    messaging.topic_schema_profile: messaging_sql.MEMBER_PROFILE,
     messaging.user_table_upsert: messaging_sql.CURRENT_USERS,
     messaging.state_scan: messaging_sql.ORDERS_PER_KEY,
     messaging.custom_flat_map: messaging_sql.HASHTAGS,

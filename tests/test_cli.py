@@ -30,6 +30,7 @@ RUNS = {
     "roll-up-bars": ("--length 60", "window_bars"),
     "expire-windows": ("--expiry 1", "late_bars"),
     "dispatch-orders": ("", "orders_rejects"),
+    "track-order-flow": ("--length 3600 --expiry 0", "order_flow"),
     "merge-history": ("", "loads_rejects"),
     "backtest": ("--fast 3 --slow 9 --cash 50 --commission 0", "summary"),
     "monitor": ("--families histograms --bounds 1 5", "histograms"),
@@ -85,6 +86,15 @@ def test_sent_messages_are_counted_and_looked_up(spark, awkward_dir, tmp_path):
     replies = {row.reply for row in spark.read.parquet(f"{tmp_path}/answers").collect()}
     assert {'{"a":3}', '{"A":1}', '{"unseen":0}'} < replies
 
+    serving = f"{lookup.replace('look-up-words', 'serve-counts')}_live --state {tmp_path}/serving"
+    main(serving.split(), spark)
+    served = spark.read.parquet(f"{tmp_path}/answers_live/answers")
+    assert {row.reply for row in served.collect()} == replies
+
+    listing = f"--target {tmp_path}/t --state {tmp_path}/s --listing {tmp_path}/listing"
+    main(f"list-state --step word_counts {listing}".split(), spark)
+    assert dict(spark.read.parquet(f"{tmp_path}/listing").collect()) == {"a": 3, "A": 1}
+
 
 def test_a_query_by_name(spark, awkward_dir, folder):
     main(f"query --name word_count --data-dir {awkward_dir} --target {folder.path}".split(), spark)

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from millrace.market.backtest import Account, Backtest, write_backtest
 from millrace.market.direction import predict_direction
 from millrace.market.feed import BAR
+from millrace.market.jobs import track_order_flow
 from millrace.market.orders import publish_orders
 from millrace.market.series import Series
 from millrace.market.strategy import Crossover, signals
 from millrace.market.windows import ExpiringWindows
 from millrace.plans import market
 from millrace.plans.market_sql import POLLED, PRICES, SERIES
-from millrace.sources.tables import BAR_POLLS, POSITION, PRICE_BARS
+from millrace.sources.tables import BAR_POLLS, POSITION, PRICE_BARS, STOCK_ORDERS
 from tests.awkward import write_table
 from tests.compare import (
     assert_dense_offsets,
@@ -126,6 +127,16 @@ def test_expired_windows_are_written_once_and_leave_no_state(spark, tmp_path, jo
     assert rows_of(windows.late.read()) == [("X", 1)]
 
 
+def test_the_watermark_drops_only_orders_of_closed_windows(spark, tmp_path, job):
+    order = {"msg_key": b"X", "msg_value": b"buy"}
+    for number, seconds in enumerate([[0, 9, 10], [75], [76], [5, 15], [200]]):
+        orders = [{**order, "msg_time": START + timedelta(seconds=second)} for second in seconds]
+        write_table(tmp_path / "orders" / f"{number}.parquet", STOCK_ORDERS, orders)
+        os.utime(tmp_path / "orders" / f"{number}.parquet", (number, number))
+    flow = track_order_flow(STOCK_ORDERS.stream(spark, f"{tmp_path}/orders", max_files=1), job)
+    assert_same_rows(flow.read(), [("X", START + timedelta(seconds=n), 2, 0) for n in (0, 10, 70)])
+
+
 def direction_examples(data_dir):
     """(symbol, time, went up, the way the close last moved, the next bar's time)."""
     return sql_rows(

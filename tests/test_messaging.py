@@ -5,8 +5,9 @@ from datetime import datetime, timedelta
 
 from millrace.messaging import consumers, producers, registry, users
 from millrace.plans import messaging, messaging_sql
+from millrace.quakes.locations import QUAKE
 from millrace.sources.clock import Clock
-from millrace.sources.tables import SUBJECT_SCHEMAS, TOPIC_MESSAGES
+from millrace.sources.tables import QUAKE_MESSAGES, SUBJECT_SCHEMAS, TOPIC_MESSAGES
 from tests.awkward import write_table
 from tests.compare import assert_dense_offsets, assert_same_rows, rows_of, sql_rows
 
@@ -73,3 +74,16 @@ def test_valid_records_are_framed_once_and_the_rest_quarantined(spark, awkward_d
 def test_a_subject_without_a_schema_gives_no_rows(spark, awkward_dir):
     messages = TOPIC_MESSAGES.read_in(spark, awkward_dir)
     assert registry.validate(messages, SUBJECT_SCHEMAS.read_in(spark, awkward_dir), "x").isEmpty()
+
+
+def test_a_registered_record_accepts_what_it_decodes(spark, awkward_dir, folder):
+    declared = [("quakes", users.USER), ("users", users.USER), ("quakes", QUAKE), ("quakes", QUAKE)]
+    ids = [registry.register(folder, subject, record.json_schema()) for subject, record in declared]
+    schemas = SUBJECT_SCHEMAS.read(spark, folder.path)
+    assert ids == [1, 2, 3, 3]
+    assert_same_rows(schemas.select("schema_id", "version_no"), [(1, 1), (2, 1), (3, 2)])
+
+    messages = QUAKE_MESSAGES.read_in(spark, awkward_dir)
+    validated = registry.validate(messages, schemas, "quakes").select("msg_offset", "verdict")
+    decoded = QUAKE.decode(messages.dropna(subset="msg_value")).select("msg_offset", "verdict")
+    assert_same_rows(validated, rows_of(decoded))

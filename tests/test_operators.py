@@ -62,11 +62,13 @@ def test_running_aggregates(skewed, skewed_rows, sliced, reverse):
         total=ordered.running_sum(value),
         peak_before=ordered.running_max(value).before(),
         previous=ordered.last_seen(value).before(),
+        size=ordered.running_count().overall(),
     )
-    expected = []
+    expected, sizes = [], Counter(key for key, *_ in skewed_rows)
     for row, values in histories(skewed_rows, reverse):
         total, before = sum(present(values)) if present(values) else None, present(values[:-1])
-        expected.append((*row, len(values), total, max(before, default=None), [None, *before][-1]))
+        peak, previous = max(before, default=None), [None, *before][-1]
+        expected.append((*row, len(values), total, peak, previous, sizes[row[0]]))
     assert_same_rows(scanned, expected)
 
 
@@ -81,6 +83,18 @@ def test_trailing_windows_reach_across_several_slices(skewed, skewed_rows, slice
     assert_same_rows(result, expected)
 
 
+def test_trailing_windows_see_only_the_greatest_revision(skewed, skewed_rows, sliced):
+    def look_back(rows, window):
+        return rows.withColumn("before", F.lag("value").over(window))
+
+    current = skewed.withColumn("revision", F.lit(2))
+    outdated = skewed.withColumns({"value": F.lit(99), "revision": F.lit(1)})
+    rows = current.union(outdated).union(current)
+    result = Slices.fit(rows, ["key"], ["place"]).trailing(rows, 1, look_back, "revision")
+    expected = [(*row, 2, [None, *values][-2]) for row, values in histories(skewed_rows)]
+    assert_same_rows(result, expected)
+
+
 def test_lookup_salts_large_keys_without_losing_or_repeating_rows(spark, skewed, sliced):
     table = spark.createDataFrame([("hot", 1), ("b", 2), ("unasked", 3)], "key string, found int")
     expected = rows_of(skewed.join(table, "key", "left"))

@@ -3,7 +3,7 @@
 import random
 import threading
 import time
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from millrace.session import scratch_folder, shared_folder
 from millrace.sources import tables
 from millrace.sources.topics import FileTopic, as_messages
+from millrace.streaming import upserts
 from millrace.streaming.job import STATE_SETTINGS, Job, Step
-from millrace.streaming.outputs import BatchLog, DividedLog
+from millrace.streaming.outputs import BatchLog, DividedLog, Memory
 from millrace.streaming.upserts import PARTS_PER_MERGE, History, KeyedTable
 from millrace.words.jobs import count_table, count_words
 from tests.awkward import write_table
@@ -63,6 +64,28 @@ def test_history_returns_only_earlier_rows_in_range(spark, folder):
     assert_same_rows(near, [(n,) for n in range(8, (PARTS_PER_MERGE + 2) * 10)])
 
 
+def test_state_is_removed_once_superseded_but_never_that_of_an_earlier_run(spark, folder):
+    Memory(folder, "id long").store(spark.range(1), 0)
+    (folder / "notes.json").write_json({})
+    memory = Memory(folder, "id long")
+    for batch_id in (1, 2, 3, 4, 4, 3):
+        memory.store(spark.range(0, batch_id + 1, 1, 1), batch_id)
+    assert folder.children() == ["batch=0", "batch=3", "batch=4", "notes.json"]
+    assert (memory.read().count(), memory.read(before=4).count()) == (5, 4)
+
+
+@pytest.mark.parametrize("grace_hours", [0, 1])
+def test_merged_parts_stay_until_readers_have_had_their_grace(
+    spark, folder, monkeypatch, grace_hours
+):
+    monkeypatch.setattr(upserts, "READER_GRACE", timedelta(hours=grace_hours))
+    table = KeyedTable(folder, "id long, value int", ["id"])
+    for batch_id in range(PARTS_PER_MERGE + 2):
+        table.upsert(spark.sql(f"SELECT {batch_id}L AS id, 1 AS value"), batch_id)
+    assert len(table.superseded()) == (PARTS_PER_MERGE if grace_hours else 0)
+    assert table.read().count() == PARTS_PER_MERGE + 2
+
+
 def test_replacing_some_dates_leaves_the_others(spark, folder):
     first, second = date(2022, 1, 1), date(2022, 1, 2)
     table = DividedLog(folder, "day date, n int", "day")
@@ -118,6 +141,35 @@ def test_a_target_is_refused_with_other_state(spark, tmp_path, job):
         Job(spark, job.target, f"{tmp_path}/other_state").run()
 
 
+def test_a_job_is_refused_with_other_parameters(job):
+    for _ in range(2):
+        job.pin(pause=timedelta(minutes=30))
+    with pytest.raises(ValueError, match="0:30:00"):
+        job.pin(pause=timedelta(minutes=5))
+
+
+@pytest.mark.parametrize(("in_order", "batches"), [(False, 3), (True, 1)])
+def test_a_backlog_is_divided_unless_its_order_matters(
+    spark, tmp_path, job, monkeypatch, in_order, batches
+):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    for offset in range(3):
+        write_post(tmp_path / "posts", offset, b"a")
+    posts, sizes = tables.POSTS.stream(spark, f"{tmp_path}/posts", in_order=in_order), []
+    job.run([Step("sizes", posts, lambda batch, _: sizes.append(batch.count()))])
+    assert (len(sizes), sum(sizes)) == (batches, 3)
+
+
+def test_a_stopped_job_leaves_nothing_between_its_stages(spark, tmp_path):
+    job = Job(spark, f"{tmp_path}/target", f"{tmp_path}/state", follow=True)
+    job.stop.set()
+    write_post(tmp_path / "posts", 0, b"a")
+    posts = tables.POSTS.stream(spark, f"{tmp_path}/posts")
+    first, second = (job.log(name, posts.schema) for name in ("first", "second"))
+    job.run([Step("first", posts, first.append)], [Step("second", first.stream(), second.append)])
+    assert second.read().count() == 1
+
+
 def test_a_following_job_takes_new_files_until_it_is_stopped(spark, tmp_path):
     job = Job(spark, f"{tmp_path}/target", f"{tmp_path}/state", follow=True)
     write_post(tmp_path / "posts", 0, b"a")

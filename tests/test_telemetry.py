@@ -66,12 +66,17 @@ def test_fleet_gauges_are_written_behind_their_headings(spark, awkward_dir, fold
     assert len(samples) == series.count()
 
 
-def test_one_monitor_keeps_all_families_with_its_own_bounds(spark, awkward_dir, job):
+def test_one_monitor_keeps_all_families_with_its_own_bounds(spark, awkward_dir, job, tmp_path):
     monitor = Monitor(job, bounds=[10, 1]).run(TELEMETRY.stream_in(spark, awkward_dir))
     assert_matches_sql(monitor.counters(), awkward_dir, telemetry_sql.WORKER_COUNTERS)
     assert_matches_sql(monitor.gauges(), awkward_dir, telemetry_sql.WORKER_GAUGES)
     buckets = f"FROM ({telemetry_sql.WORKER_HISTOGRAMS}) WHERE le IN ('1.0', '10.0', '+Inf')"
     assert_matches_sql(monitor.histograms(), awkward_dir, buckets)
+    pages = write_worker_pages(TELEMETRY.read_in(spark, awkward_dir), f"{tmp_path}/all", [1, 10])
+    live = monitor.write_pages(f"{tmp_path}/live")
+    # The last digits of a sum depend on the order in which it was added up.
+    is_exact = r"line NOT RLIKE '^\\w+_sum '"
+    assert_same_rows(live.where(is_exact), rows_of(pages.where(is_exact)))
 
 
 def test_quantiles_are_observed_values_of_nearly_the_right_rank(spark, any_dir):
