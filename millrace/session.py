@@ -76,6 +76,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def compute(rows: DataFrame) -> None:
+    """Compute every row and keep none, for the sake of what that does to a stream's state."""
+    rows.write.format("noop").mode("append").save()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -118,7 +118,7 @@ def from_kafka(records: DataFrame) -> DataFrame:
     """Rename the connector's columns to ours. Of headers with one name, the first counts."""
     listed = F.col("headers")
     firsts = F.filter(listed, lambda item, i: F.array_position(listed["key"], item["key"]) == i + 1)
-    headers = F.map_from_entries(firsts).cast("map<string,string>")
+    headers = F.coalesce(F.map_from_entries(firsts).cast("map<string,string>"), F.create_map())
     time = F.coalesce(
         headers[TIME_HEADER].try_cast("timestamp_ntz"),
         from_epoch_micros(F.unix_micros("timestamp")),

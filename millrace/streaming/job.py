@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
-from threading import Event
+from threading import Event, Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.times import interval_text
 from millrace.operators.records import OK, rejected
-from millrace.session import cached, cores, is_local, scratch_folder
+from millrace.session import cached, compute, cores, is_local, scratch_folder
 from millrace.sources.files import Location
 from millrace.sources.kafka import Broker, KafkaTopic
 from millrace.sources.topics import FileTopic, Topic
@@ -45,6 +45,9 @@ LOCAL_DISK_SETTINGS = {
     ),
 }
 
+# Jobs that share a session take turns at changing its settings.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Step:
@@ -189,7 +192,7 @@ class Job:
     def _started(self, steps: Sequence[Step], follow: bool) -> Iterator[list[StreamingQuery]]:
         queries = []
         try:
-            with _unless_set(self.spark, self._default_settings()):
+            with _STARTING, _unless_set(self.spark, self._default_settings()):
                 for step in steps:
                     queries.append(self._start(step, follow))
             yield queries
@@ -199,11 +202,12 @@ class Job:
 
     def _start(self, step: Step, follow: bool) -> StreamingQuery:
         pace = {"processingTime": interval_text(step.every or self.every)}
+        has_state = Location(self.spark, f"{self.checkpoint(step.name)}/state").exists()
         return (
             step.rows.writeStream.outputMode(step.mode)
             .option("checkpointLocation", self.checkpoint(step.name))
             .trigger(**(pace if follow else {"availableNow": True}))
-            .foreachBatch(step.write)
+            .foreachBatch(_computing_first_batch(step.write) if has_state else step.write)
             .start()
         )
 
@@ -221,6 +225,25 @@ class Job:
             raise ValueError(f"{self.target} was not written with the state in {self.state}")
 
 
+def _computing_first_batch(write: BatchWriter) -> BatchWriter:
+    """A writer for a resumed query with state, whose first batch may be a replay.
+
+    An output skips a batch that it already has, but Spark saves state only by computing the batch.
+    """
+    is_first = True
+
+    def compute_and_write(batch: DataFrame, batch_id: int) -> None:
+        nonlocal is_first
+        if not is_first:
+            return write(batch, batch_id)
+        is_first = False
+        with cached(batch):
+            compute(batch)
+            return write(batch, batch_id)
+
+    return compute_and_write
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings while queries start; each query keeps its own copy."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.operators.user_code import Fold, fold_by_key
+from millrace.session import compute
 from millrace.streaming.job import Job, Step
 from millrace.streaming.upserts import KeyedTable
 
@@ -17,11 +18,8 @@ KEY_COUNTS = "key_counts"
 
 def count_by_key(rows: DataFrame, job: Job, *keys: str) -> None:
     """Keep a running count per key in Spark's state store, and nowhere else."""
-
-    def update_state(batch: DataFrame, _: int) -> None:
-        batch.write.format("noop").mode("append").save()
-
-    job.run([Step(KEY_COUNTS, rows.groupBy(*keys).count(), update_state, mode="update")])
+    counts = rows.groupBy(*keys).count()
+    job.run([Step(KEY_COUNTS, counts, lambda batch, _: compute(batch), mode="update")])
 
 
 def saved_counts(job: Job, step_name: str = KEY_COUNTS) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,6 +13,8 @@ from millrace.sources.files import Location
 from millrace.streaming.job import Job
 from tests.awkward import write_awkward_tables
 
+OUTCOMES = pytest.StashKey[dict]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -75,3 +78,23 @@ def job(spark, tmp_path):
 def folder(spark, tmp_path):
     """A location that doesn't exist yet."""
     return Location(spark, f"{tmp_path}/folder")
+
+
+@pytest.fixture
+def side_by_side(request):
+    """Calls a check with the parameters of each selected case of a test, several at a time.
+
+    A small Spark job mostly waits for its planning, which takes one core. The first case runs
+    them all, under its own fixtures, and each case then reports its own outcome.
+    """
+    outcomes = request.config.stash.setdefault(OUTCOMES, {})
+
+    def run(check):
+        if request.node not in outcomes:
+            with ThreadPoolExecutor(min(6, os.cpu_count())) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        outcomes[case] = pool.submit(check, **case.callspec.params)
+        outcomes.pop(request.node).result()
+
+    return run

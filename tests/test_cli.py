@@ -63,14 +63,17 @@ def test_every_command_explains_itself(capsys):
 
 
 @pytest.mark.parametrize("name", RUNS)
-def test_command_writes_its_output(spark, awkward_dir, tmp_path, offline, name):
-    options, output = RUNS[name]
-    source = f"{awkward_dir}/{commands.COMMANDS[name].source.name}.parquet"
-    line = f"{name} --source {source} --target {tmp_path}/target {options.format(awkward_dir)}"
-    if name not in ("backfill-snapshots", "backtest"):
-        line += f" --state {tmp_path}/state"
-    main(line.split(), spark)
-    assert not spark.read.parquet(f"{tmp_path}/target/{output}").isEmpty()
+def test_command_writes_its_output(spark, awkward_dir, tmp_path, offline, side_by_side, name):
+    def check(name):
+        (options, output), home = RUNS[name], tmp_path / name
+        source = f"{awkward_dir}/{commands.COMMANDS[name].source.name}.parquet"
+        line = f"{name} --source {source} --target {home}/target {options.format(awkward_dir)}"
+        if name not in ("backfill-snapshots", "backtest"):
+            line += f" --state {home}/state"
+        main(line.split(), spark)
+        assert not spark.read.parquet(f"{home}/target/{output}").isEmpty()
+
+    side_by_side(check)
 
 
 def test_sent_messages_are_counted_and_looked_up(spark, awkward_dir, tmp_path):

@@ -6,6 +6,7 @@ import random
 import struct
 import sys
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -119,13 +120,13 @@ NOT_ONE_OBJECT = [
 
 
 @pytest.mark.parametrize(
-    "parser",
-    [strict_json.parse_object("x"), strict_json.parse_typed("x", "n: double")],
+    "parse",
+    [strict_json.parse_object, partial(strict_json.parse_typed, members="n: double")],
     ids=["variant", "typed"],
 )
-def test_only_exactly_one_strict_object_parses(spark, parser):
+def test_only_exactly_one_strict_object_parses(spark, parse):
     texts = [*NOT_ONE_OBJECT, " {\t}\r\n", '{"n":"x","N":[{}]}']
-    parses = evaluate(spark, texts, "string", F.expr(parser).isNotNull())
+    parses = evaluate(spark, texts, "string", F.expr(parse("x")).isNotNull())
     assert [item for item, is_parsed in zip(texts, parses) if is_parsed] == texts[-2:]
 
 

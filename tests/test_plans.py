@@ -16,20 +16,29 @@ def empty_dir(tmp_path_factory):
 
 
 @each_stated_plan
-def test_on_realistic_tables(spark, data_dir, plan):
-    assert_matches_sql(plan(spark, data_dir), data_dir, STATEMENTS[plan])
+def test_on_realistic_tables(spark, data_dir, side_by_side, plan):
+    def check(plan):
+        assert_matches_sql(plan(spark, data_dir), data_dir, STATEMENTS[plan])
+
+    side_by_side(check)
 
 
 @each_stated_plan
-def test_on_awkward_tables_with_large_keys(spark, awkward_dir, sliced, plan):
-    assert sql_rows(awkward_dir, STATEMENTS[plan]), "the tables should give the plan work to do"
-    assert_matches_sql(plan(spark, awkward_dir), awkward_dir, STATEMENTS[plan])
+def test_on_awkward_tables_with_large_keys(spark, awkward_dir, sliced, side_by_side, plan):
+    def check(plan):
+        assert sql_rows(awkward_dir, STATEMENTS[plan]), "the tables should give the plan work to do"
+        assert_matches_sql(plan(spark, awkward_dir), awkward_dir, STATEMENTS[plan])
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("plan", all_plans().values(), ids=all_plans())
-def test_on_empty_tables(spark, empty_dir, plan):
-    result = plan(spark, empty_dir)
-    if plan in STATEMENTS:
-        assert_matches_sql(result, empty_dir, STATEMENTS[plan])
-    else:
-        assert result.collect() == []
+def test_on_empty_tables(spark, empty_dir, side_by_side, plan):
+    def check(plan):
+        result = plan(spark, empty_dir)
+        if plan in STATEMENTS:
+            assert_matches_sql(result, empty_dir, STATEMENTS[plan])
+        else:
+            assert result.collect() == []
+
+    side_by_side(check)

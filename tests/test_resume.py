@@ -1,6 +1,7 @@
 """Streaming jobs give the same result however their input is divided and wherever they stop."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -58,38 +59,75 @@ SOURCES = IN_ANY_ORDER | IN_ARRIVAL_ORDER
 OPEN_COLUMNS = ("msg_offset", "drawn", "line")
 
 
-def run_through_crashes(plan, spark, data_dir, monkeypatch):
-    """Kill the job right after each commit of a batch folder, and restart it until it is done."""
-    rename = Location.rename
+@pytest.fixture
+def crashing(monkeypatch):
+    """Jobs whose folder is in this set die right after they commit to each of their outputs."""
+    rename, folders, crashed_at = Location.rename, set(), set()
 
-    def commit_then_crash(pending, target):
-        rename(pending, target)
-        if target.name.startswith("batch="):
+    def commit_then_crash(draft, batch):
+        rename(draft, batch)
+        output = Path(batch.path).parent
+        is_due = batch.name.startswith("batch=") and output not in crashed_at
+        if is_due and not folders.isdisjoint(output.parents):
+            crashed_at.add(output)
             raise OSError("planned crash")
 
-    with monkeypatch.context() as patch:
-        patch.setattr(Location, "rename", commit_then_crash)
-        for _ in range(20):
-            try:
-                return plan(spark, data_dir)
-            except StreamingQueryException as failure:
-                assert "planned crash" in str(failure)
-    raise AssertionError("the job makes no progress")
+    monkeypatch.setattr(Location, "rename", commit_then_crash)
+    return folders
 
 
-@pytest.mark.parametrize("plan", SOURCES, ids=lambda plan: plan.__name__)
-def test_three_batches_with_crashes(spark, awkward_dir, tmp_path, job, monkeypatch, plan):
-    at_once = None if plan in STATEMENTS else plan(spark, awkward_dir)
+@pytest.fixture
+def homes(spark, tmp_path, monkeypatch):
+    """Makes every run of a plan resume the same job, in a folder of its name under this one."""
     database = Database.embedded(spark)
-    monkeypatch.setattr(Job, "scratch", lambda *_: job)
+
+    def resumed(_, name):
+        return Job(spark, f"{tmp_path}/{name}/target", f"{tmp_path}/{name}/state")
+
+    monkeypatch.setattr(Job, "scratch", resumed)
     monkeypatch.setattr(Database, "embedded", lambda _: database)
+    return tmp_path
+
+
+@pytest.fixture(scope="module")
+def in_one_batch(spark, awkward_dir):
+    """The undisturbed results of the plans that have no SQL."""
+    return {plan: plan(spark, awkward_dir) for plan in SOURCES if plan not in STATEMENTS}
+
+
+@pytest.mark.parametrize("plan", SOURCES, ids=lambda plan: plan.__name__)
+def test_three_batches_with_crashes(
+    spark, awkward_dir, in_one_batch, homes, crashing, side_by_side, plan
+):
+    def check(plan):
+        result = run_in_three_batches(plan, spark, awkward_dir, homes / plan.__name__, crashing)
+        if plan in STATEMENTS:
+            assert_matches_sql(result, awkward_dir, STATEMENTS[plan])
+        else:
+            expected = rows_of(in_one_batch[plan].drop(*OPEN_COLUMNS))
+            assert_same_rows(result.drop(*OPEN_COLUMNS), expected)
+            if "msg_offset" in result.columns:
+                assert_dense_offsets(result)
+
+    side_by_side(check)
+
+
+def restart_until_done(run):
+    for _ in range(20):
+        try:
+            return run()
+        except StreamingQueryException as failure:
+            assert "planned crash" in str(failure)
+    raise AssertionError("the job makes no progress")
+
 
+def run_in_three_batches(plan, spark, awkward_dir, home, crashing):
     file_name = f"{SOURCES[plan].name}.parquet"
     rows = parquet.read_table(Path(awkward_dir, file_name))
     order = list(range(len(rows)))
     if plan in IN_ANY_ORDER:
         random.Random(1).shuffle(order)
-    growing = tmp_path / "input"
+    growing = home / "input"
     (growing / file_name).mkdir(parents=True)
     (growing / "subject_schemas.parquet").symlink_to(Path(awkward_dir, "subject_schemas.parquet"))
 
@@ -97,16 +135,12 @@ def test_three_batches_with_crashes(spark, awkward_dir, tmp_path, job, monkeypat
         part = order[int(start * len(order)) : int(stop * len(order))]
         parquet.write_table(rows.take(part), growing / file_name / f"{start}.parquet")
 
+    run = partial(plan, spark, str(growing))
     deliver(0, 0.08)
-    plan(spark, str(growing))
+    run()
     deliver(0.08, 0.55)
-    run_through_crashes(plan, spark, str(growing), monkeypatch)
+    crashing.add(home)
+    restart_until_done(run)
+    crashing.remove(home)
     deliver(0.55, 1)
-    result = plan(spark, str(growing))
-
-    if at_once is None:
-        assert_matches_sql(result, awkward_dir, STATEMENTS[plan])
-    else:
-        assert_same_rows(result.drop(*OPEN_COLUMNS), rows_of(at_once.drop(*OPEN_COLUMNS)))
-        if "msg_offset" in result.columns:
-            assert_dense_offsets(result)
+    return run()
