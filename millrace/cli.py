@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from millrace.commands import COMMANDS, Command
 from millrace.session import build_session
 from millrace.sources.kafka import Broker
-from millrace.sources.tables import Table
 from millrace.streaming.job import Job
 
 

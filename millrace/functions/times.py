@@ -38,6 +38,11 @@ def millis(span: Column) -> Column:
     return F.floor(span.cast("decimal(19,6)") * 1_000).cast("long")
 
 
+def days(span: Column) -> Column:
+    """The length of a difference between two times, in days and their fractions."""
+    return micros(span) / (timedelta(days=1) // MICROSECOND)
+
+
 def from_epoch_micros(count: Column) -> Column:
     """The UTC time that lies so many microseconds after 1970."""
     return F.timestamp_add("MICROSECOND", count, moment(EPOCH))

@@ -170,7 +170,8 @@ def _signalling(messages: DataFrame, job: Job, orders: Topic, rule: SignalRule)
         recent.store(kept.withColumn("age", age).where(F.col("age") <= rule.history), batch_id)
 
     time = parse_rfc3339(F.col("bar_datetime")).alias("bar_time")
-    closes = BAR.decode(messages).select("symbol", time, header("poll_id", "long"), "close_price")
+    poll_id = header("poll_id", "long")
+    closes = BAR.read_back(messages).select("symbol", time, poll_id, "close_price")
     return Step("signals", closes, advance)
 
 

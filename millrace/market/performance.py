@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import MICROSECOND, micros
+from millrace.functions.times import days
 from millrace.market.series import usable_bars
 
 
@@ -17,7 +15,7 @@ def trade_statistics(trades: DataFrame, bars: DataFrame) -> DataFrame:
     ``profit_factor`` is the sum of the gains over that of the losses, null without a loss.
     ``exposure`` is the share of the series' time in which a position was open.
     """
-    ret, held = F.col("ret"), _days(F.col("exit_time") - F.col("entry_time"))
+    ret, held = F.col("ret"), days(F.col("exit_time") - F.col("entry_time"))
     gains, losses = F.sum(F.greatest(ret, F.lit(0))), -F.sum(F.least(ret, F.lit(0)))
     traded = trades.groupBy("symbol").agg(
         F.count("*").alias("trades"),
@@ -43,13 +41,9 @@ def _holding(bars: DataFrame) -> DataFrame:
     # Inverting the bits of an id reverses its order, so a correction wins at both ends.
     first = F.min_by("close_price", F.struct("bar_time", F.bitwise_not("bar_id")))
     last = F.max_by("close_price", F.struct("bar_time", "bar_id"))
-    length = _days(F.max("bar_time") - F.min("bar_time"))
+    length = days(F.max("bar_time") - F.min("bar_time"))
     return (
         usable_bars(bars)
         .groupBy("symbol")
         .agg((last / first - 1).alias("buy_and_hold_return"), length.alias("days_listed"))
     )
-
-
-def _days(span: Column) -> Column:
-    return micros(span) / (timedelta(days=1) // MICROSECOND)

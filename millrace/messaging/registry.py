@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.strict_json import parse_object, type_name
+from millrace.operators.joins import broadcast_if_small, total_bytes
 from millrace.operators.records import OK, evaluate_once
 from millrace.sources.files import Draft, Location
 from millrace.sources.tables import SUBJECT_SCHEMAS
@@ -20,8 +21,6 @@ VERDICTS = ("not_object", "missing_member", "wrong_type", OK)
 FRAME_MARK = b"\x00"
 FRAME_BYTES = 5
 
-BROADCAST_BYTES = 8 * 1024 * 1024
-
 
 def register(folder: Location, subject: str, json_schema: str) -> int:
     """The id of a subject's schema in a registry folder, which takes a new one as the next version.
@@ -70,8 +69,8 @@ def schema_rules(registry: DataFrame) -> DataFrame:
         schema["required"].alias("required"),
         F.transform_values(schema["properties"], type_list).alias("allowed"),
     )
-    [size] = registry.agg(F.zeroifnull(F.sum(F.octet_length("json_schema")))).first()
-    return F.broadcast(rules) if size <= BROADCAST_BYTES else rules
+    count, text_bytes = registry.agg(F.count("*"), total_bytes("json_schema")).first()
+    return broadcast_if_small(rules, count, text_bytes)
 
 
 def members_of(raw: str) -> str:

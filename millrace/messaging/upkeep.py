@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import millis, moment
-from millrace.operators.joins import broadcast_if_small
+from millrace.operators.joins import broadcast_if_small, total_bytes
 from millrace.operators.ordered import Slices, running_max
 from millrace.session import cached
 from millrace.sources.tables import MESSAGE, TOPIC_MESSAGES
@@ -39,7 +39,8 @@ def archive_since(messages: DataFrame, job: Job, since: datetime) -> DataFrame:
             batch_id,
         )
         known = starts.read()
-        started = batch.join(broadcast_if_small(known, known.count()), list(PARTITION))
+        count, text_bytes = known.agg(F.count("*"), total_bytes("topic")).first()
+        started = batch.join(broadcast_if_small(known, count, text_bytes), list(PARTITION))
         archive.append(started.where(F.col("msg_offset") >= F.col("start_offset")), batch_id)
 
     job.run([Step("archive", messages, store)])

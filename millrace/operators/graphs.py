@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import broadcast_if_small
+from millrace.operators.joins import broadcast_if_small, total_bytes
 from millrace.session import materialize, materialize_counted, materialize_measured
 
 EDGES_PER_TASK = 200_000
@@ -83,13 +83,15 @@ def page_rank(
         nodes.select("node").join(outflow, "node", "left"),
         nodes=F.count("*"),
         linked=F.count("outflow"),
+        name_bytes=total_bytes("node"),
     )
     count = max(totals["nodes"], 1)
     scores, linked_share = nodes.withColumn("score", F.lit(1 / count)), totals["linked"] / count
     for _ in range(MAX_WALK_STEPS):
         jump = (1 - damping * linked_share) / count
         senders = scores.selectExpr("node AS source", "score / outflow AS per_weight")
-        inflow = links.join(broadcast_if_small(senders, count), "source").selectExpr(
+        senders = broadcast_if_small(senders, count, totals["name_bytes"])
+        inflow = links.join(senders, "source").selectExpr(
             "target AS node", "weight * per_weight AS inflow"
         )
         stepped = (

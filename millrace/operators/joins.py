@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 from millrace.operators.ordered import Running, Slices, running_count
 from millrace.session import materialize_counted
 
-BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 16 * 1024 * 1024
+NARROW_ROW_BYTES = 64
 
 
-def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
-    """Broadcast narrow rows whose counted number allows it; otherwise the join shuffles."""
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+def broadcast_if_small(rows: DataFrame, count: int, text_bytes: int = 0) -> DataFrame:
+    """Broadcast rows of a few columns if their measured number and text allow it; else shuffle."""
+    return F.broadcast(rows) if count * NARROW_ROW_BYTES + text_bytes <= BROADCAST_BYTES else rows
+
+
+def total_bytes(column: str) -> Column:
+    """An aggregate that measures a column for ``broadcast_if_small``."""
+    return F.zeroifnull(F.sum(F.octet_length(F.col(column).cast("string"))))
 
 
 def lookup(
@@ -43,6 +49,7 @@ def as_of(
     probe_id: str,
     *,
     forward: bool = False,
+    distinct: bool = False,
     **scans: Running,
 ) -> DataFrame:
     """Give each probe aggregates of its key's facts at or before its time.
@@ -50,6 +57,7 @@ def as_of(
     With ``forward`` the facts at or after that time count, nearest last. Both sides are sorted
     into one timeline and scanned once, so no probe is ever paired with each of its facts. Facts
     should be unique per key and time; ``probe_id`` lets simultaneous probes go to several tasks.
+    With ``distinct``, copies on either side count once.
     """
     fact_columns = [name for name in facts.columns if name not in (*keys, time, *scans)]
     probe_turn = -1 if forward else 1
@@ -57,7 +65,7 @@ def as_of(
         facts.withColumn("_turn", F.lit(0)), allowMissingColumns=True
     )
     timeline, slices = Slices.stage(timeline, keys, [time, "_turn", probe_id])
-    scanned = slices.running(timeline, reverse=forward, **scans)
+    scanned = slices.running(timeline, reverse=forward, distinct=distinct, **scans)
     return scanned.where(F.col("_turn") == probe_turn).drop("_turn", *fact_columns)
 
 

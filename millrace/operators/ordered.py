@@ -4,6 +4,9 @@ A Spark window sends all rows of a key to one task. ``Slices`` cuts each large k
 consecutive rows, lets the window work within a run, and hands each run what it needs from those
 before it: their totals (``running``) or their last few rows (``trailing``). A sample chooses the
 cuts, but results are exact wherever they fall. Without a large key the plan is a plain window.
+
+No cut can divide the copies of one row. Where a scan removes copies, those of large keys are
+therefore reduced by an aggregate of their own before they are moved to their slice.
 """
 
 from __future__ import annotations
@@ -192,14 +195,25 @@ class Slices:
         search = F.aggregate(F.lit(steps), F.lit(0), advance)
         return F.when(self.in_large_key(), search).otherwise(0)
 
-    def running(self, rows: DataFrame, *, reverse: bool = False, **scans: Running) -> DataFrame:
-        """Add running aggregates, from each key's first row on, or back from its last."""
+    def running(
+        self, rows: DataFrame, *, reverse: bool = False, distinct: bool = False, **scans: Running
+    ) -> DataFrame:
+        """Add running aggregates, from each key's first row on, or back from its last.
+
+        With ``distinct``, copies of a row count once and are removed in the window's own shuffle.
+        """
         groups = [*self.keys, *self.subkeys]
         sort = F.desc if reverse else F.asc
+        partition = [*groups, SLICE] if self.is_split else groups
         if self.is_split:
-            rows = rows.withColumn(SLICE, self.number())
-        window = Window.partitionBy(*groups, *[SLICE] * self.is_split)
-        window = window.orderBy(*map(sort, self.order))
+            large = rows.where(self.in_large_key())
+            if distinct:
+                large = large.distinct()
+                rows = rows.where(~self.in_large_key()).unionByName(large)
+            rows, large = (part.withColumn(SLICE, self.number()) for part in (rows, large))
+        if distinct:
+            rows = rows.repartition(*partition).distinct()
+        window = Window.partitionBy(*partition).orderBy(*map(sort, self.order))
         scanned = rows.withColumns(
             {
                 name: scan.aggregate(scan.value).over(_up_to(window, scan.frame_end))
@@ -212,8 +226,7 @@ class Slices:
         by_slice = Window.partitionBy(*groups).orderBy(sort(SLICE))
         carried = [scan.carried(F.col(name), by_slice).alias(name) for name, scan in scans.items()]
         carry = (
-            rows.where(self.in_large_key())
-            .groupBy(*groups, SLICE)
+            large.groupBy(*groups, SLICE)
             .agg(*[self._slice_total(scan, reverse).alias(name) for name, scan in scans.items()])
             .select(F.struct(*groups, SLICE, *carried).alias("_carry"))
         )
@@ -253,7 +266,6 @@ class Slices:
         groups = [*self.keys, *self.subkeys]
         large = rows.where(self.in_large_key())
         if revision is not None:
-            # No cut can divide the copies of one row, so they are reduced before they are moved.
             large = greatest_revisions(large, [*groups, *self.order], revision)
             rows = rows.where(~self.in_large_key()).unionByName(large)
         in_key = Window.partitionBy(*groups)

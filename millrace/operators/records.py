@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from millrace.functions import strict_json
 from millrace.functions.numbers import finite
@@ -23,6 +24,7 @@ READERS = {
     "number": strict_json.as_number,
     "integer": strict_json.as_integer,
 }
+COLUMN_TYPES = {"string": StringType(), "number": DoubleType(), "integer": LongType()}
 
 
 def accepted(rows: DataFrame) -> DataFrame:
@@ -133,6 +135,17 @@ class Record:
         )
         return evaluate_once(judged, verdict=F.col("verdict"), **kept).drop("_text", "_parsed")
 
+    def read_back(self, messages: DataFrame) -> DataFrame:
+        """Add a column per member from values that ``encode`` wrote.
+
+        It is faster than ``decode``, but has no verdicts: a malformed value fails the job.
+        """
+        members = self.members.values()
+        schema = StructType([StructField(each.name, COLUMN_TYPES[each.kind]) for each in members])
+        values = {name: F.col("_record")[member.name] for name, member in self.members.items()}
+        record = F.from_json(F.col("msg_value").cast("string"), schema, {"mode": "FAILFAST"})
+        return messages.withColumn("_record", record).withColumns(values).drop("_record")
+
     def encode(self) -> Column:
         """The record's columns as JSON text. Null, NaN and infinity are written as null."""
         values = [

@@ -12,6 +12,7 @@ from millrace.market import backtest, feed, jobs, orders, series, windows
 from millrace.market.direction import predict_direction
 from millrace.market.feed import BAR
 from millrace.market.performance import trade_statistics
+from millrace.market.quality import audit_history
 from millrace.market.series import BAR_KEY, PRICES
 from millrace.market.strategy import Crossover, signals
 from millrace.operators.records import accepted
@@ -38,7 +39,7 @@ def bars_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic of watched bars, as read back and decoded."""
     job = Job.scratch(spark, "bars_feed_publish")
     topic = jobs.publish_bars(BAR_POLLS.stream_in(spark, data_dir), job)
-    return BAR.decode(topic.read()).select(header("poll_id", "long"), *BAR.columns, *POSITION)
+    return BAR.read_back(topic.read()).select(header("poll_id", "long"), *BAR.columns, *POSITION)
 
 
 def latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def bar_record_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     stamped = bars.withColumn("bar_datetime", F.concat(seconds_text(bars.bar_time), F.lit("Z")))
     messages = feed.bar_messages(stamped, F.col("bar_time")).select("bar_id", "msg_value")
     payload = F.col("msg_value").cast("string").alias("payload")
-    return BAR.decode(messages).select("bar_id", payload, *BAR.columns)
+    return BAR.read_back(messages).select("bar_id", payload, *BAR.columns)
 
 
 def bar_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +101,11 @@ def bar_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.merge_history(PRICE_BARS.stream_in(spark, data_dir), job).read()
 
 
+def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's pauses, jumps, flat closes and impossible ranges, which distort backtests."""
+    return audit_history(PRICE_BARS.read_in(spark, data_dir))
+
+
 def bars_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's history as weekly bars."""
     return series.weekly_bars(PRICE_BARS.read_in(spark, data_dir))

@@ -164,6 +164,22 @@ WHERE o.symbol IS NOT NULL AND action IN ('buy', 'sell')
 
 CLEAN_HISTORY = f"WITH {SERIES} SELECT symbol, bar_time, bar_id, {PRICES} FROM series"
 
+HISTORY_AUDIT = f"""
+WITH {SERIES},
+paired AS (
+    SELECT *, lag(close_price) OVER w AS previous,
+           epoch_us(bar_time) - epoch_us(lag(bar_time) OVER w) AS pause_us
+    FROM series WINDOW w AS (PARTITION BY symbol ORDER BY bar_time))
+SELECT symbol, count(*) AS bars, min(bar_time) AS first_time, max(bar_time) AS last_time,
+       max(pause_us) / 86400e6 AS longest_pause_days,
+       count(*) FILTER (close_price >= 2 * previous OR previous >= 2 * close_price) AS jumps,
+       count(*) FILTER (close_price = previous) AS unchanged_closes,
+       count(*) FILTER ((isfinite(high_price) AND high_price >= greatest(open_price, close_price)
+                         AND low_price > 0 AND low_price <= least(open_price, close_price)
+                        ) IS NOT TRUE) AS bad_ranges
+FROM paired GROUP BY symbol
+"""
+
 WEEKLY_BARS = f"""
 WITH {SERIES}
 SELECT symbol, date_trunc('week', bar_time)::DATE AS week_start,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +11,9 @@ from millrace.functions.strict_json import as_string
 from millrace.functions.text import to_hex, utf8
 from millrace.market.orders import ORDER_PARTITIONS, decode_orders
 from millrace.messaging import consumers, producers, registry, upkeep, users
+from millrace.messaging.examples import HOLDINGS, OfflineSearch, hashtags
 from millrace.operators.records import accepted, decode_text, store_by_verdict
-from millrace.operators.user_code import Fold, flat_map
+from millrace.operators.user_code import flat_map
 from millrace.session import scratch_folder
 from millrace.sources.tables import (
     PAGE_VIEWS,
@@ -26,7 +26,6 @@ from millrace.sources.tables import (
     TOPIC_MESSAGES,
 )
 from millrace.sources.topics import header, republish
-from millrace.sources.web import Request, Response, Transport
 from millrace.streaming import keyed_state
 from millrace.streaming.job import Job, Step
 
@@ -62,15 +61,6 @@ def forward_and_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.unionByName(second)
 
 
-class OfflineSearch(Transport):
-    """A search endpoint without network, whose connection fails for negative numbers."""
-
-    def send(self, request: Request) -> Response:
-        if "?q=-" in request.url:
-            raise ConnectionError("the endpoint closed the connection")
-        return Response(200)
-
-
 def http_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of one web request per number record."""
     numbers = _topic_stream(spark, data_dir, "numbers")
@@ -158,11 +148,6 @@ def state_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_state.saved_counts(job)
 
 
-def hashtags(text: str) -> Iterator[tuple[str]]:
-    """An example of a caller's function: the tags of a text, without their mark."""
-    return ((word[1:],) for word in text.split() if word.startswith("#") and len(word) > 1)
-
-
 def custom_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hashtags of every post, found by a plain Python function that runs over the stream."""
     texts = accepted(decode_text(POSTS.stream_in(spark, data_dir)))
@@ -173,25 +158,6 @@ def custom_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read()
 
 
-def apply_order(state: tuple[int, int], action: str | None) -> tuple[int, int]:
-    """An example of a caller's step: shares held, and sales refused for want of shares."""
-    holding, refused = state
-    if action == "buy":
-        return holding + 1, refused
-    if action == "sell":
-        return (holding - 1, refused) if holding else (holding, refused + 1)
-    return state
-
-
-def join_holdings(earlier: tuple[int, int], later: tuple[int, int]) -> tuple[int, int]:
-    """Shares held after an earlier run of orders cover sales that a later run alone refused."""
-    covered = min(earlier[0], later[1])
-    return earlier[0] + later[0] - covered, earlier[1] + later[1] - covered
-
-
-HOLDINGS = Fold("holding bigint, refused bigint", (0, 0), apply_order, join_holdings)
-
-
 def custom_keyed_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdings per partition and symbol, kept by a plain Python function in message order."""
     orders = decode_orders(STOCK_ORDERS.stream_in(spark, data_dir, in_order=True))

@@ -90,7 +90,8 @@ def quake_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic of each response's last feature, as read back and decoded."""
     job = Job.scratch(spark, "quake_feed_publish")
     topic = jobs.publish_feed(QUAKE_POLLS.stream_in(spark, data_dir), job)
-    return QUAKE.decode(topic.read()).select(header("poll_id", "long"), *QUAKE.columns, *POSITION)
+    records = QUAKE.read_back(topic.read())
+    return records.select(header("poll_id", "long"), *QUAKE.columns, *POSITION)
 
 
 def quake_alert_notify(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,6 +101,11 @@ def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag.lag_history(TELEMETRY.read_in(spark, data_dir))
 
 
+def partition_rereads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partition's rewinds and changes of worker, and the messages that were read again."""
+    return lag.rereads(TELEMETRY.read_in(spark, data_dir))
+
+
 def message_ack_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every received message with the time to its acknowledgement, null beyond a minute."""
     job = Job.scratch(spark, "message_ack_latency")

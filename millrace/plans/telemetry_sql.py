@@ -213,6 +213,20 @@ SELECT topic, mark_time, count(*) AS partition_count, sum(lag)::BIGINT AS total_
 FROM lags WHERE lag IS NOT NULL GROUP BY ALL
 """
 
+REREADS = f"""
+WITH {REPORTS},
+judged AS (
+    SELECT topic, partition_no, msg_offset <= lag(msg_offset) OVER w AS is_rewind,
+           worker_id <> lag(worker_id) OVER w AS is_handover,
+           msg_offset <= max(msg_offset) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS is_reread
+    FROM reports WHERE kind = 'message_in'
+    WINDOW w AS (PARTITION BY topic, partition_no ORDER BY seq))
+SELECT topic, partition_no, count(*) AS messages, count(*) FILTER (is_reread) AS reread_messages,
+       count(*) FILTER (is_rewind) AS rewinds, count(*) FILTER (is_handover) AS handovers
+FROM judged GROUP BY ALL
+"""
+
 ACKNOWLEDGEMENT_LATENCIES = f"""
 WITH {REPORTS}
 SELECT i.seq, i.worker_id, i.topic, i.partition_no, i.msg_offset,

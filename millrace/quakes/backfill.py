@@ -108,7 +108,7 @@ class Backfill:
         whole = (
             read_responses(stored)
             .groupBy(*SLICE, "expected")
-            .agg(F.sum(F.array_size("features")).alias("received"))
+            .agg(F.zeroifnull(F.sum(F.array_size("features"))).alias("received"))
             .where(F.col("received") == F.col("expected"))
         )
         with cached(whole):

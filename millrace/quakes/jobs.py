@@ -154,6 +154,7 @@ def _publishing(polls: DataFrame, job: Job, topic: Topic, latitude_first: bool)
         topic.append(messages, ["poll_id"], batch_id)
 
     responses = feed.read_responses(polls, QUAKE.columns, latitude_first)
+    responses = responses.withColumn("features", F.slice("features", -1, 1))
     return job.screened("polls", responses, polls.columns, publish, [*stamp, "features"])
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millrace.functions.times import EPOCH, MICROSECOND, from_epoch_micros
 from millrace.session import cores
 
-TICKS_PER_BLOCK = 1_000
+MAX_TICKS_PER_BLOCK = 1_000
 
 
 def utc_now() -> datetime:
@@ -34,11 +34,13 @@ class Ticks:
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Each row once per tick, with its ``tick_time``. A long run is divided among tasks."""
         first, last = (F.lit(end).cast("long") for end in (self.numbers[0], self.numbers[-1]))
-        block_starts = F.sequence(first, last, F.lit(TICKS_PER_BLOCK))
-        in_block = F.sequence("_from", F.least(F.col("_from") + (TICKS_PER_BLOCK - 1), last))
+        tasks = cores(rows.sparkSession)
+        block = min(MAX_TICKS_PER_BLOCK, len(self.numbers) // tasks + 1)
+        block_starts = F.sequence(first, last, F.lit(block))
+        in_block = F.sequence("_from", F.least(F.col("_from") + (block - 1), last))
         return (
             rows.withColumn("_from", F.explode(block_starts))
-            .repartition(cores(rows.sparkSession))
+            .repartition(tasks)
             .withColumn("_tick", F.explode(in_block))
             .select(*rows.columns, self._time(F.col("_tick")))
         )

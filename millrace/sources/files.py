@@ -53,14 +53,14 @@ class Location:
         """The bytes of the file, or of everything in the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def data_files(self) -> Iterator[Location]:
-        """The files at or under this path that Spark would read, listed as they are needed."""
+    def file_sizes(self) -> Iterator[int]:
+        """The sizes of the files at or under this path that Spark would read, listed lazily."""
         entries = self._system.listStatusIterator(self._path)
         while entries.hasNext():
             entry = entries.next()
-            found = Location(self.spark, entry.getPath().toString())
-            if not found.name.startswith(("_", ".")):
-                yield from found.data_files() if entry.isDirectory() else [found]
+            name = entry.getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield from (self / name).file_sizes() if entry.isDirectory() else [entry.getLen()]
 
     def row_groups(self) -> int:
         """The row groups of a Parquet file, which are the most tasks that can share its reading."""

@@ -19,6 +19,8 @@ from millrace.sources.files import Location
 SETTING_PREFIX = "spark.millrace.database."
 EMBEDDED_CLASS = "org.apache.derby.jdbc.EmbeddedDriver"
 
+MIN_ROWS_PER_READ = 20_000
+
 # TINYINT, SMALLINT, INTEGER and BIGINT in java.sql.Types.
 INTEGER_TYPE_CODES = (-6, 5, 4, -5)
 
@@ -40,7 +42,7 @@ class Database:
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    writers: int = 8
+    connections: int = 8
     rows_per_read: int = 250_000
 
     @classmethod
@@ -95,8 +97,8 @@ class Database:
             self.query(f"CREATE TABLE {table} ({definition})")
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Insert rows in batches, over at most ``writers`` connections."""
-        writer = rows.write.options(numPartitions=self.writers, batchsize=10_000)
+        """Insert rows in batches, from at most ``connections`` tasks."""
+        writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
         writer.jdbc(self.url, table, "append", dict(self.properties))
 
     def read(self, table: str, split_by: str | None = None, where: str = "1 = 1") -> DataFrame:
@@ -120,10 +122,12 @@ class Database:
         the conditions cover every row even while the table changes.
         """
         measure = f"SELECT COUNT(*), MIN({key}), MAX({key}) FROM {table} WHERE ({where})"
-        cuts, pending = [], [""]
+        cuts, pending, limit = [], [""], None
         while pending:
             [(count, low, high)] = self.query(measure + pending.pop())
-            if count > self.rows_per_read and low != high:
+            if limit is None:
+                limit = min(self.rows_per_read, max(MIN_ROWS_PER_READ, count // self.connections))
+            if count > limit and low != high:
                 middle = (low + high) // 2 if isinstance(low, int) else low / 2 + high / 2
                 middle = middle if middle < high else low
                 cuts.append(middle)

@@ -19,8 +19,9 @@ MESSAGE = (
     "msg_key binary, msg_value binary"
 )
 
-# Spark makes no file split smaller than the first; less than the second isn't worth a task.
+# The usual bounds of Spark's file splits, and the least input that is worth a task of its own.
 MIN_SPLIT_BYTES = 4 * 1024 * 1024
+MAX_SPLIT_BYTES = 128 * 1024 * 1024
 MIN_TASK_BYTES = 128 * 1024
 
 BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
@@ -30,7 +31,7 @@ BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 class Table:
     """A Parquet table with a declared schema, stored as one file or as a folder of files.
 
-    ``spread_by`` marks a table whose rows are costly to parse. If its files would leave most
+    ``spread_by`` marks a table whose rows are costly to parse. If its files would leave many
     cores idle, the rows are first spread over the cores by that column. A large table never is.
     """
 
@@ -83,16 +84,13 @@ class Table:
         if self.spread_by is None or not location.exists():
             return rows
         available = cores(location.spark)
-        files = list(islice(location.data_files(), available // 2 + 1))
-        if len(files) > available // 2:
-            return rows
-        sizes = {file: file.size() for file in files}
-        readers = sum(
-            min(file.row_groups(), size // MIN_SPLIT_BYTES + 1) if size > MIN_SPLIT_BYTES else 1
-            for file, size in sizes.items()
-        )
-        tasks = min(available, sum(sizes.values()) // MIN_TASK_BYTES)
-        if tasks <= 2 * readers:
+        sizes = list(islice(location.file_sizes(), available))
+        if location.is_file():
+            readers = min(location.row_groups(), sum(sizes) // MIN_SPLIT_BYTES + 1)
+        else:
+            readers = sum(size // MAX_SPLIT_BYTES + 1 for size in sizes)
+        tasks = min(available, sum(sizes) // MIN_TASK_BYTES)
+        if tasks <= max(2, 1.5 * readers):
             return rows
         may_grow = rows.isStreaming and not location.is_file()
         return rows.repartition(available if may_grow else tasks, self.spread_by)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -185,6 +186,7 @@ class Job:
             while all(query.isActive for query in queries) and not self.stop.wait(0.5):
                 pass
             for query in queries:
+                _stop_between_batches(query)
                 if query.exception() is not None:
                     raise query.exception()
 
@@ -225,6 +227,18 @@ class Job:
             raise ValueError(f"{self.target} was not written with the state in {self.state}")
 
 
+def _stop_between_batches(query: StreamingQuery) -> None:
+    """Stop a query once the batch that it is working on is done, instead of interrupting it."""
+
+    def last_batch() -> int | None:
+        return getattr(query.lastProgress, "batchId", None)
+
+    finished = last_batch()
+    while query.isActive and query.status["isTriggerActive"] and last_batch() == finished:
+        time.sleep(0.01)
+    query.stop()
+
+
 def _computing_first_batch(write: BatchWriter) -> BatchWriter:
     """A writer for a resumed query with state, whose first batch may be a replay.
 

@@ -24,6 +24,8 @@ def count_by_key(rows: DataFrame, job: Job, *keys: str) -> None:
 
 def saved_counts(job: Job, step_name: str = KEY_COUNTS) -> DataFrame:
     """Every key and its count ``n`` in the saved state of a counting step, which stays as it is."""
+    # The reader needs the state coordinator, which a session starts on first use of `streams`.
+    _ = job.spark.streams
     state = job.spark.read.format("statestore").load(job.checkpoint(step_name))
     return state.select("key.*", F.col("value.count").alias("n"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import window_start
 from millrace.operators.joins import carry_forward
+from millrace.operators.ordered import Slices, last_seen, running_max
 from millrace.session import materialize
 from millrace.telemetry.callbacks import is_kind, of_kinds
 
@@ -58,6 +59,28 @@ def lag_history(telemetry: DataFrame, step: timedelta = timedelta(minutes=5)) ->
     )
 
 
+def rereads(telemetry: DataFrame) -> DataFrame:
+    """Per partition, how often its reading went back or changed workers, and what that repeated.
+
+    A message is reread if its offset is not beyond all that were read before it.
+    """
+    offset, worker = F.col("msg_offset"), F.col("worker_id")
+    reads = _reports(telemetry, "message_in").select(*PARTITION, "seq", offset, worker)
+    scanned = Slices.fit(reads, PARTITION, ["seq"]).running(
+        reads,
+        distinct=True,
+        furthest=running_max(offset).before(),
+        last_offset=last_seen(offset).before(),
+        last_worker=last_seen(worker).before(),
+    )
+    return scanned.groupBy(*PARTITION).agg(
+        F.count("*").alias("messages"),
+        F.count_if(offset <= F.col("furthest")).alias("reread_messages"),
+        F.count_if(offset <= F.col("last_offset")).alias("rewinds"),
+        F.count_if(worker != F.col("last_worker")).alias("handovers"),
+    )
+
+
 def _reports(telemetry: DataFrame, *kinds: str) -> DataFrame:
     return of_kinds(telemetry, kinds).dropna(subset=[*PARTITION, "msg_offset"])
 

@@ -27,8 +27,8 @@ LONGEST_SILENCE = timedelta(minutes=10)
 
 def acknowledgement_latencies(traffic: DataFrame, deadline: timedelta = ACK_DEADLINE) -> DataFrame:
     """Each ``message_in`` with the microseconds to its first ``message_out`` in time."""
-    received = traffic.where(is_kind("message_in")).select("seq", *MESSAGE_KEY, "ts").distinct()
-    acknowledged = traffic.where(is_kind("message_out")).select(*MESSAGE_KEY, "ts").distinct()
+    received = traffic.where(is_kind("message_in")).select("seq", *MESSAGE_KEY, "ts")
+    acknowledged = traffic.where(is_kind("message_out")).select(*MESSAGE_KEY, "ts")
     matched = as_of(
         received,
         acknowledged.withColumn("out_ts", F.col("ts")),
@@ -36,6 +36,7 @@ def acknowledgement_latencies(traffic: DataFrame, deadline: timedelta = ACK_DEAD
         "ts",
         "seq",
         forward=True,
+        distinct=True,
         ack_ts=last_seen(F.col("out_ts")),
     )
     wait = F.col("ack_ts") - F.col("ts")

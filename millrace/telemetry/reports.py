@@ -117,17 +117,17 @@ def in_flight_peaks(telemetry: DataFrame) -> DataFrame:
     """The most messages and events that each worker had in flight, and when it first did."""
     gauges = {kind: gauge.name for gauge in IN_FLIGHT for kind in gauge.kinds}
     weights = {kind: weight for gauge in IN_FLIGHT for kind, weight in gauge.kinds.items()}
-    moves = callbacks(telemetry, gauges, "worker_id").select(
+    moves = of_kinds(telemetry, gauges).select(
         "worker_id",
         "seq",
         translate("kind", gauges).alias("gauge"),
         translate("kind", weights, "int").alias("change"),
     )
-    slices = _worker_slices(of_kinds(telemetry, gauges)).within("gauge")
+    slices = _worker_slices(moves).within("gauge")
     # Inverting the bits of seq reverses its order, so the earliest of equal peaks is greatest.
     highest = F.max(F.struct("level", F.bitwise_not("seq").alias("inverted")))
     return (
-        slices.running(moves, level=running_sum(F.col("change")))
+        slices.running(moves, distinct=True, level=running_sum(F.col("change")))
         .groupBy("worker_id", "gauge")
         .agg(
             highest["level"].alias("peak"),
@@ -177,9 +177,10 @@ def rebalance_episodes(telemetry: DataFrame) -> DataFrame:
     started, returned, ended = map(first_time, REBALANCE_KINDS[:3])
     status = F.when(ended.isNotNull(), "done").when(returned.isNotNull(), "recovering")
     last_start = running_max(F.when(is_kind("rebalance_start"), F.col("seq")))
+    stages = of_kinds(telemetry, REBALANCE_KINDS).select("worker_id", "seq", "kind", "ts")
     return (
-        _worker_slices(of_kinds(telemetry, REBALANCE_KINDS))
-        .running(callbacks(telemetry, REBALANCE_KINDS, "worker_id", "ts"), start_seq=last_start)
+        _worker_slices(stages)
+        .running(stages, distinct=True, start_seq=last_start)
         .where(F.col("start_seq").isNotNull())
         .groupBy("start_seq", "worker_id")
         .agg(

@@ -29,7 +29,7 @@ BEFORE_CLOCK_CHANGE = datetime(2022, 3, 13, 1, 58)
 
 ABSENT = object()
 NOT_OBJECTS = [None, b"", b"null", b"[{}]", b'"text"', b'{"id": "a"', b"{} {}", b"\xff\xfe{}"]
-NAMES = ["a", "A", "a ", "", "é", "é", 'q"\\', "two\nlines", "😀", "￮"]
+NAMES = ["a", "A", "a ", "", "é", "e\u0301", 'q"\\', "two\nlines", "😀", "\uffee"]
 
 
 def write_table(path: Path, table: tables.Table, rows: list[dict]) -> None:
@@ -106,8 +106,8 @@ class _Maker(random.Random):
         return rows
 
     def text(self) -> str:
-        pieces = [*NAMES, "a", "a", "#", "#tag", "##", "x​y", "﻿", "\x00", "�"]
-        gaps = [" ", "  ", "\t", "\r\n", "\x1c", "\x85", "\xa0", " ", "　"]
+        pieces = [*NAMES, "a", "a", "#", "#tag", "##", "x\u200by", "\ufeff", "\x00", "\ufffd"]
+        gaps = [" ", "  ", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u2028", "\u3000"]
         return "".join(self.choice(pieces) + self.choice(gaps) for _ in range(self.randrange(9)))
 
     def post(self):

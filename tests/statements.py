@@ -54,6 +54,7 @@ STATEMENTS = {
     market.window_expiry: market_sql.EXPIRED_ORDER_FLOW,
     market.order_price_asof: market_sql.PRICED_ORDERS,
     market.bar_history_merge: market_sql.CLEAN_HISTORY,
+    market.bar_quality_audit: market_sql.HISTORY_AUDIT,
     market.bars_resample: market_sql.WEEKLY_BARS,
     market.sma: market_sql.MOVING_AVERAGES,
     market.sma_cross_signals: market_sql.CROSSOVER_SIGNALS,
@@ -78,6 +79,7 @@ STATEMENTS = {
     telemetry.rebalance_episodes: telemetry_sql.REBALANCE_EPISODES,
     telemetry.consumer_lag: telemetry_sql.CURRENT_LAG,
     telemetry.consumer_lag_history: telemetry_sql.LAG_HISTORY,
+    telemetry.partition_rereads: telemetry_sql.REREADS,
     telemetry.message_ack_latency: telemetry_sql.ACKNOWLEDGEMENT_LATENCIES,
     telemetry.worker_silence_alerts: telemetry_sql.SILENCES,
     messaging.raw_decode: messaging_sql.DECODED_PAYLOADS,

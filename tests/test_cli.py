@@ -1,5 +1,8 @@
 """The command line reaches the jobs with the right locations and options."""
 
+import subprocess
+import sys
+
 import pytest
 
 from millrace import commands
@@ -10,6 +13,7 @@ from millrace.sources.web import RecordingTransport
 from tests.compare import assert_matches_sql
 
 ENDPOINT = "--endpoint http://endpoint.example"
+REGISTRY = "--registry {}/subject_schemas.parquet"
 
 # Commands with a source: their further options, and an output that must come to hold rows.
 RUNS = {
@@ -39,7 +43,7 @@ RUNS = {
     "log-messages": ("--topic greetings --prefix >", "entries"),
     "forward": ("--topic greetings --suffix !", "stage_2"),
     "fan-out": (f"--topic numbers {ENDPOINT}", "outcomes"),
-    "publish-valid": ("--topic users --subject users --registry {}/subject_schemas.parquet", "framed"),
+    "publish-valid": (f"--topic users --subject users {REGISTRY}", "framed"),
     "keep-users": ("--topic users", "changes_rejects"),
     "archive": ("--topic users --since 2022-01-01T00:01", "archive/topic=users"),
     "remove-retries": ("--max-files 1", "cleaned"),
@@ -76,7 +80,7 @@ def test_command_writes_its_output(spark, awkward_dir, tmp_path, offline, side_b
     side_by_side(check)
 
 
-def test_sent_messages_are_counted_and_looked_up(spark, awkward_dir, tmp_path):
+def test_sent_messages_are_counted_and_looked_up(spark, awkward_dir, tmp_path, pytestconfig):
     counting = f"count-words --source {tmp_path}/posts --target {tmp_path}/t --state {tmp_path}/s"
     for text in ("a A a", "a"):
         main(["send", "--topic-folder", f"{tmp_path}/posts", "--value", text], spark)
@@ -94,8 +98,10 @@ def test_sent_messages_are_counted_and_looked_up(spark, awkward_dir, tmp_path):
     served = spark.read.parquet(f"{tmp_path}/answers_live/answers")
     assert {row.reply for row in served.collect()} == replies
 
+    # A process of its own, in which no stream has ever run.
     listing = f"--target {tmp_path}/t --state {tmp_path}/s --listing {tmp_path}/listing"
-    main(f"list-state --step word_counts {listing}".split(), spark)
+    arguments = f"-m millrace list-state --step word_counts {listing}".split()
+    subprocess.run([sys.executable, *arguments], cwd=pytestconfig.rootpath, check=True, timeout=300)
     assert dict(spark.read.parquet(f"{tmp_path}/listing").collect()) == {"a": 3, "A": 1}
 
 

@@ -28,10 +28,10 @@ def test_export_keeps_rows_and_describes_columns(spark, database, tmp_path):
     staff = [("", -(2**63), None), (None, 0, -1.5), (" Zoë 😀 ", 0, 2.0), ("z", 2**63 - 1, 0.1)]
     for row in staff:
         database.query("INSERT INTO staff VALUES (?, ?, ?)", *row)
-    assert_same_rows(export_table(replace(database, rows_per_read=1), "staff", str(tmp_path)), staff)
-    described = spark.read.json(f"{tmp_path}/columns").select("position", "name", "type", "nullable")
+    exported = export_table(replace(database, rows_per_read=1), "staff", str(tmp_path))
+    assert_same_rows(exported, staff)
     assert_same_rows(
-        described,
+        spark.read.json(f"{tmp_path}/columns").select("position", "name", "type", "nullable"),
         [(1, "NAME", "VARCHAR", True), (2, "id", "BIGINT", False), (3, "PAY", "DOUBLE", True)],
     )
 
@@ -83,7 +83,8 @@ def test_requests_overlap_up_to_the_limit_and_failures_are_retried(spark):
             self.open.pop()
             return Response(200, str(overlap))
 
-    urls = spark.range(0, 20, 1, 1).select(with_query("http://x.example", q=F.col("id")).alias("url"))
+    url = with_query("http://x.example", q=F.col("id"))
+    urls = spark.range(0, 20, 1, 1).select(url.alias("url"))
     outcomes = send_all(urls, Slow(), in_flight=4, attempts=2).collect()
     assert outcomes[0] == ("http://x.example?q=0", None, None, "TimeoutError: no answer")
     assert {(row.http_status, row.error) for row in outcomes[1:]} == {(200, None)}
@@ -92,7 +93,8 @@ def test_requests_overlap_up_to_the_limit_and_failures_are_retried(spark):
 
 def test_http_transport_posts_with_a_key_and_reports_refusals(monkeypatch):
     def refuse(request, timeout):
-        seen = f"{request.get_method()} {request.data.decode()} {request.headers['Idempotency-key']}"
+        key = request.headers["Idempotency-key"]
+        seen = f"{request.get_method()} {request.data.decode()} {key}"
         raise urllib.error.HTTPError(request.full_url, 418, "", {}, io.BytesIO(seen.encode()))
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)

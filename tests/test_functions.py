@@ -33,9 +33,9 @@ def test_words_split_on_exactly_the_characters_that_python_does(spark):
 
 def test_invalid_utf8_is_null_and_valid_is_unchanged(spark):
     # Deliberately broken bytes: a cut sequence, an overlong form and a surrogate.
-    raw = [b"\xe2\x82", b"\xc0\xaf", b"\xed\xa0\x80", "﻿�\x00".encode(), b""]
+    raw = [b"\xe2\x82", b"\xc0\xaf", b"\xed\xa0\x80", "\ufeff\ufffd\x00".encode(), b""]
     decoded = evaluate(spark, raw, "binary", text.utf8(F.col("x")))
-    assert decoded == [None, None, None, "﻿�\x00", ""]
+    assert decoded == [None, None, None, "\ufeff\ufffd\x00", ""]
 
 
 def test_one_line_can_be_told_from_a_literal_backslash(spark):
@@ -114,7 +114,7 @@ def test_unknown_zones_give_null(spark):
 # Deliberately broken JSON, made up for the test.
 NOT_ONE_OBJECT = [
     *["", " ", "null", "7", '"{}"', "[]", "[{}]", "{", '{"n":1', '{"n":1,}', "{n:1}", "{'n':1}"],
-    *['{"n":NaN}', '{"n":01}', '{"n":+1}', '{"n":1.}', '{"x":"\\q"}', '{"x":"\n"}', "﻿{}"],
+    *['{"n":NaN}', '{"n":01}', '{"n":+1}', '{"n":1.}', '{"x":"\\q"}', '{"x":"\n"}', "\ufeff{}"],
     *["{}x", "{}{}", "{},{}", "{}]", "{}]}", '{}],"y":[{}', "{}/**/", None],
 ]
 

@@ -5,6 +5,7 @@ import math
 import os
 from collections import defaultdict
 from datetime import datetime, timedelta
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,8 +37,9 @@ QUICK = Crossover(((2, 3),))
 
 def daily_bars(spark, closes):
     """Bars of one symbol, each of which opens at the close before it."""
+    closes = list(map(float, closes))
     rows = [
-        (day, "X", START + timedelta(days=day), float(opened), None, None, float(close), None, START)
+        (day, "X", START + timedelta(days=day), opened, None, None, close, None, START)
         for day, (opened, close) in enumerate(zip([closes[0], *closes], closes))
     ]
     return spark.createDataFrame(rows, PRICE_BARS.schema)
@@ -71,7 +73,8 @@ def test_another_rule_and_account_can_be_plugged_in(spark):
             return series.withColumn("signals", F.array(F.when(rose, -1).otherwise(0)))
 
     run = Backtest.of_bars(daily_bars(spark, [1, 2, 8, 4]), ShortAfterARise(), Account(100, 0))
-    assert_same_rows(run.trades().select("trade_no", "ret", "equity"), [(1, -3, 0.0), (2, 0.5, 0.0)])
+    trades = run.trades().select("trade_no", "ret", "equity")
+    assert_same_rows(trades, [(1, -3, 0.0), (2, 0.5, 0.0)])
 
 
 def test_periods_must_make_sense():
@@ -97,10 +100,10 @@ def test_published_bars_are_the_watched_ones(spark, any_dir):
 
 
 def test_encoded_bars_decode_to_the_same_values(spark, any_dir):
-    loaded = sql_rows(any_dir, f"SELECT DISTINCT bar_id, symbol, bar_time, {PRICES} FROM price_bars")
+    loaded = f"SELECT DISTINCT bar_id, symbol, bar_time, {PRICES} FROM price_bars"
     expected = {
         bar_id: [symbol, f"{time:%FT%T}Z", *(n if math.isfinite(n or 0) else None for n in numbers)]
-        for bar_id, symbol, time, *numbers in loaded
+        for bar_id, symbol, time, *numbers in sql_rows(any_dir, loaded)
     }
     encoded = rows_of(market.bar_record_encode(spark, any_dir))
     assert len(encoded) == len(expected)
@@ -150,7 +153,7 @@ def direction_examples(data_dir):
 
 
 def log_loss(outcomes):
-    return -sum(math.log(p_up if went_up else 1 - p_up) for went_up, p_up in outcomes) / len(outcomes)
+    return -fmean(math.log(p_up if went_up else 1 - p_up) for went_up, p_up in outcomes)
 
 
 def test_the_direction_model_holds_up_on_held_out_bars(spark, large_data_dir, folder):
@@ -165,7 +168,8 @@ def test_the_direction_model_holds_up_on_held_out_bars(spark, large_data_dir, fo
     loss = log_loss(rows_of(predicted.select("went_up", "p_up")))
     assert loss <= 1.005 * baseline
     report = (folder / "report.json").read_json()
-    assert (report["log_loss"], report["baseline_log_loss"]) == pytest.approx((loss, baseline), 1e-3)
+    assert report["log_loss"] == pytest.approx(loss, rel=1e-3)
+    assert report["baseline_log_loss"] == pytest.approx(baseline, rel=1e-3)
 
 
 def test_direction_predictions_cover_all_examples_and_use_no_later_bar(

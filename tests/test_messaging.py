@@ -55,7 +55,8 @@ def test_one_uniform_draw_for_each_tick_in_which_a_worker_ran(spark, data_dir):
     draws = rows_of(messaging.leader_publish(spark, data_dir))
     active = "SELECT DISTINCT time_bucket(INTERVAL 5 SECOND, ts) FROM telemetry"
     assert_same_rows([row[:1] for row in draws], sql_rows(data_dir, active))
-    assert all(0 <= drawn < 1 and float(line.removeprefix("Rec:")) == drawn for _, drawn, line in draws)
+    for _, drawn, line in draws:
+        assert 0 <= drawn < 1 and float(line.removeprefix("Rec:")) == drawn
     assert len(draws) > 1_000 and 0.45 < statistics.mean(row[1] for row in draws) < 0.55
 
 

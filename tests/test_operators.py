@@ -101,9 +101,9 @@ def test_lookup_salts_large_keys_without_losing_or_repeating_rows(spark, skewed,
     assert_same_rows(joins.lookup(skewed, table, ["key"], "place"), expected)
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 100])
-def test_carry_forward(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_bytes", [0, 1_000])
+def test_carry_forward(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     changes = [("a", 1, "x"), ("a", 900, "y"), ("b", 5, None)]
     frame = spark.createDataFrame(changes, "key string, mark int, value string")
     expected = [*changes, ("a", 5, "x"), ("b", 900, None)]

@@ -27,7 +27,7 @@ def test_a_replayed_batch_is_skipped_and_a_failed_one_is_invisible(spark, folder
     log = BatchLog(folder, "id long")
     log.append(spark.range(3), 0)
     log.append(spark.range(100), 0)
-    failing = spark.range(0, 8, 1, 8).select(F.when(F.col("id") < 7, 1).otherwise(F.raise_error("x")))
+    failing = spark.range(0, 8, 1, 8).selectExpr("if(id < 7, 1, raise_error('x'))")
     with pytest.raises(PySparkException):
         log.append(failing.toDF("id"), 1)
     assert log.read().count() == spark.read.parquet(folder.path).count() == 3
@@ -99,7 +99,8 @@ def test_a_topic_continues_offsets_and_ignores_a_retried_append(spark, folder, s
         number = F.col("id")
         key = F.when(number % 5 > 0, F.least(number % 5, F.lit(2)).cast("string"))
         time = F.lit("2022-01-01").cast("timestamp_ntz")
-        return as_messages(spark.range(start, stop), time=time, key=key, value=number.cast("string"))
+        rows = spark.range(start, stop)
+        return as_messages(rows, time=time, key=key, value=number.cast("string"))
 
     FileTopic(folder, 3).append(messages(0, 60), ["id"], sequence=0)
     topic = FileTopic(folder, 3)
@@ -111,7 +112,7 @@ def test_a_topic_continues_offsets_and_ignores_a_retried_append(spark, folder, s
     assert_same_rows(stored.select("number"), [(n,) for n in range(99)])
     assert_dense_offsets(stored)
     assert_one_partition_each(stored.dropna(subset="msg_key"), "msg_key")
-    by_offset = rows_of(stored.orderBy("partition_no", "msg_offset").select("partition_no", "number"))
+    by_offset = rows_of(stored.orderBy(*tables.POSITION).select("partition_no", "number"))
     assert by_offset == sorted(by_offset)
     with pytest.raises(ValueError, match="3 partitions"):
         FileTopic(folder, 4).append(messages(0, 1), ["id"], sequence=2)

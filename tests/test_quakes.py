@@ -97,7 +97,7 @@ def test_alerts_wait_for_an_endpoint_that_is_down(spark, awkward_dir, job):
 
 def test_a_poller_resumes_without_leaving_a_gap(spark, job):
     service = event_service([START + timedelta(seconds=second) for second in (1, 7, 8, 14)])
-    feeds = spark.createDataFrame([(2**40, "http://feed.example")], "poller_id long, address string")
+    feeds = spark.createDataFrame([(2**40, "http://feed.example")], ["poller_id", "address"])
     for seconds in (6, 17):
         clock = Clock.between(START, START + timedelta(seconds=seconds))
         polls = jobs.poll_feeds(feeds, job, service, clock).read()
@@ -126,9 +126,19 @@ def test_a_backfill_pages_through_slices_and_retries_only_open_ones(job):
         Backfill(job, START, times[-1], timedelta(hours=2))
 
 
+def test_an_empty_slice_is_finished_though_its_response_has_no_content(job):
+    class Quiet(Transport):
+        def send(self, request):
+            return Response(200, '{"count": 0}') if "/count" in request.url else Response(204)
+
+    backfill = Backfill(job, START, START + timedelta(hours=2), timedelta(hours=1))
+    assert backfill.run(EventService("http://feed.example", Quiet())).isEmpty()
+
+
 def test_the_alert_report_has_one_line_per_event(spark, awkward_dir, folder):
     polls = QUAKE_POLLS.read_in(spark, awkward_dir)
-    report = reports.write_alert_report(polls, folder.path, "red", date(2021, 1, 1), date(2023, 1, 1))
+    start, run_date = date(2021, 1, 1), date(2023, 1, 1)
+    report = reports.write_alert_report(polls, folder.path, "red", start, run_date)
     written = [int(line.split()[0]) for (line,) in rows_of(spark.read.text(folder.path))]
     assert written and sorted(written) == sorted(row.time_ms for row in report.collect())
 

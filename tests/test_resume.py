@@ -12,6 +12,7 @@ from millrace.plans import market, messaging, pages, quakes, telemetry, words
 from millrace.sources import tables
 from millrace.sources.files import Location
 from millrace.sources.sql import Database
+from millrace.streaming import upserts
 from millrace.streaming.job import Job
 from tests.compare import assert_dense_offsets, assert_matches_sql, assert_same_rows, rows_of
 from tests.statements import STATEMENTS
@@ -96,11 +97,14 @@ def in_one_batch(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("plan", SOURCES, ids=lambda plan: plan.__name__)
-def test_three_batches_with_crashes(
-    spark, awkward_dir, in_one_batch, homes, crashing, side_by_side, plan
+def test_four_batches_with_crashes(
+    spark, awkward_dir, in_one_batch, homes, crashing, monkeypatch, side_by_side, plan
 ):
+    # The batch that crashes is then also the one that merges the parts of stored tables.
+    monkeypatch.setattr(upserts, "PARTS_PER_MERGE", 2)
+
     def check(plan):
-        result = run_in_three_batches(plan, spark, awkward_dir, homes / plan.__name__, crashing)
+        result = run_in_batches(plan, spark, awkward_dir, homes / plan.__name__, crashing)
         if plan in STATEMENTS:
             assert_matches_sql(result, awkward_dir, STATEMENTS[plan])
         else:
@@ -121,7 +125,7 @@ def restart_until_done(run):
     raise AssertionError("the job makes no progress")
 
 
-def run_in_three_batches(plan, spark, awkward_dir, home, crashing):
+def run_in_batches(plan, spark, awkward_dir, home, crashing):
     file_name = f"{SOURCES[plan].name}.parquet"
     rows = parquet.read_table(Path(awkward_dir, file_name))
     order = list(range(len(rows)))
@@ -138,7 +142,9 @@ def run_in_three_batches(plan, spark, awkward_dir, home, crashing):
     run = partial(plan, spark, str(growing))
     deliver(0, 0.08)
     run()
-    deliver(0.08, 0.55)
+    deliver(0.08, 0.3)
+    run()
+    deliver(0.3, 0.55)
     crashing.add(home)
     restart_until_done(run)
     crashing.remove(home)

@@ -16,7 +16,8 @@ SAMPLE = re.compile(rf"(?P<name>\w+)(?:\{{{LABEL}(?:,{LABEL})*\}})? (?P<value>\S
 
 
 def read_page(folder):
-    return "".join(file.read_text() for file in sorted(Path(folder).glob("part-*"))).split("\n")[:-1]
+    files = sorted(Path(folder).glob("part-*"))
+    return "".join(file.read_text() for file in files).split("\n")[:-1]
 
 
 def scrape(lines):
@@ -53,7 +54,7 @@ def test_worker_pages_hold_every_metric_with_its_values(spark, awkward_dir, fold
         assert page == [row.line for row in returned.collect()]
         types, samples = scrape(page)
         assert Counter(types.values()) == {"counter": 11, "gauge": 8, "histogram": 8}
-        bounds = [float(labels["le"]) for name, labels, _ in samples if name == "http_latency_bucket"]
+        bounds = [float(tags["le"]) for name, tags, _ in samples if name == "http_latency_bucket"]
         assert len(bounds) == 15 and bounds == sorted(bounds)
         scraped += [(worker, name, value) for name, _, value in samples if value]
     assert_same_rows(scraped, sql_rows(awkward_dir, f"SELECT * FROM ({values}) WHERE v <> 0"))
@@ -85,7 +86,8 @@ def test_quantiles_are_observed_values_of_nearly_the_right_rank(spark, any_dir):
     FROM (SELECT DISTINCT * FROM telemetry) WHERE isfinite(duration_ms) GROUP BY ALL
     """
     groups = {row[:2]: row[2] for row in sql_rows(any_dir, durations)}
-    for kind, hour, count, *estimates in rows_of(telemetry.latency_quantiles_approx(spark, any_dir)):
+    quantiles = telemetry.latency_quantiles_approx(spark, any_dir)
+    for kind, hour, count, *estimates in rows_of(quantiles):
         observed = groups.pop((kind, hour))
         assert count == len(observed) and estimates == sorted(estimates)
         for share, estimate in zip((0.5, 0.95, 0.99), estimates):
