@@ -32,19 +32,20 @@ ENTRY = ", ".join(["t: variant", *(f"{name}: double" for name in FEED_NAMES.valu
 RESPONSE = f"bars: map<string, struct<{ENTRY}>>"
 
 # What a quarantine keeps of a rejected poll or entry.
-EVIDENCE = ("poll_id", "poller_id", "http_status", "symbol", "body")
+EVIDENCE = ("poll_id", "poller_id", "http_status", "body", *BAR.columns)
 
 
 def polled_bars(polls: DataFrame) -> DataFrame:
     """One row per entry of every response, and one for each response that has no ``bars``.
 
     The verdict is ``failed``, ``unreadable``, ``incomplete_bar`` or ok. ``is_watched`` tells
-    whether the poll asked for exactly that symbol.
+    whether the poll asked for exactly that symbol. Only a row without an entry keeps its ``body``.
     """
     bars = F.col("bars")
     entries = (
         _with_bars(polls)
         .where(bars.isNull() | (F.size(bars) > 0))
+        .withColumn("body", F.when(bars.isNull(), F.col("body")))
         .select(*polls.columns, F.explode_outer(bars).alias("symbol", "entry"))
         .withColumn("is_watched", F.array_contains("watchlist", F.col("symbol")))
     )

@@ -171,7 +171,7 @@ def _signalling(messages: DataFrame, job: Job, orders: Topic, rule: SignalRule)
 
     time = parse_rfc3339(F.col("bar_datetime")).alias("bar_time")
     poll_id = header("poll_id", "long")
-    closes = BAR.read_back(messages).select("symbol", time, poll_id, "close_price")
+    closes = accepted(BAR.decode(messages)).select("symbol", time, poll_id, "close_price")
     return Step("signals", closes, advance)
 
 

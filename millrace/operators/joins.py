@@ -35,7 +35,7 @@ def lookup(
     slices = Slices.fit(rows, keys, [row_id], total)
     if not slices.is_split:
         return rows.join(table, list(keys), "left")
-    salts = F.when(slices.in_large_key(), len(slices.cut_hashes) + 1).otherwise(1)
+    salts = F.when(slices.in_large_key(), len(slices.cuts) + 1).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(replicated, [*keys, "_salt"], "left").drop("_salt")
@@ -47,26 +47,20 @@ def as_of(
     keys: Sequence[str],
     time: str,
     probe_id: str,
-    *,
-    forward: bool = False,
-    distinct: bool = False,
     **scans: Running,
 ) -> DataFrame:
     """Give each probe aggregates of its key's facts at or before its time.
 
-    With ``forward`` the facts at or after that time count, nearest last. Both sides are sorted
-    into one timeline and scanned once, so no probe is ever paired with each of its facts. Facts
-    should be unique per key and time; ``probe_id`` lets simultaneous probes go to several tasks.
-    With ``distinct``, copies on either side count once.
+    Both sides are sorted into one timeline and scanned once, so no probe is ever paired with each
+    of its facts. Facts should be unique per key and time; ``probe_id`` lets simultaneous probes go
+    to several tasks.
     """
     fact_columns = [name for name in facts.columns if name not in (*keys, time, *scans)]
-    probe_turn = -1 if forward else 1
-    timeline = probes.withColumn("_turn", F.lit(probe_turn)).unionByName(
-        facts.withColumn("_turn", F.lit(0)), allowMissingColumns=True
+    timeline = probes.withColumn("_is_probe", F.lit(True)).unionByName(
+        facts.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True
     )
-    timeline, slices = Slices.stage(timeline, keys, [time, "_turn", probe_id])
-    scanned = slices.running(timeline, reverse=forward, distinct=distinct, **scans)
-    return scanned.where(F.col("_turn") == probe_turn).drop("_turn", *fact_columns)
+    timeline, slices = Slices.stage(timeline, keys, [time, "_is_probe", probe_id])
+    return slices.running(timeline, **scans).where("_is_probe").drop("_is_probe", *fact_columns)
 
 
 def carry_forward(

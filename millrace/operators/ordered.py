@@ -14,11 +14,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from operator import add, and_, mul
+from operator import add, and_, itemgetter, mul
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from millrace.session import materialize_counted, shuffle_partitions
 
@@ -106,12 +106,14 @@ class Slices:
     """Where to cut the large keys of a table that is ordered by ``order`` within ``keys``.
 
     There are about ``SLICES_PER_TASK`` cuts per shuffle partition at most, whatever the size of
-    the table. That bounds everything that is collected or broadcast here.
+    the table. That bounds everything that is collected or broadcast here. A cut is the hash of
+    a key and a place in the order; ``cuts`` holds them in ascending order, as JSON.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: Column | None = None
+    cuts: tuple[str, ...] = ()
+    cut_type: StructType | None = None
     cut_hashes: tuple[int, ...] = ()
     subkeys: tuple[str, ...] = ()
 
@@ -141,13 +143,12 @@ class Slices:
             .where(F.col("rank") % stride == 0)
             .collect()
         )
-        if not cuts:
-            return whole
-        listing = F.lit(f"[{','.join(row['cut'] for row in cuts)}]")
+        cuts.sort(key=itemgetter("_hash", "rank"))
         return replace(
             whole,
-            cuts=F.sort_array(F.from_json(listing, ArrayType(sample.schema))),
-            cut_hashes=tuple(row["_hash"] for row in cuts),
+            cuts=tuple(row["cut"] for row in cuts),
+            cut_type=sample.schema.toNullable(),
+            cut_hashes=tuple(sorted({row["_hash"] for row in cuts})),
         )
 
     @classmethod
@@ -161,7 +162,7 @@ class Slices:
     @property
     def is_split(self) -> bool:
         """Whether any key was large enough to cut."""
-        return self.cuts is not None
+        return bool(self.cuts)
 
     def within(self, *subkeys: str) -> Slices:
         """The same cuts for scans that run apart for each of a fixed, small set of subkeys."""
@@ -179,21 +180,21 @@ class Slices:
 
     def in_large_key(self) -> Column:
         """Whether a row's key is cut."""
-        return key_hash(self.keys).isin(sorted(set(self.cut_hashes)))
-
-    def number(self) -> Column:
-        """The slice of a row, found by binary search. It never falls along a key's order."""
-        if not self.is_split:
-            return F.lit(0)
-        position = F.struct(key_hash(self.keys).alias("_hash"), *self.order)
-        steps = [1 << bit for bit in reversed(range(len(self.cut_hashes).bit_length()))]
+        return key_hash(self.keys).isin(*self.cut_hashes)
 
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(self.cuts, passed + step - 1) <= position
-            return F.when(reached, passed + step).otherwise(passed)
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``SLICE``, which never falls along a key's order.
 
-        search = F.aggregate(F.lit(steps), F.lit(0), advance)
-        return F.when(self.in_large_key(), search).otherwise(0)
+        This is a binary search with a projection per step, because a loop would be interpreted.
+        """
+        position = F.struct(key_hash(self.keys), *self.order).cast(self.cut_type)
+        rows = rows.withColumns({"_at": F.when(self.in_large_key(), position), SLICE: F.lit(0)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            middles = ",".join(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            middle = F.get(F.from_json(F.lit(f"[{middles}]"), ArrayType(self.cut_type)), SLICE)
+            is_beyond = F.when(F.col("_at") >= middle, 1).otherwise(0)
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + is_beyond)
+        return rows.drop("_at")
 
     def running(
         self, rows: DataFrame, *, reverse: bool = False, distinct: bool = False, **scans: Running
@@ -210,7 +211,7 @@ class Slices:
             if distinct:
                 large = large.distinct()
                 rows = rows.where(~self.in_large_key()).unionByName(large)
-            rows, large = (part.withColumn(SLICE, self.number()) for part in (rows, large))
+            rows, large = self.numbered(rows), self.numbered(large)
         if distinct:
             rows = rows.repartition(*partition).distinct()
         window = Window.partitionBy(*partition).orderBy(*map(sort, self.order))
@@ -275,7 +276,7 @@ class Slices:
             F.lead(SLICE, history).over(in_key.orderBy(*self.order)), F.max(SLICE).over(in_key)
         )
         lent = (
-            large.withColumn(SLICE, self.number())
+            self.numbered(large)
             .withColumn("_from_end", F.row_number().over(backwards))
             .where(F.col("_from_end") <= history)
             .withColumn("_until", last_borrower)
@@ -283,7 +284,7 @@ class Slices:
             .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, F.col("_until"))))
             .select(*rows.columns, SLICE, F.lit(True).alias("_borrowed"))
         )
-        return rows.withColumns({SLICE: self.number(), "_borrowed": F.lit(False)}).unionByName(lent)
+        return self.numbered(rows).withColumn("_borrowed", F.lit(False)).unionByName(lent)
 
     def _slice_total(self, scan: Running, reverse: bool) -> Column:
         if not scan.positional:

@@ -7,11 +7,13 @@ reason for a reject, and leave it to the job to set rejects aside.
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from millrace.functions import strict_json
 from millrace.functions.numbers import finite
@@ -19,12 +21,32 @@ from millrace.functions.text import utf8
 
 OK = "ok"
 
-READERS = {
-    "string": strict_json.as_string,
-    "number": strict_json.as_number,
-    "integer": strict_json.as_integer,
+
+class Kind(NamedTuple):
+    """A type of member: its reader, a pattern for its everyday spellings, and SQL to read those."""
+
+    read: Callable[[str, str], str]
+    plain: str
+    read_plain: str
+
+
+KINDS = {
+    "string": Kind(
+        strict_json.as_string,
+        plain=r'"[^"\\\x00-\x1f]*+"',
+        read_plain="""if({0} = 'null', NULL, btrim({0}, '"'))""",
+    ),
+    "number": Kind(
+        strict_json.as_number,
+        plain=r"(?:-?[1-9]\d{0,17}|0|-0(?=\.))(?:\.\d{1,20})?(?:[eE][+-]?\d\d?)?",
+        read_plain="try_cast({0} AS double)",
+    ),
+    "integer": Kind(
+        strict_json.as_integer,
+        plain=r"-?[1-9]\d{0,17}|0",
+        read_plain="try_cast({0} AS bigint)",
+    ),
 }
-COLUMN_TYPES = {"string": StringType(), "number": DoubleType(), "integer": LongType()}
 
 
 def accepted(rows: DataFrame) -> DataFrame:
@@ -84,7 +106,7 @@ class Member:
     nullable: bool = True
 
     def __post_init__(self) -> None:
-        if self.kind not in READERS:
+        if self.kind not in KINDS:
             raise ValueError(f"member {self.name!r} has unknown kind {self.kind!r}")
         if not self.name or set(self.name) & set("\"'\\?"):
             raise ValueError(f"a variant path can't address the member name {self.name!r}")
@@ -94,6 +116,12 @@ class Member:
         """Where the member lies in a parsed message."""
         return f'{strict_json.DOCUMENT}["{self.name}"]'
 
+    @property
+    def plain_pattern(self) -> str:
+        """A pattern for the member with a valid value in everyday spelling, which it captures."""
+        or_null = "|null" if self.nullable else ""
+        return f'"{re.escape(self.name)}": ?({KINDS[self.kind].plain}{or_null})'
+
 
 class Record:
     """A declared JSON record: its members in wire order, named by the columns that hold them."""
@@ -107,44 +135,31 @@ class Record:
 
         The verdict is the first that applies of ``not_object``, ``missing_member`` and
         ``wrong_type``. Nothing is coerced, and undeclared members are ignored.
+
+        Producers mostly write just the declared members, in order and without escapes. One
+        pattern reads such a plain message twice as fast as the parser that takes all others.
         """
-        typed, kept, missing, mistyped = {}, {}, ["false"], []
-        for column, member in self.members.items():
-            raw = strict_json.at("_parsed", member.path)
-            typed[column] = F.expr(READERS[member.kind]("_parsed", member.path))
-            kept[column] = F.expr(f"if(verdict = '{OK}', `{column}`, NULL)")
-            # The variant is asked a second time only about members that came out null.
-            is_absent = f"(`{column}` IS NULL AND {raw} IS NULL)"
-            is_excused = f"is_variant_null({raw})" if member.nullable else "false"
-            mistyped.append(f"(`{column}` IS NULL AND {raw} IS NOT NULL AND NOT {is_excused})")
-            if member.required:
-                missing.append(is_absent)
-            else:
-                takes_default = F.expr(f"verdict = '{OK}' AND {is_absent}")
-                kept[column] = F.when(takes_default, member.default).otherwise(kept[column])
-        verdict = F.expr(
-            f"CASE WHEN NOT {strict_json.holds_object('_parsed')} THEN 'not_object' "
-            f"WHEN {' OR '.join(missing)} THEN 'missing_member' "
-            f"WHEN {' OR '.join(mistyped)} THEN 'wrong_type' ELSE '{OK}' END"
-        )
+        is_plain = F.col("_plain")[0] != ""
+        typed, kept = {}, {}
+        for place, (column, member) in enumerate(self.members.items()):
+            kind = KINDS[member.kind]
+            plain = kind.read_plain.format(f"_plain[{place}]")
+            parsed = kind.read("_parsed", member.path)
+            typed[column] = F.when(is_plain, F.expr(plain)).otherwise(F.expr(parsed))
+            value = F.col(column)
+            if not member.required:
+                is_absent = ~is_plain & F.expr(strict_json.at("_parsed", member.path)).isNull()
+                value = F.when(is_absent, member.default).otherwise(value)
+            kept[column] = F.when(F.col("verdict") == OK, value)
         judged = (
             messages.withColumn("_text", utf8(F.col(source)))
-            .withColumn("_parsed", F.expr(strict_json.parse_sealed("_text")))
+            .withColumn("_plain", self._plain_values("_text"))
+            .withColumn("_parsed", F.when(~is_plain, F.expr(strict_json.parse_sealed("_text"))))
             .withColumns(typed)
-            .withColumn("verdict", verdict)
+            .withColumn("verdict", F.when(is_plain, OK).otherwise(self._verdict("_parsed")))
         )
-        return evaluate_once(judged, verdict=F.col("verdict"), **kept).drop("_text", "_parsed")
-
-    def read_back(self, messages: DataFrame) -> DataFrame:
-        """Add a column per member from values that ``encode`` wrote.
-
-        It is faster than ``decode``, but has no verdicts: a malformed value fails the job.
-        """
-        members = self.members.values()
-        schema = StructType([StructField(each.name, COLUMN_TYPES[each.kind]) for each in members])
-        values = {name: F.col("_record")[member.name] for name, member in self.members.items()}
-        record = F.from_json(F.col("msg_value").cast("string"), schema, {"mode": "FAILFAST"})
-        return messages.withColumn("_record", record).withColumns(values).drop("_record")
+        decoded = evaluate_once(judged, verdict=F.col("verdict"), **kept)
+        return decoded.drop("_text", "_plain", "_parsed")
 
     def encode(self) -> Column:
         """The record's columns as JSON text. Null, NaN and infinity are written as null."""
@@ -163,3 +178,24 @@ class Record:
         }
         required = [member.name for member in members if member.required]
         return json.dumps({"type": "object", "properties": properties, "required": required})
+
+    def _plain_values(self, text: str) -> Column:
+        """The members' values as a plain message spells them; empty strings for any other."""
+        members = ", ?".join(member.plain_pattern for member in self.members.values())
+        values = "\n".join(f"${place}" for place in range(1, len(self.members) + 1))
+        return F.split(F.regexp_replace(text, rf"(?s)\A(?:\{{{members}\}}|.*+)\z", values), "\n")
+
+    def _verdict(self, parsed: str) -> Column:
+        """The verdict on a parsed message, of which only members that read as null are in doubt."""
+        missing, mistyped = ["false"], []
+        for column, member in self.members.items():
+            raw = strict_json.at(parsed, member.path)
+            is_excused = f"is_variant_null({raw})" if member.nullable else "false"
+            mistyped.append(f"(`{column}` IS NULL AND {raw} IS NOT NULL AND NOT {is_excused})")
+            if member.required:
+                missing.append(f"(`{column}` IS NULL AND {raw} IS NULL)")
+        return F.expr(
+            f"CASE WHEN NOT {strict_json.holds_object(parsed)} THEN 'not_object' "
+            f"WHEN {' OR '.join(missing)} THEN 'missing_member' "
+            f"WHEN {' OR '.join(mistyped)} THEN 'wrong_type' ELSE '{OK}' END"
+        )

@@ -76,11 +76,12 @@ def fold_by_key(
         return states.select(*keys, SLICE, F.struct(*state_type.names).alias("_state"))
 
     if fold.combine is not None and (slices := Slices.fit(messages, keys, order)).is_split:
-        busy = pieces.where(slices.in_large_key()).withColumn(SLICE, slices.number())
+        busy = slices.numbered(pieces.where(slices.in_large_key()))
         partial = as_pieces(_fold_pieces(busy, fold, [*keys, SLICE], order))
-        pieces = pieces.where(~slices.in_large_key()).unionByName(partial, True)
+        pieces = pieces.where(~slices.in_large_key()).unionByName(partial, allowMissingColumns=True)
     if start is not None:
-        pieces = pieces.unionByName(as_pieces(start.withColumn(SLICE, F.lit(-1))), True)
+        earlier = as_pieces(start.withColumn(SLICE, F.lit(-1)))
+        pieces = pieces.unionByName(earlier, allowMissingColumns=True)
     return _fold_pieces(pieces, fold, keys, [SLICE, *order])
 
 

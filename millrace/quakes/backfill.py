@@ -25,7 +25,7 @@ class EventService:
 
     address: str
     transport: Transport
-    page_size: int = 5_000
+    page_size: int = 2_000
     attempts: int = 3
 
     def fetch(self, slices: DataFrame) -> DataFrame:

@@ -7,10 +7,9 @@ import urllib.error
 import urllib.request
 import uuid
 from abc import ABC, abstractmethod
-from collections import deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
+from threading import Lock
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,8 +20,8 @@ from pyspark.sql.types import StructType
 
 from millrace.sources.files import Location
 
-# Bounds the response bodies that a task holds at once.
-REQUESTS_PER_CHUNK = 500
+# A task hands its outcomes to Spark whenever it holds this much of their bodies.
+MAX_HELD_CHARACTERS = 16_000_000
 FIRST_RETRY_SECONDS = 0.1
 
 
@@ -41,6 +40,10 @@ class Response(NamedTuple):
     body: str | None = None
 
 
+# The status and body of an answer, or else the error.
+Outcome = tuple[int | None, str | None, str | None]
+
+
 class Transport(ABC):
     """Carries requests to an endpoint. Each task gets a copy and calls it from several threads."""
 
@@ -133,7 +136,7 @@ def send_all(
     times. Spark may run a task again, so requests with effects should carry a ``key``.
     """
 
-    def attempt(request: Request) -> tuple[int | None, str | None, str | None]:
+    def attempt(request: Request) -> Outcome:
         for retry in range(attempts):
             if retry:
                 time.sleep(FIRST_RETRY_SECONDS * 2 ** (retry - 1))
@@ -145,33 +148,20 @@ def send_all(
                 break
         return outcome
 
-    def attempt_all(pool: ThreadPoolExecutor, requests: list[Request]) -> list[tuple]:
-        waiting, outcomes = deque(enumerate(requests)), [None] * len(requests)
-
-        def work() -> None:
-            with suppress(IndexError):
-                while True:
-                    place, request = waiting.popleft()
-                    outcomes[place] = attempt(request)
-
-        for worker in [pool.submit(work) for _ in range(in_flight)]:
-            worker.result()
-        return outcomes
-
     def exchange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(in_flight) as pool:
-            for batch in batches:
-                for start in range(0, batch.num_rows, REQUESTS_PER_CHUNK):
-                    chunk = batch.slice(start, REQUESTS_PER_CHUNK)
-                    fields = (field.to_pylist() for field in chunk["_request"].flatten())
-                    statuses, bodies, errors = zip(*attempt_all(pool, list(map(Request, *fields))))
-                    transport.flush()
-                    yield (
-                        chunk.drop_columns("_request")
-                        .append_column("http_status", pa.array(statuses, pa.int32()))
-                        .append_column("body", pa.array(bodies, pa.string()))
-                        .append_column("error", pa.array(errors, pa.string()))
-                    )
+        for batch in batches:
+            fields = (field.to_pylist() for field in batch["_request"].flatten())
+            unanswered = batch.drop_columns("_request")
+            for outcomes in _in_chunks(attempt, map(Request, *fields), in_flight):
+                transport.flush()
+                statuses, bodies, errors = zip(*outcomes)
+                yield (
+                    unanswered.slice(0, len(outcomes))
+                    .append_column("http_status", pa.array(statuses, pa.int32()))
+                    .append_column("body", pa.array(bodies, pa.string()))
+                    .append_column("error", pa.array(errors, pa.string()))
+                )
+                unanswered = unanswered.slice(len(outcomes))
 
     request = F.struct(
         "url", F.lit(body).cast("string").alias("body"), F.lit(key).cast("string").alias("key")
@@ -181,6 +171,33 @@ def send_all(
     return rows.withColumn("_request", request).mapInArrow(exchange, schema)
 
 
+def _in_chunks(
+    attempt: Callable[[Request], Outcome], requests: Iterable[Request], in_flight: int
+) -> Iterator[list[Outcome]]:
+    """The outcomes in the order of their requests, in chunks of a bounded size."""
+    waiting, turn, outcomes, held = enumerate(requests), Lock(), {}, 0
+
+    def work() -> None:
+        nonlocal held
+        while held < MAX_HELD_CHARACTERS:
+            with turn:
+                place, request = next(waiting, (None, None))
+            if request is None:
+                return
+            _, body, _ = outcomes[place] = attempt(request)
+            with turn:
+                held += len(body or "")
+
+    with ThreadPoolExecutor(in_flight) as pool:
+        while True:
+            for worker in [pool.submit(work) for _ in range(in_flight)]:
+                worker.result()
+            if not outcomes:
+                return
+            yield [outcomes.pop(place) for place in sorted(outcomes)]
+            held = 0
+
+
 def is_transient_failure() -> Column:
     """Whether an outcome of ``send_all`` is one that a later attempt may mend."""
     status = F.col("http_status")

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import micros
-from millrace.operators.joins import as_of
-from millrace.operators.ordered import last_seen
+from millrace.operators.ordered import Slices, last_seen
 from millrace.operators.spans import fragments, merge_spans
 from millrace.streaming.job import Job, Step
 from millrace.streaming.upserts import KeyedTable, span_of
@@ -27,20 +26,15 @@ LONGEST_SILENCE = timedelta(minutes=10)
 
 def acknowledgement_latencies(traffic: DataFrame, deadline: timedelta = ACK_DEADLINE) -> DataFrame:
     """Each ``message_in`` with the microseconds to its first ``message_out`` in time."""
-    received = traffic.where(is_kind("message_in")).select("seq", *MESSAGE_KEY, "ts")
-    acknowledged = traffic.where(is_kind("message_out")).select(*MESSAGE_KEY, "ts")
-    matched = as_of(
-        received,
-        acknowledged.withColumn("out_ts", F.col("ts")),
-        MESSAGE_KEY,
-        "ts",
-        "seq",
-        forward=True,
-        distinct=True,
-        ack_ts=last_seen(F.col("out_ts")),
-    )
+    # Of two rows at one time the acknowledgement sorts last, so a scan from the end has seen it.
+    traffic, slices = Slices.stage(traffic, MESSAGE_KEY, ["ts", "kind", "seq"])
+    next_out = last_seen(F.when(is_kind("message_out"), F.col("ts")))
     wait = F.col("ack_ts") - F.col("ts")
-    return matched.withColumn("latency_us", F.when(wait <= deadline, micros(wait))).drop("ack_ts")
+    return (
+        slices.running(traffic, reverse=True, distinct=True, ack_ts=next_out)
+        .where(is_kind("message_in"))
+        .select("seq", *MESSAGE_KEY, F.when(wait <= deadline, micros(wait)).alias("latency_us"))
+    )
 
 
 def track_acknowledgements(

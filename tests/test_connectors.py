@@ -91,6 +91,17 @@ def test_requests_overlap_up_to_the_limit_and_failures_are_retried(spark):
     assert 1 < max(int(row.body) for row in outcomes[1:]) <= 4
 
 
+def test_large_responses_stay_with_their_rows_across_chunks(spark, monkeypatch):
+    class Echo(Transport):
+        def send(self, request):
+            return Response(200, request.url * 50)
+
+    monkeypatch.setattr("millrace.sources.web.MAX_HELD_CHARACTERS", 500)
+    urls = spark.range(0, 200, 1, 1).selectExpr("string(id) AS url")
+    answered = send_all(urls, Echo(), in_flight=3).select("url", "body")
+    assert_same_rows(answered, [(str(n), str(n) * 50) for n in range(200)])
+
+
 def test_http_transport_posts_with_a_key_and_reports_refusals(monkeypatch):
     def refuse(request, timeout):
         key = request.headers["Idempotency-key"]

@@ -44,7 +44,7 @@ def present(values):
 
 def test_a_large_key_is_cut_into_small_slices(skewed, sliced):
     slices = Slices.fit(skewed, ["key"], ["place"])
-    sizes = skewed.where("key = 'hot'").groupBy(slices.number()).count()
+    sizes = slices.numbered(skewed).where("key = 'hot'").groupBy(ordered.SLICE).count()
     assert max(count for _, count in rows_of(sizes)) < 400 / 8
 
 
@@ -195,6 +195,26 @@ def test_records_fill_defaults_and_name_the_first_fault(spark):
     assert_same_rows(decoded, [(value, *row) for value, row in expected.items()])
 
 
+def test_plain_messages_decode_like_those_that_need_the_parser(spark):
+    # Made-up spellings, many of them deliberately not JSON.
+    strings = ['""', '"null"', '" é "', '"$1"', r'"\""', r'"A"', '"\t"', '"a"b"', "'a'"]
+    numbers = "0 -0 -0.0 01 1. .5 +1 7.0 -2.5E-3 1e99 1e999 1d 0x1 NaN ٣ true null".split()
+    numbers += ["9" * 18, "9" * 19, f"0.{'3' * 20}"]
+    texts = [
+        *(f'{{"sensor.name":{name},"level":1,"n":1}}' for name in strings + numbers),
+        *(f'{{"sensor.name": "a", "level": {level}, "n": 1}}' for level in strings + numbers),
+        *(f'{{"sensor.name":"a","level":null,"n":{count}}}' for count in strings + numbers),
+        '{"sensor_name":"a","level":1,"n":1}',
+        '{"sensor.name":"a","level":1,"n":1}\n}',
+    ]
+    messages = spark.createDataFrame([(text,) for text in texts], "text string")
+    plain, padded = (
+        READING.decode(messages.withColumn("msg_value", F.concat(F.lit(padding), "text")))
+        for padding in ("", " ")
+    )
+    assert repr(rows_of(plain.drop("msg_value"))) == repr(rows_of(padded.drop("msg_value")))
+
+
 def test_records_survive_encoding_and_decoding(spark):
     rows = [('"\\\n\x00😀', 0.1 + 0.2, 2**63 - 1), ("", None, None), ("x", 1e-300, -1)]
     frame = spark.createDataFrame(rows, "name string, level double, count long")
