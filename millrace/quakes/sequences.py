@@ -2,8 +2,9 @@
 
 A swarm has far too many close pairs to list. Events are therefore put into cells so small that
 all events of a cell are linked, and the only question about two neighbouring cells is whether
-any link joins them. Their bounding boxes mostly settle it. If not, sparse cells are compared
-event by event, and crowded ones are halved along every axis and asked again. The result is exact.
+any link joins them. Their bounding boxes, or one event of each, mostly settle it. If not, sparse
+cells are compared event by event, and crowded ones that nothing else connects are halved along
+every axis and asked again. The result is exact.
 """
 
 from __future__ import annotations
@@ -48,6 +49,11 @@ class Linking:
         """Whether an offset between unit vectors is within the distance."""
         return squared_length(offsets) <= chord(self.distance_km) ** 2
 
+    def links(self, one: Column, other: Column) -> Column:
+        """Whether two events, given as structs of their time and unit vector, are linked."""
+        is_timely = F.abs(one["time_ms"] - other["time_ms"]) <= self.time_ms
+        return is_timely & self.reaches([one[axis] - other[axis] for axis in AXES])
+
     def box(self, halvings: int) -> Column:
         """The id of the box that holds an event. Without halvings that is its cell."""
         side = chord(self.distance_km) / math.sqrt(3) * (1 - 1e-9)
@@ -84,16 +90,18 @@ def sequences(events: DataFrame, linking: Linking = Linking()) -> DataFrame:
 
 
 def _bounds() -> list[Column]:
-    axes = (*AXES, "time_ms")
+    axes = ("time_ms", *AXES)
     return [
         F.count("*").alias("size"),
         F.struct(*[F.min(axis).alias(axis) for axis in axes]).alias("low"),
         F.struct(*[F.max(axis).alias(axis) for axis in axes]).alias("high"),
+        F.min(F.struct(*axes)).alias("first"),
+        F.max(F.struct(*axes)).alias("last"),
     ]
 
 
 def _summary() -> Column:
-    return F.struct("box", "size", "low", "high")
+    return F.struct("box", "size", "low", "high", "first", "last")
 
 
 def _neighbours(cells: DataFrame) -> DataFrame:
@@ -119,7 +127,7 @@ def _neighbours(cells: DataFrame) -> DataFrame:
 
 
 def _links(pairs: DataFrame, points: DataFrame, linking: Linking) -> DataFrame:
-    """The pairs of cells ``(a, b)`` that hold two linked events."""
+    """Edges ``(a, b)`` that connect cells exactly as the links between their events do."""
 
     def apart(axis: str, edge: str, other_edge: str) -> Column:
         one, other = f"{edge}.{axis}", f"{other_edge}.{axis}"
@@ -129,6 +137,7 @@ def _links(pairs: DataFrame, points: DataFrame, linking: Linking) -> DataFrame:
     may_link &= apart("time_ms", "low", "high") <= linking.time_ms
     # If even the far corners are in reach, the two events that are nearest in time are linked.
     must_link = linking.reaches([apart(axis, "high", "low") for axis in AXES])
+    must_link |= linking.links(F.col("p.last"), F.col("q.first"))
     is_sparse = F.col("p.size").cast("double") * F.col("q.size") <= linking.direct_pairs
 
     found = []
@@ -143,7 +152,7 @@ def _links(pairs: DataFrame, points: DataFrame, linking: Linking) -> DataFrame:
             crowded=F.count_if(F.col("finding") == "crowded"),
         )
         linked = pairs.where(F.col("finding") == "linked").select("a", "b")
-        unsettled = pairs.join(linked, ["a", "b"], "left_anti") if halvings else pairs
+        unsettled = _still_apart(pairs, linked) if tally["crowded"] else pairs
         found += [linked, _compare(unsettled.where(F.col("finding") == "sparse"), points, linking)]
         crowded = unsettled.where(F.col("finding") == "crowded")
         if not tally["crowded"] or crowded.isEmpty():
@@ -152,15 +161,22 @@ def _links(pairs: DataFrame, points: DataFrame, linking: Linking) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
+def _still_apart(pairs: DataFrame, linked: DataFrame) -> DataFrame:
+    """The pairs that the links leave unconnected, with one node for all cells that they join."""
+    components = materialize(connected_components(linked))
+    for end in "ab":
+        pairs = pairs.join(components.toDF(end, "component"), end, "left")
+        pairs = pairs.withColumn(end, F.coalesce("component", end)).drop("component")
+    return materialize(pairs.where(F.col("a") != F.col("b")))
+
+
 def _compare(pairs: DataFrame, points: DataFrame, linking: Linking) -> DataFrame:
     """The pairs of sparse boxes in which some two events are linked."""
     placed = points.select("box", F.struct("time_ms", *AXES))
-    one, other = F.col("one"), F.col("other")
     return (
         pairs.join(placed.toDF("p_box", "one"), F.col("p.box") == F.col("p_box"))
         .join(placed.toDF("q_box", "other"), F.col("q.box") == F.col("q_box"))
-        .where(F.abs(one["time_ms"] - other["time_ms"]) <= linking.time_ms)
-        .where(linking.reaches([one[axis] - other[axis] for axis in AXES]))
+        .where(linking.links(F.col("one"), F.col("other")))
         .select("a", "b")
     )
 
