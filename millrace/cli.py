@@ -41,7 +41,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         values["job"] = _job(spark, options)
     if command.source is not None:
         values["source"] = _source(spark, command, options, is_stream="job" in wanted)
-    command.run(**{name: values[name] for name in wanted})
+    rows = command.run(**{name: values[name] for name in wanted})
+    if values.get("export"):
+        rows.write.parquet(options.export)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -56,7 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
-    parameters = inspect.signature(command.run, eval_str=True).parameters
+    signature = inspect.signature(command.run, eval_str=True)
+    parameters = signature.parameters
     if command.source is not None:
         where = f"a Parquet file or folder of {command.source.name}"
         parser.add_argument("--source", required="job" not in parameters, help=where)
@@ -68,6 +71,8 @@ def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
         parser.add_argument("--state", required=True, help="the folder for progress and state")
         parser.add_argument("--follow", action="store_true", help="keep waiting for input")
         parser.add_argument("--every", type=seconds, default=Job.every, help="seconds per batch")
+    if signature.return_annotation is DataFrame:
+        parser.add_argument("--export", help="a new folder for the resulting rows as plain Parquet")
     for name, parameter in parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
             parser.add_argument(f"--{name.replace('_', '-')}", **_describe(parameter))

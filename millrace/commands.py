@@ -2,6 +2,7 @@
 
 A command's keyword-only parameters become its options; lengths of time are given in seconds and
 times in UTC. A command that takes a ``job`` gets its ``source`` as a stream and can be resumed.
+One that returns the rows of the table that it keeps also has the option ``--export``.
 """
 
 from __future__ import annotations
@@ -77,9 +78,9 @@ def query(spark: SparkSession, *, name: str, data_dir: str, target: str = "") ->
 
 
 @command(tables.POSTS)
-def count_words(source: DataFrame, job: Job) -> None:
+def count_words(source: DataFrame, job: Job) -> DataFrame:
     """Keep a running count of every word."""
-    word_jobs.count_words(source, job)
+    return word_jobs.count_words(source, job).read()
 
 
 @command()
@@ -102,21 +103,21 @@ def serve_counts(source: DataFrame, job: Job, *, counts: str) -> None:
 
 
 @command(tables.POSTS)
-def track_frequent_words(source: DataFrame, job: Job) -> None:
-    """Track the most frequent words in state of fixed size, and show the first of them."""
-    word_jobs.track_frequent_words(source, job).orderBy(F.desc("estimate")).show()
+def track_frequent_words(source: DataFrame, job: Job) -> DataFrame:
+    """Track the most frequent words in state of fixed size."""
+    return word_jobs.track_frequent_words(source, job)
 
 
 @command(tables.PAGE_VIEWS)
-def count_views(source: DataFrame, job: Job) -> None:
+def count_views(source: DataFrame, job: Job) -> DataFrame:
     """Keep a running count of views per page."""
-    page_jobs.count_views(source, job)
+    return page_jobs.count_views(source, job).read()
 
 
 @command(tables.PAGE_VIEWS)
-def count_recent_views(source: DataFrame, job: Job) -> None:
+def count_recent_views(source: DataFrame, job: Job) -> DataFrame:
     """Keep views per page over the last hour, refreshed every 15 minutes."""
-    page_jobs.count_recent_views(source, job)
+    return page_jobs.count_recent_views(source, job).read()
 
 
 @command(tables.PAGE_VIEWS)
@@ -126,9 +127,11 @@ def rekey_views(source: DataFrame, job: Job, *, member: str = "id", partitions:
 
 
 @command(tables.PAGE_VIEWS)
-def keep_sessions(source: DataFrame, job: Job, *, pause: timedelta = page_jobs.VISIT_PAUSE) -> None:
+def keep_sessions(
+    source: DataFrame, job: Job, *, pause: timedelta = page_jobs.VISIT_PAUSE
+) -> DataFrame:
     """Keep every user's visits."""
-    page_jobs.keep_sessions(source, job, pause)
+    return page_jobs.keep_sessions(source, job, pause)
 
 
 @command()
@@ -171,9 +174,9 @@ def sync_snapshots(source: DataFrame, job: Job, *, table: str = "earthquake") ->
 
 
 @command(tables.QUAKE_POLLS)
-def keep_catalog(source: DataFrame, job: Job) -> None:
+def keep_catalog(source: DataFrame, job: Job) -> DataFrame:
     """Keep the newest revision of every earthquake."""
-    quake_jobs.keep_catalog(source, job)
+    return quake_jobs.keep_catalog(source, job).read()
 
 
 @command(tables.QUAKE_POLLS)
@@ -224,15 +227,15 @@ def publish_bars(source: DataFrame, job: Job) -> None:
 
 
 @command(tables.BAR_POLLS)
-def keep_latest_bars(source: DataFrame, job: Job) -> None:
+def keep_latest_bars(source: DataFrame, job: Job) -> DataFrame:
     """Keep each symbol's newest bar."""
-    market_jobs.keep_latest_bars(source, job)
+    return market_jobs.keep_latest_bars(source, job).read()
 
 
 @command(tables.BAR_POLLS)
-def roll_up_bars(source: DataFrame, job: Job, *, length: timedelta = WINDOW_LENGTH) -> None:
+def roll_up_bars(source: DataFrame, job: Job, *, length: timedelta = WINDOW_LENGTH) -> DataFrame:
     """Keep one bar per symbol and window."""
-    windows.keep_window_bars(source, job, length)
+    return windows.keep_window_bars(source, job, length).read()
 
 
 @command(tables.BAR_POLLS, in_order=True)
@@ -242,9 +245,9 @@ def expire_windows(
     *,
     length: timedelta = WINDOW_LENGTH,
     expiry: timedelta = WINDOW_EXPIRY,
-) -> None:
+) -> DataFrame:
     """Sum volume in windows that stop taking bars some time after their end."""
-    windows.ExpiringWindows(job, length, expiry).run(source)
+    return windows.ExpiringWindows(job, length, expiry).run(source)
 
 
 @command(tables.STOCK_ORDERS)
@@ -266,9 +269,9 @@ def track_order_flow(
 
 
 @command(tables.PRICE_BARS)
-def merge_history(source: DataFrame, job: Job) -> None:
+def merge_history(source: DataFrame, job: Job) -> DataFrame:
     """Merge price loads and their corrections into one history."""
-    market_jobs.merge_history(source, job)
+    return market_jobs.merge_history(source, job).read()
 
 
 @command(tables.PRICE_BARS)
@@ -313,17 +316,17 @@ def metrics_pages(source: DataFrame, *, target: str) -> None:
 @command(tables.TELEMETRY)
 def track_acknowledgements(
     source: DataFrame, job: Job, *, deadline: timedelta = liveness.ACK_DEADLINE
-) -> None:
+) -> DataFrame:
     """Match received messages with their acknowledgements."""
-    liveness.track_acknowledgements(source, job, deadline)
+    return liveness.track_acknowledgements(source, job, deadline).read()
 
 
 @command(tables.TELEMETRY)
 def track_silences(
     source: DataFrame, job: Job, *, longest: timedelta = liveness.LONGEST_SILENCE
-) -> None:
+) -> DataFrame:
     """Keep alerts for workers that fall silent."""
-    liveness.track_silences(source, job, longest)
+    return liveness.track_silences(source, job, longest).read()
 
 
 @command()
@@ -383,9 +386,9 @@ def publish_valid(source: DataFrame, job: Job, *, registry: str, subject: str) -
 
 
 @command(tables.TOPIC_MESSAGES)
-def keep_users(source: DataFrame, job: Job) -> None:
+def keep_users(source: DataFrame, job: Job) -> DataFrame:
     """Keep the current users from a topic of updates and deletions."""
-    users.keep_users(source, job)
+    return users.keep_users(source, job).read()
 
 
 @command(tables.TOPIC_MESSAGES, in_order=True)

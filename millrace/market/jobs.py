@@ -29,7 +29,7 @@ from millrace.sources.web import Transport, with_query
 from millrace.streaming.job import Job, Step
 from millrace.streaming.outputs import BatchLog
 from millrace.streaming.polling import record_polls
-from millrace.streaming.upserts import KeyedTable
+from millrace.streaming.upserts import KeyedTable, Transform
 from millrace.streaming.watermarks import WINDOW_EXPIRY, WINDOW_LENGTH, tumbling
 
 BAR_PARTITIONS = 2
@@ -63,7 +63,7 @@ def poll_bars(
 def publish_bars(polls: DataFrame, job: Job) -> Topic:
     """Publish every polled bar whose symbol is on its poll's watchlist."""
     topic = job.topic("bars", BAR_PARTITIONS)
-    job.run([_publishing(polls, job, topic, watched_only=True)])
+    job.run([_publishing(polls, job, topic, lambda messages: messages.where("is_watched"))])
     return topic
 
 
@@ -127,22 +127,28 @@ def track_order_flow(
 
 
 def trade(polls: DataFrame, job: Job, rule: SignalRule = Crossover()) -> BatchLog:
-    """The whole flow: polls to a bar topic, signals to an order topic, orders to a dispatch log."""
+    """The whole flow: polls to a bar topic, signals to an order topic, orders to a dispatch log.
+
+    Here bars are keyed by their symbol, so that a broker keeps each symbol's bars in order.
+    """
+
+    def by_symbol(messages: DataFrame) -> DataFrame:
+        return messages.withColumn("msg_key", F.col("symbol").cast("binary"))
+
     job.pin(bars_of_history=rule.history)
     bars, orders = job.topic("bars", BAR_PARTITIONS), job.topic("orders", ORDER_PARTITIONS)
     log = job.log("dispatch_log", DISPATCH)
     job.run(
-        [_publishing(polls, job, bars, watched_only=False)],
-        [_signalling(bars.stream(), job, orders, rule)],
+        [_publishing(polls, job, bars, by_symbol)],
+        [_signalling(bars.stream(in_order=True), job, orders, rule)],
         [_dispatching(orders.stream(), job, log)],
     )
     return log
 
 
-def _publishing(polls: DataFrame, job: Job, topic: Topic, watched_only: bool) -> Step:
+def _publishing(polls: DataFrame, job: Job, topic: Topic, prepare: Transform) -> Step:
     def publish(bars: DataFrame, batch_id: int) -> None:
-        wanted = bars.where("is_watched") if watched_only else bars
-        messages = bar_messages(wanted, F.col("polled_at"), "poll_id")
+        messages = prepare(bar_messages(bars, F.col("polled_at"), "poll_id"))
         topic.append(messages, ["poll_id", "symbol"], batch_id)
 
     needs = ["poll_id", "polled_at", "is_watched", *BAR.columns]

@@ -138,8 +138,9 @@ class Slices:
         sample = rows.select(*keys, *order).sample(stride / slice_rows, seed=0)
         sample = sample.select(key_hash(keys).alias("_hash"), *order)
         rank = F.row_number().over(Window.partitionBy("_hash").orderBy(*order))
+        cut = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
         cuts = (
-            sample.select("_hash", F.to_json(F.struct("*")).alias("cut"), rank.alias("rank"))
+            sample.select("_hash", cut.alias("cut"), rank.alias("rank"))
             .where(F.col("rank") % stride == 0)
             .collect()
         )

@@ -109,8 +109,8 @@ class KafkaTopic:
         reader = self.spark.read.format("kafka").options(**self.broker.subscription([self.name]))
         return from_kafka(reader.load())
 
-    def stream(self) -> DataFrame:
-        """The messages as a stream."""
+    def stream(self, in_order: bool = False) -> DataFrame:
+        """The messages as a stream, whose batches always follow each partition's offsets."""
         return self.broker.stream(self.spark, [self.name])
 
 

@@ -48,6 +48,8 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
         """A new Derby database that needs no server. Only a local session's tasks can see it."""
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SETTING_PREFIX}url to a database that executors can reach")
         folder = Location(spark, scratch_folder(spark, "database"))
         folder.make_folder()
         path = folder.path.removeprefix("file:")

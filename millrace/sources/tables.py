@@ -27,6 +27,11 @@ MIN_TASK_BYTES = 128 * 1024
 BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog of files a stream takes in one batch."""
+    return cores(spark) * BATCH_BYTES_PER_CORE
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table with a declared schema, stored as one file or as a folder of files.
@@ -63,7 +68,7 @@ class Table:
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         elif not in_order:
-            reader = reader.option("maxBytesPerTrigger", cores(spark) * BATCH_BYTES_PER_CORE)
+            reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
         if location.is_file():
             # The file source takes folders and patterns only.
             name = re.sub(r"([\\*?\[\]{},])", r"\\\1", location.name)
@@ -96,35 +101,51 @@ class Table:
         return rows.repartition(available if may_grow else tasks, self.spread_by)
 
 
+# Stored texts.
 DOCUMENTS = Table("documents", "doc_id bigint, text string", spread_by="doc_id")
+
+# Topics. Their values are texts, JSON page views, JSON earthquake records, and actions keyed by
+# symbol. The last table holds several topics and names each message's own.
 POSTS = Table("posts", MESSAGE, spread_by="msg_offset")
 PAGE_VIEWS = Table("page_views", MESSAGE, spread_by="msg_offset")
 QUAKE_MESSAGES = Table("quake_messages", MESSAGE, spread_by="msg_offset")
 STOCK_ORDERS = Table("stock_orders", MESSAGE)
 TOPIC_MESSAGES = Table("topic_messages", f"topic string, {MESSAGE}", spread_by="msg_offset")
+
+# Requests for the count of one word.
 COUNT_REQUESTS = Table(
     "count_requests", "request_id bigint, requested_at timestamp_ntz, word string"
 )
+
+# The schema registry: every version of each subject's JSON Schema.
 SUBJECT_SCHEMAS = Table(
     "subject_schemas", "schema_id bigint, subject string, version_no int, json_schema string"
 )
+
+# Requests to earthquake feeds with their GeoJSON responses. The host's time is local to its zone.
 QUAKE_POLLS = Table(
     "quake_polls",
     "poll_id bigint, poller_id bigint, host_time timestamp_ntz, host_zone string, "
     "lookback_s int, http_status int, body string",
     spread_by="poll_id",
 )
+
+# Requests for the latest one-second bars of some symbols, with their JSON responses.
 BAR_POLLS = Table(
     "bar_polls",
     "poll_id bigint, poller_id bigint, polled_at timestamp_ntz, watchlist array<string>, "
     "http_status int, body string",
     spread_by="poll_id",
 )
+
+# Price history as it was loaded. A row of greater bar_id corrects one of the same symbol and time.
 PRICE_BARS = Table(
     "price_bars",
     "bar_id bigint, symbol string, bar_time timestamp_ntz, open_price double, high_price double, "
     "low_price double, close_price double, volume double, loaded_at timestamp_ntz",
 )
+
+# One row per monitor callback of a stream worker. Their true order is that of seq, not of ts.
 TELEMETRY = Table(
     "telemetry",
     "seq bigint, ts timestamp_ntz, worker_id bigint, kind string, topic string, "

@@ -29,8 +29,8 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """Every message of the topic."""
 
-    def stream(self) -> DataFrame:
-        """The messages as a stream."""
+    def stream(self, in_order: bool = False) -> DataFrame:
+        """The messages as a stream; ``in_order`` makes batches follow each partition's offsets."""
 
 
 def as_messages(
@@ -117,9 +117,9 @@ class FileTopic:
         """Every message of the topic."""
         return self._log.read()
 
-    def stream(self) -> DataFrame:
-        """The messages as a stream, whole appends at a time and in the order of appending."""
-        return self._log.stream()
+    def stream(self, in_order: bool = False) -> DataFrame:
+        """The messages as a stream; with ``in_order``, whole appends at a time."""
+        return self._log.stream(in_order)
 
     def _last_note(self) -> dict:
         """The end offsets and producers so far; found without a listing if we wrote them."""

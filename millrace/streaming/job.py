@@ -207,6 +207,7 @@ class Job:
         has_state = Location(self.spark, f"{self.checkpoint(step.name)}/state").exists()
         return (
             step.rows.writeStream.outputMode(step.mode)
+            .queryName(f"{step.name}_{self.identity()[:8]}")
             .option("checkpointLocation", self.checkpoint(step.name))
             .trigger(**(pace if follow else {"availableNow": True}))
             .foreachBatch(_computing_first_batch(step.write) if has_state else step.write)

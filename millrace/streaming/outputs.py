@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.sources.files import Draft, Location
+from millrace.sources.tables import batch_bytes
 
 BATCH = "batch"
 NOTE = "_note.json"
@@ -80,10 +81,12 @@ class BatchLog:
         paths = [f"{self.folder.path}/{BATCH}={batch_id}" for batch_id in ids]
         return reader.option("basePath", self.folder.path).load(paths)
 
-    def stream(self) -> DataFrame:
-        """The rows as a stream, in which a batch of the log is never divided."""
+    def stream(self, in_order: bool = False) -> DataFrame:
+        """The rows as a stream. With ``in_order`` a batch of the log is never divided."""
         self.folder.make_folder()
         reader = self.folder.spark.readStream.format(self.form).schema(self.schema)
+        if not in_order:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes(self.folder.spark))
         return reader.option("recursiveFileLookup", True).load(self.folder.path)
 
     def _committed(self, batch_id: int, draft: Draft) -> None:

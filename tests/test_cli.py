@@ -7,7 +7,7 @@ import pytest
 
 from millrace import commands
 from millrace.cli import build_parser, main
-from millrace.plans import words_sql
+from millrace.plans import pages_sql, words_sql
 from millrace.sources.sql import SETTING_PREFIX, Database
 from millrace.sources.web import RecordingTransport
 from tests.compare import assert_matches_sql
@@ -105,6 +105,20 @@ def test_sent_messages_are_counted_and_looked_up(spark, awkward_dir, tmp_path, p
     assert dict(spark.read.parquet(f"{tmp_path}/listing").collect()) == {"a": 3, "A": 1}
 
 
+def test_a_kept_table_can_be_exported(spark, awkward_dir, tmp_path):
+    places = f"--target {tmp_path}/target --state {tmp_path}/state --export {tmp_path}/rows"
+    main(f"count-views --source {awkward_dir}/page_views.parquet {places}".split(), spark)
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/rows"), awkward_dir, pages_sql.VIEW_COUNTS)
+
+
+def test_registering_a_schema_twice_gives_one_id(spark, tmp_path, capsys):
+    (tmp_path / "user.json").write_text('{"required": ["first_name"]}')
+    places = f"--registry {tmp_path}/registry --schema-file {tmp_path}/user.json"
+    for _ in range(2):
+        main(f"register-schema --subject users {places}".split(), spark)
+    assert capsys.readouterr().out.split() == ["1", "1"]
+
+
 def test_a_query_by_name(spark, awkward_dir, folder):
     main(f"query --name word_count --data-dir {awkward_dir} --target {folder.path}".split(), spark)
     assert_matches_sql(spark.read.parquet(folder.path), awkward_dir, words_sql.DOCUMENT_WORD_COUNTS)

@@ -48,6 +48,12 @@ def test_a_large_key_is_cut_into_small_slices(skewed, sliced):
     assert max(count for _, count in rows_of(sizes)) < 400 / 8
 
 
+def test_a_burst_within_one_microsecond_is_cut_too(spark, sliced):
+    burst = spark.range(400).selectExpr("TIMESTAMP_NTZ '2022-01-01 00:00:00.123456' AS time", "id")
+    numbered = Slices.fit(burst, [], ["time", "id"]).numbered(burst)
+    assert max(count for _, count in rows_of(numbered.groupBy(ordered.SLICE).count())) < 400 / 8
+
+
 def test_small_tables_get_a_plain_window(skewed):
     assert not Slices.fit(skewed, ["key"], ["place"]).is_split
 
