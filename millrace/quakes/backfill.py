@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.strict_json import parse_typed
 from millrace.functions.times import MILLISECOND, epoch_millis, from_epoch_micros
+from millrace.operators.joins import broadcast_if_small
 from millrace.quakes.feed import flatten, newest_revisions, read_responses
-from millrace.session import cached, cores
+from millrace.session import cores, materialize_counted
 from millrace.sources.web import Transport, send_all, with_query
 from millrace.streaming.job import Job
 
@@ -105,21 +106,20 @@ class Backfill:
         columns = ["time_ms", "mag", "place"]
         stored = self._responses.read_batch(batch_id)
         responses = read_responses(stored, ["event_id", "updated_ms", *columns])
-        whole = (
+        whole, count = materialize_counted(
             read_responses(stored)
             .groupBy(*SLICE, "expected")
             .agg(F.zeroifnull(F.sum(F.array_size("features"))).alias("received"))
             .where(F.col("received") == F.col("expected"))
         )
-        with cached(whole):
-            features = (
-                flatten(responses, keep=[*SLICE, "offset"])
-                .where(F.col("time_ms").between(F.col("start_ms"), F.col("end_ms") - 1))
-                .join(whole, list(SLICE), "left_semi")
-                .withColumns({"poll_id": F.col("offset"), "slice_start": _time("start_ms")})
-            )
-            self.events.append(newest_revisions(features, [*columns, "slice_start"]), batch_id)
-            self.finished.append(whole, batch_id)
+        features = (
+            flatten(responses, keep=[*SLICE, "offset"])
+            .where(F.col("time_ms").between(F.col("start_ms"), F.col("end_ms") - 1))
+            .join(broadcast_if_small(whole, count), list(SLICE), "left_semi")
+            .withColumns({"poll_id": F.col("offset"), "slice_start": _time("start_ms")})
+        )
+        self.events.append(newest_revisions(features, [*columns, "slice_start"]), batch_id)
+        self.finished.append(whole, batch_id)
 
 
 def _time(millis_column: str) -> Column:

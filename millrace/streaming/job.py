@@ -29,13 +29,15 @@ BatchWriter = Callable[[DataFrame, int], None]
 IDENTITY = "_job.json"
 PARAMETERS = "_parameters.json"
 
-# Used unless the session says otherwise: state on disk, checkpointed by its changes.
-STATE_SETTINGS = {
+# Used unless the session says otherwise. State lies on disk and is checkpointed by its changes.
+# Cached rows are coalesced, or a small batch would be written as a file per shuffle partition.
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # On a local disk Spark's default manager starts several processes for every checkpoint file.
@@ -215,7 +217,7 @@ class Job:
         )
 
     def _default_settings(self) -> dict[str, str]:
-        settings = dict(STATE_SETTINGS)
+        settings = dict(STREAM_SETTINGS)
         if is_local(self.spark):
             settings["spark.sql.shuffle.partitions"] = str(cores(self.spark))
             if Location(self.spark, self.state).uri.startswith("file:"):

@@ -2,6 +2,8 @@
 
 import subprocess
 import sys
+from contextlib import nullcontext
+from threading import Lock
 
 import pytest
 
@@ -68,13 +70,16 @@ def test_every_command_explains_itself(capsys):
 
 @pytest.mark.parametrize("name", RUNS)
 def test_command_writes_its_output(spark, awkward_dir, tmp_path, offline, side_by_side, name):
+    database_turn = Lock()
+
     def check(name):
         (options, output), home = RUNS[name], tmp_path / name
         source = f"{awkward_dir}/{commands.COMMANDS[name].source.name}.parquet"
         line = f"{name} --source {source} --target {home}/target {options.format(awkward_dir)}"
         if name not in ("backfill-snapshots", "backtest"):
             line += f" --state {home}/state"
-        main(line.split(), spark)
+        with database_turn if name in ("watch-quakes", "sync-snapshots") else nullcontext():
+            main(line.split(), spark)
         assert not spark.read.parquet(f"{home}/target/{output}").isEmpty()
 
     side_by_side(check)

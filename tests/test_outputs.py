@@ -15,7 +15,7 @@ from millrace.session import scratch_folder, shared_folder
 from millrace.sources import tables
 from millrace.sources.topics import FileTopic, as_messages
 from millrace.streaming import upserts
-from millrace.streaming.job import STATE_SETTINGS, Job, Step
+from millrace.streaming.job import STREAM_SETTINGS, Job, Step
 from millrace.streaming.outputs import BatchLog, DividedLog, Memory
 from millrace.streaming.upserts import PARTS_PER_MERGE, History, KeyedTable
 from millrace.words.jobs import count_table, count_words
@@ -133,7 +133,7 @@ def test_one_file_per_batch_and_a_quarantine_with_the_bytes(spark, tmp_path, job
     rejects = spark.read.parquet(job.output("posts_rejects").path)
     expected = [(1, b"\xff", "invalid"), (3, None, "no_value")]
     assert_same_rows(rejects.select("msg_offset", "msg_value", "verdict"), expected)
-    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+    assert all(spark.conf.get(key, None) is None for key in STREAM_SETTINGS)
 
 
 def test_a_target_is_refused_with_other_state(spark, tmp_path, job):

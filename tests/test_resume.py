@@ -1,7 +1,8 @@
 """Streaming jobs give the same result however their input is divided and wherever they stop."""
 
 import random
-from functools import partial
+import threading
+from functools import cache, partial
 from pathlib import Path
 
 import pytest
@@ -80,13 +81,14 @@ def crashing(monkeypatch):
 @pytest.fixture
 def homes(spark, tmp_path, monkeypatch):
     """Makes every run of a plan resume the same job, in a folder of its name under this one."""
-    database = Database.embedded(spark)
+    new_database = Database.embedded
+    database_of_thread = cache(lambda _: new_database(spark))
 
     def resumed(_, name):
         return Job(spark, f"{tmp_path}/{name}/target", f"{tmp_path}/{name}/state")
 
     monkeypatch.setattr(Job, "scratch", resumed)
-    monkeypatch.setattr(Database, "embedded", lambda _: database)
+    monkeypatch.setattr(Database, "embedded", lambda _: database_of_thread(threading.get_ident()))
     return tmp_path
 
 
