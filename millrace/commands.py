@@ -31,6 +31,7 @@ from millrace.session import settings_under
 from millrace.sources import sql, tables
 from millrace.sources.clock import Clock, utc_now
 from millrace.sources.files import Location
+from millrace.sources.kafka import Broker, KafkaTopic
 from millrace.sources.topics import FileTopic, as_messages
 from millrace.sources.web import HttpTransport
 from millrace.streaming.job import Job
@@ -330,15 +331,17 @@ def track_silences(
 
 
 @command()
-def send(
-    spark: SparkSession, *, topic_folder: str, value: str, key: str = "", partitions: int = 8
-) -> None:
-    """Append one message to a topic on files, to try a consumer out."""
+def send(spark: SparkSession, *, to: str, value: str, key: str = "", partitions: int = 8) -> None:
+    """Append one message to a topic, to try a consumer out.
+
+    The topic is a name on the broker if one is configured, and else a folder.
+    """
     now = utc_now()
     message = as_messages(
         spark.range(1), time=moment(now), key=F.lit(key) if key else None, value=F.lit(value)
     )
-    topic = FileTopic(Location(spark, topic_folder), partitions)
+    broker = Broker.configured(spark)
+    topic = KafkaTopic(spark, broker, to) if broker else FileTopic(Location(spark, to), partitions)
     topic.append(message, ["id"], epoch_millis(now), producer="command line")
 
 

@@ -88,7 +88,7 @@ def test_command_writes_its_output(spark, awkward_dir, tmp_path, offline, side_b
 def test_sent_messages_are_counted_and_looked_up(spark, awkward_dir, tmp_path, pytestconfig):
     counting = f"count-words --source {tmp_path}/posts --target {tmp_path}/t --state {tmp_path}/s"
     for text in ("a A a", "a"):
-        main(["send", "--topic-folder", f"{tmp_path}/posts", "--value", text], spark)
+        main(["send", "--to", f"{tmp_path}/posts", "--value", text], spark)
         main(counting.split(), spark)
     lookup = (
         f"look-up-words --source {awkward_dir}/count_requests.parquet "

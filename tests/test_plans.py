@@ -1,5 +1,7 @@
 """Every plan with a fixed result gives what its SQL gives."""
 
+import re
+
 import pytest
 
 from millrace.plans import all_plans
@@ -42,3 +44,8 @@ def test_on_empty_tables(spark, empty_dir, side_by_side, plan):
             assert result.collect() == []
 
     side_by_side(check)
+
+
+def test_the_list_of_queries_is_complete(pytestconfig):
+    listing = (pytestconfig.rootpath / "QUERIES.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(all_plans())

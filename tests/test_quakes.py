@@ -181,6 +181,20 @@ def test_sequences_of_swarms_that_are_barely_apart(spark, sliced, direct_pairs):
     assert_same_rows(result, expected)
 
 
+def test_sequences_that_are_only_settled_by_halving_cells(spark, monkeypatch):
+    draw, events, depths, box = random.Random(1), [], set(), Linking.box
+    monkeypatch.setattr(Linking, "box", lambda self, depth: depths.add(depth) or box(self, depth))
+    for _ in range(70):
+        north, east, hour = draw.uniform(40, 40.7), draw.uniform(179.6, 180.5), draw.uniform(0, 3)
+        for _ in range(draw.choice([1, 4, 25])):
+            name, time = f"{draw.random():.9f}", int((hour + draw.uniform(0, 0.4)) * HOUR_MS)
+            latitude = north + draw.uniform(0, 0.012)
+            events.append((name, time, latitude, (east + draw.uniform(0, 0.015) + 180) % 360 - 180))
+    result = sequences(spark.createDataFrame(events, EVENT), Linking(direct_pairs=2))
+    assert_same_rows(result, sequences_by_brute_force(events))
+    assert max(depths) >= 2
+
+
 def assert_settled(assigned, regions):
     members = defaultdict(list)
     for row in assigned.collect():
