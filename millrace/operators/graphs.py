@@ -2,69 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from itertools import cycle
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import broadcast_if_small, total_bytes
-from millrace.session import materialize, materialize_counted, materialize_measured
+from millrace.session import materialize, materialize_measured
 
-EDGES_PER_TASK = 200_000
 MAX_WALK_STEPS = 300
 
 
-def connected_components(
-    edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, depth: int = 0
-) -> DataFrame:
-    """Label the nodes of edges ``(a, b)`` so that ``component`` is equal for connected ones.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each ``node`` of edges ``(a, b)`` with its ``component``: the least node it reaches.
 
-    Each pass merges every node into its neighbour of least hash, which shrinks even a long chain
-    by a constant factor (Boegeholz et al., "In-database connected component analysis", 2020).
-    Once the counted edges fit one task, union-find finishes them.
+    Two steps take turns until every component is a star around its least node, which takes a
+    logarithmic number of turns even on a long chain (Kiveris et al., "Connected components in
+    MapReduce and beyond", 2014). The edges never grow in number, and no node's neighbours are
+    gathered in one place.
     """
-    edges, count = materialize_counted(
+    edges = materialize(
         edges.where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .distinct()
     )
-    if count <= edges_per_task:
-        return edges.coalesce(1).mapInArrow(_union_find, edges.toDF("node", "component").schema)
-
-    ends = [F.struct(F.xxhash64(F.lit(depth), end), F.col(end).alias("node")) for end in "ab"]
-    merged = materialize(
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("into"))
-        .groupBy("node")
-        .agg(F.min("into")["node"].alias("into"))
-    )
-    contracted = (
-        edges.join(merged.toDF("a", "new_a"), "a")
-        .join(merged.toDF("b", "new_b"), "b")
-        .select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
-    )
-    labels = connected_components(contracted, edges_per_task, depth + 1)
-    return merged.join(labels.toDF("into", "component"), "into", "left").select(
-        "node", F.coalesce("component", "into").alias("component")
-    )
+    for step in cycle((_large_star, _small_star)):
+        ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (node, below)")
+        is_leaf = (F.count("*") == 1).alias("is_leaf")
+        parents, measures = materialize_measured(
+            ends.groupBy("node").agg(F.min("below").alias("parent"), is_leaf),
+            nodes=F.count("*"),
+            name_bytes=total_bytes("node") + total_bytes("parent"),
+            inner_nodes=F.count_if(F.col("parent").isNotNull() & ~F.col("is_leaf")),
+        )
+        parents = parents.select("node", F.coalesce("parent", "node").alias("parent"))
+        if not measures["inner_nodes"]:
+            return parents.toDF("node", "component")
+        parents = broadcast_if_small(parents, measures["nodes"], measures["name_bytes"])
+        edges = materialize(step(edges, parents).distinct())
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents = {}
+def _large_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """Every node hands its greater neighbours to its least one."""
+    return edges.join(parents.toDF("low", "parent"), "low").selectExpr("high", "parent AS low")
 
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
 
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(b)] = root(a)
-    if parents:
-        columns = (list(parents), [root(node) for node in parents])
-        arrays = [pa.array(column, batch["a"].type) for column in columns]
-        yield pa.record_batch(arrays, names=["node", "component"])
+def _small_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """Every node keeps its least neighbour, and hands it the other lesser ones."""
+    return edges.join(parents.toDF("high", "parent"), "high").selectExpr(
+        "if(low = parent, high, low) AS high", "parent AS low"
+    )
 
 
 def page_rank(

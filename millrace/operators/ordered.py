@@ -119,18 +119,24 @@ class Slices:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        total: int | None = None,
+        row_weight: int = 1,
     ) -> Slices:
         """Choose cuts from a sample of the rows, or of a cheaper table with like keys and order.
 
-        Pass ``total`` if the number of rows is already known.
+        Pass ``total`` if the number of rows is already known. Rows that each cost as much as
+        ``row_weight`` narrow ones, such as whole texts, are cut that much sooner.
         """
         spark = rows.sparkSession
         whole = cls(tuple(keys), tuple(order))
         total = rows.count() if total is None else total
+        least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         slice_rows = max(
-            int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
-            total // (SLICES_PER_TASK * shuffle_partitions(spark)),
+            -(-least // row_weight), total // (SLICES_PER_TASK * shuffle_partitions(spark))
         )
         if total <= slice_rows:
             return whole

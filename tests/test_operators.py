@@ -116,13 +116,22 @@ def test_carry_forward(spark, monkeypatch, broadcast_bytes):
     assert_same_rows(joins.carry_forward(frame, ["key"], "mark"), expected)
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 1_000])
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, edges_per_task):
+def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     edges = [(n, n + 1) for n in range(120)] + [(200, n) for n in range(201, 240)]
     edges += [(301, 300), (300, 301), (300, 300)]
-    labels = connected_components(spark.createDataFrame(edges, "a int, b int"), edges_per_task)
+    labels = connected_components(spark.createDataFrame(edges, "a int, b int"))
     found = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
-    assert_same_rows(found.drop("component"), [(0, 120, 121), (200, 239, 40), (300, 301, 2)])
+    assert_same_rows(found, [(0, 0, 120, 121), (200, 200, 239, 40), (300, 300, 301, 2)])
+
+
+def test_components_of_a_random_graph_are_those_that_flooding_finds(spark):
+    draw = random.Random(1)
+    edges = [(f"n{draw.randrange(400)}", f"n{draw.randrange(400)}") for _ in range(260)]
+    least = {node: node for edge in edges if edge[0] != edge[1] for node in edge}
+    for a, b in [edge for edge in edges if edge[0] != edge[1]] * len(least):
+        least[a] = least[b] = min(least[a], least[b])
+    labels = connected_components(spark.createDataFrame(edges, "a string, b string"))
+    assert_same_rows(labels, least.items())
 
 
 def test_page_rank_meets_its_tolerance_on_a_graph_that_mixes_slowly(spark):
