@@ -1,8 +1,7 @@
-"""FTRL-proximal logistic regression on sparse binary features (McMahan et al., 2013)."""
+"""FTRL-proximal logistic regression on sparse features (McMahan et al., 2013)."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,13 +9,13 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The learning rate ``alpha / (beta + sqrt(n))`` and the strengths of the two penalties.
+    """Each feature's learning rate ``alpha / (beta + sqrt(n))``, and the two penalties.
 
     The state of a feature is ``z``, its adjusted sum of gradients, and ``n``, the sum of their
     squares. A feature whose ``z`` stays within ``l1`` has no weight at all.
     """
 
-    alpha: float = 1.0
+    alpha: float = 0.3
     beta: float = 1.0
     l1: float = 3.0
     l2: float = 0.0
@@ -27,18 +26,17 @@ class Ftrl:
         return excess / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
     def learn(
-        self, z: np.ndarray, n: np.ndarray, examples: Sequence[np.ndarray], labels: Sequence[int]
+        self, z: np.ndarray, n: np.ndarray, places: np.ndarray, values: np.ndarray, label: int
     ) -> None:
-        """Update states in place from each example in turn: the places of its distinct features."""
-        for places, label in zip(examples, labels):
-            own_z, own_n = z[places], n[places]
-            weights = self.weights(own_z, own_n)
-            gradient = sigmoid(weights.sum()) - label
-            grown = own_n + gradient * gradient
-            z[places] = own_z + gradient - (np.sqrt(grown) - np.sqrt(own_n)) / self.alpha * weights
-            n[places] = grown
+        """Update states in place from one example: its distinct features and their values."""
+        own_z, own_n = z[places], n[places]
+        weights = self.weights(own_z, own_n)
+        gradients = (sigmoid((weights * values).sum()) - label) * values
+        grown = own_n + gradients * gradients
+        z[places] = own_z + gradients - (np.sqrt(grown) - np.sqrt(own_n)) / self.alpha * weights
+        n[places] = grown
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     """The probability that belongs to log-odds of any size."""
-    return (1 + np.tanh(margin / 2)) / 2
+    return np.exp(-np.logaddexp(0, -margin))

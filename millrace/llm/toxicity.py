@@ -1,4 +1,9 @@
-"""Scoring texts for toxicity by a sparse logistic model over hashed word n-grams and skip-grams."""
+"""Scoring texts for toxicity by a sparse logistic model over hashed word n-grams and skip-grams.
+
+A long text has thousands of features and a handful of insults, so a model left to itself learns
+its examples by heart. Training therefore first keeps the features whose counts differ between the
+labels, and values each by how much (Wang and Manning, 2012). FTRL-proximal then weighs them.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm import batches
@@ -18,56 +23,68 @@ from millrace.llm.words import Hashes, Words, distinct
 # The distances of a feature's words from its first: a word, two in a row, and two with one between.
 GRAMS = ((0,), (0, 1), (0, 2))
 # A word also counts by its first characters, which its inflected forms have in common.
-STEM_LENGTH = 5
-# The feature that every text has.
-BIAS = np.zeros(1, np.uint64)
+STEM_LENGTHS = (4, 6)
 
-SHARD_BYTES = 4 * 1024 * 1024
-SCREEN_BITS = 22
-STATES = "feature bigint, z double, n double"
+TEXT_BYTES_PER_SHARD = 4 * 1024 * 1024
+EXAMPLES_PER_SHARD = 5_000
+LOOKUP_FLAGS = 2**22
+STATES = "at bigint, z double, n double"
 
 
 @dataclass(frozen=True)
 class Training:
     """How a model is fitted.
 
-    It sees at most ``texts_per_label`` distinct whole texts of each label, in shards of bounded
-    size. In each of ``mixes`` steps every shard runs ``epochs`` passes from the common state, and
-    their states are averaged. At most ``max_weights`` features keep a weight.
+    It sees at most ``texts_per_label`` distinct whole texts of each label. It uses at most
+    ``max_features`` features, whose G-statistic reaches ``min_evidence``. In each of ``mixes``
+    steps, every shard of examples runs ``epochs`` passes from the common state, and the states are
+    averaged. A pass hides a share ``dropout`` of the features, so that no insult is left without
+    weight because others happened to stand beside it.
     """
 
     texts_per_label: int = 20_000
+    max_features: int = 100_000
+    min_evidence: float = 10.0
     mixes: int = 3
-    epochs: int = 4
-    max_weights: int = 200_000
+    epochs: int = 2
+    dropout: float = 0.3
     optimizer: Ftrl = Ftrl()
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The features that have a weight, as ascending hashes, and those weights."""
+    """The features that have a weight, as ascending hashes, those weights, and the bias."""
 
     features: np.ndarray
     weights: np.ndarray
+    bias: float
 
     @classmethod
     def fit(cls, labelled: DataFrame, training: Training = Training()) -> ToxicityModel:
         """Learn from ``text`` and a ``toxic`` label of 0 or 1, ignoring rows that lack either.
 
-        The model doesn't depend on how the rows are partitioned, nor on copies of a text.
+        Neither the partitioning of the rows nor copies of a text change the model.
         """
-        examples = labelled.selectExpr("int(toxic) AS label", "text").where("label IN (0, 1)")
+        usable = labelled.selectExpr("int(toxic) AS label", "text").where("label IN (0, 1)")
         sample, measures = store(
-            sample_per_label(examples, training.texts_per_label),
+            sample_per_label(usable, training.texts_per_label),
             size=F.zeroifnull(F.sum(F.octet_length("text"))),
         )
-        shards = measures["size"] // SHARD_BYTES + 1
-        sample = sample.withColumn("shard", F.pmod("draw", F.lit(shards)))
-        state = (np.zeros(0, np.int64), np.zeros(0), np.zeros(0))
+        features, values = _telling(sample, measures["size"] // TEXT_BYTES_PER_SHARD + 1, training)
+        known = _Vocabulary(labelled, features)
+        places = batches.computed(
+            F.col("text"), lambda texts: [batches.as_lists(*known.places(texts))], "at array<int>"
+        )
+        examples, _ = store(with_fields(sample, places).drop("text"))
+        # The bias is one more feature, which every example has.
+        values = np.append(values, 1.0)
+        state = np.zeros((2, len(values)))
+        shards = measures["count"] // EXAMPLES_PER_SHARD + 1
         for _ in range(training.mixes):
-            state = _mix(sample, shards, state, training)
-        features, z, n = state
-        return cls(features, training.optimizer.weights(z, n))
+            state = _mix(examples, shards, values, state, training)
+        weights = training.optimizer.weights(*state) * values
+        kept = np.flatnonzero(weights[:-1])
+        return cls(features[kept], weights[kept], float(weights[-1]))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add each whole text's ``score``: how likely it is toxic, from 0 to 1.
@@ -75,77 +92,127 @@ class ToxicityModel:
         A null text, like one without words, scores by the bias alone. A model that has learned
         nothing gives 0.5.
         """
-        is_likely = np.zeros(2**SCREEN_BITS, bool)
-        is_likely[self.features & (len(is_likely) - 1)] = True
-        shared = docs.sparkSession.sparkContext.broadcast((self.features, self.weights, is_likely))
+        known, weights, bias = _Vocabulary(docs, self.features), self.weights, self.bias
 
         def score_part(texts: pa.Array) -> list[pa.Array]:
-            return [pa.array(sigmoid(_margins(texts, *shared.value)))]
+            places, offsets = known.places(texts)
+            margins = np.bincount(batches.owners_of(offsets), weights[places], len(texts))
+            return [pa.array(sigmoid(margins + bias))]
 
         return with_fields(docs, batches.computed(F.col("text"), score_part, "score double"))
 
 
+class _Vocabulary:
+    """Ascending feature hashes for tasks to look up. A table of flags spares most searches."""
+
+    def __init__(self, rows: DataFrame, features: np.ndarray) -> None:
+        flags = np.zeros(LOOKUP_FLAGS, bool)
+        flags[features & (LOOKUP_FLAGS - 1)] = True
+        self._shared = rows.sparkSession.sparkContext.broadcast((features, flags))
+
+    def places(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The places of each text's distinct known features, end to end, and their offsets."""
+        features, flags = self._shared.value
+        hits = []
+        for kind in feature_hashes(texts):
+            hashes = kind.values.view(np.int64)
+            likely = np.flatnonzero(flags[hashes & (LOOKUP_FLAGS - 1)])
+            places = np.searchsorted(features, hashes[likely], "right") - 1
+            is_known = features[places] == hashes[likely]
+            owners = np.searchsorted(kind.offsets, likely[is_known], "right") - 1
+            hits.append(owners << 32 | places[is_known])
+        hits = distinct(np.concatenate(hits))
+        return hits & 0xFFFFFFFF, batches.offsets_of(np.bincount(hits >> 32, minlength=len(texts)))
+
+
 def feature_hashes(texts: pa.Array) -> list[Hashes]:
     """Each kind of feature for each text, repeats included."""
     words = Words.alphanumeric(texts)
-    hashes = words.hashes()
-    bias = Hashes(BIAS.repeat(len(texts)), np.arange(len(texts) + 1))
-    return [bias, words.stems(STEM_LENGTH).hashes(), *map(hashes.grams, GRAMS)]
+    stems = [words.stems(length).hashes() for length in STEM_LENGTHS]
+    return [*stems, *map(words.hashes().grams, GRAMS)]
 
 
-def _margins(
-    texts: pa.Array, features: np.ndarray, weights: np.ndarray, is_likely: np.ndarray
-) -> np.ndarray:
-    """The summed weights of each text's distinct features. A table of flags spares most lookups."""
-    hits = []
-    for kind in feature_hashes(texts):
-        values = kind.values.view(np.int64)
-        likely = np.flatnonzero(is_likely[values & (len(is_likely) - 1)])
-        places = np.searchsorted(features, values[likely], "right") - 1
-        is_known = features[places] == values[likely]
-        owners = np.searchsorted(kind.offsets, likely[is_known], "right") - 1
-        hits.append(owners << 32 | places[is_known])
-    hits = distinct(np.concatenate(hits))
-    return np.bincount(hits >> 32, weights[hits & 0xFFFFFFFF], len(texts))
+def _in_shards(rows: DataFrame, shards: int) -> DataFrame:
+    return rows.withColumn("shard", F.pmod("draw", F.lit(shards))).repartition(shards, "shard")
 
 
-def _mix(
-    sample: DataFrame, shards: int, state: tuple[np.ndarray, ...], training: Training
-) -> tuple[np.ndarray, ...]:
-    """The average of the states that the shards reach, for the features that it gives a weight."""
-    shared = sample.sparkSession.sparkContext.broadcast(state)
-    mixed = (
-        sample.repartition(shards, "shard")
+def _telling(sample: DataFrame, shards: int, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """The features that tell the labels apart, and the size of each one's log-count ratio."""
+    counts, totals = store(
+        _in_shards(sample, shards)
         .groupBy("shard")
-        .applyInArrow(lambda shard: _learn(shard, shared.value, training), STATES)
+        .applyInArrow(_count_features, "feature bigint, toxic bigint, clean bigint")
         .groupBy("feature")
-        .agg((F.sum("z") / shards).alias("z"), (F.sum("n") / shards).alias("n"))
-        .where(F.abs("z") > training.optimizer.l1)
-        .orderBy(F.abs("z").desc(), "feature")
-        .limit(training.max_weights)
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")),
+        toxic=F.zeroifnull(F.sum("toxic")) + 1,
+        clean=F.zeroifnull(F.sum("clean")) + 1,
+    )
+    shares = {side: totals[side] / (totals["toxic"] + totals["clean"]) for side in totals}
+
+    def surprise(side: str) -> Column:
+        expected = shares[side] * (F.col("toxic") + F.col("clean"))
+        return F.zeroifnull(F.col(side) * F.log(F.col(side) / expected))
+
+    ratio = (F.col("toxic") / shares["toxic"] + 2) / (F.col("clean") / shares["clean"] + 2)
+    chosen = (
+        counts.withColumn("evidence", 2 * (surprise("toxic") + surprise("clean")))
+        .where(F.col("evidence") >= training.min_evidence)
+        .orderBy(F.desc("evidence"), "feature")
+        .limit(training.max_features)
+        .select("feature", F.abs(F.log(ratio)).alias("value"))
         .toArrow()
         .sort_by("feature")
     )
-    return tuple(column.to_numpy() for column in mixed.columns)
+    return chosen["feature"].to_numpy(), chosen["value"].to_numpy()
+
+
+def _count_features(shard: pa.Table) -> pa.Table:
+    """How many toxic and clean texts have each feature that is in two of a shard's texts."""
+    texts, by_label = shard["text"].combine_chunks(), ([], [])
+    for part in batches.parts(texts):
+        for label, *kinds in zip(shard["label"][part].to_pylist(), *feature_hashes(texts[part])):
+            by_label[label].append(distinct(np.concatenate(kinds)))
+    clean, toxic = (np.sort(np.concatenate([np.zeros(0, np.uint64), *own])) for own in by_label)
+    both = np.sort(np.concatenate([clean, toxic]))
+    features = distinct(both[1:][both[1:] == both[:-1]])
+    counts = {
+        name: np.searchsorted(own, features, "right") - np.searchsorted(own, features)
+        for name, own in (("toxic", toxic), ("clean", clean))
+    }
+    return pa.table({"feature": features.view(np.int64), **counts})
+
+
+def _mix(
+    examples: DataFrame, shards: int, values: np.ndarray, state: np.ndarray, training: Training
+) -> np.ndarray:
+    """The average of the states that the shards reach from a common one."""
+    shared = examples.sparkSession.sparkContext.broadcast((values, state))
+
+    def mean(name: str) -> Column:
+        # Unlike doubles, decimals add up to the same in any order.
+        return F.avg(F.col(name).cast("decimal(28,12)")).cast("double").alias(name)
+
+    mixed = (
+        _in_shards(examples, shards)
+        .groupBy("shard")
+        .applyInArrow(lambda shard: _learn(shard, *shared.value, training), STATES)
+        .groupBy("at")
+        .agg(mean("z"), mean("n"))
+        .toArrow()
+    )
+    state = state.copy()
+    state[:, mixed["at"].to_numpy()] = mixed["z"].to_numpy(), mixed["n"].to_numpy()
+    return state
 
 
-def _learn(shard: pa.Table, state: tuple[np.ndarray, ...], training: Training) -> pa.Table:
-    """The state after a shard's passes, for the features that had a weight or have gained one."""
+def _learn(shard: pa.Table, values: np.ndarray, state: np.ndarray, training: Training) -> pa.Table:
     shard = shard.sort_by([("draw", "ascending"), ("label", "ascending")])
-    texts, labels = shard["text"].combine_chunks(), shard["label"].to_numpy()
-    examples = [
-        distinct(np.concatenate(kinds).view(np.int64))
-        for part in batches.parts(texts)
-        for kinds in zip(*feature_hashes(texts[part]))
-    ]
-    features = distinct(np.concatenate([state[0], *examples]))
-    examples = [np.searchsorted(features, own) for own in examples]
-    known = np.searchsorted(features, state[0])
-    z, n = np.zeros(len(features)), np.zeros(len(features))
-    z[known], n[known] = state[1:]
-    for epoch in range(training.epochs):
-        order = np.random.default_rng(epoch).permutation(len(examples))
-        training.optimizer.learn(z, n, [examples[place] for place in order], labels[order])
-    is_kept = np.abs(z) > training.optimizer.l1
-    is_kept[known] = True
-    return pa.table({"feature": features[is_kept], "z": z[is_kept], "n": n[is_kept]})
+    examples = list(Hashes(*batches.flat_items(shard["at"].combine_chunks())))
+    labels, (z, n) = shard["label"].to_pylist(), state.copy()
+    chance = np.random.default_rng(np.count_nonzero(z))
+    for _ in range(training.epochs):
+        for number in chance.permutation(len(examples)):
+            own = examples[number]
+            places = np.append(own[chance.random(len(own)) >= training.dropout], len(values) - 1)
+            training.optimizer.learn(z, n, places, values[places], labels[number])
+    return pa.table({"at": np.arange(len(z)), "z": z, "n": n})
