@@ -23,7 +23,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the runs of three lines that occurred before, and drop the documents that this empties."""
+    """Cut the runs of three lines that occurred before, and drop the documents left blank."""
     return keep_first_occurrences(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -95,7 +95,7 @@ class Decontaminator:
         return pairs.mapInArrow(tile_pairs, schema).where(F.col("coverage") >= self.min_coverage)
 
     def _candidates(self, texts: DataFrame, items: DataFrame) -> DataFrame:
-        """The pairs of ``key`` and ``item_no`` whose common seeds could cover enough of the item."""
+        """The pairs of ``key`` and ``item_no`` whose common seeds could cover enough."""
         places = range(self.min_match)
 
         def all_seeds(part: pa.Array) -> list[pa.Array]:

@@ -15,6 +15,8 @@ from string import ascii_lowercase, digits
 from millrace.llm.feistel import Permutation
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
+# The first digits of payment cards.
+CARD_NETWORKS = "23456"
 # The numbers that may stand in an IPv4 address, by their count of digits.
 OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The area, group and serial numbers that a US social security number may have.
@@ -63,13 +65,13 @@ def _iban(match: re.Match, permutation: Permutation) -> str | None:
 
 
 def _card(match: re.Match, permutation: Permutation) -> str | None:
-    """The network's digit and the outcome of the check stay as they are.
+    """The first digit and the outcome of the check stay as they are.
 
-    Sixteen digits count even if they fail the check: a mistyped card gives away nearly all of one.
+    Sixteen digits count even if they are no valid card: a mistyped one gives away nearly all.
     """
     number = re.sub(r"\D", "", match[0])
     remainder = luhn_remainder(number)
-    if remainder and len(number) != 16:
+    if len(number) != 16 and (remainder or number[0] not in CARD_NETWORKS):
         return None
     body = number[0] + _symbols(number[1:-1], permutation, f"card {number[0]} {remainder}")
     return _refilled(match[0], f"{body}{(remainder - luhn_remainder(body + '0')) % 10}")
@@ -153,7 +155,7 @@ FORMATS = (
     ),
     _number_format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _iban),
     _number_format("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
-    _number_format("card", r"(?<!\+)[2-6]\d{12,18}", _card),
+    _number_format("card", r"(?<!\+)\d{13,19}", _card),
     _number_format("card", r"[2-6]\d{3}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})", _card),
     _number_format("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
     _number_format("date", r"(?P<year>\d{4})-(?P<month>\d\d)-(?P<day>\d\d)", _date, r"(?!\d)"),

@@ -47,12 +47,14 @@ class TokenRecords:
         return cls(Location(spark, path).uri)
 
     @classmethod
-    def write(cls, docs: DataFrame, path: str, encoder: Encoder, end_id: int) -> TokenRecords:
+    def write(
+        cls, docs: DataFrame, path: str, encoder: Encoder, end_id: int, shards: int | None = None
+    ) -> TokenRecords:
         """Encode every whole text, append ``end_id``, and write a new dataset in order of id.
 
         Every row becomes a record; that of a null or empty text holds only the end id. Null ids
-        come first, and rows of one id are ordered by their text's hash. There is a shard per
-        shuffle partition. A folder that already holds anything is refused.
+        come first, and rows of one id are ordered by their text's hash. There are at most
+        ``shards`` shards, by default one per shuffle partition. A folder in use is refused.
         """
         folder = Location(docs.sparkSession, path)
         if folder.children():
@@ -74,9 +76,13 @@ class TokenRecords:
                 yield dataset._write_shard(sequences(chain([first], rows)), id_type.itemsize)
 
         order = ("doc_id", F.xxhash64("text"))
-        ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order)
-        shards = ordered.sortWithinPartitions(*order).mapInArrow(write_shard, MANIFEST)
-        shards.write.parquet(f"{dataset.uri}/manifest")
+        (
+            docs.select(F.col("doc_id").cast("long"), "text")
+            .repartitionByRange(shards or shuffle_partitions(docs.sparkSession), *order)
+            .sortWithinPartitions(*order)
+            .mapInArrow(write_shard, MANIFEST)
+            .write.parquet(f"{dataset.uri}/manifest")
+        )
         return dataset
 
     def manifest(self, spark: SparkSession) -> DataFrame:
