@@ -13,9 +13,10 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.commands import COMMANDS, Command
+from millrace.commands import COMMANDS, Command, configured_broker
 from millrace.session import build_session
-from millrace.sources.kafka import Broker
+from millrace.sources.kafka import Broker, drop_replays
+from millrace.sources.topics import Declaration
 from millrace.streaming.job import Job
 
 
@@ -24,6 +25,13 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def declaration(text: str) -> tuple[str, Declaration]:
+    """A topic's usual name with its declared one and size, given as USUAL=NAME:PARTITIONS."""
+    usual, declared = text.split("=")
+    name, partitions = declared.split(":")
+    return usual, Declaration(name, int(partitions))
+
+
 PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, timedelta: seconds}
 
 
@@ -66,11 +74,17 @@ def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
     if command.source is not None and "job" in parameters:
         parser.add_argument("--topic", nargs="+", help="topics of the source or the broker")
         parser.add_argument("--max-files", type=int, help="the most source files in one batch")
+        parser.add_argument(
+            "--drop-replays", action="store_true", help="read a broker's resent messages only once"
+        )
     if "job" in parameters:
         parser.add_argument("--target", required=True, help="the folder for results")
         parser.add_argument("--state", required=True, help="the folder for progress and state")
         parser.add_argument("--follow", action="store_true", help="keep waiting for input")
         parser.add_argument("--every", type=seconds, default=Job.every, help="seconds per batch")
+        parser.add_argument(
+            "--declare", type=declaration, nargs="+", default=[], metavar="TOPIC=NAME:PARTITIONS"
+        )
     if signature.return_annotation is DataFrame:
         parser.add_argument("--export", help="a new folder for the resulting rows as plain Parquet")
     for name, parameter in parameters.items():
@@ -91,8 +105,8 @@ def _describe(parameter: inspect.Parameter) -> dict:
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> Job:
-    broker = Broker.configured(spark)
-    job = Job(spark, options.target, options.state, options.follow, broker, options.every)
+    places, broker = (options.target, options.state), configured_broker(spark)
+    job = Job(spark, *places, options.follow, broker, options.every, topics=dict(options.declare))
     if job.follow:
         signal.signal(signal.SIGTERM, lambda *_: job.stop.set())
     return job
@@ -112,4 +126,4 @@ def _source(
     if broker is None or not options.topic or "msg_value" not in table.columns:
         raise SystemExit("give --source, or for messages --topic and spark.millrace.broker.servers")
     messages = broker.stream(spark, options.topic, since=getattr(options, "since", None))
-    return messages.select(*table.columns)
+    return (drop_replays(messages) if options.drop_replays else messages).select(*table.columns)

@@ -20,25 +20,27 @@ from millrace.market import backtest as backtests
 from millrace.market import jobs as market_jobs
 from millrace.market import windows
 from millrace.market.strategy import Crossover
-from millrace.messaging import consumers, producers, upkeep, users
+from millrace.messaging import consumers, producers, shared_broker, upkeep, users
+from millrace.messaging.framed import FramedTable
 from millrace.messaging.registry import register
 from millrace.pages import jobs as page_jobs
 from millrace.plans import all_plans
 from millrace.quakes import jobs as quake_jobs
 from millrace.quakes import locations, reports
+from millrace.quakes.alerts import Alerts
 from millrace.quakes.backfill import Backfill, EventService
 from millrace.session import settings_under
 from millrace.sources import sql, tables
 from millrace.sources.clock import Clock, utc_now
 from millrace.sources.files import Location
-from millrace.sources.kafka import Broker, KafkaTopic
-from millrace.sources.topics import FileTopic, as_messages
+from millrace.sources.kafka import Broker
+from millrace.sources.topics import Declaration, FileTopic, TopicFolder, TopicHost, as_messages
 from millrace.sources.web import HttpTransport
 from millrace.streaming.job import Job
 from millrace.streaming.keyed_state import saved_counts
 from millrace.streaming.watermarks import WINDOW_EXPIRY, WINDOW_LENGTH
 from millrace.telemetry import exposition, liveness
-from millrace.telemetry.catalog import DEFAULT_BOUNDS
+from millrace.telemetry.catalog import DEFAULT_BOUNDS, Catalog
 from millrace.telemetry.monitor import FAMILIES, Monitor
 from millrace.words import jobs as word_jobs
 from millrace.words.counts import answer_requests
@@ -54,6 +56,8 @@ class Command(NamedTuple):
 
 COMMANDS: dict[str, Command] = {}
 
+TOPIC_FOLDER_SETTING = "spark.millrace.topicFolder"
+
 
 def command(source: tables.Table | None = None, in_order: bool = False) -> Callable:
     """Offer a function as the command of the same name."""
@@ -65,6 +69,12 @@ def command(source: tables.Table | None = None, in_order: bool = False) -> Calla
     return register
 
 
+def configured_broker(spark: SparkSession) -> TopicHost | None:
+    """The Kafka cluster or the folder of topics that the session's settings name, if any."""
+    folder = spark.conf.get(TOPIC_FOLDER_SETTING, None)
+    return Broker.configured(spark) if folder is None else TopicFolder(folder)
+
+
 @command()
 def query(spark: SparkSession, *, name: str, data_dir: str, target: str = "") -> None:
     """Run a ready-made query over a data folder, and store its result or show its first rows."""
@@ -168,6 +178,12 @@ def push_alerts(source: DataFrame, job: Job, *, endpoint: str) -> None:
     quake_jobs.push_alerts(source, job, _http(job.spark), endpoint)
 
 
+@command()
+def resend_alerts(job: Job, *, endpoint: str) -> DataFrame:
+    """Push the alerts that the endpoint refused once more, and keep those that still fail."""
+    return Alerts(job, _http(job.spark), endpoint).resend()
+
+
 @command(tables.QUAKE_MESSAGES)
 def sync_snapshots(source: DataFrame, job: Job, *, table: str = "earthquake") -> None:
     """Append snapshots of the counts per location to an SQL table."""
@@ -188,6 +204,21 @@ def alert_report(
     reports.write_alert_report(source, target, level, start, run_date)
 
 
+@command()
+def fetch_alerts(
+    spark: SparkSession,
+    *,
+    address: str,
+    target: str,
+    start: date,
+    run_date: date,
+    level: str = "orange",
+) -> None:
+    """Ask an FDSN event service for one alert level between two dates, and write it as text."""
+    service = EventService(address, _http(spark))
+    reports.write_lines(reports.fetch_alerts(spark, service, level, start, run_date), target)
+
+
 @command()
 def backfill_feed(
     job: Job,
@@ -290,6 +321,21 @@ def backtest(
     backtests.write_backtest(source, target, Crossover(((fast, slow),)), account)
 
 
+@command(tables.PRICE_BARS)
+def mark_to_market(
+    source: DataFrame,
+    *,
+    target: str,
+    fast: int = 10,
+    slow: int = 20,
+    cash: float = backtests.Account.cash,
+    commission: float = backtests.Account.commission,
+) -> None:
+    """Write every symbol's position and equity at every bar of a crossover backtest."""
+    account = backtests.Account(cash, commission)
+    backtests.write_curves(source, target, Crossover(((fast, slow),)), account)
+
+
 @command(tables.TELEMETRY)
 def monitor(
     source: DataFrame,
@@ -297,15 +343,18 @@ def monitor(
     *,
     families: Sequence[str] = tuple(FAMILIES),
     bounds: Sequence[float] = DEFAULT_BOUNDS,
+    metrics_file: str = "",
 ) -> None:
-    """Keep every worker's counters, gauges and histograms."""
-    Monitor(job, families, bounds).run(source)
+    """Keep every worker's counters, gauges and histograms, and those that a JSON file adds."""
+    Monitor(job, families, bounds, _added_metrics(job.spark, metrics_file)).run(source)
 
 
 @command()
-def monitor_pages(job: Job, *, pages: str, bounds: Sequence[float] = DEFAULT_BOUNDS) -> None:
+def monitor_pages(
+    job: Job, *, pages: str, bounds: Sequence[float] = DEFAULT_BOUNDS, metrics_file: str = ""
+) -> None:
     """Write each worker's metrics page from the tables that a monitor job keeps."""
-    Monitor(job, bounds=bounds).write_pages(pages)
+    Monitor(job, bounds=bounds, added=_added_metrics(job.spark, metrics_file)).write_pages(pages)
 
 
 @command(tables.TELEMETRY)
@@ -340,11 +389,25 @@ def send(spark: SparkSession, *, to: str, value: str, key: str = "", partitions:
     message = as_messages(
         spark.range(1), time=moment(now), key=F.lit(key) if key else None, value=F.lit(value)
     )
-    broker = Broker.configured(spark)
-    topic = KafkaTopic(spark, broker, to) if broker else FileTopic(Location(spark, to), partitions)
+    if broker := configured_broker(spark):
+        topic = broker.declare(spark, Declaration(to, partitions))
+    else:
+        topic = FileTopic(Location(spark, to), partitions)
     topic.append(message, ["id"], epoch_millis(now), producer="command line")
 
 
+@command()
+def publish_all(job: Job, *, quake_polls: str, bar_polls: str, orders: str) -> DataFrame:
+    """Run the producers of the topics quakes, bars and orders together, and describe the topics."""
+    sources = {
+        tables.QUAKE_POLLS: quake_polls,
+        tables.BAR_POLLS: bar_polls,
+        tables.STOCK_ORDERS: orders,
+    }
+    streams = [table.stream(job.spark, path) for table, path in sources.items()]
+    return shared_broker.describe(shared_broker.publish_all(*streams, job))
+
+
 @command()
 def run_timers(job: Job) -> None:
     """Publish two greetings every five seconds and ten numbers every minute."""
@@ -370,9 +433,16 @@ def forward(source: DataFrame, job: Job, *, suffix: str = consumers.DEFAULT_SUFF
 
 
 @command(tables.TOPIC_MESSAGES)
-def fan_out(source: DataFrame, job: Job, *, endpoint: str, in_flight: int = 10) -> None:
+def fan_out(
+    source: DataFrame,
+    job: Job,
+    *,
+    endpoint: str,
+    in_flight: int = 10,
+    consumer_count: int = consumers.DEFAULT_CONSUMERS,
+) -> None:
     """Send one web request per number record."""
-    consumers.fan_out(source, job, _http(job.spark), endpoint, in_flight)
+    consumers.fan_out(source, job, _http(job.spark), endpoint, in_flight, consumer_count)
 
 
 @command()
@@ -388,6 +458,23 @@ def publish_valid(source: DataFrame, job: Job, *, registry: str, subject: str) -
     users.publish_valid(source, job, tables.SUBJECT_SCHEMAS.read(job.spark, registry), subject)
 
 
+@command(tables.TOPIC_MESSAGES)
+def ingest_framed(source: DataFrame, job: Job, *, registry: str, subject: str) -> None:
+    """Land the valid records of a schema-framed topic in one typed table."""
+    schemas = tables.SUBJECT_SCHEMAS.read(job.spark, registry)
+    FramedTable.of_job(job, schemas, subject).ingest(source, job)
+
+
+@command()
+def replay_quarantine(
+    spark: SparkSession, *, quarantine: str, registry: str, subject: str, target: str
+) -> DataFrame:
+    """Recover the quarantined messages that now pass into a table, and keep the others."""
+    folders = Location(spark, target), Location(spark, quarantine)
+    schemas = tables.SUBJECT_SCHEMAS.read(spark, registry)
+    return FramedTable(*folders, schemas, subject).replay().quarantined()
+
+
 @command(tables.TOPIC_MESSAGES)
 def keep_users(source: DataFrame, job: Job) -> DataFrame:
     """Keep the current users from a topic of updates and deletions."""
@@ -420,6 +507,10 @@ def _http(spark: SparkSession) -> HttpTransport:
     return HttpTransport(settings_under(spark, "spark.millrace.http.secretHeader."))
 
 
+def _added_metrics(spark: SparkSession, path: str) -> Catalog:
+    return Catalog.from_json(Location(spark, path).read_json() if path else {})
+
+
 def _database(spark: SparkSession) -> sql.Database:
     database = sql.Database.configured(spark)
     if database is None:

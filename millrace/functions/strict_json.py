@@ -1,15 +1,18 @@
-"""JSON without coercion. Every function here takes and returns the text of a Spark SQL expression.
+"""JSON without coercion, as functions that take and return the text of a Spark SQL expression.
 
 ``from_json`` reads the number 7 as the string "7", can't tell an absent member from a null one
 and ignores whatever follows the first value. Validating messages needs all three told apart, and
 Spark's variant type keeps the first two distinctions. For the third, a text is parsed inside an
 array with a seal behind it, which is the second element only if the text was exactly one value.
+
+Of members with one name, the last counts. A session must be told so with ``allow_repeated_names``.
 """
 
 from __future__ import annotations
 
 import secrets
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, MapType, StructType
 
 # A member name that no producer can know.
@@ -28,6 +31,11 @@ STRICT_SYNTAX = (
 UP_TO_NEGATIVE_ZERO = r'\G(?:"(?:[^"\\]++|\\.)*+"|[^"-]++|-(?!0\.0++(?![\deE])))*+-0\.0++'
 
 
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let the session's variants keep the last of equal names, as ``from_json`` does anyway."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_sealed(text: str) -> str:
     """A variant in which the text's value lies at ``DOCUMENT``, provided ``holds_object``."""
     # A variant holds plain fractions as decimals, which have no negative zero. With an exponent
@@ -54,14 +62,18 @@ def parse_object(text: str) -> str:
 def parse_typed(text: str, members: str) -> str:
     """A large JSON object as a struct; null for any other text. A value of another type is null.
 
-    ``members`` is DDL that nests structs, arrays and maps around ``double``, ``bigint`` and
-    ``variant``; declare strings as variants and read them with ``as_string``. A document that
-    fits is read by ``from_json``, which is several times faster. Only the others go by variant.
+    ``members`` is DDL that nests structs and arrays, and at its top maps, around ``double``,
+    ``bigint`` and ``variant``; declare strings as variants and read them with ``as_string``. A
+    document that fits is read by ``from_json``, which is several times faster than a variant.
     """
     schema = StructType.fromDDL(f"struct<{members}>")
     sealed = f"""concat('{{"items":[', {text}, ',{{"{SEAL}":1}}]}}')"""
     envelope = f"items array<struct<{members}, {SEAL}: int>>, misfit string"
     fits = f"quick.misfit IS NULL AND get(quick.items, 1).{SEAL} = 1"
+    # Into a map, `from_json` would put every one of equal names.
+    for name in [field.name for field in schema if isinstance(field.dataType, MapType)]:
+        keys = f"map_keys(get(quick.items, 0).`{name}`)"
+        fits += f" AND array_size(array_distinct({keys})) <=> array_size({keys})"
     fields = ", ".join(f"quick.items[0].`{name}` AS `{name}`" for name in schema.names)
     conformed = f"if({holds_object('sealed')}, {_conform('sealed', DOCUMENT, schema)}, NULL)"
     return _let(
@@ -98,6 +110,12 @@ def as_integer(value: str, path: str = "$") -> str:
     )
 
 
+def as_boolean(value: str, path: str = "$") -> str:
+    """True or false, or null."""
+    is_boolean = f"schema_of_variant({at(value, path)}) = 'BOOLEAN'"
+    return f"if({is_boolean}, {at(value, path, 'boolean')}, NULL)"
+
+
 def type_name(value: str) -> str:
     """The narrowest JSON Schema type of a variant."""
     return (

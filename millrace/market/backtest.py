@@ -44,6 +44,10 @@ class Account:
         if self.cash <= 0:
             raise ValueError("the starting cash must be positive")
 
+    def net_return(self, side: Column, bought: Column, sold: Column) -> Column:
+        """What a trade gains on its entry price, after the commissions of both fills."""
+        return (side * (sold - bought) - self.commission * (bought + sold)) / bought
+
 
 @dataclass(frozen=True)
 class Backtest:
@@ -79,7 +83,6 @@ class Backtest:
         )
         way_out = F.coalesce("next_fill", "final_close")
         bought, sold = F.col("open_price"), way_out["price"]
-        gain = F.col("side") * (sold - bought) - account.commission * (bought + sold)
         priced = ahead.select(
             *slices.keys,
             "variant",
@@ -88,7 +91,7 @@ class Backtest:
             way_out["time"].alias("exit_time"),
             bought.alias("entry_price"),
             sold.alias("exit_price"),
-            F.when(is_trade, gain / bought).alias("ret"),
+            F.when(is_trade, account.net_return(F.col("side"), bought, sold)).alias("ret"),
         )
         growth = running_product(F.greatest(1 + F.zeroifnull("ret"), F.lit(0.0)))
         steps = slices.running(
@@ -168,6 +171,51 @@ def write_backtest(
     return bars.sparkSession.read.schema(summary.schema).parquet(f"{target}/summary")
 
 
+def mark_to_market(
+    bars: DataFrame, rule: SignalRule = Crossover(), account: Account = Account()
+) -> DataFrame:
+    """Each bar's ``side``, the ``equity`` if its trade exited at its close, and the peak so far.
+
+    The valuation is only for show: it ends no trade, even where it is zero.
+    """
+
+    def add_fills(prices: DataFrame, window: WindowSpec) -> DataFrame:
+        side = F.nullif(F.lag(F.col("signals")[0]).over(window), F.lit(0))
+        return rule.add_signals(prices, window).withColumn("side", side).drop("signals")
+
+    def growth(trade: str, price: str) -> Column:
+        ret = account.net_return(F.col(trade)["side"], F.col(trade)["open_price"], F.col(price))
+        return F.greatest(1 + F.zeroifnull(ret), F.lit(0.0))
+
+    series = Series.of_loads(bars)
+    scanned = series.scan(["open_price", "close_price"], rule.history + 1, add_fills)
+    filled, slices = series.slices.refit(scanned)
+    is_fill = F.col("side").isNotNull()
+    held = last_seen(F.when(is_fill, F.struct("side", "open_price")))
+    holding, slices = slices.refit(slices.running(filled, trade=held, earlier=held.before()))
+    banked = running_product(F.when(is_fill, growth("earlier", "open_price")).otherwise(1.0))
+    valued, slices = slices.refit(
+        slices.running(holding, banked=banked).select(
+            "symbol",
+            "bar_time",
+            "close_price",
+            F.zeroifnull("trade.side").alias("side"),
+            (F.col("banked") * growth("trade", "close_price") * account.cash).alias("equity"),
+        )
+    )
+    peak = running_max(F.greatest("equity", F.lit(float(account.cash))))
+    return slices.running(valued, peak_equity=peak)
+
+
+def write_curves(
+    bars: DataFrame, target: str, rule: SignalRule = Crossover(), account: Account = Account()
+) -> DataFrame:
+    """Write every symbol's equity at every bar as a table, and return it."""
+    curves = mark_to_market(bars, rule, account)
+    curves.write.parquet(target)
+    return bars.sparkSession.read.schema(curves.schema).parquet(target)
+
+
 def sweep(bars: DataFrame, grid: Crossover, account: Account = Account()) -> DataFrame:
     """The outcome of every pair of periods on every symbol, from one pass over the bars."""
     outcomes = Backtest.of_bars(bars, grid, account).outcomes()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import finite
-from millrace.functions.strict_json import as_string, parse_typed
+from millrace.functions.strict_json import allow_repeated_names, as_string, parse_typed
 from millrace.functions.times import millis, parse_rfc3339
 from millrace.market.series import PRICE_COLUMNS, PRICES
 from millrace.operators.records import OK, Member, Record, evaluate_once
@@ -92,6 +92,7 @@ def bar_messages(bars: DataFrame, time: Column, *headers: str) -> DataFrame:
 
 
 def _with_bars(polls: DataFrame) -> DataFrame:
+    allow_repeated_names(polls.sparkSession)
     bars = F.expr(parse_typed("body", RESPONSE))["bars"]
     return evaluate_once(polls, bars=F.when(F.col("http_status") == 200, bars))
 

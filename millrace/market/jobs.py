@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.times import parse_rfc3339
+from millrace.functions.times import parse_rfc3339, window_start
 from millrace.market.feed import (
     BAR,
     EVIDENCE,
@@ -17,7 +17,13 @@ from millrace.market.feed import (
     newest_bars,
     polled_bars,
 )
-from millrace.market.orders import ORDER_PARTITIONS, decode_orders, publish_orders, trading_orders
+from millrace.market.orders import (
+    ACTIONS,
+    ORDER_PARTITIONS,
+    decode_orders,
+    publish_orders,
+    trading_orders,
+)
 from millrace.market.series import BAR_KEY, PRICE_COLUMNS, Series, judge_bars, latest_revisions
 from millrace.market.strategy import Crossover, SignalRule, signals
 from millrace.operators.ordered import Slices, running_max
@@ -28,7 +34,7 @@ from millrace.sources.topics import Topic, header
 from millrace.sources.web import Transport, with_query
 from millrace.streaming.job import Job, Step
 from millrace.streaming.outputs import BatchLog
-from millrace.streaming.polling import record_polls
+from millrace.streaming.polling import Poller
 from millrace.streaming.upserts import KeyedTable, Transform
 from millrace.streaming.watermarks import WINDOW_EXPIRY, WINDOW_LENGTH, tumbling
 
@@ -50,20 +56,19 @@ def poll_bars(
     interval: timedelta = POLL_INTERVAL,
 ) -> BatchLog:
     """Ask for the latest bars of each ``(poller_id, watchlist)`` on every tick."""
+    return bar_poller(job, transport, endpoint).on_clock(watchlists, "polled_at", clock, interval)
 
-    def ask(due: DataFrame) -> DataFrame:
-        url = with_query(endpoint, symbols=F.array_join("watchlist", ","))
-        return due.withColumns({"polled_at": F.col("tick_time"), "url": url})
 
-    return record_polls(
-        watchlists, job, BAR_POLLS, ask, transport=transport, clock=clock, interval=interval
-    )
+def bar_poller(job: Job, transport: Transport, endpoint: str) -> Poller:
+    """A poller for polls with a ``watchlist``."""
+    url = with_query(endpoint, symbols=F.array_join("watchlist", ","))
+    return Poller(job, BAR_POLLS, lambda due: due.withColumn("url", url), transport)
 
 
 def publish_bars(polls: DataFrame, job: Job) -> Topic:
     """Publish every polled bar whose symbol is on its poll's watchlist."""
     topic = job.topic("bars", BAR_PARTITIONS)
-    job.run([_publishing(polls, job, topic, lambda messages: messages.where("is_watched"))])
+    job.run([publishing(polls, job, topic)])
     return topic
 
 
@@ -109,20 +114,34 @@ def track_order_flow(
     length: timedelta = WINDOW_LENGTH,
     expiry: timedelta = WINDOW_EXPIRY,
 ) -> BatchLog:
-    """Append each symbol's buys and sells per window, once the window has expired."""
-    job.pin(length=length)
-    buys, sells = (F.count_if(F.col("action") == action) for action in ("buy", "sell"))
-    flow = tumbling(
-        trading_orders(orders),
-        ["symbol"],
-        "msg_time",
-        buys.alias("buys"),
-        sells.alias("sells"),
-        length=length,
-        expiry=expiry,
-    )
+    """Append each symbol's buys and sells per window, once the window has expired.
+
+    A watermark drops late rows without a trace, and a backlog in the order of its files would make
+    many rows late. So a first step takes orders in the order of their times, keeps those of closed
+    windows in ``late_orders``, and passes on only tallies that the watermark will accept.
+    """
+    job.pin(length=length, expiry=expiry)
+    orders = trading_orders(orders)
+    late = job.log("late_orders", orders.schema)
+    timely = job.log("tallies", "symbol string, msg_time timestamp_ntz, buys bigint, sells bigint")
+    window = window_start(F.col("msg_time"), length)
+
+    def admit(batch: DataFrame, batch_id: int) -> None:
+        clock = F.lit(timely.last_note(before=batch_id).get("clock")).cast("timestamp_ntz")
+        is_late = F.coalesce(clock >= window + (length + expiry), F.lit(False))
+        [newest] = batch.agg(F.greatest(F.max("msg_time"), clock).cast("string")).first()
+        late.append(batch.where(is_late), batch_id)
+        counts = [F.count_if(F.col("action") == action).alias(f"{action}s") for action in ACTIONS]
+        windows = batch.where(~is_late).groupBy("symbol", window)
+        tallies = windows.agg(F.max("msg_time").alias("msg_time"), *counts)
+        timely.append(tallies, batch_id, note={"clock": newest})
+
+    totals = [F.sum(name).alias(name) for name in ("buys", "sells")]
+    flow = tumbling(timely.stream(), ["symbol"], "msg_time", *totals, length=length, expiry=expiry)
     log = job.log("order_flow", flow.schema)
-    job.run([Step("order_flow", flow, log.append)])
+    job.run(
+        [job.ordered("orders", orders, "msg_time", admit)], [Step("order_flow", flow, log.append)]
+    )
     return log
 
 
@@ -135,18 +154,28 @@ def trade(polls: DataFrame, job: Job, rule: SignalRule = Crossover()) -> BatchLo
     def by_symbol(messages: DataFrame) -> DataFrame:
         return messages.withColumn("msg_key", F.col("symbol").cast("binary"))
 
+    def publish(piece: DataFrame, number: int) -> None:
+        publishing(piece, job, bars, by_symbol).run_once(number)
+
     job.pin(bars_of_history=rule.history)
     bars, orders = job.topic("bars", BAR_PARTITIONS), job.topic("orders", ORDER_PARTITIONS)
     log = job.log("dispatch_log", DISPATCH)
     job.run(
-        [_publishing(polls, job, bars, by_symbol)],
+        [job.ordered("polls", polls, "poll_id", publish)],
         [_signalling(bars.stream(in_order=True), job, orders, rule)],
         [_dispatching(orders.stream(), job, log)],
     )
     return log
 
 
-def _publishing(polls: DataFrame, job: Job, topic: Topic, prepare: Transform) -> Step:
+def watched(messages: DataFrame) -> DataFrame:
+    """The bars whose symbol is on their poll's watchlist."""
+    return messages.where("is_watched")
+
+
+def publishing(polls: DataFrame, job: Job, topic: Topic, prepare: Transform = watched) -> Step:
+    """The step that publishes polled bars, and sets failed polls and incomplete bars aside."""
+
     def publish(bars: DataFrame, batch_id: int) -> None:
         messages = prepare(bar_messages(bars, F.col("polled_at"), "poll_id"))
         topic.append(messages, ["poll_id", "symbol"], batch_id)
@@ -165,20 +194,21 @@ def _signalling(messages: DataFrame, job: Job, orders: Topic, rule: SignalRule)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         # Bars from the state have no poll id, which sorts them before all new ones.
-        bars = batch.unionByName(recent.read(before=batch_id), allowMissingColumns=True)
+        bars = _closes(batch).unionByName(recent.read(before=batch_id), allowMissingColumns=True)
         bars, slices = Slices.stage(bars, ["symbol"], ["poll_id", "bar_time"])
-        kept, slices = slices.refit(
-            slices.running(bars, clock=running_max(F.col("bar_time")).before())
-            .where(F.col("clock").isNull() | (F.col("bar_time") > F.col("clock")))
-            .drop("clock")
-        )
+        clocked = slices.running(bars, clock=running_max(F.col("bar_time")).before())
+        newer = clocked.where("clock IS NULL OR bar_time > clock").drop("clock")
+        kept, slices = Slices.stage(newer, slices.keys, slices.order)
         publish_orders(signals(Series(kept, slices), rule), orders, batch_id)
         recent.store(kept.withColumn("age", age).where(F.col("age") <= rule.history), batch_id)
 
+    polled = messages.select(header("poll_id", "long"), "msg_value")
+    return job.ordered("signals", polled, "poll_id", advance)
+
+
+def _closes(messages: DataFrame) -> DataFrame:
     time = parse_rfc3339(F.col("bar_datetime")).alias("bar_time")
-    poll_id = header("poll_id", "long")
-    closes = accepted(BAR.decode(messages)).select("symbol", time, poll_id, "close_price")
-    return Step("signals", closes, advance)
+    return accepted(BAR.decode(messages)).select("symbol", time, "poll_id", "close_price")
 
 
 def _dispatching(orders: DataFrame, job: Job, log: BatchLog) -> Step:

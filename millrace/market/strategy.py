@@ -9,13 +9,12 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import clamp
 from millrace.market.series import Series
 
-# Closes are compared as exact decimals with four places. A close too large for the type is held
-# at the limit, where it still outweighs any real price, instead of failing the job.
+# Closes are summed as exact decimals with four places. Those too large for the type have no places
+# anyway. They are weighed apart as doubles, scaled by a power of two so that no sum overflows.
 EXACT_PRICE = "decimal(28,4)"
-PRICE_LIMIT = 1e23
+SHRINK = 2.0**-64
 
 
 class SignalRule(Protocol):
@@ -59,7 +58,10 @@ class Crossover:
         return {"fast": F.get(F.lit(fasts), variant), "slow": F.get(F.lit(slows), variant)}
 
     def add_signals(self, series: DataFrame, window: WindowSpec) -> DataFrame:
-        close = clamp(F.col("close_price"), -PRICE_LIMIT, PRICE_LIMIT).cast(EXACT_PRICE)
+        exact = F.col("close_price").try_cast(EXACT_PRICE)
+        shrunk = (F.col("close_price") * SHRINK).alias("size")
+        huge = F.when(exact.isNull(), F.struct("_no", shrunk))
+        recent_huge = F.collect_list("_own_huge").over(window.rowsBetween(1 - self.history, 0))
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         total = F.col("_total")
         # A trailing sum is the difference of two running totals, whatever the period's length.
@@ -67,27 +69,40 @@ class Crossover:
             f"_sum{period}": total - F.lag("_earlier", period - 1).over(window)
             for period in {period for pair in self.pairs for period in pair}
         }
-        trends = {
-            f"_trend{variant}": F.expr(
-                f"CASE WHEN _sum{fast} * {slow} > _sum{slow} * {fast} THEN 1 "
-                f"WHEN _sum{fast} * {slow} < _sum{slow} * {fast} THEN -1 END"
-            )
-            for variant, (fast, slow) in enumerate(self.pairs)
-        }
+        trends = {f"_trend{variant}": _trend(*pair) for variant, pair in enumerate(self.pairs)}
         flips = [
             F.when(F.lag(name).over(window) != F.col(name), F.col(name)).otherwise(0)
             for name in trends
         ]
         return (
-            series.withColumn("_close", close)
-            .withColumn("_total", F.sum("_close").over(so_far))
-            .withColumn("_earlier", total - F.col("_close"))
-            .withColumns(sums)
+            series.withColumn("_close", F.zeroifnull(exact))
+            .withColumns({"_total": F.sum("_close").over(so_far), "_no": F.count("*").over(so_far)})
+            .withColumns({"_earlier": total - F.col("_close"), "_own_huge": huge})
+            .withColumns({**sums, "_huge": recent_huge})
             .withColumns(trends)
             .select(*series.columns, F.array(*flips).alias("signals"))
         )
 
 
+def _trend(fast: int, slow: int) -> Column:
+    """1 if the fast average is above the slow one, -1 if it is below, and else null.
+
+    Huge closes are measured from the last of them, so that equal ones cancel without rounding.
+    """
+    lead, lag = f"_sum{fast} * {slow}", f"_sum{slow} * {fast}"
+    weight = f"(if(_no - bar._no < {fast}, {slow}, 0) - if(_no - bar._no < {slow}, {fast}, 0))"
+    base = "element_at(_huge, -1).size"
+    gap = (
+        f"aggregate(_huge, 0D, (total, bar) -> total + {weight} * (bar.size - {base})) "
+        f"+ aggregate(_huge, 0L, (total, bar) -> total + {weight}) * {base} "
+        f"+ double({lead} - {lag}) * {SHRINK}D"
+    )
+    return F.expr(
+        f"CASE WHEN size(_huge) > 0 THEN nullif(int(sign({gap})), 0) "
+        f"WHEN {lead} > {lag} THEN 1 WHEN {lead} < {lag} THEN -1 END"
+    )
+
+
 def signals(series: Series, rule: SignalRule) -> DataFrame:
     """The bars on which the first variant of a rule signals, with the ``action`` buy or sell."""
     side = F.col("signals")[0]

@@ -38,12 +38,14 @@ def keep_window_bars(polls: DataFrame, job: Job, length: timedelta = WINDOW_LENG
     def windowed(bars: DataFrame) -> DataFrame:
         return bars.withColumn("window_start", window_start(F.col("bar_time"), length))
 
-    def update(bars: DataFrame, batch_id: int) -> None:
-        earlier = windowed(history.near(bars, batch_id, margin=length))
-        touched = earlier.join(windowed(bars).select(*WINDOW_KEY).distinct(), list(WINDOW_KEY))
-        current = latest_revisions(bars.unionByName(touched, allowMissingColumns=True), "poll_id")
-        windows.upsert(roll_up(windowed(current), "window_start"), batch_id)
-        history.append(bars, batch_id)
+    def update(sightings: DataFrame, batch_id: int) -> None:
+        with cached(latest_revisions(sightings, "poll_id")) as bars:
+            earlier = windowed(history.near(bars, batch_id, margin=length))
+            touched = earlier.join(windowed(bars).select(*WINDOW_KEY).distinct(), list(WINDOW_KEY))
+            both = bars.unionByName(touched.drop("window_start"))
+            current = windowed(latest_revisions(both, "poll_id"))
+            windows.upsert(roll_up(current, "window_start"), batch_id)
+            history.append(bars, batch_id)
 
     job.run([job.screened("polls", polled_bars(polls), EVIDENCE, update, POLLED)])
     return windows
@@ -57,8 +59,8 @@ class ExpiringWindows:
     Polls must arrive in the order of their ids; of a bar's sightings the first counts.
 
     A window is appended to ``expired_windows`` once. Only bars of open windows are kept as state,
-    and ``late_bars`` counts, per symbol and batch, the bars that came after expiry. With
-    nothing left to compare it to, a bar that a later batch repeats after expiry is late as well.
+    and ``late_bars`` counts, per symbol and batch, every sighting of a bar whose window had expired
+    at its turn. Repeats count too, so the total needs no expired state and no batch size shows.
     """
 
     def __init__(
@@ -78,35 +80,37 @@ class ExpiringWindows:
     def run(self, polls: DataFrame) -> DataFrame:
         """Consume polls, and return all windows with whether each has ``expired``."""
         self._job.pin(length=self._length, lifetime=self._lifetime)
-        bars, needs = polled_bars(polls), [*BAR_KEY, "poll_id", "volume"]
-        self._job.run([self._job.screened("polls", bars, EVIDENCE, self._advance, needs)])
+        self._job.run([self._job.ordered("polls", polls, "poll_id", self._screen)])
         closed = self.expired.read().withColumn("expired", F.lit(True))
         return closed.unionByName(_totals(self._open.read()).withColumn("expired", F.lit(False)))
 
+    def _screen(self, polls: DataFrame, batch_id: int) -> None:
+        bars, needs = polled_bars(polls), [*BAR_KEY, "poll_id", "volume"]
+        self._job.screened("polls", bars, EVIDENCE, self._advance, needs).run_once(batch_id)
+
     def _advance(self, bars: DataFrame, batch_id: int) -> None:
         # Bars from the state have no poll id, which puts them before all new ones.
-        turn = F.coalesce("poll_id", F.lit(BEFORE_ALL_POLLS))
-        firsts, slices = Slices.stage(
-            bars.unionByName(self._open.read(before=batch_id), allowMissingColumns=True)
-            .groupBy(*BAR_KEY)
-            .agg(F.min(turn).alias("turn"), F.min_by("volume", turn).alias("volume")),
-            ["symbol"],
-            ["turn", "bar_time"],
-        )
+        bars = bars.unionByName(self._open.read(before=batch_id), allowMissingColumns=True)
+        bars = bars.withColumn("turn", F.coalesce("poll_id", F.lit(BEFORE_ALL_POLLS)))
         clock = running_max(F.col("bar_time"))
-        clocked = slices.running(firsts, clock_then=clock, clock_now=clock.overall())
+        slices = Slices.fit(bars, ["symbol"], ["turn", "bar_time"])
+        clocked = slices.running(bars, clock_then=clock, clock_now=clock.overall())
         end_of_life = F.col("window_start") + self._lifetime
-        fate = (
-            F.when(F.col("clock_then") >= end_of_life, "late")
-            .when(F.col("clock_now") >= end_of_life, "expired")
-            .otherwise("open")
+        is_late = F.col("clock_then") >= end_of_life
+        fates = (
+            clocked.withColumn("window_start", window_start(F.col("bar_time"), self._length))
+            .groupBy(*WINDOW_KEY, "bar_time", (F.col("clock_now") >= end_of_life).alias("expired"))
+            .agg(
+                F.min_by("volume", "turn").alias("volume"),
+                F.bool_or(~is_late).alias("accepted"),
+                F.count_if(is_late).alias("late_bars"),
+            )
         )
-        windowed = clocked.withColumn("window_start", window_start(F.col("bar_time"), self._length))
-        with cached(windowed.select(*WINDOW_KEY, "bar_time", "volume", fate.alias("fate"))) as rows:
-            late = rows.where("fate = 'late'").groupBy("symbol").count()
-            self.late.append(late.withColumnRenamed("count", "late_bars"), batch_id)
-            self.expired.append(_totals(rows.where("fate = 'expired'")), batch_id)
-            self._open.store(rows.where("fate = 'open'"), batch_id)
+        with cached(fates):
+            late = fates.groupBy("symbol").agg(F.sum("late_bars").alias("late_bars"))
+            self.late.append(late.where("late_bars > 0"), batch_id)
+            self.expired.append(_totals(fates.where("accepted AND expired")), batch_id)
+            self._open.store(fates.where("accepted AND NOT expired"), batch_id)
 
 
 def _totals(bars: DataFrame) -> DataFrame:

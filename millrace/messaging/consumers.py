@@ -19,6 +19,8 @@ NUMBER = Record(value=Member("value", "integer", nullable=False))
 # What the second of two chained stages appends, unless it is told otherwise.
 DEFAULT_SUFFIX = "YOLO"
 
+DEFAULT_CONSUMERS = 4
+
 
 class TextLog:
     """A line per message in the text files ``lines``, and where each came from in ``entries``."""
@@ -79,11 +81,17 @@ def forward_with_suffix(
 
 
 def fan_out(
-    messages: DataFrame, job: Job, transport: Transport, endpoint: str, in_flight: int = 10
+    messages: DataFrame,
+    job: Job,
+    transport: Transport,
+    endpoint: str,
+    in_flight: int = 10,
+    consumers: int = DEFAULT_CONSUMERS,
 ) -> BatchLog:
     """Request ``endpoint?q=value`` for every number record, and store every outcome.
 
-    Each task is a consumer with at most ``in_flight`` open requests.
+    Each partition of the topic belongs to one of the ``consumers``, and each of them has at most
+    ``in_flight`` open requests. So the endpoint's load doesn't depend on the input's size.
     """
     outcomes = job.log(
         "outcomes",
@@ -92,7 +100,8 @@ def fan_out(
 
     def request(numbers: DataFrame, batch_id: int) -> None:
         addressed = numbers.select(*POSITION, with_query(endpoint, q=F.col("value")).alias("url"))
-        answered = send_all(addressed, transport, in_flight=in_flight)
+        assigned = addressed.repartition(consumers, "partition_no")
+        answered = send_all(assigned, transport, in_flight=in_flight)
         outcomes.append(answered.withColumnRenamed("http_status", "status_code"), batch_id)
 
     decoded = NUMBER.decode(messages)

@@ -93,8 +93,7 @@ def publish_draws_while_active(signs_of_life: DataFrame, job: Job, time: str = "
     drawn = job.history("drawn_ticks", "tick_time timestamp_ntz", "tick_time")
 
     def draw(ticks: DataFrame, batch_id: int) -> None:
-        known = drawn.near(ticks, before=batch_id)
-        with cached(ticks.distinct().join(known, "tick_time", "left_anti")) as fresh:
+        with cached(drawn.unseen(ticks, before=batch_id).distinct()) as fresh:
             DRAWS.publish(fresh, topic, batch_id)
             drawn.append(fresh, batch_id)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.strict_json import parse_object, type_name
+from millrace.functions.strict_json import allow_repeated_names, parse_object, type_name
 from millrace.operators.joins import broadcast_if_small, total_bytes
 from millrace.operators.records import OK, evaluate_once
 from millrace.sources.files import Draft, Location
@@ -47,6 +47,12 @@ def register(folder: Location, subject: str, json_schema: str) -> int:
     return last_id + 1
 
 
+def newest_version(registry: DataFrame, subject: str) -> DataFrame:
+    """A subject's row of the greatest version, and then of the greatest id."""
+    versions = registry.where(F.col("subject") == subject)
+    return versions.orderBy(F.desc("version_no"), F.desc("schema_id")).limit(1)
+
+
 def schema_rules(registry: DataFrame) -> DataFrame:
     """The registry with each schema's ``required`` names and ``allowed`` types per member.
 
@@ -102,8 +108,8 @@ def validate(messages: DataFrame, registry: DataFrame, subject: str) -> DataFram
 
     Adds the ``verdict``, and the ``schema_id`` if that is ok. Works on tables and streams.
     """
-    versions = registry.where(F.col("subject") == subject)
-    newest = schema_rules(versions.orderBy(F.desc("version_no"), F.desc("schema_id")).limit(1))
+    allow_repeated_names(messages.sparkSession)
+    newest = schema_rules(newest_version(registry, subject))
     shaped = evaluate_once(
         messages.where(F.col("msg_value").isNotNull()),
         subject=F.lit(subject),
@@ -125,8 +131,10 @@ def decode_framed(messages: DataFrame, registry: DataFrame, subject: str) -> Dat
     """Judge framed messages by the schema that each names.
 
     Adds the ``schema_id``, the ``verdict``, which may also be ``bad_frame`` or ``unknown_schema``,
-    and the payload's ``members`` if it is ok.
+    and the payload's ``members`` if it is ok; also the schema's ``version_no`` and the names that
+    it has ``declared``.
     """
+    allow_repeated_names(messages.sparkSession)
     value = F.col("msg_value")
     is_framed = (F.length(value) >= FRAME_BYTES) & (F.substring(value, 1, 1) == F.lit(FRAME_MARK))
     named_id = F.conv(F.hex(F.substring(value, 2, FRAME_BYTES - 1)), 16, 10).cast("long")
@@ -141,11 +149,12 @@ def decode_framed(messages: DataFrame, registry: DataFrame, subject: str) -> Dat
         .otherwise(verdict(F.col("shape")))
     )
     members = F.when(F.col("verdict") == OK, F.col("members")).alias("members")
+    declared = F.map_keys("allowed").alias("declared")
     return (
         opened.withColumn("shape", member_types("members"))
         .join(schema_rules(registry.where(F.col("subject") == subject)), "schema_id", "left")
         .withColumn("verdict", outcome)
-        .select(*messages.columns, "schema_id", "verdict", members)
+        .select(*messages.columns, "schema_id", "verdict", members, "version_no", declared)
     )
 
 
@@ -154,6 +163,7 @@ def audit_versions(values: DataFrame, registry: DataFrame) -> DataFrame:
 
     Values are counted by shape first, so a value is parsed once however many versions there are.
     """
+    allow_repeated_names(values.sparkSession)
     rules = schema_rules(registry)
     shape = member_types(members_of("msg_value"))
     shapes = (
@@ -179,6 +189,7 @@ def profile_members(messages: DataFrame) -> DataFrame:
 
     This is what a topic's first schema is written from, and how a producer's drift shows.
     """
+    allow_repeated_names(messages.sparkSession)
     return (
         messages.select("topic", "msg_time", F.inline(member_types(members_of("msg_value"))))
         .groupBy("topic", F.col("key").alias("member"), F.col("value").alias("json_type"))

@@ -12,8 +12,8 @@ from millrace.operators.joins import broadcast_if_small, total_bytes
 from millrace.operators.ordered import Slices, running_max
 from millrace.session import cached
 from millrace.sources.tables import MESSAGE, TOPIC_MESSAGES
-from millrace.streaming.job import Job, Step
-from millrace.streaming.outputs import BatchLog, DividedLog
+from millrace.streaming.job import Job
+from millrace.streaming.outputs import BatchLog, DividedTable
 
 PARTITION = ("topic", "partition_no")
 RETRY_KEY = ("partition_no", "msg_time", "msg_key", "msg_value")
@@ -26,7 +26,7 @@ def archive_since(messages: DataFrame, job: Job, since: datetime) -> DataFrame:
     earlier time. Each partition must arrive in offset order. The archive has a folder per topic.
     """
     starts = job.memory("starts", "topic string, partition_no bigint, start_offset bigint")
-    archive = DividedLog(job.output("archive"), TOPIC_MESSAGES.schema, "topic")
+    archive = DividedTable(job.output("archive"), TOPIC_MESSAGES.schema, "topic")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         candidates = batch.where(F.col("msg_time") >= moment(since)).select(
@@ -43,7 +43,7 @@ def archive_since(messages: DataFrame, job: Job, since: datetime) -> DataFrame:
         started = batch.join(broadcast_if_small(known, count, text_bytes), list(PARTITION))
         archive.append(started.where(F.col("msg_offset") >= F.col("start_offset")), batch_id)
 
-    job.run([Step("archive", messages, store)])
+    job.run([job.ordered("archive", messages, "msg_offset", store)])
     # Spark reads the folder of an empty name back as null.
     return archive.read().fillna({"topic": ""})
 
@@ -56,8 +56,8 @@ def first_sendings(messages: DataFrame) -> DataFrame:
 def remove_retries(messages: DataFrame, job: Job) -> BatchLog:
     """Copy a topic without its producer retries, keeping every message's position.
 
-    Earlier batches are remembered by the SHA-256 digests of their messages, of which a batch reads
-    those of its own range of times. Each partition must arrive in offset order.
+    Earlier batches are remembered by the SHA-256 digests of their messages, among which only
+    messages that are not the newest so far are sought. Partitions must arrive in offset order.
     """
     cleaned = job.log("cleaned", MESSAGE)
     sent = job.history("sent", "msg_time timestamp_ntz, digest binary", "msg_time")
@@ -65,11 +65,11 @@ def remove_retries(messages: DataFrame, job: Job) -> BatchLog:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         firsts = first_sendings(batch).withColumn("digest", F.unhex(F.sha2(content, 256)))
-        with cached(firsts.join(sent.near(batch, batch_id), sent.columns, "left_anti")) as fresh:
+        with cached(sent.unseen(firsts, before=batch_id)) as fresh:
             cleaned.append(fresh, batch_id)
             sent.append(fresh, batch_id)
 
-    job.run([Step("cleaned", messages, store)])
+    job.run([job.ordered("cleaned", messages, "msg_offset", store)])
     return cleaned
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from itertools import cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import broadcast_if_small, total_bytes
-from millrace.session import materialize, materialize_measured
+from millrace.operators.ordered import Slices
+from millrace.session import cached, materialize, materialize_measured, shuffle_partitions
 
 MAX_WALK_STEPS = 300
 
@@ -63,8 +64,25 @@ def page_rank(
     links, it jumps to any node. Every score is within ``tolerance`` of its limit, relatively.
     That is proven and not hoped for: if a step changes no score by more than a fraction f of what
     each node receives from jumps, every score is within f of a multiple of its limit.
+
+    Links are dealt out once, by their source and, for a source of many, a salt. Each step moves
+    only scores. The stored links refill the cache of a lost executor.
     """
-    links = materialize(links)
+    links, measures = materialize_measured(links, count=F.count("*"))
+    slices = Slices.fit(links, ["source"], ["target"], measures["count"])
+    salts = slices.slice_count() if slices.is_split else F.lit(1)
+    dealt = (
+        links.withColumn("salt", F.pmod(F.hash("target"), salts))
+        .repartition(shuffle_partitions(links.sparkSession), "source", "salt")
+        .sortWithinPartitions("source", "salt")
+    )
+    with cached(dealt):
+        return _walk(nodes, dealt, salts, damping, tolerance)
+
+
+def _walk(
+    nodes: DataFrame, links: DataFrame, salts: Column, damping: float, tolerance: float
+) -> DataFrame:
     outflow = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow"))
     nodes, totals = materialize_measured(
         nodes.select("node").join(outflow, "node", "left"),
@@ -77,8 +95,9 @@ def page_rank(
     for _ in range(MAX_WALK_STEPS):
         jump = (1 - damping * linked_share) / count
         senders = scores.selectExpr("node AS source", "score / outflow AS per_weight")
+        senders = senders.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         senders = broadcast_if_small(senders, count, totals["name_bytes"])
-        inflow = links.join(senders, "source").selectExpr(
+        inflow = links.join(senders, ["source", "salt"]).selectExpr(
             "target AS node", "weight * per_weight AS inflow"
         )
         stepped = (

@@ -29,13 +29,13 @@ def lookup(
 ) -> DataFrame:
     """Left-join rows to a table with one row per key, salting the keys that many rows share.
 
-    ``row_id`` names a column that tells the rows of a key apart. Only the table rows of large
-    keys are replicated.
+    ``row_id`` names a column that tells the rows of a key apart. A large key's table row is
+    replicated once for each of its own cuts, so there are as many copies as cuts in all.
     """
     slices = Slices.fit(rows, keys, [row_id], total)
     if not slices.is_split:
         return rows.join(table, list(keys), "left")
-    salts = F.when(slices.in_large_key(), len(slices.cuts) + 1).otherwise(1)
+    salts = slices.slice_count()
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(replicated, [*keys, "_salt"], "left").drop("_salt")

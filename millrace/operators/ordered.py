@@ -11,6 +11,7 @@ therefore reduced by an aggregate of their own before they are moved to their sl
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from millrace.functions.literals import constant
 from millrace.session import materialize_counted, shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.millrace.minSliceRows"
@@ -155,7 +157,7 @@ class Slices:
             whole,
             cuts=tuple(row["cut"] for row in cuts),
             cut_type=sample.schema.toNullable(),
-            cut_hashes=tuple(sorted({row["_hash"] for row in cuts})),
+            cut_hashes=tuple(row["_hash"] for row in cuts),
         )
 
     @classmethod
@@ -187,7 +189,13 @@ class Slices:
 
     def in_large_key(self) -> Column:
         """Whether a row's key is cut."""
-        return key_hash(self.keys).isin(*self.cut_hashes)
+        return key_hash(self.keys).isin(*dict.fromkeys(self.cut_hashes))
+
+    def slice_count(self) -> Column:
+        """Into how many slices a row's key is cut."""
+        counts = constant(Counter(self.cut_hashes), "map<string,int>")
+        cuts = F.when(self.in_large_key(), counts[key_hash(self.keys).cast("string")])
+        return F.zeroifnull(cuts) + 1
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``SLICE``, which never falls along a key's order.

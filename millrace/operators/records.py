@@ -139,6 +139,7 @@ class Record:
         Producers mostly write just the declared members, in order and without escapes. One
         pattern reads such a plain message twice as fast as the parser that takes all others.
         """
+        strict_json.allow_repeated_names(messages.sparkSession)
         is_plain = F.col("_plain")[0] != ""
         typed, kept = {}, {}
         for place, (column, member) in enumerate(self.members.items()):

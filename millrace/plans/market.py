@@ -19,11 +19,22 @@ from millrace.operators.records import accepted
 from millrace.session import scratch_folder
 from millrace.sources.tables import BAR_POLLS, POSITION, PRICE_BARS, STOCK_ORDERS
 from millrace.sources.topics import header
+from millrace.sources.web import ReplayTransport
 from millrace.streaming.job import Job
 
+BARS_ENDPOINT = "http://bars.example/latest"
 PERIOD_GRID = Crossover.grid(fast_periods=(5, 10, 15), slow_periods=(20, 30, 50))
 
 
+def bars_poll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars of every recorded poll, which is sent again and answered as it was before."""
+    transport = ReplayTransport(BAR_POLLS.path_in(data_dir))
+    poller = jobs.bar_poller(Job.scratch(spark, "bars_poll"), transport, BARS_ENDPOINT)
+    polls = poller.on_schedule(BAR_POLLS.stream_in(spark, data_dir).drop("http_status", "body"))
+    bars = accepted(feed.polled_bars(polls.read()))
+    return bars.select("poll_id", "poller_id", "polled_at", "url", *BAR_KEY, "close_price")
+
+
 def bars_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per complete bar of every polled response."""
     bars = accepted(feed.polled_bars(BAR_POLLS.read_in(spark, data_dir)))
@@ -87,12 +98,13 @@ def order_price_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_record_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every loaded bar as a JSON message, and the values that the message decodes to."""
+    """Every loaded bar as a JSON message on a topic, and the values that it decodes to."""
     bars = PRICE_BARS.read_in(spark, data_dir).select("bar_id", *BAR_KEY, *PRICES).distinct()
     stamped = bars.withColumn("bar_datetime", F.concat(seconds_text(bars.bar_time), F.lit("Z")))
-    messages = feed.bar_messages(stamped, F.col("bar_time")).select("bar_id", "msg_value")
+    topic = Job.scratch(spark, "bar_record_encode").topic("bars", jobs.BAR_PARTITIONS)
+    topic.append(feed.bar_messages(stamped, F.col("bar_time"), "bar_id"), ["bar_id"], sequence=0)
     payload = F.col("msg_value").cast("string").alias("payload")
-    return BAR.decode(messages).select("bar_id", payload, *BAR.columns)
+    return BAR.decode(topic.read()).select(header("bar_id", "long"), payload, *BAR.columns)
 
 
 def bar_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +150,12 @@ def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.write_backtest(PRICE_BARS.read_in(spark, data_dir), target).drop("variant")
 
 
+def backtest_mark_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's position and equity at every bar, with the open trade valued at the close."""
+    target = scratch_folder(spark, "equity_curves")
+    return backtest.write_curves(PRICE_BARS.read_in(spark, data_dir), target)
+
+
 def crossover_trade_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the quality and length of the 10/20 crossover's trades, beside buy and hold."""
     return trade_statistics(trade_ledger(spark, data_dir), PRICE_BARS.read_in(spark, data_dir))

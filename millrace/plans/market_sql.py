@@ -80,6 +80,15 @@ def _traded(pairs: str = ONE_PAIR, piece: str = "0") -> str:
 
 POLLED_BARS = f"WITH {POLLED} SELECT poll_id, symbol, bar_time, {PRICES} FROM polled"
 
+REPOLLED_BARS = f"""
+WITH {POLLED}
+SELECT poll_id, poller_id, polled_at,
+       'http://bars.example/latest?symbols=' || replace(
+           url_encode(coalesce(array_to_string(watchlist, ','), '')), '%20', '+') AS url,
+       symbol, bar_time, close_price
+FROM polled JOIN bar_polls USING (poll_id, poller_id, polled_at)
+"""
+
 FEED_HEALTH = f"""
 WITH {POLLED},
 asked AS (SELECT DISTINCT poll_id, poller_id, unnest(watchlist) AS symbol FROM bar_polls)
@@ -211,6 +220,20 @@ SELECT symbol, trade_no, side, entry_time, exit_time, entry_price, exit_price, r
 FROM ledger
 """
 
+MARKED_EQUITY = f"""
+WITH {_traded()},
+entered AS (
+    SELECT *, lag(equity, 1, 10000) OVER (PARTITION BY symbol ORDER BY trade_no) AS stake
+    FROM ledger),
+valued AS (
+    SELECT s.symbol, bar_time, close_price, coalesce(side, 0) AS side,
+           coalesce(stake * greatest(1 + (side * (close_price - entry_price)
+               - 0.002 * (entry_price + close_price)) / entry_price, 0), 10000) AS equity
+    FROM series s ASOF LEFT JOIN entered e ON s.symbol = e.symbol AND s.bar_time >= e.entry_time)
+SELECT *, greatest(10000, max(equity) OVER (PARTITION BY symbol ORDER BY bar_time)) AS peak_equity
+FROM valued
+"""
+
 BACKTEST_SUMMARY = f"""
 WITH {_traded()},
 peaks AS (

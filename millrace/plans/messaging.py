@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,26 +11,41 @@ from pyspark.sql import functions as F
 from millrace.functions.strict_json import as_string
 from millrace.functions.text import to_hex, utf8
 from millrace.market.orders import ORDER_PARTITIONS, decode_orders
-from millrace.messaging import consumers, producers, registry, upkeep, users
+from millrace.messaging import consumers, producers, registry, shared_broker, upkeep, users
 from millrace.messaging.examples import HOLDINGS, OfflineSearch, hashtags
+from millrace.messaging.framed import FramedTable
 from millrace.operators.records import accepted, decode_text, store_by_verdict
 from millrace.operators.user_code import flat_map
 from millrace.session import scratch_folder
 from millrace.sources.tables import (
+    BAR_POLLS,
     PAGE_VIEWS,
     POSITION,
     POSTS,
     QUAKE_MESSAGES,
+    QUAKE_POLLS,
     STOCK_ORDERS,
     SUBJECT_SCHEMAS,
     TELEMETRY,
     TOPIC_MESSAGES,
 )
-from millrace.sources.topics import header, republish
+from millrace.sources.topics import Declaration, TopicFolder, header, republish
 from millrace.streaming import keyed_state
 from millrace.streaming.job import Job, Step
 
 SEARCH_ENDPOINT = "http://search.example/"
+DECLARED_TOPICS = {
+    "quakes": Declaration("earthquake_topic", 3),
+    "bars": Declaration("stockmarket-topic", 2),
+    "orders": Declaration("stock-order-topic", 10),
+}
+USER_MEMBERS = {
+    "first_name": "string",
+    "last_name": "string",
+    "nickname": "string",
+    "age": "integer",
+    "active": "boolean",
+}
 
 
 def raw_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +102,14 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.read().select(*origin, _hex("key"), _hex("value"), *POSITION)
 
 
+def declared_topics_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partitions of three declared topics, after their producers have run on one broker."""
+    job = Job.scratch(spark, "declared_topics_publish")
+    job = replace(job, broker=TopicFolder(job.output("broker").path), topics=DECLARED_TOPICS)
+    streams = [table.stream_in(spark, data_dir) for table in (QUAKE_POLLS, BAR_POLLS, STOCK_ORDERS)]
+    return shared_broker.describe(shared_broker.publish_all(*streams, job))
+
+
 def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of all topics from the start of 2022 on, as read back."""
     job = Job.scratch(spark, "topic_replay")
@@ -118,11 +142,19 @@ def framed_record_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = TOPIC_MESSAGES.read_in(spark, data_dir).where(F.col("topic") == "users_framed")
     decoded = registry.decode_framed(messages, _registry(spark, data_dir), "users")
     names = {name: F.expr(as_string(f"members.{name}")) for name in users.USER.columns}
-    records = decoded.withColumns(names).drop("members")
+    records = decoded.withColumns(names).drop("members", "declared")
     stored = store_by_verdict(records, scratch_folder(spark, "framed_records"))
     return stored.select(*POSITION, "schema_id", "verdict", *names)
 
 
+def framed_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid framed user records of all schema versions, landed in one typed table."""
+    job = Job.scratch(spark, "framed_topic_ingest")
+    table = FramedTable.of_job(job, _registry(spark, data_dir), "users", USER_MEMBERS)
+    landed = table.ingest(_topic_stream(spark, data_dir, "users_framed"), job).records.read()
+    return landed.select(*POSITION, "msg_time", "schema_id", "version_no", "payload", *USER_MEMBERS)
+
+
 def schema_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the stored messages fare under every registered version of their subject's schema."""
     values = _topics_and_views(spark, data_dir).withColumnRenamed("topic", "subject")

@@ -1,6 +1,6 @@
 """The results of the topic and schema queries, stated in DuckDB's SQL."""
 
-from millrace.plans.sql_parts import integer_at, object_of, string_at, text_of, words_of
+from millrace.plans.sql_parts import boolean_at, integer_at, object_of, string_at, text_of, words_of
 
 TEXT = text_of("msg_value")
 
@@ -92,9 +92,9 @@ SELECT partition_no, msg_offset, verdict, if(verdict = 'ok', schema_id, NULL) AS
 FROM judged
 """
 
-FRAMED_RECORDS = f"""
-WITH opened AS (
-    SELECT partition_no, msg_offset, hex(msg_value) AS digits,
+FRAMED = f"""
+opened AS (
+    SELECT partition_no, msg_offset, msg_time, hex(msg_value) AS digits,
            CASE WHEN length(digits) >= 10 AND digits[1:2] = '00'
                 THEN ('0x' || digits[3:10])::BIGINT END AS schema_id,
            {object_of(text_of("unhex(digits[11:])"))} AS doc
@@ -103,12 +103,32 @@ judged AS (
     SELECT *, CASE WHEN schema_id IS NULL THEN 'bad_frame'
                    WHEN json_schema IS NULL THEN 'unknown_schema' ELSE {VERDICT} END AS verdict
     FROM opened LEFT JOIN (SELECT * FROM subject_schemas WHERE subject = 'users') USING (schema_id))
+"""
+
+FRAMED_RECORDS = f"""
+WITH {FRAMED}
 SELECT partition_no, msg_offset, schema_id, verdict,
        if(verdict = 'ok', {string_at("doc", "first_name")}, NULL) AS first_name,
        if(verdict = 'ok', {string_at("doc", "last_name")}, NULL) AS last_name
 FROM judged
 """
 
+
+def _if_declared(name: str, value: str) -> str:
+    return f"if(json_exists(json_schema, '$.properties.{name}'), {value}, NULL) AS {name}"
+
+
+LANDED_RECORDS = f"""
+WITH {FRAMED}
+SELECT partition_no, msg_offset, msg_time, schema_id, version_no, doc AS payload,
+       {_if_declared("first_name", string_at("doc", "first_name"))},
+       {_if_declared("last_name", string_at("doc", "last_name"))},
+       {_if_declared("nickname", string_at("doc", "nickname"))},
+       {_if_declared("age", integer_at("doc", "age"))},
+       {_if_declared("active", boolean_at("doc", "active"))}
+FROM judged WHERE verdict = 'ok'
+"""
+
 VERDICTS_PER_VERSION = f"""
 WITH stored AS (
     SELECT topic AS subject, msg_value FROM topic_messages

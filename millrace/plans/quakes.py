@@ -23,10 +23,21 @@ from millrace.sources.files import Location
 from millrace.sources.sql import Database
 from millrace.sources.tables import POSITION, QUAKE_MESSAGES, QUAKE_POLLS
 from millrace.sources.topics import header
-from millrace.sources.web import RecordingTransport
+from millrace.sources.web import RecordingTransport, ReplayTransport
 from millrace.streaming.job import Job
 
 ALERT_ENDPOINT = "http://alerts.example/quakes"
+FEED_ADDRESS = "http://quakes.example/event/1"
+
+
+def feed_poll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request and outcome of every recorded poll, sent again and answered as it was before."""
+    transport = ReplayTransport(QUAKE_POLLS.path_in(data_dir))
+    due = QUAKE_POLLS.stream_in(spark, data_dir).drop("http_status", "body")
+    poller = jobs.feed_poller(Job.scratch(spark, "feed_poll"), transport)
+    sent = poller.on_schedule(due.withColumn("address", F.lit(FEED_ADDRESS))).read()
+    records = F.array_size("features").cast("long").alias("records")
+    return feed.read_responses(sent).select("poll_id", "poller_id", "url", "http_status", records)
 
 
 def geojson_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +109,7 @@ def quake_alert_notify(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job.scratch(spark, "quake_alert_notify")
     endpoint = RecordingTransport(job.output("endpoint"))
     jobs.push_alerts(QUAKE_MESSAGES.stream_in(spark, data_dir), job, endpoint, ALERT_ENDPOINT)
-    position = F.split("key", "/").cast("array<bigint>")
+    position = F.slice(F.split("key", "/"), -2, 2).cast("array<bigint>")
     received = endpoint.received(spark).select(position[0], position[1], "body")
     return received.toDF(*POSITION, "alert_text")
 

@@ -95,6 +95,22 @@ FROM (SELECT poll_id, coalesce(host_zone, 'Asia/Shanghai') AS zone_name,
       FROM quake_polls)
 """
 
+REPOLLED_FEEDS = f"""
+WITH {RESPONSES},
+timed AS (
+    SELECT *, CASE WHEN start_time IS NOT NULL THEN
+                  timezone('UTC', timezone(coalesce(host_zone, 'Asia/Shanghai'), host_time))
+              END AS now
+    FROM responses JOIN ({POLL_START_TIMES}) USING (poll_id))
+SELECT poll_id, poller_id,
+       'http://quakes.example/event/1/query?format=geojson' || replace(coalesce(
+           '&starttime=' || start_time || '&endtime='
+               || strftime(now - INTERVAL 1 SECOND, '%Y-%m-%dT%H:%M:%S.999'), ''), ':', '%3A')
+           AS url,
+       http_status, len(items) AS records
+FROM timed
+"""
+
 COVERAGE_GAPS = f"""
 WITH {RESPONSES},
 covered AS (

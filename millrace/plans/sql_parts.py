@@ -35,6 +35,11 @@ def integer_at(document: str, path: str) -> str:
     return _typed(document, path, "'BIGINT', 'UBIGINT'", "BIGINT")
 
 
+def boolean_at(document: str, path: str) -> str:
+    """The truth value at a path, or null."""
+    return _typed(document, path, "'BOOLEAN'", "BOOLEAN")
+
+
 def window_of(time: str, length: str) -> str:
     """The start of the window that holds a time."""
     return f"time_bucket(INTERVAL {length}, {time}, TIMESTAMP '1970-01-01')"

@@ -8,8 +8,33 @@ from millrace.session import scratch_folder
 from millrace.sources.tables import TELEMETRY
 from millrace.streaming.job import Job
 from millrace.telemetry import exposition, lag, liveness, reports
+from millrace.telemetry.catalog import Catalog, Metric
 from millrace.telemetry.monitor import Monitor
 
+# One metric of each family, as a caller would add them.
+OWN_METRICS = Catalog(
+    counters=[Metric("heartbeats", "Heartbeats of the worker.", {"heartbeat": 1})],
+    gauges=[
+        Metric(
+            "last_http_status",
+            "The status of the last web response.",
+            {"web_request_end": 1},
+            measure="status_code",
+            keeps_last=True,
+        )
+    ],
+    histograms=[
+        Metric(
+            "topic_runtime_ms",
+            "Milliseconds spent on an event, by topic.",
+            {"event_out": 1},
+            {"topic": "topic"},
+            measure="duration_ms",
+            bounds=[1, 10, 100],
+        )
+    ],
+)
+
 
 def monitor_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each worker's ten counters and its business KPI after the whole stream."""
@@ -35,6 +60,14 @@ def monitor_metrics_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposition.write_worker_pages(TELEMETRY.read_in(spark, data_dir), target)
 
 
+def monitor_custom_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples of a caller's own three metrics, from each worker's final page."""
+    job = Job.scratch(spark, "monitor_custom_metrics")
+    monitor = Monitor(job, added=OWN_METRICS).run(TELEMETRY.stream_in(spark, data_dir))
+    lines = monitor.write_pages(scratch_folder(spark, "metrics_pages"))
+    return exposition.samples(lines.where(lines.metric.isin([own.name for own in OWN_METRICS])))
+
+
 def metrics_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's named counters and end offsets as lines for a scraper, also written as text."""
     target = scratch_folder(spark, "fleet_metrics")

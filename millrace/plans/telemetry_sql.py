@@ -243,3 +243,29 @@ SELECT worker_id, ts AS silent_from,
 FROM (SELECT DISTINCT worker_id, ts FROM telemetry)
 QUALIFY coalesce(resumed_at, (SELECT max(ts) FROM telemetry)) > ts + INTERVAL 10 MINUTE
 """
+
+OWN_METRIC_SAMPLES = rf"""
+WITH {CALLS},
+runtimes AS (
+    SELECT worker_id, duration_ms,
+           'topic="' || replace(replace(replace(topic, '\', '\\'), '"', '\"'), chr(10), '\n')
+               || '"}}' AS label
+    FROM calls WHERE kind = 'event_out' AND topic IS NOT NULL AND isfinite(duration_ms)),
+observed AS (
+    SELECT worker_id, label,
+           unnest(['_bucket{{le="1.0",', '_bucket{{le="10.0",', '_bucket{{le="100.0",',
+                   '_bucket{{le="+Inf",', '_count{{', '_sum{{']) AS opening,
+           unnest([(duration_ms <= 1)::INT, (duration_ms <= 10)::INT, (duration_ms <= 100)::INT,
+                   1, 1, duration_ms]) AS amount
+    FROM runtimes)
+SELECT worker_id, 'heartbeats' AS metric, 'heartbeats_total' AS head,
+       (count(*) FILTER (kind = 'heartbeat'))::DOUBLE AS reading
+FROM calls GROUP BY worker_id
+UNION ALL
+SELECT worker_id, 'last_http_status', 'last_http_status',
+       coalesce(arg_max(status_code, seq) FILTER (kind = 'web_request_end'), 0)
+FROM calls GROUP BY worker_id
+UNION ALL
+SELECT worker_id, 'topic_runtime_ms', 'topic_runtime_ms' || opening || label, sum(amount)
+FROM observed GROUP BY worker_id, opening, label
+"""

@@ -29,13 +29,14 @@ class EventService:
     page_size: int = 2_000
     attempts: int = 3
 
-    def fetch(self, slices: DataFrame) -> DataFrame:
+    def fetch(self, slices: DataFrame, **filters: str) -> DataFrame:
         """The responses for slices, each with the number of events ``expected`` in its slice.
 
         A slice is counted first, so that a crowded one comes in pages that many tasks share.
+        ``filters`` are further parameters of every request.
         """
         tasks = cores(slices.sparkSession)
-        counted = self._ask(slices.repartition(tasks, *SLICE), "count")
+        counted = self._ask(slices.repartition(tasks, *SLICE), "count", **filters)
         expected = F.expr(parse_typed("body", "count: bigint"))["count"]
         offsets = F.sequence(F.lit(1), F.greatest("expected", F.lit(1)), F.lit(self.page_size))
         pages = (
@@ -45,7 +46,7 @@ class EventService:
             .repartition(tasks, *SLICE, "offset")
         )
         paging = {"orderby": "time-asc", "limit": self.page_size, "offset": F.col("offset")}
-        return self._ask(pages, "query", **paging)
+        return self._ask(pages, "query", **filters, **paging)
 
     def _ask(self, rows: DataFrame, method: str, **parameters: Column | str | int) -> DataFrame:
         start, end = (
@@ -57,6 +58,16 @@ class EventService:
         return send_all(rows.withColumn("url", url), self.transport, attempts=self.attempts)
 
 
+def whole_slices(responses: DataFrame) -> DataFrame:
+    """The slices whose responses hold as many events as the feed counted."""
+    return (
+        read_responses(responses)
+        .groupBy(*SLICE, "expected")
+        .agg(F.zeroifnull(F.sum(F.array_size("features"))).alias("received"))
+        .where(F.col("received") == F.col("expected"))
+    )
+
+
 class Backfill:
     """Lands the events of a time range once each, and remembers which slices are finished.
 
@@ -106,12 +117,7 @@ class Backfill:
         columns = ["time_ms", "mag", "place"]
         stored = self._responses.read_batch(batch_id)
         responses = read_responses(stored, ["event_id", "updated_ms", *columns])
-        whole, count = materialize_counted(
-            read_responses(stored)
-            .groupBy(*SLICE, "expected")
-            .agg(F.zeroifnull(F.sum(F.array_size("features"))).alias("received"))
-            .where(F.col("received") == F.col("expected"))
-        )
+        whole, count = materialize_counted(whole_slices(stored))
         features = (
             flatten(responses, keep=[*SLICE, "offset"])
             .where(F.col("time_ms").between(F.col("start_ms"), F.col("end_ms") - 1))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.strict_json import as_string, parse_typed
+from millrace.functions.strict_json import allow_repeated_names, as_string, parse_typed
 from millrace.operators.records import OK, evaluate_once
 
 # Our columns for a feature's properties: the name of each in the feed, and how it is parsed.
@@ -39,6 +39,7 @@ def read_responses(
     Whatever is absent or of another type is null. GeoJSON puts the longitude first;
     ``latitude_first`` serves feeds, and stored results, that take it the other way around.
     """
+    allow_repeated_names(polls.sparkSession)
     coordinates = COORDINATES_LATITUDE_FIRST if latitude_first else COORDINATES
     properties = ", ".join("`{}`: {}".format(*PROPERTIES[n]) for n in names if n in PROPERTIES)
     parts = {

@@ -3,28 +3,26 @@
 from __future__ import annotations
 
 import logging
-import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import finite
-from millrace.functions.text import or_none
-from millrace.functions.times import seconds_text
 from millrace.operators.records import accepted
 from millrace.quakes import feed
+from millrace.quakes.alerts import Alerts
 from millrace.quakes.locations import LOCATION, QUAKE, location_counts
-from millrace.quakes.polls import local_start, with_utc
-from millrace.session import cached, cores, materialize_measured
+from millrace.quakes.polls import with_urls, with_utc
+from millrace.session import cached
 from millrace.sources.clock import Clock, heartbeat
 from millrace.sources.sql import Database
-from millrace.sources.tables import POSITION, QUAKE_POLLS
+from millrace.sources.tables import QUAKE_POLLS
 from millrace.sources.topics import Topic, as_messages
-from millrace.sources.web import Transport, is_transient_failure, send_all, with_query
+from millrace.sources.web import Transport
 from millrace.streaming.job import Job, Step
 from millrace.streaming.outputs import BatchLog
-from millrace.streaming.polling import record_polls
+from millrace.streaming.polling import Poller
 from millrace.streaming.snapshots import SnapshotTable
 from millrace.streaming.upserts import KeyedTable
 
@@ -60,32 +58,30 @@ def poll_feeds(
     interval: timedelta = POLL_INTERVAL,
 ) -> BatchLog:
     """Ask each feed ``(poller_id, address)`` on every tick for its events since the tick before."""
+    seconds, fraction = divmod(interval, timedelta(seconds=1))
+    if fraction:
+        raise ValueError("feeds are asked for whole seconds")
+    pollers = feeds.withColumns({"host_zone": F.lit("UTC"), "lookback_s": F.lit(seconds)})
+    return feed_poller(job, transport).on_clock(pollers, "host_time", clock, interval)
 
-    def ask(due: DataFrame) -> DataFrame:
-        lookback = F.lit(math.ceil(interval.total_seconds()))
-        asked = due.withColumns(
-            {"host_time": F.col("tick_time"), "host_zone": F.lit("UTC"), "lookback_s": lookback}
-        )
-        span = {"starttime": seconds_text(local_start()), "endtime": seconds_text(asked.host_time)}
-        endpoint = F.concat("address", F.lit("/query"))
-        return asked.withColumn("url", with_query(endpoint, format="geojson", **span))
 
-    return record_polls(
-        feeds, job, QUAKE_POLLS, ask, transport=transport, clock=clock, interval=interval
-    )
+def feed_poller(job: Job, transport: Transport) -> Poller:
+    """A poller for polls with an ``address``, a local time, its zone and a lookback."""
+    return Poller(job, QUAKE_POLLS, with_urls, transport)
 
 
 def publish_feed(polls: DataFrame, job: Job, latitude_first: bool = False) -> Topic:
     """Publish the last feature of every response as a record that is both key and value."""
     topic = job.topic("quakes", TOPIC_PARTITIONS)
-    job.run([_publishing(polls, job, topic, latitude_first)])
+    job.run([publishing(polls, job, topic, latitude_first)])
     return topic
 
 
 def push_alerts(messages: DataFrame, job: Job, transport: Transport, endpoint: str) -> BatchLog:
     """Push every record's title to an endpoint at least once, and keep a log of deliveries."""
-    job.run([_alerting(messages, job, transport, endpoint)])
-    return _deliveries(job)
+    alerts = Alerts(job, transport, endpoint)
+    job.run([alerts.step(messages)])
+    return alerts.deliveries
 
 
 def sync_snapshots(
@@ -110,9 +106,9 @@ def watch(
     """The whole watcher: responses go to a topic, which feeds both alerts and SQL snapshots."""
     topic, snapshots = job.topic("quakes", TOPIC_PARTITIONS), _snapshot_table(database, table)
     job.run(
-        [_publishing(polls, job, topic, latitude_first)],
+        [publishing(polls, job, topic, latitude_first)],
         [
-            _alerting(topic.stream(), job, transport, endpoint),
+            Alerts(job, transport, endpoint).step(topic.stream()),
             _counting(accepted(QUAKE.decode(topic.stream())), job, snapshots),
         ],
     )
@@ -139,7 +135,8 @@ def keep_catalog(polls: DataFrame, job: Job) -> KeyedTable:
     return catalog
 
 
-def _publishing(polls: DataFrame, job: Job, topic: Topic, latitude_first: bool) -> Step:
+def publishing(polls: DataFrame, job: Job, topic: Topic, latitude_first: bool = False) -> Step:
+    """The step that publishes each response's last feature, and sets failed polls aside."""
     stamp = ["poll_id", "host_time", "host_zone"]
 
     def publish(responses: DataFrame, batch_id: int) -> None:
@@ -158,34 +155,6 @@ def _publishing(polls: DataFrame, job: Job, topic: Topic, latitude_first: bool)
     return job.screened("polls", responses, polls.columns, publish, [*stamp, "features"])
 
 
-def _deliveries(job: Job) -> BatchLog:
-    return job.log(
-        "deliveries", "partition_no bigint, msg_offset bigint, alert_text string, http_status int"
-    )
-
-
-def _alerting(messages: DataFrame, job: Job, transport: Transport, endpoint: str) -> Step:
-    def push(records: DataFrame, batch_id: int) -> None:
-        deliveries = _deliveries(job)
-        if deliveries.batch(batch_id).exists():
-            return
-        alerts = records.select(
-            *POSITION, or_none(F.col("title")).alias("alert_text"), F.lit(endpoint).alias("url")
-        ).repartition(cores(job.spark), *POSITION)
-        key = F.concat_ws("/", *POSITION)
-        pushed, tally = materialize_measured(
-            send_all(alerts, transport, body=F.col("alert_text"), key=key, attempts=3),
-            undelivered=F.count_if(is_transient_failure()),
-        )
-        # Failing leaves the batch to be pushed again, under the same keys, when the job resumes.
-        if tally["undelivered"]:
-            raise RuntimeError(f"{tally['undelivered']} alerts could not be delivered")
-        deliveries.append(pushed, batch_id)
-
-    decoded = QUAKE.decode(messages)
-    return job.screened("alerts", decoded, messages.columns, push, [*POSITION, "title"])
-
-
 def _snapshot_table(database: Database, name: str) -> SnapshotTable:
     columns = dict.fromkeys(LOCATION, "DOUBLE PRECISION") | {"occurrence": "BIGINT"}
     return SnapshotTable(database, name, columns, LOCATION)

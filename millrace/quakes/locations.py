@@ -12,7 +12,7 @@ from millrace.operators.joins import carry_forward
 from millrace.operators.records import Member, Record, accepted
 from millrace.session import materialize
 from millrace.sources.files import Location
-from millrace.streaming.outputs import DividedLog
+from millrace.streaming.outputs import DividedTable
 
 # Our columns, and the members that hold them in a message.
 QUAKE = Record(
@@ -40,21 +40,20 @@ def location_counts(records: DataFrame, *by: str) -> DataFrame:
     return records.groupBy(*by, *LOCATION).agg(F.count("*").alias("occurrence"))
 
 
-def daily_snapshots(records: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
-    """Every location's cumulative count at the end of each date with a record, or of some dates."""
+def daily_snapshots(records: DataFrame) -> DataFrame:
+    """Every location's cumulative count at the end of each date with a record."""
     located = records.dropna(subset=LOCATION)
     daily = location_counts(
         located.withColumn("snapshot_date", F.col("msg_time").cast("date")), "snapshot_date"
     )
     so_far = F.sum("occurrence").over(Window.partitionBy(*LOCATION).orderBy("snapshot_date"))
-    snapshots = carry_forward(materialize(daily), LOCATION, "snapshot_date", occurrence=so_far)
-    return snapshots if dates is None else snapshots.where(F.col("snapshot_date").isin(list(dates)))
+    return carry_forward(materialize(daily), LOCATION, "snapshot_date", occurrence=so_far)
 
 
 def backfill_snapshots(
     records: DataFrame, target: str, dates: Sequence[date] | None = None
 ) -> DataFrame:
-    """Store daily snapshots in a folder per date, superseding only the dates that are written."""
-    table = DividedLog(Location(records.sparkSession, target), DAILY_SNAPSHOT, "snapshot_date")
-    table.replace(daily_snapshots(records, dates))
-    return table.latest()
+    """Store daily snapshots in a folder per date, replacing all dates or only the given ones."""
+    table = DividedTable(Location(records.sparkSession, target), DAILY_SNAPSHOT, "snapshot_date")
+    table.replace(daily_snapshots(records), dates)
+    return table.read()

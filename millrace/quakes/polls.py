@@ -12,6 +12,7 @@ from millrace.functions.zones import local_to_utc
 from millrace.operators.ordered import Slices, running_max
 from millrace.operators.records import accepted
 from millrace.quakes.feed import flatten, read_responses
+from millrace.sources.web import with_query
 
 # The lookback and the time zone of a poller that records none.
 DEFAULT_LOOKBACK_S = 5
@@ -36,6 +37,23 @@ def start_times(polls: DataFrame) -> DataFrame:
     return started.select("poll_id", seconds_text(F.col("start")).alias("start_time"))
 
 
+def with_urls(polls: DataFrame) -> DataFrame:
+    """Add the ``url`` by which each poll asks its feed's ``address`` for its lookback.
+
+    A feed includes both ends of a range. The range therefore ends a millisecond before the poll's
+    own second, where the next one begins. A poll in an unknown zone can name no range.
+    """
+    timed = with_utc(with_utc(polls, "_start", local_start()), "_now", F.col("host_time"))
+    last_second = seconds_text(F.col("_now") - timedelta(seconds=1))
+    url = with_query(
+        F.concat("address", F.lit("/query")),
+        format="geojson",
+        starttime=seconds_text(F.col("_start")),
+        endtime=F.concat(last_second, F.lit(".999")),
+    )
+    return timed.withColumn("url", url).drop("_start", "_now")
+
+
 def record_counts(polls: DataFrame) -> DataFrame:
     """Each poll's outcome and number of features: 0 for an empty response, null for a bad one."""
     return read_responses(polls).select(

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.geo import on_globe
 from millrace.functions.text import one_line, or_none
-from millrace.functions.times import epoch_millis
+from millrace.functions.times import MILLISECOND, epoch_millis, from_epoch_micros
 from millrace.operators.ordered import Slices, running_sum
-from millrace.quakes.feed import events
+from millrace.quakes.backfill import SLICE, EventService, whole_slices
+from millrace.quakes.feed import events, flatten, newest_revisions, read_responses
 from millrace.session import materialize
 
 REPORTED = ("time_ms", "place", "cdi", "tsunami")
@@ -21,7 +22,7 @@ CELL = ("lat_cell", "lon_cell")
 
 def alert_report(polls: DataFrame, level: str, start: date, run_date: date) -> DataFrame:
     """The events now at an alert level, from one midnight UTC to another, both included."""
-    first, last = (epoch_millis(datetime.combine(day, time())) for day in (start, run_date))
+    first, last = _midnight_ms(start), _midnight_ms(run_date)
     return (
         events(polls, *REPORTED, "alert")
         .where((F.col("alert") == level) & F.col("time_ms").between(first, last))
@@ -33,8 +34,42 @@ def alert_report(polls: DataFrame, level: str, start: date, run_date: date) -> D
 def write_alert_report(
     polls: DataFrame, target: str, level: str, start: date, run_date: date
 ) -> DataFrame:
-    """Write the alert report to a new folder, a line per event, and return its rows."""
-    report = materialize(alert_report(polls, level, start, run_date))
+    """Write the alert report of recorded polls as text, and return its rows."""
+    return write_lines(alert_report(polls, level, start, run_date), target)
+
+
+def fetch_alerts(
+    spark: SparkSession,
+    service: EventService,
+    level: str,
+    start: date,
+    run_date: date,
+    slice_length: timedelta = timedelta(hours=6),
+) -> DataFrame:
+    """The same report from a feed's own answers. It fails unless every slice came whole.
+
+    Each event comes once, with the level and the range of a request that returned it.
+    """
+    first, last, step = _midnight_ms(start), _midnight_ms(run_date), slice_length // MILLISECOND
+    end = F.least(F.col("id") + step - 1, F.lit(last))
+    slices = spark.range(first, last + 1, step).select("id", end).toDF(*SLICE)
+    answers = materialize(service.fetch(slices, alertlevel=level))
+    if missing := len(range(first, last + 1, step)) - whole_slices(answers).count():
+        raise RuntimeError(f"{missing} slices of the report could not be fetched")
+    responses = read_responses(answers, ["event_id", "updated_ms", *REPORTED])
+    features = flatten(responses.withColumnRenamed("offset", "poll_id"), keep=[*SLICE, "poll_id"])
+    asked_from, asked_to = (from_epoch_micros(F.col(name) * 1_000) for name in SLICE)
+    return (
+        newest_revisions(features, [*REPORTED, *SLICE])
+        .select("event_id", *REPORTED, F.lit(level), asked_from, asked_to)
+        .toDF("event_id", *REPORTED, "asked_level", "asked_from", "asked_to")
+        .withColumn("tsunami", F.col("tsunami").try_cast("int"))
+    )
+
+
+def write_lines(report: DataFrame, target: str) -> DataFrame:
+    """Write an alert report to a new folder, a line per event, and return its rows."""
+    report = materialize(report)
     fields = [or_none(F.col(name).cast("string")) for name in REPORTED]
     report.select(one_line(F.concat_ws(" ", *fields))).write.text(target)
     return report
@@ -72,3 +107,7 @@ def grid_summary(polls: DataFrame) -> DataFrame:
         F.sum("severe").alias("severe"),
         F.sum("tsunamis").alias("tsunamis"),
     )
+
+
+def _midnight_ms(day: date) -> int:
+    return epoch_millis(datetime.combine(day, time()))

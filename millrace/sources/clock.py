@@ -9,7 +9,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import EPOCH, MICROSECOND, from_epoch_micros
+from millrace.functions.numbers import floor_div
+from millrace.functions.times import EPOCH, MICROSECOND, from_epoch_micros, to_epoch_micros
 from millrace.session import cores
 
 MAX_TICKS_PER_BLOCK = 1_000
@@ -45,6 +46,10 @@ class Ticks:
             .select(*rows.columns, self._time(F.col("_tick")))
         )
 
+    def place(self, time: Column) -> Column:
+        """How many of these ticks come before the one at a time."""
+        return floor_div(to_epoch_micros(time), self.interval // MICROSECOND) - self.numbers.start
+
     def _time(self, number: Column) -> Column:
         return from_epoch_micros(number * (self.interval // MICROSECOND)).alias("tick_time")
 

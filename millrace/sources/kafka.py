@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import epoch_millis, from_epoch_micros
+from millrace.functions.times import epoch_millis, from_epoch_micros, interval_text
 from millrace.session import cores, settings_under
+from millrace.sources.topics import Declaration
 
 SETTING_PREFIX = "spark.millrace.broker."
 
@@ -24,6 +26,11 @@ LOGIN_MODULES = {
 
 # Spark's Kafka writer can't set a record's timestamp, so the producer's time travels as a header.
 TIME_HEADER = "msg_time"
+# A message that is sent again after a stop has the same id in this header.
+ID_HEADER = "message_id"
+
+# How long a running consumer remembers the ids that it has read.
+REPLAY_HORIZON = timedelta(days=1)
 
 
 @dataclass(frozen=True)
@@ -62,6 +69,19 @@ class Broker:
             }
         return options
 
+    def declare(self, spark: SparkSession, declared: Declaration, client: str = "") -> KafkaTopic:
+        """A topic, which is created if it is missing and else keeps its size and messages."""
+        admin_api, name = spark._jvm.org.apache.kafka.clients.admin, declared.name
+        settings = {key.removeprefix("kafka."): value for key, value in self.options().items()}
+        with closing(admin_api.AdminClient.create(settings)) as admin:
+            if name not in admin.listTopics().names().get():
+                maybe = spark._jvm.java.util.Optional
+                wanted = admin_api.NewTopic(name, maybe.of(declared.partitions), maybe.empty())
+                count = admin.createTopics([wanted]).numPartitions(name).get()
+            else:
+                count = len(admin.describeTopics([name]).allTopicNames().get()[name].partitions())
+        return KafkaTopic(spark, self, name, count, client)
+
     def subscription(self, topics: Sequence[str], since: datetime | None = None) -> dict[str, str]:
         """The options that read topics from their beginning, or from a UTC time."""
         options = {**self.options(), "subscribe": ",".join(topics), "includeHeaders": "true"}
@@ -90,18 +110,20 @@ class KafkaTopic:
     spark: SparkSession
     broker: Broker
     name: str
+    partitions: int
+    client: str = ""
 
     def append(
         self, messages: DataFrame, order: Sequence[str], sequence: int, producer: str = "main"
     ) -> None:
         """Send messages, each key's in order and therefore from one task.
 
-        The broker takes a replayed append again. Its messages carry the same ``append`` header,
-        by which consumers can recognise them.
+        The broker takes a replayed append again, but its messages have the same ids as before.
         """
         sender = F.when(F.col("msg_key").isNull(), F.xxhash64(*order))
         ordered = messages.repartition(F.col("msg_key"), sender).sortWithinPartitions(*order)
-        writer = to_kafka(ordered, f"{producer}-{sequence}").write.format("kafka")
+        ids = message_ids(f"{self.client}{producer}/{sequence}", order)
+        writer = to_kafka(ordered, ids).write.format("kafka")
         writer.options(**self.broker.options(), topic=self.name).save()
 
     def read(self) -> DataFrame:
@@ -110,8 +132,28 @@ class KafkaTopic:
         return from_kafka(reader.load())
 
     def stream(self, in_order: bool = False) -> DataFrame:
-        """The messages as a stream, whose batches always follow each partition's offsets."""
-        return self.broker.stream(self.spark, [self.name])
+        """Each message once, as a stream whose batches always follow each partition's offsets."""
+        return drop_replays(self.broker.stream(self.spark, [self.name]))
+
+
+def message_ids(append: str, order: Sequence[str]) -> Column:
+    """An id for each message of a named append, from the columns that tell its messages apart."""
+    return F.to_json(F.array(F.lit(append), *(F.col(name).cast("string") for name in order)))
+
+
+def drop_replays(messages: DataFrame, horizon: timedelta = REPLAY_HORIZON) -> DataFrame:
+    """A stream without the messages whose id it has had before. Messages without one all pass.
+
+    Ids are forgotten by the consumer's own clock, so no message is ever too late to be read.
+    """
+    position = F.concat_ws("/", "partition_no", "msg_offset")
+    marks = {"_id": F.coalesce(F.col("headers")[ID_HEADER], position), "_read_at": F.now()}
+    return (
+        messages.withColumns(marks)
+        .withWatermark("_read_at", interval_text(horizon))
+        .dropDuplicatesWithinWatermark(["topic", "_id"])
+        .drop(*marks)
+    )
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
@@ -134,11 +176,10 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka(messages: DataFrame, append_id: str) -> DataFrame:
+def to_kafka(messages: DataFrame, ids: Column) -> DataFrame:
     """Rename our columns to those that the connector writes."""
-    added = F.create_map(
-        F.lit(TIME_HEADER), F.col("msg_time").cast("string"), F.lit("append"), F.lit(append_id)
-    )
+    time = F.col("msg_time").cast("string")
+    added = F.create_map(F.lit(TIME_HEADER), time, F.lit(ID_HEADER), ids)
     headers = F.map_concat("headers", added).cast("map<string,binary>")
     return messages.select(
         F.col("msg_key").alias("key"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -20,6 +20,8 @@ SETTING_PREFIX = "spark.millrace.database."
 EMBEDDED_CLASS = "org.apache.derby.jdbc.EmbeddedDriver"
 
 MIN_ROWS_PER_READ = 20_000
+BUCKETS_PER_READ = 8
+RANGES_PER_QUERY = 64
 
 # TINYINT, SMALLINT, INTEGER and BIGINT in java.sql.Types.
 INTEGER_TYPE_CODES = (-6, 5, 4, -5)
@@ -35,6 +37,14 @@ class SqlColumn(NamedTuple):
     is_integer: bool
 
 
+class KeyRange(NamedTuple):
+    """The least and greatest key of some rows, and how many they are."""
+
+    low: float
+    high: float
+    rows: int
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC address, its properties such as user and password, and how hard to load it."""
@@ -106,7 +116,8 @@ class Database:
     def read(self, table: str, split_by: str | None = None, where: str = "1 = 1") -> DataFrame:
         """Read a table in parallel ranges of a numeric column, by default its first integer one.
 
-        A table without such a column comes over one connection. All three arguments are SQL.
+        At most ``connections`` ranges are read at a time. A table without such a column comes over
+        one connection. All three arguments are SQL.
         """
         if split_by is None:
             integers = [column.name for column in self.columns(table) if column.is_integer]
@@ -114,30 +125,34 @@ class Database:
         ranges = [] if split_by is None else self._ranges(table, split_by, where)
         predicates = [f"({where}) AND ({condition})" for condition in ranges] or [where]
         properties = {"fetchsize": "10000", **self.properties}
-        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
+        rows = self.spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
+        return rows.coalesce(self.connections)
 
     def _ranges(self, table: str, key: str, where: str) -> list[str]:
-        """Conditions that divide the rows, none with much over ``rows_per_read`` of them.
+        """Conditions that divide the rows, none with over ``rows_per_read`` unless of one key.
 
-        Equal strides would put nearly all rows into one range when keys are clustered. Instead a
-        range that is too full is shrunk to its keys and halved. The outer ranges are open, so
-        the conditions cover every row even while the table changes.
+        Equal strides would put nearly all rows into one range when keys are clustered. Instead one
+        query counts narrow buckets in all ranges that are too full, until none is; neighbours are
+        then joined up to the limit. The outer ranges are open, so the conditions cover every row
+        even while the table changes.
         """
-        measure = f"SELECT COUNT(*), MIN({key}), MAX({key}) FROM {table} WHERE ({where})"
-        cuts, pending, limit = [], [""], None
-        while pending:
-            [(count, low, high)] = self.query(measure + pending.pop())
-            if limit is None:
-                limit = min(self.rows_per_read, max(MIN_ROWS_PER_READ, count // self.connections))
-            if count > limit and low != high:
-                middle = (low + high) // 2 if isinstance(low, int) else low / 2 + high / 2
-                middle = middle if middle < high else low
-                cuts.append(middle)
-                pending.append(f" AND {key} >= {low} AND {key} <= {middle}")
-                pending.append(f" AND {key} > {middle} AND {key} <= {high}")
+        rows = f"{table} WHERE ({where})"
+        [whole] = self.query(f"SELECT MIN({key}), MAX({key}), COUNT({key}) FROM {rows}")
+        buckets = [KeyRange(*whole)]
+        share = max(MIN_ROWS_PER_READ, buckets[0].rows // self.connections)
+        limit = min(self.rows_per_read, share)
+        while crowded := [b for b in buckets if b.rows > limit and b.low < b.high]:
+            crowded = crowded[:RANGES_PER_QUERY]
+            finer = self.query(_histogram(rows, key, crowded, limit))
+            buckets = sorted({*buckets} - {*crowded} | {KeyRange(*bucket) for bucket in finer})
+        cuts, held = [], buckets[0].rows
+        for before, bucket in pairwise(buckets):
+            if held + bucket.rows > limit:
+                cuts.append(before.high)
+                held = 0
+            held += bucket.rows
         if not cuts:
             return []
-        cuts.sort()
         inner = [f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(cuts)]
         return [f"{key} <= {cuts[0]} OR {key} IS NULL", *inner, f"{key} > {cuts[-1]}"]
 
@@ -160,6 +175,25 @@ class Database:
             yield connection
 
 
+def _histogram(rows: str, key: str, ranges: Sequence[KeyRange], limit: int) -> str:
+    """SQL for the filled buckets of equal width within some ranges.
+
+    Keys are measured from the middle of their range, where no difference can overflow.
+    """
+    numbers, buckets = [], []
+    for number, (low, high, count) in enumerate(ranges):
+        middle = (low + high + 1) // 2 if isinstance(low, int) else low / 2 + high / 2
+        width = float(high - low) / (BUCKETS_PER_READ * count / limit)
+        inside = f"WHEN {key} >= {low} AND {key} <= {high} THEN"
+        numbers.append(f"{inside} {number}")
+        buckets.append(f"{inside} FLOOR(({key} - ({middle})) / {width:E})")
+    return (
+        f"SELECT MIN(k), MAX(k), COUNT(*) FROM (SELECT {key} AS k, "
+        f"CASE {' '.join(numbers)} ELSE -1 END AS r, CASE {' '.join(buckets)} ELSE 0 END AS b "
+        f"FROM {rows}) bucketed WHERE r >= 0 GROUP BY r, b"
+    )
+
+
 def export_table(
     database: Database, table: str, target: str, split_by: str | None = None
 ) -> DataFrame:

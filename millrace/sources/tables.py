@@ -61,7 +61,8 @@ class Table:
 
         A backlog comes in batches that suit the cluster's size, or of ``max_files`` files. Spark
         orders files by their age, which says nothing about rows that were written side by side.
-        A job that needs its rows ``in_order`` therefore gets all that has arrived in one batch.
+        A job that needs its rows ``in_order`` therefore gets all that has arrived, and divides it
+        itself with ``Job.ordered``.
         """
         location = Location(spark, path)
         reader = spark.readStream.schema(self.schema)
@@ -77,13 +78,17 @@ class Table:
             reader = reader.option("recursiveFileLookup", True)
         return self._spread(reader.parquet(path).select(*self.columns), location)
 
+    def path_in(self, data_dir: str) -> str:
+        """Where a data folder has the table."""
+        return f"{data_dir}/{self.name}.parquet"
+
     def read_in(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table under its own name in a data folder."""
-        return self.read(spark, f"{data_dir}/{self.name}.parquet")
+        return self.read(spark, self.path_in(data_dir))
 
     def stream_in(self, spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
         """The table under its own name in a data folder, as a stream."""
-        return self.stream(spark, f"{data_dir}/{self.name}.parquet", in_order=in_order)
+        return self.stream(spark, self.path_in(data_dir), in_order=in_order)
 
     def _spread(self, rows: DataFrame, location: Location) -> DataFrame:
         if self.spread_by is None or not location.exists():

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.literals import constant
@@ -18,9 +20,24 @@ from millrace.streaming.outputs import BatchLog
 CONTENT = ("msg_time", "msg_key", "msg_value", "headers")
 
 
+@dataclass(frozen=True)
+class Declaration:
+    """The name of a topic, and the number of partitions that it gets if it has to be created."""
+
+    name: str
+    partitions: int
+
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", self.name) or self.partitions < 1:
+            raise ValueError(f"{self} needs a plain name and at least one partition")
+
+
 class Topic(Protocol):
     """A partitioned log of messages, on files or on a broker."""
 
+    name: str
+    partitions: int
+
     def append(
         self, messages: DataFrame, order: Sequence[str], sequence: int, producer: str = "main"
     ) -> None:
@@ -33,6 +50,16 @@ class Topic(Protocol):
         """The messages as a stream; ``in_order`` makes batches follow each partition's offsets."""
 
 
+class TopicHost(Protocol):
+    """A place for topics that several jobs share."""
+
+    def declare(self, spark: SparkSession, declared: Declaration, client: str = "") -> Topic:
+        """A topic, which is created if it is missing and else stays as it is.
+
+        ``client`` keeps one job's numbered appends apart from those of another.
+        """
+
+
 def as_messages(
     rows: DataFrame, *, time: Column, key: Column | None, value: Column, headers: Sequence[str] = ()
 ) -> DataFrame:
@@ -75,10 +102,10 @@ class FileTopic:
     Producers take turns: one that loses a race for the next batch fails and can simply retry.
     """
 
-    def __init__(self, folder: Location, partitions: int) -> None:
+    def __init__(self, folder: Location, partitions: int, client: str = "") -> None:
         if partitions < 1:
             raise ValueError("a topic needs at least one partition")
-        self.partitions = partitions
+        self.name, self.partitions, self._client = folder.name, partitions, client
         self._log = BatchLog(folder, f"{MESSAGE}, headers map<string,string>")
         self._next = 0
 
@@ -90,7 +117,7 @@ class FileTopic:
         A producer numbers its appends with a rising ``sequence``; one that the topic has already
         taken adds nothing. Messages without a key are spread evenly.
         """
-        note = self._last_note()
+        note, producer = self._last_note(), self._client + producer
         if len(note["ends"]) != self.partitions:
             raise ValueError(f"{self._log.folder.path} has {len(note['ends'])} partitions")
         if producer in note["producers"] and sequence <= note["producers"][producer]:
@@ -126,3 +153,17 @@ class FileTopic:
         is_current = self._next > 0 and not self._log.batch(self._next).exists()
         note = self._log.last_note(before=self._next if is_current else None)
         return note or {"next": 0, "ends": [0] * self.partitions, "producers": {}}
+
+
+@dataclass(frozen=True)
+class TopicFolder:
+    """A folder of file topics, which jobs can share as they would a broker."""
+
+    path: str
+
+    def declare(self, spark: SparkSession, declared: Declaration, client: str = "") -> FileTopic:
+        """A topic, which is created if it is missing and else keeps its size and messages."""
+        folder = Location(spark, self.path) / declared.name
+        settings = folder / "_topic.json"
+        settings.claim({"partitions": declared.partitions})
+        return FileTopic(folder, settings.read_json()["partitions"], client)

@@ -24,6 +24,9 @@ from millrace.sources.files import Location
 MAX_HELD_CHARACTERS = 16_000_000
 FIRST_RETRY_SECONDS = 0.1
 
+# Unauthorized, forbidden, not found, method not allowed, timed out, and too many requests.
+ENDPOINT_FAULTS = (401, 403, 404, 405, 408, 429)
+
 
 class Request(NamedTuple):
     """A GET, or a POST if it has a body. A repeated request carries the same ``key``."""
@@ -31,6 +34,7 @@ class Request(NamedTuple):
     url: str
     body: str | None
     key: str | None
+    enclosure: dict | None = None
 
 
 class Response(NamedTuple):
@@ -51,6 +55,10 @@ class Transport(ABC):
     def send(self, request: Request) -> Response:
         """Return the endpoint's answer, whatever its status. Raise if there is none."""
 
+    def enclose(self, rows: DataFrame) -> DataFrame:
+        """Add to each row the ``enclosure`` that its request should bring along, if any."""
+        return rows.withColumn("enclosure", F.lit(None).cast("string"))
+
     def flush(self) -> None:
         """Make the effects of all requests so far durable, before their outcomes are reported."""
         return None
@@ -88,10 +96,10 @@ class RecordingTransport(Transport):
     def __init__(self, folder: Location) -> None:
         folder.make_folder()
         self.path, self.uri = folder.path, folder.uri
-        self._unwritten: list[Request] = []
+        self._unwritten: list[tuple] = []
 
     def send(self, request: Request) -> Response:
-        self._unwritten.append(request)
+        self._unwritten.append((request.url, request.body, request.key))
         return Response(200)
 
     def flush(self) -> None:
@@ -100,7 +108,7 @@ class RecordingTransport(Transport):
         columns = [pa.array(values, pa.string()) for values in zip(*self._unwritten)]
         system, folder = fs.FileSystem.from_uri(self.uri)
         name = f"{uuid.uuid4().hex}.parquet"
-        table = pa.table(columns, names=Request._fields)
+        table = pa.table(columns, names=["url", "body", "key"])
         parquet.write_table(table, f"{folder}/_{name}", filesystem=system)
         system.move(f"{folder}/_{name}", f"{folder}/{name}")
         self._unwritten = []
@@ -111,6 +119,28 @@ class RecordingTransport(Transport):
         return recorded.distinct()
 
 
+class ReplayTransport(Transport):
+    """Runs a poller again without any network: each poll gets the answer that it got before.
+
+    Spark joins the recorded answers to the requests by ``poll_id``, so tasks look nothing up.
+    """
+
+    def __init__(self, recorded_polls: str) -> None:
+        self.path = recorded_polls
+
+    def enclose(self, rows: DataFrame) -> DataFrame:
+        reader = rows.sparkSession.read.schema("poll_id bigint, http_status int, body string")
+        first, last = rows.agg(F.min("poll_id"), F.max("poll_id")).first()
+        recorded = reader.parquet(self.path).where(F.col("poll_id").between(first, last))
+        answers = recorded.select("poll_id", F.struct("http_status", "body").alias("enclosure"))
+        return rows.join(answers, "poll_id", "left")
+
+    def send(self, request: Request) -> Response:
+        if request.enclosure is None or request.enclosure["http_status"] is None:
+            raise TimeoutError("no answer was recorded")
+        return Response(request.enclosure["http_status"], request.enclosure["body"])
+
+
 def with_query(endpoint: Column | str, **parameters: Column | str | int) -> Column:
     """An address with URL-encoded query parameters."""
     pairs = [
@@ -163,12 +193,11 @@ def send_all(
                 )
                 unanswered = unanswered.slice(len(outcomes))
 
-    request = F.struct(
-        "url", F.lit(body).cast("string").alias("body"), F.lit(key).cast("string").alias("key")
-    )
+    request = F.struct("url", F.lit(body).cast("string"), F.lit(key).cast("string"), "enclosure")
+    requests = transport.enclose(rows).select(*rows.columns, request.alias("_request"))
     schema = StructType(list(rows.schema)).add("http_status", "integer")
     schema = schema.add("body", "string").add("error", "string")
-    return rows.withColumn("_request", request).mapInArrow(exchange, schema)
+    return requests.mapInArrow(exchange, schema)
 
 
 def _in_chunks(
@@ -198,7 +227,12 @@ def _in_chunks(
             held = 0
 
 
-def is_transient_failure() -> Column:
-    """Whether an outcome of ``send_all`` is one that a later attempt may mend."""
+def is_endpoint_failure() -> Column:
+    """Whether an outcome of ``send_all`` shows a fault that any other request would meet too."""
     status = F.col("http_status")
-    return status.isNull() | (status == 429) | (status >= 500)
+    return status.isNull() | status.isin(*ENDPOINT_FAULTS) | (status >= 500)
+
+
+def is_accepted() -> Column:
+    """Whether an outcome of ``send_all`` is a success."""
+    return F.col("http_status").between(200, 299)

@@ -19,8 +19,8 @@ from millrace.functions.times import interval_text
 from millrace.operators.records import OK, rejected
 from millrace.session import cached, compute, cores, is_local, scratch_folder
 from millrace.sources.files import Location
-from millrace.sources.kafka import Broker, KafkaTopic
-from millrace.sources.topics import FileTopic, Topic
+from millrace.sources.topics import Declaration, FileTopic, Topic, TopicHost
+from millrace.streaming.backlog import Backlog
 from millrace.streaming.outputs import BatchLog, Memory
 from millrace.streaming.upserts import History, KeyedTable, Transform
 
@@ -66,6 +66,10 @@ class Step:
     mode: str = "append"
     every: timedelta | None = None
 
+    def run_once(self, batch_id: int) -> None:
+        """Write the step's rows, which must be a table and no stream, as one batch."""
+        self.write(self.rows, batch_id)
+
 
 @dataclass(frozen=True)
 class Job:
@@ -74,16 +78,18 @@ class Job:
     Results go under ``target`` and progress under ``state``. By default a job works off the input
     that is there and returns. With ``follow`` it first keeps up with its source, taking a batch
     ``every`` so often, until ``stop`` is set or a query fails. Its topics are folders under the
-    target, unless a ``broker`` is given.
+    target, unless a ``broker`` is given. ``topics`` declares other names and numbers of partitions
+    for them, by their usual names.
     """
 
     spark: SparkSession
     target: str
     state: str
     follow: bool = False
-    broker: Broker | None = None
+    broker: TopicHost | None = None
     every: timedelta = timedelta(seconds=1)
     stop: Event = field(default_factory=Event)
+    topics: Mapping[str, Declaration] = field(default_factory=dict)
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Job:
@@ -127,10 +133,11 @@ class Job:
         return KeyedTable(self.output(name), schema, keys, combine)
 
     def topic(self, name: str, partitions: int) -> Topic:
-        """A topic that the job publishes to."""
+        """A topic that the job publishes to, as declared or else with this name and size."""
+        declared = self.topics.get(name, Declaration(name, partitions))
         if self.broker is not None:
-            return KafkaTopic(self.spark, self.broker, name)
-        return FileTopic(self.output(name), partitions)
+            return self.broker.declare(self.spark, declared, client=self.identity())
+        return FileTopic(self.output(declared.name), declared.partitions)
 
     def memory(self, name: str, schema: str | StructType) -> Memory:
         """State that each batch hands whole to the next."""
@@ -169,6 +176,11 @@ class Job:
 
         return Step(name, rows, screen)
 
+    def ordered(self, name: str, rows: DataFrame, column: str, write: BatchWriter) -> Step:
+        """A step that hands ``write`` a large batch in bounded pieces, ascending by a column."""
+        pieces = Location(self.spark, f"{self.state}/pieces/{name}")
+        return Step(name, rows, Backlog(pieces, column, write))
+
     def run(self, *stages: Sequence[Step]) -> None:
         """Run stages of steps, each stage reading what those before it write.
 

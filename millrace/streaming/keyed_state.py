@@ -51,5 +51,5 @@ def fold_stream(
         folded = fold_by_key(batch, fold, keys=keys, order=order, value=value, start=start)
         states.upsert(folded, batch_id)
 
-    job.run([Step("states", rows, advance)])
+    job.run([job.ordered("states", rows, order[0], advance)])
     return states

@@ -8,8 +8,9 @@ own checkpoints, the file system must rename atomically. Nothing is ever overwri
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Collection, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,14 +47,20 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int, note: dict | None = None) -> None:
         """Commit the log's columns of the rows, and a small note, unless the batch is there."""
-        target = self.batch(batch_id)
-        if target.exists():
-            return
+        if not self.batch(batch_id).exists():
+            self.commit(self.draft(rows), batch_id, note)
+
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write rows where no reader sees them yet, to be committed or discarded."""
         draft = Draft(self.folder)
         rows.select(*self.schema.names).write.format(self.form).save(draft.folder.path)
+        return draft
+
+    def commit(self, draft: Draft, batch_id: int, note: dict | None = None) -> None:
+        """Make a draft the batch of a number that is still free."""
         if note is not None:
             (draft.folder / NOTE).write_json(note)
-        draft.commit(target)
+        draft.commit(self.batch(batch_id))
         self._committed(batch_id, draft)
 
     def last_note(self, before: int | None = None) -> dict:
@@ -131,8 +138,8 @@ class Memory:
         return self._log.read_batches([] if last is None else [last]).drop(BATCH)
 
 
-class DividedLog:
-    """A batch log with a folder for each value of one column, such as a topic or a date."""
+class DividedTable:
+    """A Parquet table with a folder for each value of one column, such as a topic or a date."""
 
     def __init__(self, folder: Location, schema: str | StructType, column: str) -> None:
         self.folder = folder
@@ -141,40 +148,46 @@ class DividedLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Commit a batch folder by folder. A replay completes the folders that are missing."""
-        draft = Draft(self.folder)
-        rows.select(*self.schema.names).write.partitionBy(self.column).parquet(draft.folder.path)
+        draft = self._draft(rows)
         for division in self._divisions(draft.folder):
             target = self.folder / f"{division}/{BATCH}={batch_id}"
             if not target.exists():
                 (draft.folder / division).rename(target)
         draft.discard()
 
-    def replace(self, rows: DataFrame) -> None:
-        """Append a batch that supersedes, for ``latest``, the folders in which it has rows."""
-        self.append(rows, max(self._newest().values(), default=-1) + 1)
+    def replace(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
+        """Make the rows the whole content of some dates' folders, or of the whole table.
+
+        A date without rows ends up without a folder. What is replaced is kept under ``_replaced``,
+        which Spark's readers skip, so a rerun can be undone. After a stop, simply run it again.
+        """
+        if dates is not None:
+            rows = rows.where(F.col(self.column).isin(list(dates)))
+        draft, replaced = self._draft(rows), self.folder / f"_replaced/{uuid.uuid4().hex}"
+        written = self._divisions(draft.folder)
+        chosen = {*written, *self._divisions(self.folder)}
+        for division in chosen if dates is None else {f"{self.column}={day}" for day in dates}:
+            if (self.folder / division).exists():
+                (self.folder / division).rename(replaced / division)
+            if division in written:
+                (draft.folder / division).rename(self.folder / f"{division}/{BATCH}=0")
+        draft.discard()
 
     def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._load(self._divisions(self.folder))
+        """The rows of all folders."""
+        if not self._divisions(self.folder):
+            return _no_rows(self.folder.spark, self.schema)
+        stored = self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
+        return stored.select(*self.schema.names)
 
-    def latest(self) -> DataFrame:
-        """The rows of the newest batch of each folder."""
-        return self._load([f"{name}/{BATCH}={last}" for name, last in self._newest().items()])
+    def _draft(self, rows: DataFrame) -> Draft:
+        draft = Draft(self.folder)
+        rows.select(*self.schema.names).write.partitionBy(self.column).parquet(draft.folder.path)
+        return draft
 
     def _divisions(self, folder: Location) -> list[str]:
         return [name for name in folder.children() if name.startswith(f"{self.column}=")]
 
-    def _newest(self) -> dict[str, int]:
-        found = {name: _batch_ids(self.folder / name) for name in self._divisions(self.folder)}
-        return {name: ids[-1] for name, ids in found.items() if ids}
-
-    def _load(self, names: list[str]) -> DataFrame:
-        if not names:
-            return _no_rows(self.folder.spark, self.schema)
-        reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        paths = [f"{self.folder.path}/{name}" for name in names]
-        return reader.parquet(*paths).select(*self.schema.names)
-
 
 def _batch_ids(folder: Location) -> list[int]:
     prefix = f"{BATCH}="

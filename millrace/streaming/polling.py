@@ -1,52 +1,66 @@
-"""Polling web endpoints on a clock, and recording every request with its response."""
+"""Polling web endpoints, and recording every request with its response."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import EPOCH, millis, moment
 from millrace.operators.ordered import Slices, running_count
 from millrace.session import materialize_counted
 from millrace.sources.clock import Clock, Ticks
 from millrace.sources.tables import Table
 from millrace.sources.web import Transport, send_all
-from millrace.streaming.job import Job
+from millrace.streaming.job import Job, Step
 from millrace.streaming.outputs import BatchLog
 from millrace.streaming.timers import on_ticks
 
-# A poll's id is its time in milliseconds followed by six digits for its poller's place.
-MAX_POLLERS = 1_000_000
 
+@dataclass(frozen=True)
+class Poller:
+    """Sends one request per poll, and logs the outcomes in a table's columns.
 
-def record_polls(
-    pollers: DataFrame,
-    job: Job,
-    table: Table,
-    ask: Callable[[DataFrame], DataFrame],
-    *,
-    transport: Transport,
-    clock: Clock,
-    interval: timedelta,
-) -> BatchLog:
-    """Have every poller send one request per tick, and log the outcomes in a table's columns.
-
-    ``ask`` gets the pollers with a ``tick_time`` and adds the ``url`` and any columns of its own.
-    Failed polls are recorded too, so that audits can find what they left uncovered.
+    ``ask`` gets the polls that are due and adds each one's ``url``. Failed polls are recorded too,
+    with their ``error``, so that audits can find what they left uncovered.
     """
-    pollers, count = materialize_counted(pollers)
-    if count >= MAX_POLLERS:
-        raise ValueError(f"one job runs fewer than {MAX_POLLERS} pollers")
-    numbered = Slices.fit(pollers, [], ["poller_id"], count).running(pollers, place=running_count())
-    log = job.log(table.name, f"{table.schema}, error string")
-    poll_id = millis(F.col("tick_time") - moment(EPOCH)) * MAX_POLLERS + F.col("place")
-
-    def poll(ticks: Ticks, batch_id: int) -> None:
-        requests = ask(ticks.repeat(numbered)).withColumn("poll_id", poll_id)
-        log.append(send_all(requests, transport), batch_id)
-
-    job.run([on_ticks(job, table.name, clock, interval, poll)])
-    return log
+
+    job: Job
+    table: Table
+    ask: Callable[[DataFrame], DataFrame]
+    transport: Transport
+
+    @property
+    def log(self) -> BatchLog:
+        """The record of all polls."""
+        return self.job.log(self.table.name, f"{self.table.schema}, url string, error string")
+
+    def on_clock(
+        self, pollers: DataFrame, time: str, clock: Clock, interval: timedelta
+    ) -> BatchLog:
+        """Poll once per poller and tick, with the tick in a ``time`` column.
+
+        Polls are numbered by tick and then by ``poller_id``, going on from the last run's numbers.
+        """
+        pollers, count = materialize_counted(pollers)
+        slices = Slices.fit(pollers, [], ["poller_id"], count)
+        numbered = slices.running(pollers, place=running_count())
+
+        def poll(ticks: Ticks, batch_id: int) -> None:
+            earlier = self.log.last_note(before=batch_id).get("polls", 0)
+            poll_id = earlier + ticks.place(F.col("tick_time")) * count + F.col("place")
+            due = ticks.repeat(numbered).withColumns({"poll_id": poll_id, time: F.col("tick_time")})
+            self._record(due, batch_id, {"polls": earlier + len(ticks.numbers) * count})
+
+        self.job.run([on_ticks(self.job, self.table.name, clock, interval, poll)])
+        return self.log
+
+    def on_schedule(self, due: DataFrame) -> BatchLog:
+        """Poll once for each row of a stream, which brings its own ``poll_id`` and time."""
+        self.job.run([Step(self.table.name, due, self._record)])
+        return self.log
+
+    def _record(self, due: DataFrame, batch_id: int, note: dict | None = None) -> None:
+        self.log.append(send_all(self.ask(due), self.transport), batch_id, note)

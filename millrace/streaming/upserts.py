@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.operators.joins import broadcast_if_small
+from millrace.session import materialize_counted
 from millrace.sources.files import Location
 from millrace.streaming.outputs import BATCH, RollingLog
 
@@ -44,14 +46,14 @@ class _Parts:
     def _live(self, before: int | None = None) -> list[int]:
         return self._log.last_note(before).get("parts", [])
 
-    def _add(self, rows: DataFrame, batch_id: int, merge: Transform) -> None:
+    def _add(self, rows: DataFrame, batch_id: int, merge: Transform, **noted: object) -> None:
         live = self._live(before=batch_id)
         absorbed = self._ripe(live)
         if absorbed:
             own = rows.select(*self.columns, F.lit(batch_id).alias(BATCH))
             rows = merge(own.unionByName(self._log.read_batches(absorbed)))
         kept = [part for part in live if part not in absorbed]
-        self._log.append(rows, batch_id, note={"parts": [*kept, batch_id]})
+        self._log.append(rows, batch_id, note={"parts": [*kept, batch_id], **noted})
         self._log.keep_only({*live, batch_id})
 
     def _ripe(self, live: list[int]) -> list[int]:
@@ -116,8 +118,26 @@ class History(_Parts):
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Remember a batch's rows. A replayed batch changes nothing."""
+        greatest = F.greatest(F.max(self._column), self._high_water(before=batch_id))
+        [mark] = rows.agg(greatest.cast("string")).first()
         clustered = rows.sortWithinPartitions(self._column)
-        self._add(clustered, batch_id, lambda merged: merged.orderBy(self._column))
+        self._add(clustered, batch_id, lambda merged: merged.orderBy(self._column), high_water=mark)
+
+    def unseen(self, rows: DataFrame, before: int) -> DataFrame:
+        """The rows that no earlier batch had, going by the history's columns. Reads them twice.
+
+        Rows beyond all earlier ones pass at once. Only the few others are looked for, within their
+        own range, and unless they measure large the history is filtered where it lies.
+        """
+        if not self._live(before):
+            return rows
+        older = rows.where(F.col(self._column) <= self._high_water(before))
+        older, count = materialize_counted(older.select(*self.columns).distinct())
+        if not count:
+            return rows
+        sought = broadcast_if_small(older, count)
+        repeats = self.near(older, before).join(sought, self.columns, "left_semi")
+        return rows.join(broadcast_if_small(repeats, count), self.columns, "left_anti")
 
     def near(self, rows: DataFrame, before: int, margin: timedelta | None = None) -> DataFrame:
         """The rows of earlier batches that lie within the range that the given rows span.
@@ -131,6 +151,13 @@ class History(_Parts):
             return earlier
         return earlier.where(F.col(self._column).between(*span_of(rows, self._column, margin)))
 
+    def _high_water(self, before: int) -> Column:
+        """The greatest value of all earlier batches as a literal, null before the first."""
+        note = self._log.last_note(before)
+        if "parts" in note and "high_water" not in note:
+            return span_of(self._log.read_batches(note["parts"]), self._column)[1]
+        return F.lit(note.get("high_water")).cast(self._log.schema[self._column].dataType)
+
 
 def span_of(rows: DataFrame, column: str, margin: timedelta | None = None) -> tuple[Column, Column]:
     """The least and greatest value of a column as literals, null if there are no rows."""

@@ -5,8 +5,9 @@ Names and labels are the ones that existing dashboards query, misspellings inclu
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
@@ -14,8 +15,9 @@ class Metric:
     """One metric.
 
     ``kinds`` gives the weight of each kind of callback. ``labels`` maps at most two label names to
-    the columns that hold their values. ``measure`` is what a callback contributes: ``calls`` (1),
-    ``n`` (1 if null), ``msg_offset`` (of which the last one stands) or ``duration_ms``.
+    the columns that hold their values. ``measure`` is what a callback contributes: ``calls`` (1)
+    or a numeric column, of which only ``n`` counts if it is null, as 1. Contributions add up,
+    unless a gauge ``keeps_last``. A histogram without ``bounds`` takes those of its monitor.
     """
 
     name: str
@@ -23,6 +25,53 @@ class Metric:
     kinds: Mapping[str, int]
     labels: Mapping[str, str] = field(default_factory=dict)
     measure: str = "calls"
+    keeps_last: bool = False
+    bounds: Sequence[float] | None = None
+
+    def __post_init__(self) -> None:
+        names = [self.name, self.measure, *self.kinds, *self.labels, *self.labels.values()]
+        if not all(re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name) for name in names):
+            raise ValueError(f"names in {self.name!r} take only letters, digits and underscores")
+        if not self.kinds or len(self.labels) > 2 or "le" in self.labels:
+            raise ValueError(f"{self.name} needs a kind, and at most two labels other than le")
+        if self.keeps_last and self.measure == "calls":
+            raise ValueError(f"{self.name} needs a column whose last value it keeps")
+
+
+@dataclass(frozen=True)
+class Catalog:
+    """Metrics by their family."""
+
+    counters: Sequence[Metric] = ()
+    gauges: Sequence[Metric] = ()
+    histograms: Sequence[Metric] = ()
+
+    def __post_init__(self) -> None:
+        for names in ([metric.name for metric in self], [*map(self.exposed_name, self)]):
+            if len(set(names)) < len(names):
+                raise ValueError("every metric needs a name of its own")
+        if any(metric.measure == "calls" for metric in self.histograms):
+            raise ValueError("a histogram needs a column to observe")
+
+    @classmethod
+    def from_json(cls, declared: Mapping[str, Sequence[dict]]) -> Catalog:
+        """A catalog from lists of each metric's fields, by family."""
+        return cls(**{name: [Metric(**own) for own in listed] for name, listed in declared.items()})
+
+    def __iter__(self) -> Iterator[Metric]:
+        return iter((*self.counters, *self.gauges, *self.histograms))
+
+    def __add__(self, other: Catalog) -> Catalog:
+        return Catalog(**{name: (*own, *vars(other)[name]) for name, own in vars(self).items()})
+
+    def bounded(self, bounds: Sequence[float]) -> Catalog:
+        """The same metrics, with these bounds for the histograms that have none."""
+        histograms = [replace(metric, bounds=metric.bounds or bounds) for metric in self.histograms]
+        return replace(self, histograms=histograms)
+
+    def exposed_name(self, metric: Metric) -> str:
+        """A metric's name on a page."""
+        return f"{metric.name}_total" if metric in self.counters else metric.name
 
 
 PARTITION_LABELS = {"topic": "topic", "partition": "partition_no"}
@@ -84,6 +133,7 @@ END_OFFSETS = Metric(
     {"tp_end_offset": 1},
     PARTITION_LABELS,
     measure="msg_offset",
+    keeps_last=True,
 )
 IN_FLIGHT = (
     Metric(
@@ -113,6 +163,7 @@ GAUGES = (
         {"message_in": 1},
         PARTITION_LABELS,
         measure="msg_offset",
+        keeps_last=True,
     ),
     Metric(
         "topic_partition_offset_commited",
@@ -120,6 +171,7 @@ GAUGES = (
         {"tp_commit": 1},
         PARTITION_LABELS,
         measure="msg_offset",
+        keeps_last=True,
     ),
     END_OFFSETS,
 )
@@ -140,5 +192,7 @@ HISTOGRAMS = (
     _latency("consumer_commit_latency", "spent on a commit", "commit_completed"),
 )
 
+BUILT_IN = Catalog(COUNTERS, GAUGES, HISTOGRAMS)
+
 # The default bucket bounds of the Prometheus client libraries. +Inf is always added.
 DEFAULT_BOUNDS = (0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0)

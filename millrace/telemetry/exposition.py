@@ -12,12 +12,11 @@ from millrace.functions.text import backslash_escape
 from millrace.operators.ordered import Slices, running_count
 from millrace.session import materialize
 from millrace.telemetry.catalog import (
-    COUNTERS,
+    BUILT_IN,
     DEFAULT_BOUNDS,
     END_OFFSETS,
-    GAUGES,
-    HISTOGRAMS,
     NAMED_COUNTS,
+    Catalog,
     Metric,
 )
 from millrace.telemetry.metrics import (
@@ -31,11 +30,9 @@ from millrace.telemetry.metrics import (
     series_values,
 )
 
-SERIES_METRICS = (*COUNTERS, *GAUGES)
-
-# The order of a metric's lines.
+# The order of a metric's lines. Only those of histograms have labels, which keep a series together.
 HELP, TYPE, SAMPLE, COUNT, SUM = range(5)
-LINE_ORDER = ("metric", "part", "bound", "line")
+LINE_ORDER = ("metric", "label1", "label2", "part", "bound", "line")
 
 
 def write_fleet_gauges(
@@ -47,8 +44,8 @@ def write_fleet_gauges(
     """
     fleet = inputs_of(telemetry.withColumn("worker_id", F.lit(0)), gauges).distinct()
     values = series_values(fleet, gauges)
-    samples = materialize(values.select("metric", _sample(gauges).alias("line")))
-    headings = telemetry.sparkSession.tvf.inline(_headings({"gauge": gauges}))
+    samples = materialize(values.select("metric", _sample(Catalog(gauges=gauges)).alias("line")))
+    headings = telemetry.sparkSession.tvf.inline(_headings(Catalog(gauges=gauges)))
     page = samples.withColumn("part", F.lit(SAMPLE)).unionByName(headings)
     page.orderBy("metric", "part", "line").select("line").write.text(target)
     return samples
@@ -58,24 +55,25 @@ def write_worker_pages(
     telemetry: DataFrame, target: str, bounds: Sequence[float] = DEFAULT_BOUNDS
 ) -> DataFrame:
     """Compute every worker's metrics from stored callbacks, and write them with ``write_pages``."""
-    series = series_values(inputs_of(telemetry, SERIES_METRICS).distinct(), SERIES_METRICS)
-    buckets = histogram_buckets(inputs_of(telemetry, HISTOGRAMS).distinct(), bounds)
-    return write_pages(telemetry, series, buckets, target, bounds)
+    catalog = BUILT_IN.bounded(bounds)
+    plain, histograms = (*catalog.counters, *catalog.gauges), catalog.histograms
+    series = series_values(inputs_of(telemetry, plain).distinct(), plain)
+    buckets = histogram_buckets(inputs_of(telemetry, histograms).distinct(), histograms)
+    return write_pages(telemetry, series, buckets, target, catalog)
 
 
 def write_pages(
-    workers: DataFrame, series: DataFrame, buckets: DataFrame, target: str, bounds: Sequence[float]
+    workers: DataFrame, series: DataFrame, buckets: DataFrame, target: str, catalog: Catalog
 ) -> DataFrame:
     """Write each worker's whole page under ``target/worker_id=N``, and return the numbered lines.
 
     Every page declares every metric, and shows 0 for an unlabelled one that nothing has moved.
     """
     workers = materialize(workers.select("worker_id").distinct())
-    families = {"counter": COUNTERS, "gauge": GAUGES, "histogram": HISTOGRAMS}
-    headings = workers.select("worker_id", F.inline(_headings(families)))
+    headings = workers.select("worker_id", F.inline(_headings(catalog)))
     lines = (
-        _histogram_lines(buckets, workers, bounds)
-        .unionByName(_series_lines(series, workers), allowMissingColumns=True)
+        _histogram_lines(buckets, workers, catalog)
+        .unionByName(_series_lines(series, workers, catalog), allowMissingColumns=True)
         .unionByName(headings, allowMissingColumns=True)
     )
     lines, slices = Slices.stage(lines, ["worker_id"], LINE_ORDER)
@@ -85,59 +83,80 @@ def write_pages(
     return numbered.select("worker_id", "line_no", "metric", "line")
 
 
-def _series_lines(series: DataFrame, workers: DataFrame) -> DataFrame:
-    unlabelled = F.lit([metric.name for metric in SERIES_METRICS if not metric.labels])
-    zeros = workers.select("worker_id", F.explode(unlabelled), F.lit(""), F.lit(""), F.lit(0))
-    zeros = zeros.toDF(*SERIES_KEY, "value")
+def samples(lines: DataFrame) -> DataFrame:
+    """The samples among a page's lines: each one's name and labels as ``head``, and its reading."""
+    head, reading = (F.regexp_extract("line", r"(?s)(.*) (\S+)", part) for part in (1, 2))
+    return lines.where(~F.col("line").startswith("#")).select(
+        "worker_id", "metric", head.alias("head"), reading.cast("double").alias("reading")
+    )
+
+
+def _unlabelled(workers: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    """The key of every worker's one series of each metric without labels."""
+    names = constant([metric.name for metric in metrics if not metric.labels], "array<string>")
+    return workers.select("worker_id", F.explode(names), F.lit(""), F.lit("")).toDF(*SERIES_KEY)
+
+
+def _series_lines(series: DataFrame, workers: DataFrame, catalog: Catalog) -> DataFrame:
+    zeros = _unlabelled(workers, (*catalog.counters, *catalog.gauges)).withColumn("value", F.lit(0))
     return merge_series(series.unionByName(zeros, allowMissingColumns=True)).select(
-        "worker_id", "metric", F.lit(SAMPLE).alias("part"), _sample(SERIES_METRICS).alias("line")
+        "worker_id", "metric", F.lit(SAMPLE).alias("part"), _sample(catalog).alias("line")
     )
 
 
-def _histogram_lines(buckets: DataFrame, workers: DataFrame, bounds: Sequence[float]) -> DataFrame:
+def _histogram_lines(buckets: DataFrame, workers: DataFrame, catalog: Catalog) -> DataFrame:
+    bounds = {metric.name: bound_labels(metric.bounds) for metric in catalog.histograms}
     zeros = (
-        workers.withColumn("metric", F.explode(F.lit([metric.name for metric in HISTOGRAMS])))
-        .withColumn("le", F.explode(F.lit(bound_labels(bounds))))
+        _unlabelled(workers, catalog.histograms)
+        .withColumn("le", F.explode(translate("metric", bounds, "array<string>")))
         .selectExpr(*BUCKET_KEY, "0 AS bucket_count", "0 AS total_count", "0 AS sum_ms")
     )
     buckets = merge_buckets(buckets.unionByName(zeros))
     is_last = F.col("le") == "+Inf"
     parts = {
-        SAMPLE: F.format_string('%s_bucket{le="%s"} %s', "metric", "le", "bucket_count"),
-        COUNT: F.when(is_last, F.format_string("%s_count %s", "metric", "total_count")),
-        SUM: F.when(is_last, F.format_string("%s_sum %s", "metric", "sum_ms")),
+        SAMPLE: _line(catalog, F.col("bucket_count"), "_bucket", bound=F.col("le")),
+        COUNT: F.when(is_last, _line(catalog, F.col("total_count"), "_count")),
+        SUM: F.when(is_last, _line(catalog, F.col("sum_ms"), "_sum")),
     }
     by_part = F.map_from_arrays(F.lit(list(parts)), F.array(*parts.values()))
     return buckets.select(
-        "worker_id",
-        "metric",
+        *SERIES_KEY,
         F.col("le").cast("double").alias("bound"),
         F.explode(by_part).alias("part", "line"),
     ).where(F.col("line").isNotNull())
 
 
-def _exposed_name(metric: Metric) -> str:
-    return f"{metric.name}_total" if metric in COUNTERS else metric.name
+def _sample(catalog: Catalog) -> Column:
+    """The line of a counter's or gauge's series."""
+    return _line(catalog, F.regexp_replace(F.col("value").cast("string"), r"\.?0*$", ""))
 
 
-def _sample(metrics: Sequence[Metric]) -> Column:
-    """The line of a series, with its labels in the order of their names."""
+def _line(catalog: Catalog, value: Column, suffix: str = "", bound: Column | None = None) -> Column:
+    """The line of a sample, with its labels in the order of their names."""
 
     def template(metric: Metric) -> str:
-        labels = sorted(f'{name}="%{place}$s"' for place, name in enumerate(metric.labels, 1))
-        return _exposed_name(metric) + (f"{{{','.join(labels)}}}" if labels else "") + " %3$s"
+        places = dict(zip(metric.labels, (1, 2))) | ({} if bound is None else {"le": 3})
+        labels = ",".join(f'{name}="%{place}$s"' for name, place in sorted(places.items()))
+        return catalog.exposed_name(metric) + suffix + (labels and f"{{{labels}}}") + " %4$s"
 
-    templates = {metric.name: template(metric) for metric in metrics}
+    templates = {metric.name: template(metric) for metric in catalog}
     labels = [backslash_escape(F.col(name), {'"': '"', "\n": "n"}) for name in ("label1", "label2")]
-    return F.printf(translate("metric", templates), *labels, F.col("value").cast("string"))
+    texts = [F.lit(part).cast("string") for part in (bound, value)]
+    return F.printf(translate("metric", templates), *labels, *texts)
+
+
+def _headings(catalog: Catalog) -> Column:
+    """An array of the HELP and TYPE lines of metrics."""
 
+    def heading(metric: Metric, part: int, word: str, text: str) -> dict:
+        escaped = text.replace("\\", "\\\\").replace("\n", "\\n")
+        line = f"# {word} {catalog.exposed_name(metric)} {escaped}"
+        return {"metric": metric.name, "part": part, "line": line}
 
-def _headings(families: dict[str, Sequence[Metric]]) -> Column:
-    """An array of the HELP and TYPE lines of metrics, which are given by their type."""
     lines = [
-        {"metric": metric.name, "part": part, "line": f"# {word} {_exposed_name(metric)} {text}"}
-        for family, metrics in families.items()
+        heading(metric, *content)
+        for family, metrics in vars(catalog).items()
         for metric in metrics
-        for part, word, text in ((HELP, "HELP", metric.description), (TYPE, "TYPE", family))
+        for content in ((HELP, "HELP", metric.description), (TYPE, "TYPE", family[:-1]))
     ]
     return constant(lines, "array<struct<metric: string, part: int, line: string>>")

@@ -5,26 +5,28 @@ Every function here expects each callback once; see ``callbacks``.
 
 from __future__ import annotations
 
+import logging
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.literals import translate
 from millrace.functions.numbers import finite
+from millrace.session import materialize_measured
 from millrace.telemetry.callbacks import TABLE_OPERATIONS, of_kinds, prefixed, stream_label
-from millrace.telemetry.catalog import DEFAULT_BOUNDS, HISTOGRAMS, Metric
+from millrace.telemetry.catalog import Metric
+
+LOGGER = logging.getLogger(__name__)
 
 SERIES_KEY = ("worker_id", "metric", "label1", "label2")
-SERIES = (
-    "worker_id bigint, metric string, label1 string, label2 string, value decimal(38,0), seq bigint"
-)
-BUCKET_KEY = ("worker_id", "metric", "le")
-BUCKET = (
-    "worker_id bigint, metric string, le string, "
-    "bucket_count bigint, total_count bigint, sum_ms double"
-)
+LABELLED = "worker_id bigint, metric string, label1 string, label2 string"
+SERIES = f"{LABELLED}, value decimal(38,6), seq bigint"
+BUCKET_KEY = (*SERIES_KEY, "le")
+BUCKET = f"{LABELLED}, le string, bucket_count bigint, total_count bigint, sum_ms double"
 
 OPERATIONS = {**TABLE_OPERATIONS, "assignment_completed": "completed", "assignment_error": "error"}
 
@@ -45,77 +47,56 @@ def kinds_of(metrics: Iterable[Metric]) -> list[str]:
 def inputs_of(telemetry: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     """Just the rows and columns that the metrics need, which is what removing repeats shuffles."""
     measured = sorted({metric.measure for metric in metrics} - {"calls"})
-    return of_kinds(telemetry, kinds_of(metrics)).select("seq", *_tally_key(metrics), *measured)
+    columns = dict.fromkeys(["seq", *_tally_key(metrics), *measured])
+    return of_kinds(telemetry, kinds_of(metrics)).select(*columns)
 
 
 def series_values(callbacks: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-    """The ``value`` of every series of counters or gauges; for an offset also its ``seq``.
+    """The ``value`` of every series of counters or gauges; for a last value also its ``seq``.
 
     Callbacks are first tallied by their raw names, so labels are built once per tally and not
-    once per callback. A callback whose label or needed offset is null moves no labelled series.
+    once per callback. A callback whose label or measure is null moves no series that needs it.
     """
-    offset_seq = F.when(F.col("msg_offset").isNotNull(), F.col("seq"))
-    totals = {
-        "calls": [F.count("*").alias("calls")],
-        "n": [F.sum(F.coalesce("n", F.lit(1)).cast("decimal(20,0)")).alias("n")],
-        "msg_offset": [
-            F.max_by("msg_offset", offset_seq).alias("msg_offset"),
-            F.max(offset_seq).alias("offset_seq"),
-        ],
-    }
-    labels = {
-        "topic_label": prefixed("topic", "topic"),
-        "table_label": prefixed("table", "item_name"),
-        "stream_label": stream_label(F.col("item_name")),
-        "operation": translate("kind", OPERATIONS),
-    }
-    used = {name for metric in metrics for name in (metric.measure, *metric.labels.values())}
+    totals = {name: total for metric in metrics for name, total in _totals(metric).items()}
     tallies = (
         of_kinds(callbacks, kinds_of(metrics))
         .groupBy(*_tally_key(metrics))
-        .agg(*[total for name in totals if name in used for total in totals[name]])
-        .withColumns({name: label for name, label in labels.items() if name in used})
+        .agg(*[total.alias(name) for name, total in totals.items()])
     )
     contributions = F.expr(f"array({', '.join(map(_contribution, metrics))})")
-    rows = tallies.select("worker_id", F.inline(contributions))
+    rows = _with_labels(tallies, metrics).select("worker_id", F.inline(contributions))
     return merge_series(rows.dropna(subset=["label1", "label2", "value"]))
 
 
 def merge_series(rows: DataFrame) -> DataFrame:
-    """One row per series: the sum of its rows or, for an offset, the one of greatest ``seq``."""
+    """One row per series: the sum of its rows or, for a last value, that of greatest ``seq``."""
     value = F.coalesce(F.max_by("value", "seq"), F.sum("value"))
     return rows.groupBy(*SERIES_KEY).agg(value.alias("value"), F.max("seq").alias("seq"))
 
 
+def in_64_bits(rows: DataFrame, total: str) -> DataFrame:
+    """The rows with an exact total as an integer. One that doesn't fit is null, with a warning."""
+    narrowed = F.col(total).try_cast("long")
+    rows, measures = materialize_measured(rows, too_large=F.count_if(narrowed.isNull()))
+    if measures["too_large"]:
+        LOGGER.warning("%d totals exceed 64 bits; metrics pages have them", measures["too_large"])
+    return rows.withColumn(total, narrowed)
+
+
 def bound_labels(bounds: Iterable[float]) -> list[str]:
     """The ``le`` labels of a histogram with the given bounds, ending in +Inf."""
     return [*map(repr, sorted({float(bound) for bound in bounds} - {math.inf})), "+Inf"]
 
 
-def histogram_buckets(callbacks: DataFrame, bounds: Sequence[float] = DEFAULT_BOUNDS) -> DataFrame:
-    """A cumulative bucket per worker, latency metric and bound, over the finite durations."""
-    duration = F.col("duration_ms")
-    metric_of = {kind: metric.name for metric in HISTOGRAMS for kind in metric.kinds}
-    labels = bound_labels(bounds)
-    counts = [F.count_if(duration <= float(label)) for label in labels]
-    buckets = F.map_from_arrays(F.lit(labels), F.array(*counts))
-    return (
-        of_kinds(callbacks, kinds_of(HISTOGRAMS))
-        .where(finite(duration).isNotNull())
-        .groupBy("worker_id", translate("kind", metric_of).alias("metric"))
-        .agg(
-            buckets.alias("buckets"),
-            F.count("*").alias("total_count"),
-            F.sum(duration).alias("sum_ms"),
-        )
-        .select(
-            "worker_id",
-            "metric",
-            F.explode("buckets").alias("le", "bucket_count"),
-            "total_count",
-            "sum_ms",
-        )
-    )
+def histogram_buckets(callbacks: DataFrame, histograms: Sequence[Metric]) -> DataFrame:
+    """A cumulative bucket per series and bound, over the finite observations.
+
+    Histograms that differ only in their kinds of callback share one pass.
+    """
+    alike = defaultdict(list)
+    for metric in histograms:
+        alike[metric.measure, *_label_texts(metric), *metric.bounds].append(metric)
+    return reduce(DataFrame.unionByName, (_buckets(callbacks, own) for own in alike.values()))
 
 
 def merge_buckets(rows: DataFrame) -> DataFrame:
@@ -129,13 +110,64 @@ def _tally_key(metrics: Sequence[Metric]) -> list[str]:
     return sorted({"worker_id", "kind", *named})
 
 
+def _with_labels(rows: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    """Add those label columns of the metrics that callbacks lack."""
+    labels = {
+        "topic_label": prefixed("topic", "topic"),
+        "table_label": prefixed("table", "item_name"),
+        "stream_label": stream_label(F.col("item_name")),
+        "operation": translate("kind", OPERATIONS),
+    }
+    used = {name for metric in metrics for name in metric.labels.values()}
+    return rows.withColumns({name: label for name, label in labels.items() if name in used})
+
+
+def _label_texts(metric: Metric) -> list[str]:
+    """SQL for a metric's two labels, of which unused ones are empty."""
+    labels = [f"string({column})" for column in metric.labels.values()]
+    return labels + ["''"] * (2 - len(labels))
+
+
+def _totals(metric: Metric) -> dict[str, Column]:
+    """The aggregates that a tally needs for a metric: its value, and the seq of a last value."""
+    name = metric.measure
+    if name == "calls":
+        return {name: F.count("*")}
+    value = F.col(name).try_cast("decimal(28,6)")
+    if metric.keeps_last:
+        turn = F.when(value.isNotNull(), F.col("seq"))
+        return {f"last_{name}": F.max_by(value, turn), f"seq_of_{name}": F.max(turn)}
+    return {f"sum_{name}": F.sum(F.coalesce(value, F.lit(1)) if name == "n" else value)}
+
+
 def _contribution(metric: Metric) -> str:
     """SQL for what a tally adds to a metric. The value is null if its kind doesn't move it."""
-    labels = [f"string({column})" for column in metric.labels.values()]
-    label1, label2 = labels + ["''"] * (2 - len(labels))
+    label1, label2 = _label_texts(metric)
+    value, seq, *_ = *_totals(metric), "bigint(NULL)"
     weights = " ".join(f"WHEN '{kind}' THEN {weight}" for kind, weight in metric.kinds.items())
     return (
         f"named_struct('metric', '{metric.name}', 'label1', {label1}, 'label2', {label2}, "
-        f"'value', cast(CASE kind {weights} END * `{metric.measure}` AS decimal(38,0)), "
-        f"'seq', {'offset_seq' if metric.measure == 'msg_offset' else 'bigint(NULL)'})"
+        f"'value', cast(CASE kind {weights} END * `{value}` AS decimal(38,6)), 'seq', {seq})"
+    )
+
+
+def _buckets(callbacks: DataFrame, alike: Sequence[Metric]) -> DataFrame:
+    kinds, observed = kinds_of(alike), F.col(alike[0].measure).cast("double")
+    names = {kind: [metric.name for metric in alike if kind in metric.kinds] for kind in kinds}
+    bounds = bound_labels(alike[0].bounds)
+    counts = F.array(*[F.count_if(observed <= float(bound)) for bound in bounds])
+    return (
+        _with_labels(of_kinds(callbacks, kinds).where(finite(observed).isNotNull()), alike)
+        .withColumn("metric", F.explode(translate("kind", names, "array<string>")))
+        .withColumns(dict(zip(SERIES_KEY[2:], map(F.expr, _label_texts(alike[0])))))
+        .dropna(subset=SERIES_KEY[2:])
+        .groupBy(*SERIES_KEY)
+        .agg(
+            F.map_from_arrays(F.lit(bounds), counts).alias("buckets"),
+            F.count("*").alias("total_count"),
+            F.sum(observed).alias("sum_ms"),
+        )
+        .select(
+            *SERIES_KEY, F.explode("buckets").alias("le", "bucket_count"), "total_count", "sum_ms"
+        )
     )

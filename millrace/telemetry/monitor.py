@@ -3,27 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from millrace.session import cached
 from millrace.streaming.job import Job, Step
 from millrace.telemetry import metrics
-from millrace.telemetry.catalog import COUNTERS, DEFAULT_BOUNDS, GAUGES, HISTOGRAMS
+from millrace.telemetry.catalog import BUILT_IN, DEFAULT_BOUNDS, Catalog
 from millrace.telemetry.exposition import write_pages
 from millrace.telemetry.metrics import BUCKET, BUCKET_KEY, SERIES, SERIES_KEY
 
-FAMILIES = {"counters": COUNTERS, "gauges": GAUGES, "histograms": HISTOGRAMS}
+# Each family of metrics, and what turns callbacks into changes of its table.
+FAMILIES = {
+    "counters": metrics.series_values,
+    "gauges": metrics.series_values,
+    "histograms": metrics.histogram_buckets,
+}
 
 
 class Monitor:
     """Upserts the ``counters``, ``gauges`` and ``histograms`` that each batch of callbacks moves.
 
+    A caller's ``added`` metrics are kept in the same tables as the built-in ones.
+
     A repeated callback counts once however late its copy comes. The numbers seen so far are kept
-    as a Parquet column, of which a batch reads only the range that it overlaps; a state store
-    would need an entry for every callback ever made.
+    as a Parquet column, in which only a batch's late callbacks are sought; a state store would
+    need an entry for every callback ever made.
     """
 
     def __init__(
@@ -31,55 +36,68 @@ class Monitor:
         job: Job,
         families: Sequence[str] = tuple(FAMILIES),
         bounds: Sequence[float] = DEFAULT_BOUNDS,
+        added: Catalog = Catalog(),
     ) -> None:
         if not families or not set(families) <= FAMILIES.keys():
             raise ValueError(f"choose families of metrics from: {', '.join(FAMILIES)}")
-        self._job, self._families, self._bounds = job, families, bounds
+        self._job, self._catalog = job, (BUILT_IN + added).bounded(bounds)
+        self._kept = {family: vars(self._catalog)[family] for family in families}
+        self._pinned = {"families": sorted(families), "bounds": metrics.bound_labels(bounds)}
+        self._pinned |= {f"added_{metric.name}": metric for metric in added}
         self._seen = job.history("seen_callbacks", "seq bigint", "seq")
+        self._workers = job.table("workers", "worker_id bigint", ["worker_id"], _distinct_workers)
         self._tables = {
             "counters": job.table("counters", SERIES, SERIES_KEY, metrics.merge_series),
             "gauges": job.table("gauges", SERIES, SERIES_KEY, metrics.merge_series),
             "histograms": job.table("histograms", BUCKET, BUCKET_KEY, metrics.merge_buckets),
         }
-        self._changes = {
-            "counters": partial(metrics.series_values, metrics=COUNTERS),
-            "gauges": partial(metrics.series_values, metrics=GAUGES),
-            "histograms": partial(metrics.histogram_buckets, bounds=bounds),
-        }
 
     def run(self, telemetry: DataFrame) -> Monitor:
-        """Consume a stream of callbacks."""
-        self._job.pin(families=sorted(self._families), bounds=metrics.bound_labels(self._bounds))
-        kept = [metric for name in self._families for metric in FAMILIES[name]]
-        self._job.run([Step("metrics", metrics.inputs_of(telemetry, kept), self._absorb)])
+        """Consume a stream of callbacks. With all families it also lists workers, for the pages."""
+
+        def note_workers(batch: DataFrame, batch_id: int) -> None:
+            self._workers.upsert(_distinct_workers(batch), batch_id)
+
+        self._job.pin(**self._pinned)
+        kept = [metric for family in self._kept.values() for metric in family]
+        steps = [Step("metrics", metrics.inputs_of(telemetry, kept), self._absorb)]
+        if self._kept.keys() == FAMILIES.keys():
+            steps.append(Step("workers", telemetry.select("worker_id"), note_workers))
+        self._job.run(steps)
         return self
 
     def counters(self) -> DataFrame:
-        """The ``total`` of every counter series."""
+        """The whole ``total`` of every counter series."""
         return self._series("counters", "total")
 
     def gauges(self) -> DataFrame:
-        """The ``reading`` of every gauge series."""
+        """The whole ``reading`` of every gauge series."""
         return self._series("gauges", "reading")
 
     def histograms(self) -> DataFrame:
         """Every cumulative bucket, with the count and the sum of its histogram."""
-        return self._tables["histograms"].read()
+        buckets = self._tables["histograms"].read()
+        is_labelled = any(metric.labels for metric in self._catalog.histograms)
+        return buckets if is_labelled else buckets.drop("label1", "label2")
 
     def write_pages(self, target: str) -> DataFrame:
         """Write each worker's metrics page from the stored tables, without reading callbacks."""
         series = self._tables["counters"].read().unionByName(self._tables["gauges"].read())
-        buckets = self.histograms()
-        workers = series.select("worker_id").union(buckets.select("worker_id"))
-        return write_pages(workers, series, buckets, target, self._bounds)
+        buckets = self._tables["histograms"].read()
+        moved = series.select("worker_id").union(buckets.select("worker_id"))
+        workers = self._workers.read().union(moved)
+        return write_pages(workers, series, buckets, target, self._catalog)
 
     def _series(self, family: str, name: str) -> DataFrame:
-        value = F.col("value").try_cast("long").alias(name)
-        return self._tables[family].read().select(*SERIES_KEY, value)
+        stored = self._tables[family].read().select(*SERIES_KEY, "value")
+        return metrics.in_64_bits(stored.withColumnRenamed("value", name), name)
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._seen.near(batch, before=batch_id)
-        with cached(batch.distinct().join(known, "seq", "left_anti")) as fresh:
-            for family in self._families:
-                self._tables[family].upsert(self._changes[family](fresh), batch_id)
+        with cached(self._seen.unseen(batch, before=batch_id).distinct()) as fresh:
+            for family, kept in self._kept.items():
+                self._tables[family].upsert(FAMILIES[family](fresh, kept), batch_id)
             self._seen.append(fresh, batch_id)
+
+
+def _distinct_workers(rows: DataFrame) -> DataFrame:
+    return rows.select("worker_id").distinct()

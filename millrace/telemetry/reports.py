@@ -20,6 +20,7 @@ from millrace.telemetry.callbacks import (
     stream_label,
 )
 from millrace.telemetry.catalog import IN_FLIGHT, NAMED_COUNTS
+from millrace.telemetry.metrics import in_64_bits
 
 SEND_OUTCOMES = {
     "send_initiated": "attempts",
@@ -157,15 +158,16 @@ def named_counters(telemetry: DataFrame) -> DataFrame:
     """The fleet's total of each application counter, and of the KPI, whose name is null."""
     is_named = is_kind("count")
     increment = F.coalesce(F.when(is_named, F.col("n")), F.lit(1)).cast("decimal(20,0)")
-    return (
+    totals = (
         callbacks(telemetry, ["count", "customer_hit"], "item_name", "n")
         .where(~is_named | F.col("item_name").isNotNull())
         .groupBy(
             F.when(is_named, NAMED_COUNTS.name).otherwise("kpi").alias("metric"),
             F.when(is_named, F.col("item_name")).alias("name"),
         )
-        .agg(F.sum(increment).try_cast("long").alias("total"))
+        .agg(F.sum(increment).alias("total"))
     )
+    return in_64_bits(totals, "total")
 
 
 def rebalance_episodes(telemetry: DataFrame) -> DataFrame:

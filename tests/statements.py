@@ -27,6 +27,7 @@ STATEMENTS = {
     pages.page_view_changelog: pages_sql.COUNT_CHANGELOG,
     pages.page_view_sessions: pages_sql.SESSIONS,
     pages.page_view_sliding_counts: pages_sql.SLIDING_COUNTS,
+    quakes.feed_poll: quakes_sql.REPOLLED_FEEDS,
     quakes.geojson_flatten: quakes_sql.FLAT_FEATURES,
     quakes.last_per_poll: quakes_sql.LAST_FEATURES,
     quakes.poll_record_count: quakes_sql.POLL_OUTCOMES,
@@ -44,6 +45,7 @@ STATEMENTS = {
     quakes.quake_alert_report: quakes_sql.ORANGE_ALERTS,
     quakes.quake_grid_summary: quakes_sql.GRID_SUMMARY,
     quakes.quake_sequences: quakes_sql.SEQUENCES,
+    market.bars_poll: market_sql.REPOLLED_BARS,
     market.bars_normalize: market_sql.POLLED_BARS,
     market.bar_feed_health: market_sql.FEED_HEALTH,
     market.latest_bar: market_sql.LATEST_BARS,
@@ -60,6 +62,7 @@ STATEMENTS = {
     market.sma_cross_signals: market_sql.CROSSOVER_SIGNALS,
     market.trade_ledger: market_sql.TRADES,
     market.crossover_backtest: market_sql.BACKTEST_SUMMARY,
+    market.backtest_mark_to_market: market_sql.MARKED_EQUITY,
     market.crossover_trade_stats: market_sql.TRADE_STATISTICS,
     market.crossover_parameter_sweep: market_sql.SWEEP_OUTCOMES,
     market.crossover_walk_forward: market_sql.WALK_FORWARD_OUTCOMES,
@@ -67,6 +70,7 @@ STATEMENTS = {
     telemetry.monitor_counters: telemetry_sql.WORKER_COUNTERS,
     telemetry.monitor_gauges: telemetry_sql.WORKER_GAUGES,
     telemetry.monitor_histograms: telemetry_sql.WORKER_HISTOGRAMS,
+    telemetry.monitor_custom_metrics: telemetry_sql.OWN_METRIC_SAMPLES,
     telemetry.metrics_text: telemetry_sql.FLEET_GAUGE_LINES,
     telemetry.message_counts: telemetry_sql.MESSAGE_COUNTS,
     telemetry.stream_event_counts: telemetry_sql.STREAM_EVENT_COUNTS,
@@ -91,6 +95,7 @@ STATEMENTS = {
     messaging.topic_offset_audit: messaging_sql.OFFSET_AUDIT,
     messaging.user_schema_publish: messaging_sql.USER_VERDICTS,
     messaging.framed_record_decode: messaging_sql.FRAMED_RECORDS,
+    messaging.framed_topic_ingest: messaging_sql.LANDED_RECORDS,
     messaging.schema_version_audit: messaging_sql.VERDICTS_PER_VERSION,
     messaging.topic_schema_profile: messaging_sql.MEMBER_PROFILE,
     messaging.user_table_upsert: messaging_sql.CURRENT_USERS,

@@ -9,10 +9,11 @@ import pytest
 
 from millrace import commands
 from millrace.cli import build_parser, main
-from millrace.plans import pages_sql, words_sql
+from millrace.plans import messaging_sql, pages_sql, words_sql
+from millrace.session import configured
 from millrace.sources.sql import SETTING_PREFIX, Database
 from millrace.sources.web import RecordingTransport
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, sql_rows
 
 ENDPOINT = "--endpoint http://endpoint.example"
 REGISTRY = "--registry {}/subject_schemas.parquet"
@@ -25,7 +26,7 @@ RUNS = {
     "rekey-views": ("--member user --partitions 2", "views_by_user"),
     "keep-sessions": ("--pause 600", "sessions"),
     "watch-quakes": (f"{ENDPOINT} --latitude-first", "deliveries"),
-    "publish-quakes": ("", "quakes"),
+    "publish-quakes": ("--declare quakes=tremors:5", "tremors"),
     "push-alerts": (ENDPOINT, "deliveries"),
     "sync-snapshots": ("--table counts", "skipped_locations"),
     "keep-catalog": ("", "features_without_id"),
@@ -39,6 +40,7 @@ RUNS = {
     "track-order-flow": ("--length 3600 --expiry 0", "order_flow"),
     "merge-history": ("", "loads_rejects"),
     "backtest": ("--fast 3 --slow 9 --cash 50 --commission 0", "summary"),
+    "mark-to-market": ("--fast 3 --slow 9 --cash 50 --commission 0", ""),
     "monitor": ("--families histograms --bounds 1 5", "histograms"),
     "track-acknowledgements": ("--deadline 5", "latencies"),
     "track-silences": ("--longest 60", "silence_alerts"),
@@ -46,6 +48,7 @@ RUNS = {
     "forward": ("--topic greetings --suffix !", "stage_2"),
     "fan-out": (f"--topic numbers {ENDPOINT}", "outcomes"),
     "publish-valid": (f"--topic users --subject users {REGISTRY}", "framed"),
+    "ingest-framed": (f"--topic users_framed --subject users {REGISTRY}", "records"),
     "keep-users": ("--topic users", "changes_rejects"),
     "archive": ("--topic users --since 2022-01-01T00:01", "archive/topic=users"),
     "remove-retries": ("--max-files 1", "cleaned"),
@@ -76,7 +79,7 @@ def test_command_writes_its_output(spark, awkward_dir, tmp_path, offline, side_b
         (options, output), home = RUNS[name], tmp_path / name
         source = f"{awkward_dir}/{commands.COMMANDS[name].source.name}.parquet"
         line = f"{name} --source {source} --target {home}/target {options.format(awkward_dir)}"
-        if name not in ("backfill-snapshots", "backtest"):
+        if name not in ("backfill-snapshots", "backtest", "mark-to-market"):
             line += f" --state {home}/state"
         with database_turn if name in ("watch-quakes", "sync-snapshots") else nullcontext():
             main(line.split(), spark)
@@ -116,6 +119,35 @@ def test_a_kept_table_can_be_exported(spark, awkward_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/rows"), awkward_dir, pages_sql.VIEW_COUNTS)
 
 
+def test_producers_share_a_folder_of_declared_topics(spark, awkward_dir, tmp_path):
+    line = (
+        f"publish-all --quake-polls {awkward_dir}/quake_polls.parquet "
+        f"--bar-polls {awkward_dir}/bar_polls.parquet --orders {awkward_dir}/stock_orders.parquet "
+        f"--declare quakes=q:1 orders=o:4 --target {tmp_path}/t --state {tmp_path}/s --export"
+    )
+    with configured(spark, {commands.TOPIC_FOLDER_SETTING: f"{tmp_path}/topics"}):
+        for run in ("first", "second"):
+            main([*line.split(), f"{tmp_path}/{run}"], spark)
+    first, second = (spark.read.parquet(f"{tmp_path}/{run}") for run in ("first", "second"))
+    assert dict(first.groupBy("topic").count().collect()) == {"q": 1, "bars": 2, "o": 4}
+    assert sorted(first.collect()) == sorted(second.collect())
+    assert not spark.read.parquet(f"{tmp_path}/topics/o").isEmpty()
+
+
+def test_a_quarantine_is_replayed_once_its_schemas_are_known(spark, awkward_dir, tmp_path):
+    (tmp_path / "no_schemas").mkdir()
+    lines = [
+        f"ingest-framed --source {awkward_dir}/topic_messages.parquet --topic users_framed "
+        f"--registry {tmp_path}/no_schemas --target {tmp_path}/t --state {tmp_path}/s",
+        f"replay-quarantine --quarantine {tmp_path}/t/records_rejects "
+        f"{REGISTRY.format(awkward_dir)} --target {tmp_path}/t/records",
+    ]
+    for line in lines:
+        main([*line.split(), "--subject", "users"], spark)
+    landed = spark.read.parquet(f"{tmp_path}/t/records").count()
+    assert landed == len(sql_rows(awkward_dir, messaging_sql.LANDED_RECORDS))
+
+
 def test_registering_a_schema_twice_gives_one_id(spark, tmp_path, capsys):
     (tmp_path / "user.json").write_text('{"required": ["first_name"]}')
     places = f"--registry {tmp_path}/registry --schema-file {tmp_path}/user.json"

@@ -7,14 +7,18 @@ import urllib.error
 import urllib.request
 from dataclasses import replace
 from datetime import UTC, datetime
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.sources.kafka import Broker, from_kafka, to_kafka
+from millrace.market.jobs import dispatch_orders
+from millrace.sources.kafka import Broker, drop_replays, from_kafka, message_ids, to_kafka
 from millrace.sources.sql import Database, export_table
+from millrace.sources.topics import Declaration, as_messages
 from millrace.sources.web import HttpTransport, Request, Response, Transport, send_all, with_query
 from millrace.streaming.snapshots import SnapshotTable
+from millrace.words.jobs import count_words
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -44,6 +48,18 @@ def test_clustered_keys_are_read_in_balanced_ranges(spark, database):
     assert max(count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())) <= 42
 
 
+def test_many_ranges_take_few_queries_and_few_connections(spark, database, monkeypatch):
+    database.append(spark.range(3_000).selectExpr("id * id AS k"), "squares")
+    query, statements = Database.query, []
+    monkeypatch.setattr(Database, "query", lambda *call: statements.append(call) or query(*call))
+    limited = replace(database, rows_per_read=30, connections=3)
+    ranges = limited._ranges("squares", '"k"', "1 = 1")
+    assert 100 <= len(ranges) <= 200 and len(statements) <= 4
+    rows = limited.read("squares")
+    assert rows.distinct().count() == rows.count() == 3_000
+    assert rows.select(F.spark_partition_id()).distinct().count() == 3
+
+
 @pytest.mark.parametrize("interruption", ["stop", "repeated_task"])
 def test_an_interrupted_snapshot_is_completed_once(spark, database, monkeypatch, interruption):
     table = SnapshotTable(database, f"after_{interruption}", {"id": "BIGINT"}, ["id"])
@@ -135,10 +151,42 @@ def test_messages_keep_time_and_headers_in_kafkas_columns(spark):
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
         "headers array<struct<key: string, value: binary>>",
     )
-    resent = to_kafka(from_kafka(records), "main-0").selectExpr(
+    resent = to_kafka(from_kafka(records), F.lit("main-0")).selectExpr(
         "*", "'t' AS topic", "0 AS partition", "0L AS offset", "now() AS timestamp"
     )
     assert_same_rows(
-        from_kafka(resent).select("msg_key", "msg_time", "headers.poll_id", "headers.append"),
+        from_kafka(resent).select("msg_key", "msg_time", "headers.poll_id", "headers.message_id"),
         [(b"k", datetime(2022, 1, 1), "5", "main-0"), (None, datetime(2022, 1, 2), None, "main-0")],
     )
+
+
+def test_consumers_drop_an_append_that_the_broker_took_twice(spark, tmp_path, job):
+    def send(sequence, first_offset):
+        orders = as_messages(
+            spark.range(0, 3, 1, 1), time=F.localtimestamp(), key=F.lit("X"), value=F.lit("buy")
+        )
+        offset = f"{first_offset} + monotonically_increasing_id() AS offset"
+        records = to_kafka(orders, message_ids(f"job/{sequence}", ["id"])).selectExpr(
+            "*", "'t' AS topic", "0 AS partition", offset, "now() AS timestamp"
+        )
+        records.write.mode("append").parquet(f"{tmp_path}/broker")
+        return spark.readStream.schema(records.schema).parquet(f"{tmp_path}/broker")
+
+    for number, (sequence, expected) in enumerate([(0, 3), (0, 3), (1, 6)]):
+        messages = drop_replays(from_kafka(send(sequence, first_offset=3 * number)))
+        assert dispatch_orders(messages, job).read().count() == expected
+    assert rows_of(count_words(messages, job).read()) == [("buy", 6)]
+
+
+@pytest.mark.parametrize(("existing", "partitions"), [([], 3), (["quakes"], 5)])
+def test_a_topic_is_created_only_if_the_broker_lacks_it(existing, partitions):
+    session = MagicMock()
+    client = session._jvm.org.apache.kafka.clients.admin.AdminClient
+    admin = client.create.return_value
+    admin.listTopics().names().get.return_value = existing
+    admin.describeTopics().allTopicNames().get()["quakes"].partitions.return_value = range(5)
+    admin.createTopics.return_value.numPartitions().get.return_value = 3
+    topic = Broker("kafka.example:9092").declare(session, Declaration("quakes", 3))
+    assert (topic.name, topic.partitions) == ("quakes", partitions)
+    assert admin.createTopics.called != bool(existing) and admin.close.called
+    assert client.create.call_args.args[0]["bootstrap.servers"] == "kafka.example:9092"

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from millrace.functions import geo, numbers, strict_json, text, times
 from millrace.functions.zones import local_to_utc
+from millrace.market.feed import polled_bars
+from millrace.operators.records import Member, Record
+from millrace.quakes.feed import flatten, read_responses
 from millrace.telemetry.callbacks import stream_label
+from tests.compare import rows_of
 
 few_large_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
@@ -163,3 +167,23 @@ def test_readers_coerce_nothing(spark, values):
     results = F.struct(*map(F.expr, [*(read(member) for read in readers), *typed]))
     documents = [json.dumps({"v": value}) for value in values]
     assert evaluate(spark, documents, "string", results) == list(map(expected, values))
+
+
+def test_the_last_of_equal_member_names_counts_on_every_path(spark):
+    values = ['{"id":"a","user":null,"x":1,"x":2}', '{"id":7,"user":null,"id":"a"}']
+    messages = spark.createDataFrame([(value.encode(),) for value in values], "msg_value binary")
+    view = Record(page=Member("id", "string"), user=Member("user", "string"))
+    assert rows_of(view.decode(messages).select("verdict", "page")) == [("ok", "a")] * 2
+
+    def polls(*bodies):
+        schema = "poll_id long, watchlist array<string>, http_status int, body string"
+        return spark.createDataFrame([(1, [], 200, body) for body in bodies], schema)
+
+    feature = '{"x":1,"x":2,"features":[{"properties":{"mag":%s,"mag":%s}}]}'
+    bodies = [feature % sizes for sizes in [(1, 2), ('"1"', 2), (1, '"2"')]]
+    responses = read_responses(polls(*bodies), ["mag"])
+    assert rows_of(flatten(responses).select("mag")) == [(2.0,), (2.0,), (None,)]
+
+    bar = '{"t":"2022-01-01T00:00:00Z","o":1,"h":1,"l":1,"c":%d,"v":1}'
+    bars = polled_bars(polls(f'{{"bars":{{"X":{bar % 1},"X":{bar % 2}}}}}'))
+    assert rows_of(bars.select("symbol", "close_price", "verdict")) == [("X", 2.0, "ok")]

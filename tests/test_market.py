@@ -21,6 +21,7 @@ from millrace.market.windows import ExpiringWindows
 from millrace.plans import market
 from millrace.plans.market_sql import POLLED, PRICES, SERIES
 from millrace.sources.tables import BAR_POLLS, POSITION, PRICE_BARS, STOCK_ORDERS
+from millrace.streaming.job import Job
 from tests.awkward import write_table
 from tests.compare import (
     assert_dense_offsets,
@@ -64,6 +65,14 @@ def test_averages_that_touch_exactly_give_no_signal(spark):
     assert signals(Series.of_loads(bars), QUICK).isEmpty()
 
 
+@pytest.mark.parametrize("scale", [1, 1e23, 1e30, 1e307])
+def test_signals_are_the_same_at_any_size_of_prices(spark, sliced, scale):
+    closes = [12, 11, 10, 11, 14, 15, 12, 9, 8, 12, 16, 17, 17, 17, 17, 17, 3, 2]
+    found = signals(Series.of_loads(daily_bars(spark, [close * scale for close in closes])), QUICK)
+    expected = [(5, "buy"), (7, "sell"), (10, "buy")]
+    assert_same_rows(found.select(F.dayofmonth("bar_time"), "action"), expected)
+
+
 def test_another_rule_and_account_can_be_plugged_in(spark):
     class ShortAfterARise:
         history = 1
@@ -99,6 +108,14 @@ def test_published_bars_are_the_watched_ones(spark, any_dir):
     assert_one_partition_each(topic, *BAR.columns)
 
 
+@pytest.mark.parametrize("plan", [market.bars_feed_publish, market.bar_record_encode])
+def test_a_published_bar_is_its_own_key(spark, awkward_dir, job, monkeypatch, plan):
+    monkeypatch.setattr(Job, "scratch", lambda *_: job)
+    plan(spark, awkward_dir)
+    messages = spark.read.parquet(job.output("bars").path)
+    assert rows_of(messages.selectExpr("msg_key = msg_value").distinct()) == [(True,)]
+
+
 def test_encoded_bars_decode_to_the_same_values(spark, any_dir):
     loaded = f"SELECT DISTINCT bar_id, symbol, bar_time, {PRICES} FROM price_bars"
     expected = {
@@ -130,7 +147,29 @@ def test_expired_windows_are_written_once_and_leave_no_state(spark, tmp_path, jo
     assert rows_of(windows.late.read()) == [("X", 1)]
 
 
-def test_the_watermark_drops_only_orders_of_closed_windows(spark, tmp_path, job):
+@pytest.mark.parametrize("batches", [1, 6, 12])
+def test_the_late_count_is_that_of_any_batching(spark, data_dir, tmp_path, side_by_side, batches):
+    late_sightings = f"""WITH {POLLED} SELECT count(*) FROM (
+        SELECT 1 FROM polled
+        QUALIFY max(bar_time) OVER (PARTITION BY symbol ORDER BY poll_id)
+                >= time_bucket(INTERVAL 10 SECOND, bar_time) + INTERVAL 70 SECOND)"""
+
+    def check(batches):
+        home = tmp_path / str(batches)
+        polls = BAR_POLLS.read_in(spark, data_dir).repartitionByRange(batches, "poll_id")
+        polls.write.parquet(f"{home}/polls")
+        for age, file in enumerate(sorted(home.glob("polls/part-*"))):
+            os.utime(file, (age, age))
+        windows = ExpiringWindows(Job(spark, f"{home}/target", f"{home}/state"))
+        windows.run(BAR_POLLS.stream(spark, f"{home}/polls", max_files=1))
+        assert len(windows.late.batch_ids()) == batches
+        late = windows.late.read().agg(F.sum("late_bars"))
+        assert rows_of(late) == sql_rows(data_dir, late_sightings)
+
+    side_by_side(check)
+
+
+def test_only_orders_of_closed_windows_are_late_and_they_are_kept(spark, tmp_path, job):
     order = {"msg_key": b"X", "msg_value": b"buy"}
     for number, seconds in enumerate([[0, 9, 10], [75], [76], [5, 15], [200]]):
         orders = [{**order, "msg_time": START + timedelta(seconds=second)} for second in seconds]
@@ -138,6 +177,8 @@ def test_the_watermark_drops_only_orders_of_closed_windows(spark, tmp_path, job)
         os.utime(tmp_path / "orders" / f"{number}.parquet", (number, number))
     flow = track_order_flow(STOCK_ORDERS.stream(spark, f"{tmp_path}/orders", max_files=1), job)
     assert_same_rows(flow.read(), [("X", START + timedelta(seconds=n), 2, 0) for n in (0, 10, 70)])
+    late = spark.read.parquet(job.output("late_orders").path)
+    assert rows_of(late.select("symbol", F.second("msg_time"))) == [("X", 5)]
 
 
 def direction_examples(data_dir):

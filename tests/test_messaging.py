@@ -1,13 +1,20 @@
 """What the messaging jobs write besides the rows that their plans return."""
 
 import statistics
+import time
+import uuid
 from datetime import datetime, timedelta
+from itertools import accumulate
+
+import pytest
 
 from millrace.messaging import consumers, producers, registry, users
-from millrace.plans import messaging, messaging_sql
+from millrace.messaging.framed import FramedTable
+from millrace.plans import market_sql, messaging, messaging_sql, quakes_sql
 from millrace.quakes.locations import QUAKE
 from millrace.sources.clock import Clock
 from millrace.sources.tables import QUAKE_MESSAGES, SUBJECT_SCHEMAS, TOPIC_MESSAGES
+from millrace.sources.web import Response, Transport
 from tests.awkward import write_table
 from tests.compare import assert_dense_offsets, assert_same_rows, rows_of, sql_rows
 
@@ -33,6 +40,40 @@ def test_the_text_log_holds_exactly_the_prefixed_lines(spark, awkward_dir, job):
     assert_same_rows(spark.read.text(log.lines.folder.path).select("value"), expected)
 
 
+@pytest.mark.parametrize(("files", "count"), [(1, 40), (8, 400)])
+def test_open_requests_stay_within_the_limit_for_any_input(spark, tmp_path, job, files, count):
+    class Timed(Transport):
+        def send(self, request):
+            opened = time.time()
+            time.sleep(0.05)
+            (tmp_path / f"{uuid.uuid4()}.span").write_text(f"{opened} {time.time()}")
+            return Response(200)
+
+    value = "binary(to_json(struct(id AS value))) AS msg_value"
+    numbers = spark.range(0, count, 1, files).selectExpr("id % 8 AS partition_no", value)
+    numbers.write.parquet(f"{tmp_path}/numbers")
+    stream = TOPIC_MESSAGES.stream(spark, f"{tmp_path}/numbers")
+    consumers.fan_out(stream, job, Timed(), "http://search.example/", consumers=2)
+    spans = [file.read_text().split() for file in tmp_path.glob("*.span")]
+    changes = sorted((float(at), step) for span in spans for at, step in zip(span, (1, -1)))
+    assert len(spans) == count and 1 < max(accumulate(step for _, step in changes)) <= 2 * 10
+
+
+def test_declared_topics_hold_every_message_of_their_producers(spark, any_dir):
+    counts = {
+        ("earthquake_topic", 3): f"SELECT count(*) FROM ({quakes_sql.LAST_FEATURES})",
+        ("stockmarket-topic", 2): f"WITH {market_sql.POLLED} SELECT sum(is_watched) FROM polled",
+        ("stock-order-topic", 10): "SELECT count(*) FROM stock_orders",
+    }
+    described = messaging.declared_topics_publish(spark, any_dir)
+    found = rows_of(described.orderBy("partition_no"))
+    assert len(found) == 15
+    for (name, partitions), statement in counts.items():
+        [(messages,)], own = sql_rows(any_dir, statement), [row for row in found if row[0] == name]
+        assert [row[1:4] for row in own] == [(n, partitions, messages) for n in range(partitions)]
+        assert sum(row[4] for row in own) == messages
+
+
 def test_timers_resume_at_the_next_unpublished_tick(job):
     for seconds in (12, 14, 60):
         topics = producers.run_timers(job, clock_until(seconds))
@@ -72,6 +113,30 @@ def test_valid_records_are_framed_once_and_the_rest_quarantined(spark, awkward_d
     assert_same_rows(both, [row[1:] for row in sql_rows(awkward_dir, messaging_sql.USER_VERDICTS)])
 
 
+def test_a_stopped_replay_ends_as_one_pass_with_the_whole_registry(
+    spark, awkward_dir, job, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    schemas = SUBJECT_SCHEMAS.read_in(spark, awkward_dir)
+    lagging = schemas.subtract(registry.newest_version(schemas, "users"))
+    messages = TOPIC_MESSAGES.stream_in(spark, awkward_dir).where("topic = 'users_framed'")
+    stored_first = FramedTable.of_job(job, lagging, "users").ingest(messages, job).records.read()
+    verdicts = [(*row[:2], row[3]) for row in sql_rows(awkward_dir, messaging_sql.FRAMED_RECORDS)]
+    landed = [row[5:7] for row in sql_rows(awkward_dir, messaging_sql.LANDED_RECORDS)]
+    assert stored_first.count() < len(landed)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(FramedTable, "_typed", stop)
+        FramedTable.of_job(job, schemas, "users").replay()
+    for _ in range(2):
+        table = FramedTable.of_job(job, schemas, "users").replay()
+        assert_same_rows(table.records.read().select("payload", "first_name"), landed)
+        left = table.quarantined().select("partition_no", "msg_offset", "verdict")
+        assert_same_rows(left, [row for row in verdicts if row[2] != "ok"])
+
+
 def test_a_subject_without_a_schema_gives_no_rows(spark, awkward_dir):
     messages = TOPIC_MESSAGES.read_in(spark, awkward_dir)
     assert registry.validate(messages, SUBJECT_SCHEMAS.read_in(spark, awkward_dir), "x").isEmpty()

@@ -1,6 +1,7 @@
 """The general operators agree with brute force, also on the plans that they use at scale."""
 
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -12,6 +13,7 @@ from millrace.operators.graphs import connected_components, page_rank
 from millrace.operators.ordered import Slices
 from millrace.operators.records import Member, Record
 from millrace.operators.user_code import Fold, flat_map, fold_by_key
+from millrace.session import configured, materialize_measured
 from tests.compare import assert_same_rows, exact_page_rank, rows_of
 
 
@@ -107,6 +109,13 @@ def test_lookup_salts_large_keys_without_losing_or_repeating_rows(spark, skewed,
     assert_same_rows(joins.lookup(skewed, table, ["key"], "place"), expected)
 
 
+def test_salted_copies_are_no_more_than_the_cuts(spark, sliced):
+    rows = spark.range(4_000).selectExpr("id % 8 AS key", "id")
+    slices = Slices.fit(rows, ["key"], ["id"])
+    [(copies,)] = rows_of(spark.range(20).toDF("key").agg(F.sum(slices.slice_count())))
+    assert len(set(slices.cut_hashes)) == 8 and copies == 20 + len(slices.cuts)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1_000])
 def test_carry_forward(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
@@ -143,6 +152,26 @@ def test_page_rank_meets_its_tolerance_on_a_graph_that_mixes_slowly(spark):
     assert dict(rows_of(scores)) == pytest.approx(exact_page_rank(range(7), links), rel=1e-3)
 
 
+def test_page_rank_shuffles_only_scores_once_they_outgrow_a_broadcast(
+    spark, sliced, monkeypatch, capsys
+):
+    def explained(rows, **aggregates):
+        if "change" in aggregates:
+            rows.explain()
+        return materialize_measured(rows, **aggregates)
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr("millrace.operators.graphs.materialize_measured", explained)
+    links = [(0, n, n) for n in range(1, 30)] + [(n, n // 2, 1) for n in range(1, 30)]
+    frame = spark.createDataFrame(links, "source long, target long, weight long")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scores = dict(rows_of(page_rank(spark.range(30).toDF("node"), frame, damping=0.3)))
+    assert scores == pytest.approx(exact_page_rank(range(30), links, 0.3), rel=1e-3)
+    plans = capsys.readouterr().out
+    by_source = re.findall(r"Exchange hashpartitioning\(source.*ENSURE_REQUIREMENTS", plans)
+    assert len(by_source) == plans.count("== Physical Plan ==") > 1
+
+
 def test_frequent_items_keep_their_bound_in_a_hostile_order(spark):
     batches = [
         [[f"noise{batch}-{n}"] * 3 for n in range(30)] + [["steady"] * 12, [], None]

@@ -1,6 +1,7 @@
 """Stored logs, tables and topics take each batch once, and jobs guard their locations."""
 
 import random
+import re
 import threading
 import time
 from datetime import date, datetime, timedelta
@@ -11,12 +12,12 @@ import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from millrace.session import scratch_folder, shared_folder
+from millrace.session import configured, scratch_folder, shared_folder
 from millrace.sources import tables
-from millrace.sources.topics import FileTopic, as_messages
+from millrace.sources.topics import Declaration, FileTopic, TopicFolder, as_messages
 from millrace.streaming import upserts
 from millrace.streaming.job import STREAM_SETTINGS, Job, Step
-from millrace.streaming.outputs import BatchLog, DividedLog, Memory
+from millrace.streaming.outputs import BatchLog, DividedTable, Memory
 from millrace.streaming.upserts import PARTS_PER_MERGE, History, KeyedTable
 from millrace.words.jobs import count_table, count_words
 from tests.awkward import write_table
@@ -64,6 +65,22 @@ def test_history_returns_only_earlier_rows_in_range(spark, folder):
     assert_same_rows(near, [(n,) for n in range(8, (PARTS_PER_MERGE + 2) * 10)])
 
 
+def test_a_very_late_row_is_sought_without_shuffling_the_history(spark, folder, capsys):
+    history, batches = History(folder, "id long", "id"), PARTS_PER_MERGE + 5
+    for batch_id in range(batches):
+        history.append(spark.range(batch_id * 10, batch_id * 10 + 10, 2, 1), batch_id)
+    newer = spark.range(200, 203)
+    assert history.unseen(newer, before=batches) is newer
+    late = newer.union(spark.range(2, 4))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        unseen = history.unseen(late, before=batches)
+        unseen.explain("formatted")
+    explained = capsys.readouterr().out
+    assert "Exchange" not in re.findall(r"^\(\d+\) (\w+)", explained, re.MULTILINE)
+    assert "GreaterThanOrEqual(id,2), LessThanOrEqual(id,3)" in explained
+    assert_same_rows(unseen, [(3,), (200,), (201,), (202,)])
+
+
 def test_state_is_removed_once_superseded_but_never_that_of_an_earlier_run(spark, folder):
     Memory(folder, "id long").store(spark.range(1), 0)
     (folder / "notes.json").write_json({})
@@ -88,10 +105,12 @@ def test_merged_parts_stay_until_readers_have_had_their_grace(
 
 def test_replacing_some_dates_leaves_the_others(spark, folder):
     first, second = date(2022, 1, 1), date(2022, 1, 2)
-    table = DividedLog(folder, "day date, n int", "day")
+    table = DividedTable(folder, "day date, n int", "day")
     table.replace(spark.createDataFrame([(first, 1), (second, 2), (second, 3)], table.schema))
-    table.replace(spark.createDataFrame([(second, 9)], table.schema))
-    assert_same_rows(table.latest(), [(first, 1), (second, 9)])
+    table.replace(spark.createDataFrame([(first, 8), (second, 9)], table.schema), [second])
+    assert_same_rows(table.read(), [(first, 1), (second, 9)])
+    table.replace(spark.createDataFrame([(second, 4)], table.schema))
+    assert_same_rows(table.read(), [(second, 4)])
 
 
 def test_a_topic_continues_offsets_and_ignores_a_retried_append(spark, folder, sliced):
@@ -118,6 +137,23 @@ def test_a_topic_continues_offsets_and_ignores_a_retried_append(spark, folder, s
         FileTopic(folder, 4).append(messages(0, 1), ["id"], sequence=2)
 
 
+def test_jobs_on_one_broker_share_only_the_topics_that_they_name_alike(spark, tmp_path):
+    def publish(job_name, declared, count):
+        places = f"{tmp_path}/{job_name}/target", f"{tmp_path}/{job_name}/state"
+        job = Job(spark, *places, broker=TopicFolder(f"{tmp_path}/all"), topics={"out": declared})
+        rows, topic = spark.range(count), job.topic("out", 1)
+        messages = as_messages(rows, time=F.localtimestamp(), key=None, value=F.lit(""))
+        topic.append(messages, ["id"], sequence=0)
+        return topic.name, topic.partitions, topic.read().count()
+
+    assert publish("first", Declaration("a", 3), 5) == ("a", 3, 5)
+    assert publish("second", Declaration("b", 2), 7) == ("b", 2, 7)
+    assert publish("third", Declaration("a", 9), 1) == ("a", 3, 6)
+    assert publish("first", Declaration("a", 3), 5) == ("a", 3, 6)
+    with pytest.raises(ValueError, match="plain name"):
+        Declaration("../a", 1)
+
+
 def write_post(path, offset, value):
     row = {"partition_no": 0, "msg_offset": offset, "msg_time": datetime(2022, 1, 1)}
     write_table(path / f"_{offset}.parquet", tables.POSTS, [{**row, "msg_value": value}])
@@ -161,6 +197,30 @@ def test_a_backlog_is_divided_unless_its_order_matters(
     assert (len(sizes), sum(sizes)) == (batches, 3)
 
 
+def test_an_ordered_step_takes_ascending_pieces_and_repeats_only_the_last(
+    spark, tmp_path, job, monkeypatch
+):
+    monkeypatch.setattr("millrace.streaming.backlog.batch_bytes", lambda _: 700)
+    source, pieces = f"{tmp_path}/ids", []
+    spark.range(300).repartition(4).write.parquet(source)
+
+    def write(piece, number):
+        pieces.append((number, sorted(row.id for row in piece.collect())))
+        if len(pieces) == 2:
+            raise OSError("planned crash")
+
+    step = job.ordered("ids", spark.readStream.schema("id long").parquet(source), "id", write)
+    with pytest.raises(StreamingQueryException, match="planned crash"):
+        job.run([step])
+    monkeypatch.undo()
+    job.run([step])
+    spark.range(300, 302).write.mode("append").parquet(source)
+    job.run([step])
+    assert [number for number, _ in pieces] == [0, 1, 1, 2, 3, 4] and pieces[1] == pieces[2]
+    assert sum(dict(pieces).values(), []) == list(range(302))
+    assert max(len(ids) for _, ids in pieces) < 100
+
+
 def test_a_stopped_job_leaves_nothing_between_its_stages(spark, tmp_path):
     job = Job(spark, f"{tmp_path}/target", f"{tmp_path}/state", follow=True)
     job.stop.set()

@@ -40,6 +40,8 @@ def test_on_empty_tables(spark, empty_dir, side_by_side, plan):
         result = plan(spark, empty_dir)
         if plan in STATEMENTS:
             assert_matches_sql(result, empty_dir, STATEMENTS[plan])
+        elif "end_offset" in result.columns:
+            assert {row.end_offset for row in result.collect()} == {0}
         else:
             assert result.collect() == []
 

@@ -3,7 +3,9 @@
 import json
 import math
 import random
+import threading
 from collections import defaultdict
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from urllib.parse import parse_qsl, urlsplit
 
@@ -15,13 +17,16 @@ from millrace.functions.geo import EARTH_RADIUS_KM
 from millrace.functions.times import epoch_millis
 from millrace.plans import quakes, quakes_sql
 from millrace.quakes import feed, jobs, locations, reports
+from millrace.quakes.alerts import Alerts
 from millrace.quakes.backfill import Backfill, EventService
 from millrace.quakes.hotspots import Hotspots, located
 from millrace.quakes.intensity import estimate_intensity
 from millrace.quakes.sequences import Linking, sequences
 from millrace.sources.clock import Clock
+from millrace.sources.sql import Database
 from millrace.sources.tables import POSITION, QUAKE_MESSAGES, QUAKE_POLLS
 from millrace.sources.web import RecordingTransport, Response, Transport
+from millrace.streaming.snapshots import SnapshotTable
 from tests.compare import (
     assert_dense_offsets,
     assert_one_partition_each,
@@ -31,6 +36,7 @@ from tests.compare import (
 )
 
 EVENT = "event_id string, time_ms long, latitude double, longitude double"
+ALERTS = "http://alerts.example"
 HOUR_MS = 3_600_000
 START = datetime(2022, 1, 1)
 
@@ -80,36 +86,115 @@ def test_published_records_are_the_last_features(spark, any_dir):
     assert_one_partition_each(topic, *locations.QUAKE.columns)
 
 
-def test_alerts_wait_for_an_endpoint_that_is_down(spark, awkward_dir, job):
+def test_a_published_record_is_its_own_key(spark, awkward_dir, job):
+    topic = jobs.publish_feed(QUAKE_POLLS.stream_in(spark, awkward_dir), job)
+    assert rows_of(topic.read().selectExpr("msg_key = msg_value").distinct()) == [(True,)]
+
+
+def test_polls_and_records_are_quarantined_with_their_reasons(spark, awkward_dir, job):
+    jobs.publish_feed(QUAKE_POLLS.stream_in(spark, awkward_dir), job)
+    expected = f"SELECT poll_id, outcome FROM ({quakes_sql.POLL_OUTCOMES}) WHERE outcome <> 'ok'"
+    rejects = spark.read.parquet(job.output("polls_rejects").path)
+    assert_same_rows(rejects.select("poll_id", "verdict"), sql_rows(awkward_dir, expected))
+
+    messages = QUAKE_MESSAGES.stream_in(spark, awkward_dir)
+    jobs.push_alerts(messages, job, RecordingTransport(job.output("endpoint")), ALERTS)
+    expected = f"""SELECT partition_no, msg_offset, verdict, msg_value
+        FROM ({quakes_sql.DECODED_RECORDS}) JOIN quake_messages USING (partition_no, msg_offset)
+        WHERE verdict <> 'ok'"""
+    rejects = spark.read.parquet(job.output("alerts_rejects").path)
+    found = rejects.select(*POSITION, "verdict", "msg_value")
+    assert_same_rows(found, sql_rows(awkward_dir, expected))
+
+
+@pytest.mark.parametrize("status", [503, 401])
+def test_alerts_wait_for_an_endpoint_that_takes_none(spark, awkward_dir, job, status):
     class Down(Transport):
         def send(self, request):
-            return Response(503)
+            return Response(status)
 
     messages = QUAKE_MESSAGES.stream_in(spark, awkward_dir)
     with pytest.raises(StreamingQueryException, match="could not be delivered"):
-        jobs.push_alerts(messages, job, Down(), "http://alerts.example")
+        jobs.push_alerts(messages, job, Down(), ALERTS)
     endpoint = RecordingTransport(job.output("endpoint"))
-    deliveries = jobs.push_alerts(messages, job, endpoint, "http://alerts.example")
+    deliveries = jobs.push_alerts(messages, job, endpoint, ALERTS)
     expected = sql_rows(awkward_dir, quakes_sql.ALERT_TEXTS)
     assert_same_rows(deliveries.read(), [(*alert, 200) for alert in expected])
-    assert endpoint.received(spark).count() == len(expected)
+    keys = [(f"{job.identity()}/{partition}/{offset}",) for partition, offset, _ in expected]
+    assert_same_rows(endpoint.received(spark).select("key"), keys)
+
 
+def test_refused_alerts_hold_up_no_others_and_can_be_resent(spark, awkward_dir, job):
+    class Picky(Transport):
+        def send(self, request):
+            return Response(422 if request.body == "None" else 200)
 
-def test_a_poller_resumes_without_leaving_a_gap(spark, job):
-    service = event_service([START + timedelta(seconds=second) for second in (1, 7, 8, 14)])
+    expected = sql_rows(awkward_dir, quakes_sql.ALERT_TEXTS)
+    refused = [(*alert, 422) for alert in expected if alert[2] == "None"]
+    delivered = jobs.push_alerts(QUAKE_MESSAGES.stream_in(spark, awkward_dir), job, Picky(), ALERTS)
+    assert refused and delivered.read().count() == len(expected) - len(refused)
+    assert_same_rows(Alerts(job, Picky(), ALERTS).resend(), refused)
+    for name, sent in [("first", len(refused)), ("second", 0)]:
+        endpoint = RecordingTransport(job.output(name))
+        assert Alerts(job, endpoint, ALERTS).resend().isEmpty()
+        assert endpoint.received(spark).count() == sent
+
+
+def test_snapshots_go_on_while_the_topic_is_idle(spark, awkward_dir, job, monkeypatch):
+    monkeypatch.setattr(jobs, "SNAPSHOT_INTERVAL", timedelta(seconds=1))
+    job, append, sizes = replace(job, follow=True), SnapshotTable.append, []
+
+    def append_until_third(self, rows, label):
+        append(self, rows, label)
+        sizes.append(self.latest().count())
+        if len(sizes) == 3:
+            job.stop.set()
+
+    monkeypatch.setattr(SnapshotTable, "append", append_until_third)
+    deadline = threading.Timer(120, job.stop.set)
+    deadline.start()
+    jobs.sync_snapshots(QUAKE_MESSAGES.stream_in(spark, awkward_dir), job, Database.embedded(spark))
+    deadline.cancel()
+    assert len(sizes) >= 3 and set(sizes) == {len(sql_rows(awkward_dir, quakes_sql.FINAL_SNAPSHOT))}
+
+
+def test_a_poller_resumes_and_gets_every_event_once_even_on_a_tick(spark, job):
+    service = event_service([START + timedelta(seconds=second) for second in (4.999, 5, 8, 10)])
     feeds = spark.createDataFrame([(2**40, "http://feed.example")], ["poller_id", "address"])
     for seconds in (6, 17):
         clock = Clock.between(START, START + timedelta(seconds=seconds))
         polls = jobs.poll_feeds(feeds, job, service, clock).read()
     responses = feed.read_responses(polls, ["event_id"]).orderBy("poll_id")
-    assert rows_of(responses.selectExpr("second(host_time)", "features.event_id")) == [
-        (0, []),
-        (5, ["e0"]),
-        (10, ["e1", "e2"]),
-        (15, ["e3"]),
+    assert rows_of(responses.selectExpr("poll_id", "second(host_time)", "features.event_id")) == [
+        (1, 0, []),
+        (2, 5, ["e0"]),
+        (3, 10, ["e1", "e2"]),
+        (4, 15, ["e3"]),
     ]
 
 
+def test_poll_ids_keep_rising_when_pollers_come_and_go(spark, job):
+    for count, seconds in [(3, 5), (1, 10), (2, 20)]:
+        feeds = spark.range(count).selectExpr("id AS poller_id", "'http://feed.example' AS address")
+        clock = Clock.between(START, START + timedelta(seconds=seconds))
+        polls = jobs.poll_feeds(feeds, job, event_service([]), clock).read()
+    ids = polls.orderBy("host_time", "poller_id").select("poll_id")
+    assert rows_of(ids) == [(number,) for number in range(1, 12)]
+
+
+def test_a_fetched_report_has_boundary_events_once_and_fails_on_a_missing_slice(spark):
+    times = [START + timedelta(hours=hours) for hours in (-1, 0, 6, 6, 6, 24, 25)]
+
+    def fetch(**outage):
+        service = EventService("http://feed.example", event_service(times, **outage), 2, attempts=1)
+        return reports.fetch_alerts(spark, service, "red", START.date(), date(2022, 1, 2))
+
+    expected = [(f"e{n}", "red", times[n]) for n in range(1, 6)]
+    assert_same_rows(fetch().select("event_id", "asked_level", "asked_from"), expected)
+    with pytest.raises(RuntimeError, match="1 slices"):
+        fetch(down_from=times[5])
+
+
 def test_a_backfill_pages_through_slices_and_retries_only_open_ones(job):
     minutes = [-1, 0, 10, 20, 30, 40, 60, 120, 149, 150]
     times, middle = [START + timedelta(minutes=n) for n in minutes], START + timedelta(hours=1)
@@ -146,8 +231,13 @@ def test_the_alert_report_has_one_line_per_event(spark, awkward_dir, folder):
 def test_a_snapshot_rerun_replaces_only_its_dates(spark, awkward_dir, folder):
     records = locations.decode_records(QUAKE_MESSAGES.read_in(spark, awkward_dir))
     before, day = rows_of(locations.backfill_snapshots(records, folder.path)), START.date()
-    after = locations.backfill_snapshots(records.union(records), folder.path, [day])
-    assert_same_rows(after, [(*row[:3], row[3] * (2 if row[0] == day else 1)) for row in before])
+    doubled = [(*row[:3], row[3] * (2 if row[0] == day else 1)) for row in before]
+    others = [row for row in before if row[0] != day]
+    assert 0 < len(others) < len(before)
+    for rerun, expected in [(records.union(records), doubled), (records.limit(0), others)]:
+        after = locations.backfill_snapshots(rerun, folder.path, [day])
+        assert_same_rows(after, expected)
+        assert_same_rows(spark.read.parquet(folder.path).select(*after.columns), expected)
 
 
 def sequences_by_brute_force(events):

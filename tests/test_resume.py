@@ -8,12 +8,13 @@ from pathlib import Path
 import pytest
 from pyarrow import parquet
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from millrace.plans import market, messaging, pages, quakes, telemetry, words
 from millrace.sources import tables
 from millrace.sources.files import Location
 from millrace.sources.sql import Database
-from millrace.streaming import upserts
+from millrace.streaming import backlog, upserts
 from millrace.streaming.job import Job
 from tests.compare import assert_dense_offsets, assert_matches_sql, assert_same_rows, rows_of
 from tests.statements import STATEMENTS
@@ -24,6 +25,7 @@ IN_ANY_ORDER = {
     pages.page_view_rekey: tables.PAGE_VIEWS,
     pages.page_view_sessions: tables.PAGE_VIEWS,
     pages.page_view_sliding_counts: tables.PAGE_VIEWS,
+    quakes.feed_poll: tables.QUAKE_POLLS,
     quakes.quake_feed_publish: tables.QUAKE_POLLS,
     quakes.quake_alert_notify: tables.QUAKE_MESSAGES,
     quakes.quake_snapshot_sync: tables.QUAKE_MESSAGES,
@@ -37,12 +39,14 @@ IN_ANY_ORDER = {
     telemetry.monitor_counters: tables.TELEMETRY,
     telemetry.monitor_gauges: tables.TELEMETRY,
     telemetry.monitor_histograms: tables.TELEMETRY,
+    telemetry.monitor_custom_metrics: tables.TELEMETRY,
     telemetry.message_ack_latency: tables.TELEMETRY,
     telemetry.worker_silence_alerts: tables.TELEMETRY,
     messaging.greeting_log: tables.TOPIC_MESSAGES,
     messaging.forward_and_suffix: tables.TOPIC_MESSAGES,
     messaging.http_fanout: tables.TOPIC_MESSAGES,
     messaging.user_schema_publish: tables.TOPIC_MESSAGES,
+    messaging.framed_topic_ingest: tables.TOPIC_MESSAGES,
     messaging.user_table_upsert: tables.TOPIC_MESSAGES,
     messaging.state_scan: tables.STOCK_ORDERS,
     messaging.custom_flat_map: tables.POSTS,
@@ -57,6 +61,17 @@ IN_ARRIVAL_ORDER = {
 }
 SOURCES = IN_ANY_ORDER | IN_ARRIVAL_ORDER
 
+# The plans that depend on order, and their steps that divide a backlog themselves.
+ORDERED_STEPS = {
+    market.market_signal_app: ["polls", "signals"],
+    market.bar_window_expiry: ["polls"],
+    market.window_expiry: ["orders"],
+    messaging.topic_replay: ["archive"],
+    messaging.topic_retry_dedup: ["cleaned"],
+    messaging.custom_keyed_state: ["states"],
+}
+ROWS_PER_PIECE = 90
+
 # Columns that may rightly differ between two runs.
 OPEN_COLUMNS = ("msg_offset", "drawn", "line")
 
@@ -118,6 +133,26 @@ def test_four_batches_with_crashes(
     side_by_side(check)
 
 
+@pytest.mark.parametrize("plan", ORDERED_STEPS, ids=lambda plan: plan.__name__)
+def test_a_backlog_of_interleaved_files_is_worked_off_in_pieces(
+    spark, awkward_dir, homes, crashing, monkeypatch, side_by_side, plan
+):
+    monkeypatch.setattr(backlog, "_row_bytes", lambda _: F.lit(1))
+    monkeypatch.setattr(backlog, "batch_bytes", lambda _: ROWS_PER_PIECE)
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+
+    def check(plan):
+        home, table = homes / plan.__name__, SOURCES.get(plan, tables.STOCK_ORDERS)
+        table.read_in(spark, awkward_dir).repartition(4).write.parquet(table.path_in(home))
+        crashing.add(home)
+        result = restart_until_done(partial(plan, spark, str(home)))
+        assert_matches_sql(result, awkward_dir, STATEMENTS[plan])
+        for step in ORDERED_STEPS[plan]:
+            assert len(list(home.glob(f"state/pieces/{step}/done/*.json"))) > 1
+
+    side_by_side(check)
+
+
 def restart_until_done(run):
     for _ in range(20):
         try:

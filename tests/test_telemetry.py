@@ -5,10 +5,14 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 from millrace.plans import telemetry, telemetry_sql
 from millrace.sources.tables import TELEMETRY
+from millrace.telemetry.catalog import Catalog
 from millrace.telemetry.exposition import write_fleet_gauges, write_worker_pages
 from millrace.telemetry.monitor import Monitor
+from millrace.telemetry.reports import named_counters
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 LABEL = r'(\w+)="((?:[^"\\\n]|\\["\\n])*)"'
@@ -80,6 +84,44 @@ def test_one_monitor_keeps_all_families_with_its_own_bounds(spark, awkward_dir,
     assert_same_rows(live.where(is_exact), rows_of(pages.where(is_exact)))
 
 
+def test_added_metrics_stand_beside_the_unchanged_built_in_ones(spark, awkward_dir, job, folder):
+    def metric(name, kind, measure, **fields):
+        return dict(name=name, description="two\nlines", kinds={kind: 1}, measure=measure, **fields)
+
+    labels = {"stream": "stream_label", "a": "partition_no"}
+    added = {
+        "counters": [metric("busy_ms", "event_out", "duration_ms", labels=labels)],
+        "gauges": [metric("last_commit_ms", "commit_completed", "duration_ms", keeps_last=True)],
+        "histograms": [metric("steps", "count", "n", labels=labels, bounds=[0])],
+    }
+    monitor = Monitor(job, added=Catalog.from_json(added))
+    monitor.run(TELEMETRY.stream_in(spark, awkward_dir)).write_pages(folder.path)
+    built_in = monitor.counters().where("metric != 'busy_ms'")
+    assert_matches_sql(built_in, awkward_dir, telemetry_sql.WORKER_COUNTERS)
+
+    types, samples = scrape(read_page(f"{folder.path}/worker_id=7"))
+    assert Counter(types.values()) == {"counter": 12, "gauge": 9, "histogram": 9}
+    names = ("busy_ms_total", "last_commit_ms", "steps_count")
+    totals = [sum(value for name, _, value in samples if name == wanted) for wanted in names]
+    expected = """
+    SELECT sum(ms) FILTER (kind = 'event_out' AND labelled),
+           arg_max(ms, seq) FILTER (kind = 'commit_completed'),
+           count(n) FILTER (kind = 'count' AND labelled)
+    FROM (SELECT DISTINCT *, if(isfinite(duration_ms), duration_ms, NULL) AS ms,
+                 item_name IS NOT NULL AND partition_no IS NOT NULL AS labelled
+          FROM telemetry WHERE worker_id = 7)
+    """
+    assert totals == pytest.approx(sql_rows(awkward_dir, expected)[0])
+    with pytest.raises(ValueError, match="name of its own"):
+        Monitor(job, added=Catalog.from_json({"gauges": [metric("kpi", "count", "n")]}))
+
+
+def test_a_total_beyond_64_bits_is_reported(spark, caplog):
+    counts = spark.range(2).selectExpr("id seq", "'count' kind", "'x' item_name", f"{2**62}L n")
+    assert rows_of(named_counters(counts)) == [("metrics_by_name", "x", None)]
+    assert "1 totals exceed 64 bits" in caplog.text
+
+
 def test_quantiles_are_observed_values_of_nearly_the_right_rank(spark, any_dir):
     durations = """
     SELECT kind, date_trunc('hour', ts), list(duration_ms ORDER BY duration_ms)
