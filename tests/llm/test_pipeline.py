@@ -28,7 +28,8 @@ each_query = pytest.mark.parametrize("query", QUERIES, ids=lambda query: query._
 
 
 def write_tables(spark, folder, rows, items=()):
-    described = {"lang": F.lit("en"), "source": F.lit("test"), "n_chars": F.length("text")}
+    language = F.when(F.col("text").rlike("[a-z]"), "en")
+    described = {"lang": language, "source": F.lit("test"), "n_chars": F.length("text")}
     docs = table(spark, rows).withColumns(described)
     with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")
     labels = docs.selectExpr("doc_id", "nullif(int(pmod(doc_id, 3)), 2) AS toxic")
