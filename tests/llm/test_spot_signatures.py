@@ -74,7 +74,7 @@ def test_groups_of_realistic_documents(spark, data_dir, corpus_texts):
 
 
 def test_groups_of_circles_that_span_many_blocks_and_of_odd_rows(spark):
-    texts = dict(enumerate(documents.families(seed=1), start=100))
-    found = SpotSignatures().groups(table(spark, [*texts.items(), *ODD_ROWS]), 85, block_seats=5)
-    odd = [(doc_id, len(chains(text)), doc_id if text else 1) for doc_id, text in ODD_ROWS]
-    assert_same_rows(found, expected_groups(texts, 85) + odd)
+    texts, odd = dict([*ODD_ROWS[:2], *enumerate(documents.families(1), start=100)]), ODD_ROWS[2:]
+    found = SpotSignatures().groups(table(spark, [*texts.items(), *odd]), 85, block_seats=5)
+    alone = [(doc_id, len(chains(text)), doc_id if text else 1) for doc_id, text in odd]
+    assert_same_rows(found, expected_groups(texts, 85) + alone)
