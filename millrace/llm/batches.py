@@ -12,13 +12,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millrace.llm.columns import valid_text
+
 # Array code needs tens of bytes per byte of text, so it takes less than a Spark batch at a time.
 PART_SIZE = 2 * 1024 * 1024
 
+Computation = Callable[[pa.Array], Sequence[pa.Array]]
+
+
+def of_text(compute: Computation, schema: str) -> Column:
+    """A struct that is computed from the ``text`` column."""
+    return computed(valid_text(), compute, schema)
+
 
-def computed(
-    value: Column, compute: Callable[[pa.Array], Sequence[pa.Array]], schema: str
-) -> Column:
+def computed(value: Column, compute: Computation, schema: str) -> Column:
     """A struct of the arrays that ``compute`` returns for each part of a column."""
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))

@@ -68,3 +68,8 @@ def row_key() -> Column:
 def text_or_empty() -> Column:
     """The ``text`` column, in which null reads as the empty text."""
     return F.coalesce("text", F.lit(""))
+
+
+def valid_text(name: str = "text") -> Column:
+    """A text column as Python may see it: with U+FFFD for whatever is no UTF-8."""
+    return F.make_valid_utf8(name).alias(name)

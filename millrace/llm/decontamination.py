@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.llm import batches
-from millrace.llm.columns import wide_hash, with_fields
+from millrace.llm.columns import row_key, valid_text, with_fields
 from millrace.llm.staging import attach, join_side, store
 from millrace.llm.tiling import Tile, greedy_tiles
 from millrace.llm.words import Hashes, Words, distinct
@@ -26,6 +26,7 @@ from millrace.operators.joins import broadcast_if_small
 FILTER_BITS_PER_SEED = 256
 MAX_FILTER_BITS = 2**28
 
+PAIR = ("key", "item_no", "item_id")
 TILES = pa.list_(pa.struct({name: pa.int32() for name in Tile._fields}))
 TILED = "coverage double, tiles array<struct<item_word: int, doc_word: int, length: int>>"
 
@@ -35,18 +36,21 @@ class Decontaminator:
     """Compares documents with a ``benchmark`` of ``item_id`` and ``text``, of any size.
 
     Words are runs of letters and digits, in any case. A document is contaminated if tiles of
-    ``min_match`` or more words cover ``min_coverage`` of some item's words. A text on either side
-    that is null or shorter than one tile matches nothing. Items with equal texts count as one,
-    under their least id.
+    ``min_match`` or more words cover ``min_coverage`` of some item's words, or if one tile has
+    ``long_match`` words. A text on either side that is null or shorter than one tile matches
+    nothing. Items with equal texts count as one, under their least id.
+
+    Every row is judged where it lies, so no number of copies of a text can crowd a task.
     """
 
     benchmark: DataFrame
     min_match: int = 4
     min_coverage: float = 0.5
+    long_match: int = 13
 
     def __post_init__(self) -> None:
-        if self.min_match < 1 or not 0 < self.min_coverage <= 1:
-            raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
+        if not (0 < self.min_match <= self.long_match and 0 < self.min_coverage <= 1):
+            raise ValueError("need 0 < min_match <= long_match and 0 < min_coverage <= 1")
 
     def flag(self, docs: DataFrame) -> DataFrame:
         """Add whether each document is ``contaminated``, and by how many items: ``n_items``.
@@ -55,9 +59,10 @@ class Decontaminator:
         with the least id. A clean document has coverage 0 and nulls for the other two.
         """
         best = F.min(F.struct((-F.col("coverage")).alias("lack"), "item_id", "tiles")).alias("best")
-        verdicts = self._leaks(docs).groupBy("key").agg(F.count("*").alias("n_items"), best)
+        leaks = self._leaks(docs).distinct()
+        verdicts = leaks.groupBy("key").agg(F.count("*").alias("n_items"), best)
         verdicts = join_side(verdicts, 32 * F.size("best.tiles"))
-        joined, name = attach(docs, wide_hash("text"), verdicts)
+        joined, name = attach(docs, row_key(), verdicts)
         found = F.col(name)
         described = {
             "contaminated": found.isNotNull(),
@@ -71,38 +76,40 @@ class Decontaminator:
     def keep_clean(self, docs: DataFrame) -> DataFrame:
         """The documents that are not contaminated, unchanged."""
         leaked = join_side(self._leaks(docs).groupBy("key").count())
-        return attach(docs, wide_hash("text"), leaked, "left_anti")[0]
+        return attach(docs, row_key(), leaked, "left_anti")[0]
 
     def _leaks(self, docs: DataFrame) -> DataFrame:
-        """The pairs of a distinct text's ``key`` and an item that reach the coverage."""
+        """Each document's ``key`` with every item that contaminates it."""
         items, _ = store(
             self.benchmark.groupBy("text")
             .agg(F.min("item_id").alias("item_id"))
             .select("item_id", "text", F.monotonically_increasing_id().alias("item_no"))
         )
-        texts = docs.select(wide_hash("text").alias("key"), "text")
-        candidates, _ = store(self._candidates(texts, items))
-        wanted = join_side(candidates.select("key").distinct())
+        texts = docs.select(row_key().alias("key"), "text")
+        candidates = join_side(self._candidates(texts, items))
         items = join_side(items.withColumnRenamed("text", "item_text"), F.octet_length("item_text"))
-        pairs = texts.join(wanted, "key").distinct().join(candidates, "key").join(items, "item_no")
+        pairs = texts.join(candidates, "key").join(items, "item_no")
+        pairs = pairs.select(*PAIR, valid_text(), valid_text("item_text"))
         min_match = self.min_match
 
         def tile_pairs(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in rows:
                 yield from (_tiled(batch[part], min_match) for part in batches.parts(batch["text"]))
 
-        schema = StructType([*pairs.select("key", "item_id").schema, *StructType.fromDDL(TILED)])
-        return pairs.mapInArrow(tile_pairs, schema).where(F.col("coverage") >= self.min_coverage)
+        schema = StructType([*pairs.select(*PAIR).schema, *StructType.fromDDL(TILED)])
+        is_covered = F.col("coverage") >= self.min_coverage
+        is_quoted = F.array_max("tiles.length") >= self.long_match
+        return pairs.mapInArrow(tile_pairs, schema).where(is_covered | is_quoted)
 
     def _candidates(self, texts: DataFrame, items: DataFrame) -> DataFrame:
-        """The pairs of ``key`` and ``item_no`` whose common seeds could cover enough."""
+        """The pairs of ``key`` and ``item_no`` that have enough seeds in common."""
         places = range(self.min_match)
 
         def all_seeds(part: pa.Array) -> list[pa.Array]:
             words = Words.alphanumeric(part).hashes()
             return [pa.array(np.diff(words.offsets)), _as_lists(words.grams(places))]
 
-        seeded = batches.computed(F.col("text"), all_seeds, "n_words int, seeds array<bigint>")
+        seeded = batches.of_text(all_seeds, "n_words int, seeds array<bigint>")
         item_seeds, measures = store(
             with_fields(items, seeded)
             .select("item_no", "n_words", F.explode("seeds").alias("seed"))
@@ -118,13 +125,15 @@ class Decontaminator:
             likely = Hashes(seeds.values[passes], batches.offsets_of(passes)[seeds.offsets])
             return [_as_lists(Hashes.of_runs([distinct(own) for own in likely]))]
 
-        seeds = batches.computed(F.col("text"), likely_seeds, "seeds array<bigint>")["seeds"]
+        seeds = batches.of_text(likely_seeds, "seeds array<bigint>")["seeds"]
+        may_cover = self.min_match * F.col("places") / F.col("n_words") >= self.min_coverage
+        may_quote = F.col("places") > self.long_match - self.min_match
         return (
             texts.select("key", F.explode(seeds).alias("seed"))
             .join(broadcast_if_small(item_seeds, measures["count"]), "seed")
             .groupBy("key", "item_no", "n_words")
-            .agg((self.min_match * F.sum("places")).alias("most_covered"))
-            .where(F.col("most_covered") / F.col("n_words") >= self.min_coverage)
+            .agg(F.sum("places").alias("places"))
+            .where(may_cover | may_quote)
             .select("key", "item_no")
         )
 
@@ -150,11 +159,8 @@ def _tiled(pairs: pa.RecordBatch, min_match: int) -> pa.RecordBatch:
     items, docs = (Words.alphanumeric(pairs[name]).hashes() for name in ("item_text", "text"))
     tiles = [sorted(greedy_tiles(item, doc, min_match)) for item, doc in zip(items, docs)]
     covered = np.array([sum(tile.length for tile in own) for own in tiles])
-    return pa.record_batch(
-        {
-            "key": pairs["key"],
-            "item_id": pairs["item_id"],
-            "coverage": covered / np.diff(items.offsets),
-            "tiles": pa.array(tiles, TILES),
-        }
+    return (
+        pairs.select(list(PAIR))
+        .append_column("coverage", pa.array(covered / np.diff(items.offsets)))
+        .append_column("tiles", pa.array(tiles, TILES))
     )

@@ -100,7 +100,7 @@ class JaccardJoin:
 
         schema = "set_key struct<high: bigint, low: bigint>, size bigint, covered array<bigint>"
         keyed = self.docs.select(F.col("doc_id").cast("long"), row_key().alias("key"), "text")
-        members = with_fields(keyed, batches.computed(F.col("text"), describe, schema))
+        members = with_fields(keyed, batches.of_text(describe, schema))
         members, measures = store(members.drop("text"))
         return members, measures["count"]
 
@@ -141,7 +141,7 @@ class JaccardJoin:
             return [batches.as_lists(sets.values, sets.offsets)]
 
         texts = CopyClasses.texts_of(self._candidates(), self.docs)
-        sets = with_fields(texts, batches.computed(F.col("text"), items, "items array<bigint>"))
+        sets = with_fields(texts, batches.of_text(items, "items array<bigint>"))
         return Meetings(sets.drop("text"), self.percent, self.block_seats)
 
     @cached_property

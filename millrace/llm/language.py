@@ -83,7 +83,7 @@ class LanguageModel:
     def _verdict(self, docs: DataFrame) -> Column:
         shared = docs.sparkSession.sparkContext.broadcast(dict(self.automata))
         schema = "lang_pred string, score double, bits_per_byte double"
-        return batches.computed(F.col("text"), lambda texts: _identify(texts, shared.value), schema)
+        return batches.of_text(lambda texts: _identify(texts, shared.value), schema)
 
 
 def letters_only(texts: pa.Array) -> pa.Array:

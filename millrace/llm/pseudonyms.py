@@ -66,7 +66,7 @@ def _rewritten(docs: DataFrame, permutation: Permutation) -> DataFrame:
         return [texts, pa.array(spans, SPANS)]
 
     schema = "text string, pii_spans array<struct<kind: string, start: int, end: int>>"
-    return with_fields(docs, batches.computed(F.col("text"), rewrite_part, schema))
+    return with_fields(docs, batches.of_text(rewrite_part, schema))
 
 
 def _overwritten(text: str, patches: list[tuple[int, str]]) -> str:

@@ -14,7 +14,6 @@ from millrace.llm.decontamination import Decontaminator
 from millrace.llm.jaccard_join import JaccardJoin
 from millrace.llm.language import LanguageModel
 from millrace.llm.spot_signatures import SpotSignatures
-from millrace.llm.staging import join_side
 from millrace.llm.subwords import Encoder, vocabulary_path
 from millrace.llm.token_records import TokenRecords
 from millrace.llm.toxicity import ToxicityModel
@@ -81,14 +80,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity, by a model that never saw the fifth that is ``held_out``.
-
-    A document with several labels counts as toxic if any of them says so.
-    """
+    """Each document's toxicity, by a model that never saw the fifth that is ``held_out``."""
     docs, held_out = CORPUS.read_in(spark, data_dir), _in_fold(0, of=5)
-    labels = LABELS.read_in(spark, data_dir).where(~held_out)
-    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = ToxicityModel.fit(docs.join(join_side(labels), "doc_id"))
+    model = ToxicityModel.fit(docs, LABELS.read_in(spark, data_dir).where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
@@ -124,11 +118,25 @@ def spot_signature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds half of a benchmark item or more, and the tiles that show it."""
+    """Whether each document holds much of a benchmark item, and the tiles that show it."""
     docs = Decontaminator(BENCHMARK.read_in(spark, data_dir)).flag(CORPUS.read_in(spark, data_dir))
     return docs.select("doc_id", "contaminated", "n_items", "item_id", "coverage", "tiles")
 
 
+QUERIES = (
+    secret_findings,
+    byte_bpe_round_trip,
+    language_predictions,
+    near_duplicate_groups,
+    toxicity_scores,
+    token_record_listing,
+    pseudonymized_texts,
+    deduplicated_lines,
+    spot_signature_groups,
+    benchmark_contamination,
+)
+
+
 def byte_bpe(spark: SparkSession, folder: str | None = None) -> ByteBpe:
     """The codec of the usual byte-level vocabulary."""
     return ByteBpe(spark, read_ranks(vocabulary_path(BYTE_VOCABULARY, folder)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.columns import unused_name
+from millrace.llm.columns import unused_name, valid_text
 from millrace.operators.joins import broadcast_if_small
 from millrace.session import configured, materialize_measured
 
@@ -41,24 +41,28 @@ def attach(
     return rows.withColumn(key_name, key).join(findings, key_name, how).drop(key_name), name
 
 
-def sample_per_label(examples: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` distinct texts for each label of ``(label, text)``, with their ``draw``.
+def sample_per_label(docs: DataFrame, size: int, labels: DataFrame | None = None) -> DataFrame:
+    """At most ``size`` distinct texts for each ``label``, with the ``draw`` that picked them.
 
-    Texts are drawn by their hash, so neither copies nor partitioning change the sample. Only the
-    hashes are ranked, and only the lowest of them; no text is shuffled unless it was drawn.
+    The label is a column of the documents, or of ``labels`` by ``doc_id``. Texts are drawn by their
+    hash, so neither copies nor partitioning change the sample. Only hashes are joined, and only the
+    lowest of them are ranked.
     """
     draw = F.xxhash64(F.lit("sample"), "text").alias("draw")
-    examples = examples.select("label", "text").dropna().select("label", "text", draw)
+    docs = docs.where(F.col("text").isNotNull())
+    if labels is None:
+        draws = docs.select("label", draw)
+    else:
+        draws = docs.select("doc_id", draw).join(labels.select("doc_id", "label"), "doc_id")
+    draws, _ = store(draws.select("label", "draw").dropna().distinct())
     label_bytes = F.octet_length(F.col("label").cast("string"))
-    draws, _ = store(examples.select("label", "draw").distinct())
     shares = draws.groupBy("label").agg(((2 * size + 50) / F.count("*")).alias("share"))
-    last_draws = (
+    chosen = (
         draws.join(join_side(shares, label_bytes), "label")
         .where(F.col("draw") / 2.0**64 + 0.5 <= F.col("share"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("draw")))
         .where(F.col("rank") <= size)
-        .groupBy("label")
-        .agg(F.max("draw").alias("last_draw"))
+        .select("label", "draw")
     )
-    drawn = examples.join(join_side(last_draws, label_bytes), "label").where("draw <= last_draw")
-    return drawn.drop("last_draw").distinct()
+    drawn = docs.select("text", draw).join(join_side(chosen, label_bytes), "draw")
+    return drawn.select("label", valid_text(), "draw").distinct()

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import batches, framing
+from millrace.llm.columns import valid_text
 from millrace.llm.subwords import Encoder, pack
 from millrace.operators.ordered import Slices, running_sum
 from millrace.session import shuffle_partitions
@@ -37,14 +38,15 @@ BUFFER_BYTES = 1024 * 1024
 
 @dataclass(frozen=True)
 class TokenRecords:
-    """A dataset at a URI that both Spark and ``pyarrow.fs`` reach from every executor."""
+    """A dataset in a folder that every executor reaches: Spark by its path, Arrow by its URI."""
 
+    path: str
     uri: str
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> TokenRecords:
         """The dataset in a folder."""
-        return cls(Location(spark, path).uri)
+        return cls(path, Location(spark, path).uri)
 
     @classmethod
     def write(
@@ -60,7 +62,7 @@ class TokenRecords:
         if folder.children():
             raise FileExistsError(f"{path} is not empty")
         folder.make_folder()
-        dataset = cls(folder.uri)
+        dataset = cls(path, folder.uri)
         id_type = np.dtype("<u2" if max(encoder.vocabulary_size - 1, end_id) < 2**16 else "<u4")
 
         def sequences(rows: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
@@ -77,17 +79,17 @@ class TokenRecords:
 
         order = ("doc_id", F.xxhash64("text"))
         (
-            docs.select(F.col("doc_id").cast("long"), "text")
+            docs.select(F.col("doc_id").cast("long"), valid_text())
             .repartitionByRange(shards or shuffle_partitions(docs.sparkSession), *order)
             .sortWithinPartitions(*order)
             .mapInArrow(write_shard, MANIFEST)
-            .write.parquet(f"{dataset.uri}/manifest")
+            .write.parquet(f"{path}/manifest")
         )
         return dataset
 
     def manifest(self, spark: SparkSession) -> DataFrame:
         """The shards, each with the ``start`` of its first record among the dataset's tokens."""
-        shards = spark.read.schema(MANIFEST).parquet(f"{self.uri}/manifest")
+        shards = spark.read.schema(MANIFEST).parquet(f"{self.path}/manifest")
         before = running_sum(F.col("n_tokens")).before()
         return Slices.fit(shards, [], ["shard_no"]).running(shards, start=before).fillna(0, "start")
 

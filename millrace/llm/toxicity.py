@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import batches
@@ -60,20 +60,24 @@ class ToxicityModel:
     bias: float
 
     @classmethod
-    def fit(cls, labelled: DataFrame, training: Training = Training()) -> ToxicityModel:
-        """Learn from ``text`` and a ``toxic`` label of 0 or 1, ignoring rows that lack either.
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, training: Training = Training()
+    ) -> ToxicityModel:
+        """Learn from the texts whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-        Neither the partitioning of the rows nor copies of a text change the model.
+        Null texts and other labels are ignored. A document with several labels is toxic if any
+        says so. Neither the partitioning of the rows nor copies of a text change the model.
         """
-        usable = labelled.selectExpr("int(toxic) AS label", "text").where("label IN (0, 1)")
+        usable = labels.selectExpr("doc_id", "int(toxic) AS label").where("label IN (0, 1)")
+        usable = usable.groupBy("doc_id").agg(F.max("label").alias("label"))
         sample, measures = store(
-            sample_per_label(usable, training.texts_per_label),
+            sample_per_label(docs, training.texts_per_label, usable),
             size=F.zeroifnull(F.sum(F.octet_length("text"))),
         )
         features, values = _telling(sample, measures["size"] // TEXT_BYTES_PER_SHARD + 1, training)
-        known = _Vocabulary(labelled, features)
-        places = batches.computed(
-            F.col("text"), lambda texts: [batches.as_lists(*known.places(texts))], "at array<int>"
+        known = _Vocabulary(docs.sparkSession, features)
+        places = batches.of_text(
+            lambda texts: [batches.as_lists(*known.places(texts))], "at array<int>"
         )
         examples, _ = store(with_fields(sample, places).drop("text"))
         # The bias is one more feature, which every example has.
@@ -92,23 +96,23 @@ class ToxicityModel:
         A null text, like one without words, scores by the bias alone. A model that has learned
         nothing gives 0.5.
         """
-        known, weights, bias = _Vocabulary(docs, self.features), self.weights, self.bias
+        known = _Vocabulary(docs.sparkSession, self.features)
 
         def score_part(texts: pa.Array) -> list[pa.Array]:
             places, offsets = known.places(texts)
-            margins = np.bincount(batches.owners_of(offsets), weights[places], len(texts))
-            return [pa.array(sigmoid(margins + bias))]
+            margins = np.bincount(batches.owners_of(offsets), self.weights[places], len(texts))
+            return [pa.array(sigmoid(margins + self.bias))]
 
-        return with_fields(docs, batches.computed(F.col("text"), score_part, "score double"))
+        return with_fields(docs, batches.of_text(score_part, "score double"))
 
 
 class _Vocabulary:
     """Ascending feature hashes for tasks to look up. A table of flags spares most searches."""
 
-    def __init__(self, rows: DataFrame, features: np.ndarray) -> None:
+    def __init__(self, spark: SparkSession, features: np.ndarray) -> None:
         flags = np.zeros(LOOKUP_FLAGS, bool)
         flags[features & (LOOKUP_FLAGS - 1)] = True
-        self._shared = rows.sparkSession.sparkContext.broadcast((features, flags))
+        self._shared = spark.sparkContext.broadcast((features, flags))
 
     def places(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The places of each text's distinct known features, end to end, and their offsets."""
@@ -207,7 +211,7 @@ def _mix(
 
 def _learn(shard: pa.Table, values: np.ndarray, state: np.ndarray, training: Training) -> pa.Table:
     shard = shard.sort_by([("draw", "ascending"), ("label", "ascending")])
-    examples = list(Hashes(*batches.flat_items(shard["at"].combine_chunks())))
+    examples = shard["at"].to_numpy()
     labels, (z, n) = shard["label"].to_pylist(), state.copy()
     chance = np.random.default_rng(np.count_nonzero(z))
     for _ in range(training.epochs):

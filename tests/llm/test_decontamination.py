@@ -75,9 +75,10 @@ def test_reordered_edited_and_partial_leaks(spark, any_size):
         21: ([word for sentence in reversed(sentences) for word in sentence], 1, 1.0),
         22: ([word if place % 10 else "edit" for place, word in enumerate(item)], 1, 0.9),
         23: ([documents.LONG_TEXT, *item[:20]], 1, 0.5),
-        24: (item[:19] * 5, 0, 0.0),
+        24: ((item[:12] + item[20:27]) * 5, 0, 0.0),
         25: (draw.sample(item, 40), 0, 0.0),
         26: (other + item, 2, 1.0),
+        27: (item[5:18], 1, 0.325),
     }
     items = [(7, " ".join(item)), (3, " ".join(item)), (4, " ".join(other))]
     benchmark = spark.createDataFrame([*items, (5, "one"), (6, ""), (None, None)], ITEMS)

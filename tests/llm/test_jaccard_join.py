@@ -12,8 +12,9 @@ from millrace.llm import queries
 from millrace.llm.batches import offsets_of
 from millrace.llm.jaccard_join import JaccardJoin
 from millrace.llm.prefix_tree import OrderedSets, PrefixTree
+from millrace.llm.queries_sql import SHINGLE_GROUPS
 from millrace.llm.set_join import Meetings
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm import documents
 from tests.llm.documents import ODD_ROWS, least_reachable, numbered, similar_pairs, table
 
@@ -54,7 +55,9 @@ def test_groups_of_realistic_documents(spark, data_dir, corpus_texts):
     sets = {doc_id: shingles(text, 4) for doc_id, text in corpus_texts.items()}
     pairs = similar_pairs(sets, 85)
     assert min(pairs.values()) < 1
-    assert_same_rows(queries.near_duplicate_groups(spark, data_dir), expected_groups(sets, pairs))
+    result = queries.near_duplicate_groups(spark, data_dir)
+    assert_same_rows(result, expected_groups(sets, pairs))
+    assert_matches_sql(result, data_dir, SHINGLE_GROUPS)
 
 
 @pytest.mark.parametrize(("words", "percent", "seats"), [(4, 85, 6), (2, 55, 20)])

@@ -6,7 +6,8 @@ import pytest
 
 from millrace.llm import queries
 from millrace.llm.line_dedup import keep_first_occurrences, remove_repeated_lines
-from tests.compare import assert_same_rows, rows_of
+from millrace.llm.queries_sql import TEXTS_WITHOUT_REPEATED_LINES
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.documents import CLASHING, ODD_ROWS, numbered, table, with_clashing_columns
 
 
@@ -27,7 +28,9 @@ def in_one_pass(rows, window=3):
 def test_realistic_documents(spark, data_dir, corpus_texts):
     expected = list(in_one_pass(corpus_texts.items()))
     assert any(0 < removed < total for *_, total, removed in expected)
-    assert_same_rows(queries.deduplicated_lines(spark, data_dir), expected)
+    result = queries.deduplicated_lines(spark, data_dir)
+    assert_same_rows(result, expected)
+    assert_matches_sql(result, data_dir, TEXTS_WITHOUT_REPEATED_LINES)
 
 
 @pytest.mark.parametrize("window", [1, 3, 4])

@@ -8,29 +8,21 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from millrace.llm import queries
+from millrace.llm.__main__ import main
+from millrace.llm.queries import QUERIES
 from millrace.llm.spot_signatures import SpotSignatures
 from tests.compare import assert_same_rows
 from tests.llm.documents import ODD_ROWS, table, with_clashing_columns
 
-QUERIES = [
-    queries.secret_findings,
-    queries.byte_bpe_round_trip,
-    queries.language_predictions,
-    queries.near_duplicate_groups,
-    queries.toxicity_scores,
-    queries.token_record_listing,
-    queries.pseudonymized_texts,
-    queries.deduplicated_lines,
-    queries.spot_signature_groups,
-    queries.benchmark_contamination,
-]
 each_query = pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 
 
 def write_tables(spark, folder, rows, items=()):
     language = F.when(F.col("text").rlike("[a-z]"), "en")
     described = {"lang": language, "source": F.lit("test"), "n_chars": F.length("text")}
-    docs = table(spark, rows).withColumns(described)
+    # A null character is deliberately turned into a byte that is no UTF-8.
+    broken = F.replace("text", F.lit("\0"), F.lit(b"\xff").cast("string"))
+    docs = table(spark, rows).withColumns(described | {"text": broken})
     with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")
     labels = docs.selectExpr("doc_id", "nullif(int(pmod(doc_id, 3)), 2) AS toxic")
     labels.write.parquet(f"{folder}/labels.parquet")
@@ -71,7 +63,8 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     folder = write_tables(spark, tmp_path, (kept | planted).items(), [item])
     result = queries.byte_bpe(spark).decode(corpus_pipeline.run(spark, folder))
     expected = [(doc_id, text, len(text), text) for doc_id, text in (kept | {33: own}).items()]
-    assert_same_rows(result.select("doc_id", "text", "n_chars", "decoded_text"), expected)
+    verified = result.select("doc_id", "text", "n_chars", "decoded_text")
+    assert_same_rows(verified, expected)
 
 
 @pytest.mark.parametrize(
@@ -89,10 +82,11 @@ def test_a_stage_keeps_the_columns_of_odd_rows(spark, odd_dir, side_by_side, nam
 
 
 @each_query
-def test_a_query_gives_a_row_for_every_odd_row(spark, odd_dir, side_by_side, query):
+def test_a_query_gives_a_row_for_every_odd_row(spark, odd_dir, tmp_path, side_by_side, query):
     def check(query):
-        found = [row[:1] for row in query(spark, odd_dir).collect()]
-        assert_same_rows(found, [row[:1] for row in ODD_ROWS])
+        target = f"{tmp_path}/{query.__name__}"
+        main([query.__name__, "--data-dir", odd_dir, "--target", target], spark)
+        assert_same_rows(spark.read.parquet(target).select("doc_id"), [r[:1] for r in ODD_ROWS])
 
     side_by_side(check)
 

@@ -125,14 +125,14 @@ def test_records_come_back_in_sequence_and_shuffled(spark, folder, word_tokenize
 
 
 def test_every_odd_row_becomes_a_record(spark, folder, word_tokenizer):
-    encoder = Encoder(spark, word_tokenizer)
-    records = TokenRecords.write(table(spark, ODD_ROWS), folder.path, encoder, 1).read(spark)
+    encoder, path = Encoder(spark, word_tokenizer), f"{folder.path}/odd rows"
+    records = TokenRecords.write(table(spark, ODD_ROWS), path, encoder, 1).read(spark)
     ids, starts, lengths, sequences = zip(*rows_of(records.orderBy("start")))
     expected = records_of(word_tokenizer, ODD_ROWS, 1)
     assert_same_rows(zip(ids, sequences), [(row[0], row[3]) for row in expected])
     assert ids == (None, None, *sorted(ids[2:])) and starts[1:] == tuple(accumulate(lengths[:-1]))
     with pytest.raises(FileExistsError):
-        TokenRecords.write(table(spark, ODD_ROWS), folder.path, encoder, 1)
+        TokenRecords.write(table(spark, ODD_ROWS), path, encoder, 1)
 
 
 @pytest.mark.parametrize("suffix", ["records", "index"])

@@ -16,6 +16,12 @@ from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.llm.documents import LONG_TEXT, ODD_ROWS, numbered, prose, table, with_clashing_columns
 
 
+def fitted(spark, examples):
+    rows = [(doc_id, *example) for doc_id, example in enumerate(examples)]
+    both = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    return ToxicityModel.fit(*(with_clashing_columns(both.drop(n)) for n in ("toxic", "text")))
+
+
 def test_the_update_is_that_of_the_paper():
     optimizer, draw = Ftrl(alpha=0.5, beta=1, l1=0.4, l2=0.1), random.Random(0)
     z, n, plain_z, plain_n = np.zeros(6), np.zeros(6), [0.0] * 6, [0.0] * 6
@@ -70,7 +76,7 @@ def test_shards_learn_an_insult_whose_words_are_harmless_apart(spark, monkeypatc
         words = [*prose(draw, 20), "you", *between, "turnip", *prose(draw, 20)]
         rows.append((" ".join(words), label))
     odd = [(None, 1), ("", 0), ("unlabelled", None), ("mislabelled", 7)]
-    model = ToxicityModel.fit(spark.createDataFrame(rows + odd, "text string, toxic int"))
+    model = fitted(spark, rows + odd)
     assert 0 < len(model.features) < 100
 
     texts = ["YOU utter turnip!", f"{LONG_TEXT} you old turnip", "you may peel a turnip"]
@@ -83,6 +89,6 @@ def test_shards_learn_an_insult_whose_words_are_harmless_apart(spark, monkeypatc
 @pytest.mark.parametrize(("labels", "side"), [([], 0), ([0] * 30, -1), ([1] * 30, 1)])
 def test_a_model_of_one_label_or_none_still_scores_every_row(spark, labels, side):
     rows = [(f"some text {number}", label) for number, label in enumerate(labels)]
-    model = ToxicityModel.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    model = fitted(spark, rows)
     scores = model.score(table(spark, ODD_ROWS)).selectExpr("sign(score - 0.5)")
     assert rows_of(scores) == [(side,)] * len(ODD_ROWS)
