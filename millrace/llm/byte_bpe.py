@@ -18,6 +18,8 @@ from millrace.llm.subwords import Encoder, pack
 # Contractions, then letters, digits or signs with the space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+DECODED = "decoded_bytes binary"
+
 
 def byte_characters() -> list[str]:
     """A visible character for each byte: its own in Latin-1, or else the next from U+0100 on."""
@@ -74,27 +76,34 @@ class ByteBpe:
         self._encoder = Encoder(spark, tokenizer, by_word=pattern == SPLIT_PATTERN)
         self._token_bytes = spark.sparkContext.broadcast(pa.array(token_bytes, pa.large_binary()))
 
-    def encode(self, docs: DataFrame, *, offsets: bool = False, packed: bool = False) -> DataFrame:
+    def encode(
+        self, docs: DataFrame, *, offsets: bool = False, packed: bool = False, decoded: bool = False
+    ) -> DataFrame:
         """Add ``n_tokens`` and ``token_ids`` of each whole text. Null and empty texts have none.
 
         ``packed`` ids are one binary of little-endian 32-bit integers instead of an array. With
         ``offsets``, ``token_starts`` and ``token_ends`` place each token in the text, in code
-        points with the end excluded; tokens that share a character all span it.
+        points with the end excluded; tokens that share a character all span it. With ``decoded``,
+        the ids are at once decoded to ``decoded_bytes``, which spares a second Python worker.
         """
 
         def encode_part(texts: pa.Array) -> list[pa.Array]:
             ids, bounds = self._encoder.encode(texts)
             spans = self._spans(ids, bounds) if offsets else ()
+            sequences = pack(ids, bounds) if packed else batches.as_lists(ids, bounds)
             return [
                 pa.array(np.diff(bounds)),
-                pack(ids, bounds) if packed else batches.as_lists(ids, bounds),
+                sequences,
                 *(batches.as_lists(side, bounds) for side in spans),
+                *(self._decode_part(sequences) if decoded else ()),
             ]
 
         schema = f"n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}"
         if offsets:
             schema += ", token_starts array<int>, token_ends array<int>"
-        return with_fields(docs, batches.computed(F.col("text"), encode_part, schema))
+        if decoded:
+            schema += f", {DECODED}"
+        return with_fields(docs, batches.of_text(encode_part, schema))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add the ``decoded_bytes`` and ``decoded_text`` of ``token_ids``, packed or not.
@@ -103,20 +112,19 @@ class ByteBpe:
         Where a sequence was cut within a character, the text has U+FFFD and the bytes stay exact.
         A null sequence decodes as empty. An id that the vocabulary lacks fails the job.
         """
-
-        def decode_part(sequences: pa.Array) -> list[pa.Array]:
-            if pa.types.is_list(sequences.type):
-                ids, bounds = batches.flat_items(sequences)
-            else:
-                data, byte_bounds = batches.flat_bytes(sequences)
-                ids, bounds = data.view("<u4"), byte_bounds // 4
-            data, token_bounds = self._bytes_of(ids)
-            return [batches.as_binaries(data, token_bounds[bounds])]
-
-        decoded = batches.computed(F.col("token_ids"), decode_part, "decoded_bytes binary")
+        decoded = batches.computed(F.col("token_ids"), self._decode_part, DECODED)
         text = F.make_valid_utf8(F.col("decoded_bytes").cast("string"))
         return with_fields(rows, decoded).withColumn("decoded_text", text)
 
+    def _decode_part(self, sequences: pa.Array) -> list[pa.Array]:
+        if pa.types.is_list(sequences.type):
+            ids, bounds = batches.flat_items(sequences)
+        else:
+            data, byte_bounds = batches.flat_bytes(sequences)
+            ids, bounds = data.view("<u4"), byte_bounds // 4
+        data, token_bounds = self._bytes_of(ids)
+        return [batches.as_binaries(data, token_bounds[bounds])]
+
     def _bytes_of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         tokens = self._token_bytes.value.take(ids)
         if tokens.null_count:

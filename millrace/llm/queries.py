@@ -58,8 +58,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the bytes that they decode to."""
-    codec = byte_bpe(spark)
-    return codec.decode(codec.encode(CORPUS.read_in(spark, data_dir), packed=True)).select(
+    docs = CORPUS.read_in(spark, data_dir)
+    return byte_bpe(spark).encode(docs, packed=True, decoded=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
