@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.columns import text_or_empty
 from millrace.llm.decontamination import Decontaminator
 from millrace.llm.jaccard_join import JaccardJoin
 from millrace.llm.language import LanguageModel
@@ -36,13 +37,18 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half of a benchmark item or more. Null texts stay."""
+    """Drop documents with half of a benchmark item, or 13 of its words in a row. Nulls stay."""
     return Decontaminator(BENCHMARK.read_in(spark, sf_dir)).keep_clean(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``n_tokens`` and byte-level ``token_ids``. A null text has none."""
-    return byte_bpe(spark).encode(docs)
+    """Add ``n_tokens``, the byte-level ``token_ids`` and whether decoding them ``round_trips``.
+
+    A null text reads as empty and has no tokens.
+    """
+    encoded = byte_bpe(spark).encode(docs, decoded=True)
+    round_trips = F.col("decoded_bytes") == text_or_empty().cast("binary")
+    return encoded.withColumn("round_trips", round_trips).drop("decoded_bytes")
 
 
 STAGES = [

@@ -63,7 +63,7 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     folder = write_tables(spark, tmp_path, (kept | planted).items(), [item])
     result = queries.byte_bpe(spark).decode(corpus_pipeline.run(spark, folder))
     expected = [(doc_id, text, len(text), text) for doc_id, text in (kept | {33: own}).items()]
-    verified = result.select("doc_id", "text", "n_chars", "decoded_text")
+    verified = result.where("round_trips").select("doc_id", "text", "n_chars", "decoded_text")
     assert_same_rows(verified, expected)
 
 
