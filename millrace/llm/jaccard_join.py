@@ -71,14 +71,22 @@ class JaccardJoin:
         The ids are those in ``copy_of``. A crowd of n near copies can have n² links, so prefer
         ``groups`` unless the pairs themselves are needed.
         """
+        ids = self._copies.classes.select("set_no", "doc_id")
+        named = self._pairs.join(ids.toDF("a", "doc_id"), "a")
+        return named.join(ids.toDF("b", "other_id"), "b").select("doc_id", "other_id", "jaccard")
+
+    def link_counts(self) -> DataFrame:
+        """For every row its ``doc_id`` and ``n_links`` to other rows, at the cost of ``links``."""
+        return self._copies.link_counts(self._pairs)
+
+    @cached_property
+    def _pairs(self) -> DataFrame:
         percent = self.percent
         cells = self._meetings.all_cells().groupBy(*CELL)
         pairs = cells.applyInArrow(
             lambda cell: _all_links(cell, percent), "a bigint, b bigint, jaccard double"
         )
-        ids = self._copies.classes.select("set_no", "doc_id")
-        named = pairs.distinct().join(ids.toDF("a", "doc_id"), "a")
-        return named.join(ids.toDF("b", "other_id"), "b").select("doc_id", "other_id", "jaccard")
+        return store(pairs.distinct())[0]
 
     @cached_property
     def _members(self) -> tuple[DataFrame, int]:

@@ -73,6 +73,20 @@ class CopyClasses:
             "size = 0 OR key = root_key AS is_first",
         )
 
+    def link_counts(self, links: DataFrame) -> DataFrame:
+        """Every member's ``n_links``, from distinct links ``(a, b)`` between classes."""
+        sizes = self.members.groupBy("set_key").count().join(self.classes, "set_key")
+        partners = links.selectExpr("stack(2, a, b, b, a) AS (set_no, partner)")
+        totals, _ = store(
+            partners.union(self.classes.select("set_no", "set_no"))
+            .join(sizes.selectExpr("set_no AS partner", "count"), "partner")
+            .groupBy("set_no")
+            .agg((F.sum("count") - 1).alias("n_links"))
+            .join(self.classes.select("set_no", "set_key"), "set_no")
+        )
+        counted = lookup(self.members, totals, ["set_key"], "doc_id", self._count)
+        return counted.select("doc_id", F.zeroifnull("n_links").alias("n_links"))
+
 
 class Meetings:
     """Cells of bounded size, such that any two sets that reach the threshold share a cell.

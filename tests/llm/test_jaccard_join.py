@@ -70,6 +70,7 @@ def test_groups_and_links_of_circles_that_span_many_blocks(spark, sliced, words,
     join = JaccardJoin(numbered(spark, texts), words, percent, seats)
     assert_same_rows(join.groups(), groups)
     assert_same_rows(join.links(), [(*ids, pairs[ids]) for ids in pairs if firsts >= set(ids)])
+    assert_same_rows(join.link_counts(), [(key, sum(key in ids for ids in pairs)) for key in sets])
 
 
 def test_a_crowd_of_near_copies_is_never_compared_block_with_block(spark, monkeypatch):
