@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.session import cached
 from millrace.streaming.job import Job, Step
@@ -89,8 +90,10 @@ class Monitor:
         return write_pages(workers, series, buckets, target, self._catalog)
 
     def _series(self, family: str, name: str) -> DataFrame:
-        stored = self._tables[family].read().select(*SERIES_KEY, "value")
-        return metrics.in_64_bits(stored.withColumnRenamed("value", name), name)
+        stored = self._tables[family].read().select(*SERIES_KEY, F.col("value").alias(name))
+        if all(metric.measure == "calls" for metric in vars(self._catalog)[family]):
+            return stored.withColumn(name, F.col(name).cast("long"))
+        return metrics.in_64_bits(stored, name)
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self._seen.unseen(batch, before=batch_id).distinct()) as fresh:
