@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from millrace.llm.columns import valid_text
 
 # Array code needs tens of bytes per byte of text, so it takes less than a Spark batch at a time.
-PART_SIZE = 2 * 1024 * 1024
+PART_SIZE = 1024 * 1024
 
 Computation = Callable[[pa.Array], Sequence[pa.Array]]
 
@@ -35,6 +35,7 @@ def computed(value: Column, compute: Computation, schema: str) -> Column:
             for part in parts(batch):
                 results = [r.cast(f.type) for r, f in zip(compute(batch[part]), fields)]
                 yield pa.StructArray.from_arrays(results, fields=fields)
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_batches, struct)(value)
 
