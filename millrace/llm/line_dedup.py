@@ -114,8 +114,9 @@ def _without(lines: Column, spans: Column) -> Column:
 
     def described(kept: Column) -> Column:
         total = F.coalesce(F.array_size(lines), F.lit(0)).cast("long")
+        shortened = F.when(F.size(kept) < total, F.array_join(kept, "\n"))
         return F.struct(
-            F.when(lines.isNotNull(), F.array_join(kept, "\n")).alias("text"),
+            F.coalesce(shortened, "text").alias("text"),
             total.alias("n_lines"),
             (total - F.size(kept)).alias("n_removed"),
         )
