@@ -10,6 +10,7 @@ from millrace.operators.joins import broadcast_if_small
 from millrace.session import configured, materialize_measured
 
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+RANK_BINS = 200
 
 
 def store(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -46,7 +47,7 @@ def sample_per_label(docs: DataFrame, size: int, labels: DataFrame | None = None
 
     The label is a column of the documents, or of ``labels`` by ``doc_id``. Texts are drawn by their
     hash, so neither copies nor partitioning change the sample. Only hashes are joined, and only the
-    lowest of them are ranked.
+    lowest of them are ranked, bin by bin.
     """
     draw = F.xxhash64(F.lit("sample"), "text").alias("draw")
     docs = docs.where(F.col("text").isNotNull())
@@ -56,13 +57,16 @@ def sample_per_label(docs: DataFrame, size: int, labels: DataFrame | None = None
         draws = docs.select("doc_id", draw).join(labels.select("doc_id", "label"), "doc_id")
     draws, _ = store(draws.select("label", "draw").dropna().distinct())
     label_bytes = F.octet_length(F.col("label").cast("string"))
-    shares = draws.groupBy("label").agg(((2 * size + 50) / F.count("*")).alias("share"))
-    chosen = (
-        draws.join(join_side(shares, label_bytes), "label")
-        .where(F.col("draw") / 2.0**64 + 0.5 <= F.col("share"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("draw")))
-        .where(F.col("rank") <= size)
-        .select("label", "draw")
+    share = F.least((2 * size + 50) / F.count("*"), F.lit(1.0)).alias("share")
+    binned = (
+        draws.join(join_side(draws.groupBy("label").agg(share), label_bytes), "label")
+        .withColumn("bin", F.floor((F.col("draw") / 2.0**64 + 0.5) / F.col("share") * RANK_BINS))
+        .where(F.col("bin") <= RANK_BINS)
     )
+    earlier = F.sum("count").over(Window.partitionBy("label").orderBy("bin")) - F.col("count")
+    bins = binned.groupBy("label", "bin").count().withColumn("earlier", earlier)
+    within_bin = F.row_number().over(Window.partitionBy("label", "bin").orderBy("draw"))
+    ranked = binned.join(bins, ["label", "bin"]).withColumn("rank", F.col("earlier") + within_bin)
+    chosen = ranked.where(F.col("rank") <= size).select("label", "draw")
     drawn = docs.select("text", draw).join(join_side(chosen, label_bytes), "draw")
     return drawn.select("label", valid_text(), "draw").distinct()
