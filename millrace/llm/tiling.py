@@ -1,9 +1,14 @@
-"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993)."""
+"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993).
+
+Each pass finds the length of the longest uncovered match and marks the matches of that length.
+Windows are compared as two lists of hashes and never pair by pair, so memory stays linear in the
+two texts however often they repeat a phrase.
+"""
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
+from bisect import bisect_left
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,70 +27,101 @@ class Tile(NamedTuple):
     length: int
 
 
+class _Windows(NamedTuple):
+    """Equally long runs of words, by ascending start."""
+
+    starts: np.ndarray
+    hashes: np.ndarray
+
+    def also_in(self, other: _Windows) -> _Windows:
+        is_shared = np.isin(self.hashes, other.hashes)
+        return _Windows(self.starts[is_shared], self.hashes[is_shared])
+
+
 class _Side:
-    """A sequence of word hashes, with what of it no tile covers yet."""
+    """A sequence of word hashes, with the places where a tile may still begin."""
 
     def __init__(self, words: np.ndarray) -> None:
         self.words = words
-        self.is_free = np.ones(len(words), bool)
+        self._is_free = np.ones(len(words), bool)
+        self._starts = np.arange(len(words))
+        self._room = len(words) - self._starts
         powers = np.full(len(words), GOLDEN).cumprod()
         self._sums = np.concatenate([np.zeros(1, np.uint64), (words * powers).cumsum()])
         self._inverse_powers = np.full(len(words), INVERSE).cumprod()
 
-    def free_windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and Karp-Rabin hashes of all uncovered windows of a length."""
-        free_before = np.concatenate([[0], self.is_free.cumsum()])
-        starts = np.flatnonzero(free_before[length:] - free_before[:-length] == length)
+    def is_free(self, start: np.ndarray | int, length: int) -> np.ndarray:
+        """Whether a window is uncovered. No tile is shorter than it, so its two ends tell."""
+        return self._is_free[start] & self._is_free[start + length - 1]
+
+    def cover(self, start: int, length: int) -> None:
+        self._is_free[start : start + length] = False
+
+    def free_windows(self, length: int) -> _Windows:
+        """The uncovered windows of a length that may still match, with their Karp-Rabin hashes."""
+        starts = self._starts[self._room >= length]
+        starts = starts[self.is_free(starts, length)]
         sums = self._sums[starts + length] - self._sums[starts]
-        return starts, sums * self._inverse_powers[starts]
+        return _Windows(starts, sums * self._inverse_powers[starts])
+
+    def narrow_to(self, seeds: np.ndarray, seed_length: int) -> int:
+        """Confine tiles to the runs of consecutive seeds, and return the longest that fits."""
+        lasts = seeds[np.diff(seeds, append=-1) != 1]
+        self._starts, self._room = seeds, lasts[np.searchsorted(lasts, seeds)] - seeds + seed_length
+        return int(self._room.max(initial=0))
 
 
 def greedy_tiles(item_words: np.ndarray, doc_words: np.ndarray, min_match: int) -> list[Tile]:
     """Mark the longest run that both still have uncovered, again and again, down to ``min_match``.
 
-    Of equally long runs, the first in the item wins, and then the first in the document. Long
-    windows are searched first, so most short matches are covered before they could be listed.
+    Of equally long runs, the first in the item wins, and then the first in the document.
     """
     item, doc = _Side(item_words), _Side(doc_words)
-    tiles, search = [], max(min(len(item_words), len(doc_words)), min_match + 1)
-    while search > min_match:
-        search = max(search // 2, min_match)
-        queue = list(_maximal_matches(item, doc, search))
-        heapq.heapify(queue)
-        while queue:
-            shortness, i, d = heapq.heappop(queue)
-            in_item, in_doc = slice(i, i - shortness), slice(d, d - shortness)
-            is_free = item.is_free[in_item] & doc.is_free[in_doc]
-            if is_free.all():
-                item.is_free[in_item] = doc.is_free[in_doc] = False
-                tiles.append(Tile(i, d, -shortness))
-            elif is_free.any():
-                edges = np.flatnonzero(np.diff(is_free, prepend=False, append=False)).tolist()
-                for start, end in zip(edges[::2], edges[1::2]):
-                    if end - start >= search:
-                        heapq.heappush(queue, (start - end, i + start, d + start))
-    return tiles
-
-
-def _maximal_matches(item: _Side, doc: _Side, search: int) -> Iterator[tuple[int, int, int]]:
-    """Minus the length, and the two starts, of each uncovered match that can't be extended."""
-    item_starts, item_hashes = item.free_windows(search)
-    if not len(item_starts):
-        return
-    starts_by_hash = defaultdict(list)
-    for start, window in zip(item_starts.tolist(), item_hashes.tolist()):
-        starts_by_hash[window].append(start)
-    doc_starts, doc_hashes = doc.free_windows(search)
-    is_known = np.isin(doc_hashes, item_hashes)
-    for d, window in zip(doc_starts[is_known].tolist(), doc_hashes[is_known].tolist()):
-        for i in starts_by_hash[window]:
-            if i and d and item.words[i - 1] == doc.words[d - 1]:
-                if item.is_free[i - 1] and doc.is_free[d - 1]:
-                    continue
-            room = min(len(item.words) - i, len(doc.words) - d)
-            in_item, in_doc = slice(i, i + room), slice(d, d + room)
-            agrees = item.words[in_item] == doc.words[in_doc]
-            agrees &= item.is_free[in_item] & doc.is_free[in_doc]
-            length = room if agrees.all() else int(agrees.argmin())
-            if length >= search:
-                yield -length, i, d
+    tiles, limit = [], len(item_words)
+    while True:
+        item_seeds, doc_seeds = _shared_windows(item, doc, min_match)
+        limit = min(
+            limit,
+            item.narrow_to(item_seeds.starts, min_match),
+            doc.narrow_to(doc_seeds.starts, min_match),
+        )
+        if limit < min_match:
+            return tiles
+        length = _longest_match(item, doc, range(limit, min_match - 1, -1))
+        tiles += _mark(item, doc, length)
+        limit = length - 1
+
+
+def _shared_windows(item: _Side, doc: _Side, length: int) -> tuple[_Windows, _Windows]:
+    in_item = item.free_windows(length)
+    in_doc = doc.free_windows(length).also_in(in_item)
+    return in_item.also_in(in_doc), in_doc
+
+
+def _longest_match(item: _Side, doc: _Side, descending: range) -> int:
+    """The first of some lengths at which a window matches. Mostly that is the very first."""
+
+    def matches(length: int) -> bool:
+        return len(doc.free_windows(length).also_in(item.free_windows(length)).starts) > 0
+
+    return descending[0 if matches(descending[0]) else bisect_left(descending, True, key=matches)]
+
+
+def _mark(item: _Side, doc: _Side, length: int) -> Iterator[Tile]:
+    """Cover each window of the item, and its first match in the document, while both are free."""
+    in_item, in_doc = _shared_windows(item, doc, length)
+    waiting = defaultdict(deque)
+    for start, window in zip(in_doc.starts.tolist(), in_doc.hashes.tolist()):
+        waiting[window].append(start)
+    for start, window in zip(in_item.starts.tolist(), in_item.hashes.tolist()):
+        if not item.is_free(start, length):
+            continue
+        places, words = waiting[window], item.words[start : start + length]
+        while places and not doc.is_free(places[0], length):
+            places.popleft()
+        for place in places:
+            if doc.is_free(place, length) and (doc.words[place : place + length] == words).all():
+                item.cover(start, length)
+                doc.cover(place, length)
+                yield Tile(start, place, length)
+                break

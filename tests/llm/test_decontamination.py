@@ -1,6 +1,7 @@
 """Tiling against the plain greedy rule, and leaks that are planted in made-up documents."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -44,6 +45,25 @@ def test_tiles_are_those_of_the_plain_greedy_rule(item, doc, min_match):
     assert found == plain_tiles(item, doc, min_match)
 
 
+def test_a_phrase_that_both_texts_repeat_is_not_matched_pair_by_pair():
+    def repeating(times, first_gap):
+        return np.array([(1, 2, 3, 4, first_gap + n) for n in range(times)], np.uint64).ravel()
+
+    item, doc = repeating(200, first_gap=10), repeating(20_000, first_gap=1_000)
+    tracemalloc.start()
+    found = greedy_tiles(item, doc, 4)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [(5 * n, 5 * n, 4) for n in range(200)] and peak_bytes < 200 * len(doc)
+
+
+def test_windows_with_equal_hashes_and_other_words_are_no_tile():
+    # A Thue-Morse sequence and its complement collide under any polynomial hash modulo 2 ** 64.
+    item = (np.bitwise_count(np.arange(4_096)) % 2).astype(np.uint64)
+    tiles = greedy_tiles(item, 1 - item, 4)
+    assert tiles == [(0, 2_048, 2_048), (2_048, 0, 2_048)]
+
+
 def test_realistic_documents_are_flagged_if_they_hold_an_item(spark, data_dir, corpus_texts):
     def plain(text):
         return f" {' '.join(regex.findall(r'[\p{L}\p{M}\p{N}]+', text.lower()))} "
