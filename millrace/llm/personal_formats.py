@@ -6,6 +6,7 @@ is not valid. Separators take no part in a permutation, so spellings of one valu
 
 from __future__ import annotations
 
+import ipaddress
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -15,6 +16,19 @@ from string import ascii_lowercase, digits
 from millrace.llm.feistel import Permutation
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
+MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
+SHORT_MONTHS = [month[:3] for month in MONTHS]
+# The countries whose IBANs end with a full group of four, by length. Only the length tells such an
+# IBAN from the word in capitals or the number that follows it.
+IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    32: "LC",
+}
 # The first digits of payment cards.
 CARD_NETWORKS = "23456"
 # The numbers that may stand in an IPv4 address, by their count of digits.
@@ -27,6 +41,21 @@ PHONE_FIELDS = ("23456789", *[digits] * 9)
 # A number must not go on, on either side, with a letter, a digit or a decimal point.
 BEFORE, AFTER = r"(?<![A-Za-z0-9])(?<!\d\.)", r"(?![A-Za-z0-9]|\.\d)"
 
+YEAR, MONTH, DAY = r"(?P<year>\d{4})", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
+MONTH_NAME = f"(?P<month>{'|'.join(MONTHS + SHORT_MONTHS)})"
+# Between slashes or hyphens the month comes first, unless the first number can't be one.
+LATE_DAY = r"(?P<day>1[3-9]|[23]\d)"
+DATE_LAYOUTS = (
+    rf"{DAY}\.{MONTH}\.{YEAR}",
+    rf"{MONTH}/{DAY}/{YEAR}",
+    rf"{LATE_DAY}/{MONTH}/{YEAR}",
+    rf"(?<!\d/){YEAR}/{MONTH}/{DAY}(?!/\d)",
+    rf"(?<!\d-){MONTH}-{DAY}-{YEAR}(?!-\d)",
+    rf"(?<!\d-){LATE_DAY}-{MONTH}-{YEAR}(?!-\d)",
+    rf"{MONTH_NAME}\.? {DAY},? {YEAR}",
+    rf"{DAY}[ -]{MONTH_NAME}[.,]?[ -]{YEAR}",
+)
+
 
 @dataclass(frozen=True)
 class Format:
@@ -82,6 +111,24 @@ def _ipv4(match: re.Match, permutation: Permutation) -> str | None:
     return _numbers(match[0], [OCTETS[len(octet)] for octet in octets], permutation, "ipv4")
 
 
+def _ipv6(match: re.Match, permutation: Permutation) -> str | None:
+    """The first group and all leading zeros stay, so short and long spellings stay linked."""
+    try:
+        ipaddress.IPv6Address(match[0])
+    except ValueError:
+        return None
+    network, host, significant = match[0][:4], match[0][4:], r"[^0:][^:]*"
+    groups = re.findall(significant, host.lower())
+    choices = [
+        "abcdef" if symbol.isalpha() else digits if place else digits[1:]
+        for group in groups
+        for place, symbol in enumerate(group)
+    ]
+    images = iter(permutation.fields("".join(groups), choices, "ipv6"))
+    image = re.sub(significant, lambda group: _refilled(group[0], images, "."), host)
+    return network + "".join(_in_case_of(host, image)) if groups else None
+
+
 def _ssn(match: re.Match, permutation: Permutation) -> str | None:
     return _numbers(match[0], SSN_FIELDS, permutation, "ssn")
 
@@ -98,10 +145,10 @@ def _international_phone(match: re.Match, permutation: Permutation) -> str:
 
 
 def _date(match: re.Match, permutation: Permutation) -> str | None:
-    """A day or month in one digit stays so: the permutation is repeated until the date fits."""
+    """Every field keeps its length: the permutation is repeated until the date fits the layout."""
     written = match.groupdict()
     try:
-        day = date(**{name: int(value) for name, value in written.items()})
+        day = date(**{name: _field_value(field) for name, field in written.items()})
     except ValueError:
         return None
     if not FIRST_DAY <= day <= LAST_DAY:
@@ -109,9 +156,22 @@ def _date(match: re.Match, permutation: Permutation) -> str | None:
     while True:
         image = permutation.number((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date")
         day = FIRST_DAY + timedelta(image)
-        number = "".join(f"{getattr(day, name):0{len(old)}d}" for name, old in written.items())
-        if len(number) == sum(map(len, written.values())):
-            return _refilled(match[0], number)
+        fields = [_field_like(old, getattr(day, name)) for name, old in written.items()]
+        if all(len(new) == len(old) for new, old in zip(fields, written.values())):
+            spelled = _refilled(match[0], "".join(fields), r"\w")
+            if match.re.fullmatch(spelled):
+                return spelled
+
+
+def _field_value(field: str) -> int:
+    return int(field) if field.isdigit() else SHORT_MONTHS.index(field[:3]) + 1
+
+
+def _field_like(old: str, value: int) -> str:
+    """A field of a date in the style of another: padded digits, or a short or full month name."""
+    if old.isdigit():
+        return f"{value:0{len(old)}d}"
+    return (SHORT_MONTHS if old in SHORT_MONTHS else MONTHS)[value - 1]
 
 
 def _symbols(text: str, permutation: Permutation, tweak: str) -> str:
@@ -119,8 +179,11 @@ def _symbols(text: str, permutation: Permutation, tweak: str) -> str:
     symbols = re.findall("[A-Za-z0-9]", text)
     choices = [digits if symbol in digits else ascii_lowercase for symbol in symbols]
     images = permutation.fields([symbol.lower() for symbol in symbols], choices, tweak)
-    cased = (image.upper() if old.isupper() else image for old, image in zip(symbols, images))
-    return _refilled(text, cased, "[A-Za-z0-9]")
+    return _refilled(text, _in_case_of(symbols, images), "[A-Za-z0-9]")
+
+
+def _in_case_of(symbols: Iterable[str], images: Iterable[str]) -> Iterable[str]:
+    return (image.upper() if old.isupper() else image for old, image in zip(symbols, images))
 
 
 def _numbers(
@@ -140,6 +203,12 @@ def _refilled(layout: str, symbols: Iterable[str], slot: str = r"\d") -> str:
     return re.sub(slot, lambda _: next(supply), layout)
 
 
+def _iban_pattern() -> str:
+    group = "(?: ?[A-Z0-9]{4})"
+    known = [rf"(?:{codes})\d\d{group}{{{n // 4 - 1}}}" for n, codes in IBAN_COUNTRIES.items()]
+    return "|".join([*known, rf"[A-Z][A-Z]\d\d{group}{{2,7}}(?: ?[A-Z0-9]{{1,3}})?"])
+
+
 def _number_format(kind: str, pattern: str, rewrite: Callable, after: str = AFTER) -> Format:
     return Format(kind, re.compile(f"{BEFORE}(?:{pattern}){after}", re.ASCII), rewrite)
 
@@ -148,23 +217,27 @@ def _number_format(kind: str, pattern: str, rewrite: Callable, after: str = AFTE
 FORMATS = (
     Format(
         "email",
-        re.compile(
-            r"(?<![\w.%+-])([\w.%+-]{1,256}+)@((?:[A-Za-z0-9-]{1,63}\.){1,8})([A-Za-z]{2,24})"
-        ),
+        re.compile(r"(?<![\w.%+-])([\w.%+-]{1,256}+)@((?:[\w-]{1,63}\.){1,8})([A-Za-z]{2,24})"),
         _email,
     ),
-    _number_format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _iban),
+    _number_format("iban", _iban_pattern(), _iban),
+    _number_format(
+        "ipv6",
+        r"(?i:(?:[23][0-9a-f]{3}|f[cd][0-9a-f]{2}|fe80)(?:::?[0-9a-f]{1,4}){1,7}+)",
+        _ipv6,
+    ),
     _number_format("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
     _number_format("card", r"(?<!\+)\d{13,19}", _card),
     _number_format("card", r"[2-6]\d{3}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})", _card),
     _number_format("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
     _number_format("date", r"(?P<year>\d{4})-(?P<month>\d\d)-(?P<day>\d\d)", _date, r"(?!\d)"),
-    _number_format("date", r"(?P<day>\d\d?)\.(?P<month>\d\d?)\.(?P<year>\d{4})", _date),
-    _number_format("date", r"(?P<month>\d\d?)/(?P<day>\d\d?)/(?P<year>\d{4})", _date),
+    *(_number_format("date", layout, _date) for layout in DATE_LAYOUTS),
     _number_format(
         "phone",
         r"\+1[ .-]?\(?[2-9]\d\d\)?[ .-]?\d{3}[ .-]?\d{4}"
-        r"|(?:\([2-9]\d\d\) ?|[2-9]\d\d[.-])\d{3}[.-]\d{4}",
+        r"|(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[.-]\d{4}"
+        r"|\([2-9]\d\d\) ?\d{3} \d{4}"
+        r"|(?<!\d )(?<!\+)[2-9]\d\d \d{3} \d{4}(?! \d)",
         _north_american_phone,
     ),
     _number_format("phone", r"\+[1-9](?:[ ().-]{0,2}\d){7,14}", _international_phone),

@@ -16,16 +16,18 @@ from millrace.llm.feistel import Permutation
 from millrace.llm.personal_formats import FORMATS
 
 MIN_KEY_BYTES = 16
+# A text without any of these hints is not searched for the formats.
+HINTS = r"@|[0-9][0-9.]{3}|\+[1-9]|[0-9A-Fa-f]:[0-9A-Fa-f:]"
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """Rewrite each whole ``text``, and add the ``pii_spans`` that changed.
 
-    It covers e-mail addresses, IBANs, IPv4 addresses, card, social security and phone numbers, and
-    numeric dates. What fails its format's validation stays. A span has a ``kind``, and a ``start``
-    and excluded ``end`` in code points, which hold in both texts as no length changes. A null text
-    stays null and has no spans.
+    It covers e-mail addresses, IBANs, IP addresses, card, social security and phone numbers, and
+    dates in digits or with an English month. What fails its format's validation stays, and so do
+    letters beyond ASCII. A span has a ``kind``, and a ``start`` and excluded ``end`` in code
+    points, which hold in both texts as no length changes. A null text stays null and has no spans.
     """
     return _rewritten(docs, Permutation(key))
 
@@ -56,7 +58,7 @@ def _rewritten(docs: DataFrame, permutation: Permutation) -> DataFrame:
         raise ValueError(f"the key needs at least {MIN_KEY_BYTES} bytes")
 
     def rewrite_part(texts: pa.Array) -> list[pa.Array]:
-        may_hold = pc.match_substring_regex(texts, r"@|[0-9][0-9.]{3}|\+[1-9]").fill_null(False)
+        may_hold = pc.match_substring_regex(texts, HINTS).fill_null(False)
         spans, images = [[]] * len(texts), []
         for place in pc.indices_nonzero(may_hold).to_pylist():
             image, spans[place] = rewrite(texts[place].as_py(), permutation)

@@ -22,9 +22,13 @@ FORWARD, BACK = Permutation(KEY), Permutation(KEY, step=-1)
 
 VALUES = {
     "Jo.Doe+7@mail.example.com": "email",
+    "josé@exämple.org": "email",
+    "BE68 5390 0754 7034": "iban",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
     "192.0.2.17": "ipv4",
+    "2001:db8:85a3::8a2e:370:7334": "ipv6",
+    "FE80::A:1F": "ipv6",
     "4111111111111111": "card",
     "4111 1111 1111 1112": "card",
     "3782-822463-10005": "card",
@@ -32,6 +36,16 @@ VALUES = {
     "2020-02-29": "date",
     "31.12.1999": "date",
     "3/7/1985": "date",
+    "25/12/1984": "date",
+    "1984/12/25": "date",
+    "12-25-1984": "date",
+    "25-12-1984": "date",
+    "March 3, 1990": "date",
+    "17 September 1975": "date",
+    "04-May-2001": "date",
+    "(202) 555 0143": "phone",
+    "202 555 0143": "phone",
+    "202 555-0143": "phone",
     "+1 (202) 555-0143": "phone",
     "202.555.0143": "phone",
     "+44 20 7946 0958": "phone",
@@ -78,6 +92,34 @@ def test_pseudonyms_are_as_valid_as_their_values():
         date.fromisoformat(image(date.fromordinal(draw.randint(700_000, 760_000)).isoformat()))
 
 
+@pytest.mark.parametrize("layout", ["%m/%d/%Y", "%Y/%m/%d", "%m-%d-%Y", "%d %b %Y", "%b %d, %Y"])
+def test_a_day_has_one_pseudonym_in_all_layouts_of_fixed_width(layout):
+    for day in map(date.fromordinal, range(700_000, 760_000, 307)):
+        expected = date.fromisoformat(image(day.isoformat()))
+        assert image(day.strftime(layout)) == expected.strftime(layout)
+
+
+@pytest.mark.parametrize("layout", ["%d/%m/%Y", "%d-%m-%Y", "%B %d, %Y", "%d %B %Y"])
+def test_ambiguous_dates_and_full_month_names_are_replaced_and_restored(layout):
+    for day in map(date.fromordinal, range(700_000, 760_000, 307)):
+        text = day.strftime(layout)
+        assert image(text) != text == rewrite(image(text), BACK)[0]
+
+
+def test_short_and_long_spellings_of_an_ipv6_address_stay_linked():
+    draw = random.Random(0)
+    for _ in range(200):
+        address = ipaddress.IPv6Address("2001:db8::1") + draw.getrandbits(draw.randint(1, 90))
+        pseudonym = ipaddress.IPv6Address(image(address.compressed))
+        assert address != pseudonym and pseudonym.exploded == image(address.exploded)
+
+
+@pytest.mark.parametrize("after", [" BIC GKCCBEBB", " EUR", " 2500"])
+def test_an_iban_is_told_from_the_capitals_or_digits_after_it(after):
+    for iban in ("BE68 5390 0754 7034", "ES9121000418450200051332", "GB82WEST12345698765432"):
+        assert image(iban + after) == image(iban) + after != iban + after
+
+
 def test_spellings_of_one_value_stay_linked():
     def digits(text):
         return re.sub(r"\D", "", image(text))
@@ -98,6 +140,9 @@ def test_spellings_of_one_value_stay_linked():
         "000-12-3456 and 666-12-3456",
         "GB83WEST12345698765432",
         "1640995200000 and 411111111111112",
+        "at 2012:30:45 by face::add from 00:1a:2b:3c:4d:5e",
+        "February 30, 1990 and 31/04/2020 and in May 2020",
+        "a row of 100 200 300 4000 5000",
         "x4111111111111111 and me@localhost",
     ],
 )
@@ -113,6 +158,12 @@ def test_values_side_by_side_are_all_replaced_and_restored(parts):
     assert rewrite(image(text), BACK)[0] == text
 
 
+def test_every_format_is_replaced_in_a_table(spark):
+    rows = list(enumerate(VALUES))
+    result = pseudonymize(table(spark, rows), KEY).select("doc_id", "text")
+    assert_same_rows(result, [(doc_id, image(value)) for doc_id, value in rows])
+
+
 def test_odd_rows_pass_unchanged(spark):
     result = pseudonymize(with_clashing_columns(table(spark, ODD_ROWS)), KEY)
     assert_same_rows(result.select("doc_id", "text", "pii_spans"), [(*r, []) for r in ODD_ROWS])
