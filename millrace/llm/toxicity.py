@@ -3,6 +3,7 @@
 A long text has thousands of features and a handful of insults, so a model left to itself learns
 its examples by heart. Training therefore first keeps the features whose counts differ between the
 labels, and values each by how much (Wang and Manning, 2012). FTRL-proximal then weighs them.
+A feature that a text repeats counts for more than a stray one, but each repeat adds less.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ STEM_LENGTHS = (4, 6)
 TEXT_BYTES_PER_SHARD = 4 * 1024 * 1024
 EXAMPLES_PER_SHARD = 5_000
 LOOKUP_FLAGS = 2**22
+EXAMPLES = "at array<int>, strengths array<double>"
 STATES = "at bigint, z double, n double"
 
 
@@ -76,10 +78,12 @@ class ToxicityModel:
         )
         features, values = _telling(sample, measures["size"] // TEXT_BYTES_PER_SHARD + 1, training)
         known = _Vocabulary(docs.sparkSession, features)
-        places = batches.of_text(
-            lambda texts: [batches.as_lists(*known.places(texts))], "at array<int>"
-        )
-        examples, _ = store(with_fields(sample, places).drop("text"))
+
+        def describe(texts: pa.Array) -> list[pa.Array]:
+            places, strengths, offsets = known.find(texts)
+            return [batches.as_lists(places, offsets), batches.as_lists(strengths, offsets)]
+
+        examples, _ = store(with_fields(sample, batches.of_text(describe, EXAMPLES)).drop("text"))
         # The bias is one more feature, which every example has.
         values = np.append(values, 1.0)
         state = np.zeros((2, len(values)))
@@ -99,8 +103,9 @@ class ToxicityModel:
         known = _Vocabulary(docs.sparkSession, self.features)
 
         def score_part(texts: pa.Array) -> list[pa.Array]:
-            places, offsets = known.places(texts)
-            margins = np.bincount(batches.owners_of(offsets), self.weights[places], len(texts))
+            places, strengths, offsets = known.find(texts)
+            terms = self.weights[places] * strengths
+            margins = np.bincount(batches.owners_of(offsets), terms, len(texts))
             return [pa.array(sigmoid(margins + self.bias))]
 
         return with_fields(docs, batches.of_text(score_part, "score double"))
@@ -114,8 +119,8 @@ class _Vocabulary:
         flags[features & (LOOKUP_FLAGS - 1)] = True
         self._shared = spark.sparkContext.broadcast((features, flags))
 
-    def places(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The places of each text's distinct known features, end to end, and their offsets."""
+    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's distinct known features end to end: their places, strengths and offsets."""
         features, flags = self._shared.value
         hits = []
         for kind in feature_hashes(texts):
@@ -125,8 +130,9 @@ class _Vocabulary:
             is_known = features[places] == hashes[likely]
             owners = np.searchsorted(kind.offsets, likely[is_known], "right") - 1
             hits.append(owners << 32 | places[is_known])
-        hits = distinct(np.concatenate(hits))
-        return hits & 0xFFFFFFFF, batches.offsets_of(np.bincount(hits >> 32, minlength=len(texts)))
+        hits, counts = np.unique(np.concatenate(hits), return_counts=True)
+        offsets = batches.offsets_of(np.bincount(hits >> 32, minlength=len(texts)))
+        return hits & 0xFFFFFFFF, _strengths(counts), offsets
 
 
 def feature_hashes(texts: pa.Array) -> list[Hashes]:
@@ -136,6 +142,10 @@ def feature_hashes(texts: pa.Array) -> list[Hashes]:
     return [*stems, *map(words.hashes().grams, GRAMS)]
 
 
+def _strengths(counts: np.ndarray) -> np.ndarray:
+    return 1 + np.log(counts)
+
+
 def _in_shards(rows: DataFrame, shards: int) -> DataFrame:
     return rows.withColumn("shard", F.pmod("draw", F.lit(shards))).repartition(shards, "shard")
 
@@ -211,12 +221,13 @@ def _mix(
 
 def _learn(shard: pa.Table, values: np.ndarray, state: np.ndarray, training: Training) -> pa.Table:
     shard = shard.sort_by([("draw", "ascending"), ("label", "ascending")])
-    examples = shard["at"].to_numpy()
+    examples, strengths = shard["at"].to_numpy(), shard["strengths"].to_numpy()
     labels, (z, n) = shard["label"].to_pylist(), state.copy()
     chance = np.random.default_rng(np.count_nonzero(z))
     for _ in range(training.epochs):
         for number in chance.permutation(len(examples)):
-            own = examples[number]
-            places = np.append(own[chance.random(len(own)) >= training.dropout], len(values) - 1)
-            training.optimizer.learn(z, n, places, values[places], labels[number])
+            shown = chance.random(len(examples[number])) >= training.dropout
+            places = np.append(examples[number][shown], len(values) - 1)
+            inputs = values[places] * np.append(strengths[number][shown], 1.0)
+            training.optimizer.learn(z, n, places, inputs, labels[number])
     return pa.table({"at": np.arange(len(z)), "z": z, "n": n})

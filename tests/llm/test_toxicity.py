@@ -86,6 +86,20 @@ def test_shards_learn_an_insult_whose_words_are_harmless_apart(spark, monkeypatc
     assert_same_rows(wordless, [(1 / (1 + math.exp(-model.bias)),)] * 4)
 
 
+def test_a_repeated_word_counts_for_more_than_a_stray_one(spark):
+    draw = random.Random(0)
+
+    def text(repeats):
+        # The made-up insult is to say "turnip" over and over.
+        return " ".join(word for _ in range(repeats) for word in ["turnip", *prose(draw, 9)])
+
+    harmless = [(" ".join([text(n % 2), *prose(draw, 90)]), 0) for n in range(600)]
+    model = fitted(spark, harmless + [(text(10), 1) for _ in range(200)])
+    texts = numbered(spark, ["turnip", "turnip " * 3, "turnip " * 10])
+    stray, some, many = rows_of(model.score(texts).orderBy("doc_id").select("score"))
+    assert stray < some < many
+
+
 @pytest.mark.parametrize(("labels", "side"), [([], 0), ([0] * 30, -1), ([1] * 30, 1)])
 def test_a_model_of_one_label_or_none_still_scores_every_row(spark, labels, side):
     rows = [(f"some text {number}", label) for number, label in enumerate(labels)]
