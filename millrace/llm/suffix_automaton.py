@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
-# Texts are parsed in blocks of this many bytes side by side, and no phrase spans two blocks.
-BLOCK_BYTES = 256
+from millrace.llm.batches import offsets_of, owners_of
+
+# Texts are parsed side by side in blocks of this many bytes, each after a run-up through the end of
+# the block before it. Neither length has an effect on results.
+BLOCK_BYTES = 384
+RUN_UP_BYTES = 64
 # A cell of a packed automaton has 24 bits for a state, which is enough for such a text.
 MAX_SOURCE_BYTES = 1024 * 1024
 
@@ -69,35 +75,77 @@ def packed(source: bytes) -> np.ndarray:
     return table
 
 
+class _Parser:
+    """Greedy parsing as a walk: a byte extends the open phrase if it can, or else begins one."""
+
+    def __init__(self, table: np.ndarray) -> None:
+        self.no_phrase = np.uint32(len(table))
+        is_known = table[:256] & 0xFF == np.arange(256)
+        self._first_step = np.where(is_known, table[:256] >> 8, self.no_phrase)
+        self._table = np.concatenate([table, np.full(256, 0xFF, np.uint32)])
+
+    def walk_all(self, places: np.ndarray, steps: Sequence[np.ndarray]) -> np.ndarray:
+        """Move places on and count the phrases they begin. A short step moves the first few."""
+        counts = np.zeros(len(places), np.uint16)
+        for symbols in steps:
+            moving = slice(len(symbols))
+            cells = self._table.take(places[moving] + symbols)
+            begins = cells.astype(np.uint8) != symbols
+            places[moving] = np.where(begins, self._first_step.take(symbols), cells >> 8)
+            counts[moving] += begins
+        return counts
+
+    def walk_one(self, place: int, symbols: bytes) -> tuple[int, int]:
+        """The place that some bytes lead to, and the phrases they begin."""
+        table, first_step, count = self._table.data, self._first_step.data, 0
+        for byte in symbols:
+            cell = table[place + byte]
+            if cell & 0xFF == byte:
+                place = cell >> 8
+            else:
+                place, count = first_step[byte], count + 1
+        return place, count
+
+
 class Blocks:
-    """UTF-8 texts laid out so that one array operation takes a step in all of their blocks."""
+    """UTF-8 texts laid out so that one array operation takes a step in all of their blocks.
+
+    Parses that start at different bytes mostly fall into step within a few phrases, so a run-up
+    predicts the state in which a block is entered. The few blocks for which it was wrong are parsed
+    again. The counts are thus those of one pass through each whole text, for linear work.
+    """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
-        counts = -(-np.diff(offsets) // BLOCK_BYTES)
-        owners = np.repeat(np.arange(len(counts)), counts)
-        numbers = np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
-        starts = offsets[owners] + numbers * BLOCK_BYTES
-        lengths = np.minimum(offsets[owners + 1] - starts, BLOCK_BYTES)
-        longest_first = np.argsort(-lengths, kind="stable")
-        starts, lengths = starts[longest_first], lengths[longest_first]
-        unfinished = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
+        self._data, self._texts = data, len(offsets) - 1
+        bounds = offsets_of(-(-np.diff(offsets) // BLOCK_BYTES))
+        self._owners = owners = owners_of(bounds)
+        numbers = np.arange(len(owners)) - bounds[owners]
+        self._starts = offsets[owners] + numbers * BLOCK_BYTES
+        self._ends = np.minimum(offsets[owners + 1], self._starts + BLOCK_BYTES)
+        self._later = np.flatnonzero(numbers)
+        seams = self._starts[self._later]
+        self._run_up = [data[seams + step] for step in range(-RUN_UP_BYTES, 0)]
+        self._longest_first = np.argsort(self._starts - self._ends, kind="stable")
+        starts, ends = self._starts[self._longest_first], self._ends[self._longest_first]
+        unfinished = np.searchsorted(starts - ends, -np.arange((ends - starts).max(initial=0)))
         self._steps = [data[starts[:count] + step] for step, count in enumerate(unfinished)]
-        self._owners = owners[longest_first]
-        self._texts = len(counts)
 
     def phrases(self, table: np.ndarray) -> np.ndarray:
         """How many phrases each text needs if each is the longest that the automaton knows.
 
         A byte that the automaton has never seen is a phrase by itself.
         """
-        nowhere = np.uint32(len(table))
-        first_step = np.where(table[:256] & 0xFF == np.arange(256), table[:256] >> 8, nowhere)
-        table = np.concatenate([table, np.full(256, 0xFF, np.uint32)])
-        places = np.full(len(self._owners), nowhere)
-        counts = np.zeros(len(self._owners), np.uint16)
-        for symbols in self._steps:
-            cells = table.take(places[: len(symbols)] + symbols)
-            begins = cells.astype(np.uint8) != symbols
-            places = np.where(begins, first_step.take(symbols), cells >> 8)
-            counts[: len(symbols)] += begins
+        parser, later, order = _Parser(table), self._later, self._longest_first
+        entries = np.full(len(order), parser.no_phrase)
+        predicted = entries[later]
+        parser.walk_all(predicted, self._run_up)
+        entries[later] = predicted
+        places, exits, counts = entries[order], np.empty_like(entries), np.empty(len(order), int)
+        counts[order] = parser.walk_all(places, self._steps)
+        exits[order] = places
+        entries, exits = entries.tolist(), exits.tolist()
+        for block in later.tolist():
+            if entries[block] != exits[block - 1]:
+                symbols = self._data[self._starts[block] : self._ends[block]].tobytes()
+                exits[block], counts[block] = parser.walk_one(exits[block - 1], symbols)
         return np.bincount(self._owners, counts, self._texts)

@@ -25,23 +25,36 @@ def model(corpus):
 
 def greedy_phrases(text, source):
     count = 0
-    for block in (text[start : start + BLOCK_BYTES] for start in range(0, len(text), BLOCK_BYTES)):
-        while block:
-            length = 1
-            while length < len(block) and block[: length + 1] in source:
-                length += 1
-            block, count = block[length:], count + 1
+    while text:
+        length = 1
+        while length < len(text) and text[: length + 1] in source:
+            length += 1
+        text, count = text[length:], count + 1
     return count
 
 
+def assert_parsed_greedily(texts, source):
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    blocks = Blocks(data, offsets_of(np.array([len(text) for text in texts])))
+    expected = [greedy_phrases(text, source) for text in texts]
+    assert blocks.phrases(packed(source)).tolist() == expected
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.text("ab é\x00", max_size=80), st.lists(st.text("abc é\x00"), min_size=1, max_size=5))
 def test_phrases_are_the_longest_substrings(source, texts):
     texts = [text.encode() for text in (*texts, source * 30, "".join(texts) * 20)]
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    blocks = Blocks(data, offsets_of(np.array([len(text) for text in texts])))
-    expected = [greedy_phrases(text, source.encode()) for text in texts]
-    assert blocks.phrases(packed(source.encode())).tolist() == expected
+    assert_parsed_greedily(texts, source.encode())
+
+
+def test_a_phrase_may_span_many_blocks():
+    source = bytes(random.Random(0).choices(b"abcd", k=6 * BLOCK_BYTES))
+    assert_parsed_greedily([source, b"", source[7:] + source, source[:BLOCK_BYTES]], source)
+
+
+@pytest.mark.parametrize("period", [5, 7, 11])
+def test_a_repetitive_text_whose_parses_never_fall_into_step(period):
+    assert_parsed_greedily([b"a" * (40 * BLOCK_BYTES + 3), b"a" * BLOCK_BYTES], b"a" * period)
 
 
 def test_held_out_documents_get_their_language_and_teach_nothing(spark, data_dir, corpus, tmp_path):
