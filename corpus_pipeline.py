@@ -6,6 +6,8 @@ All but the last return the columns that they were given. No documents give no d
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from millrace.llm.language import LanguageModel
 from millrace.llm.line_dedup import keep_first_occurrences
 from millrace.llm.queries import BENCHMARK, CORPUS, byte_bpe
 from millrace.session import scratch_folder
+from millrace.sources.files import Location
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,10 +65,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents, through Parquet tables in the shared folder."""
-    folder = scratch_folder(spark, "corpus_pipeline")
+    return run_in(spark, sf_dir, scratch_folder(spark, "corpus_pipeline"))
+
+
+def run_in(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Apply the stages through tables in a given folder, going on where an earlier run stopped.
+
+    A finished stage leaves ``<name>.json`` with its table and the number of documents that it kept.
+    Each attempt writes a new table, so what a stopped one left behind is never read. A folder that
+    was begun for another data folder is refused; changes within the data folder are not noticed.
+    """
+    home, source = Location(spark, folder), {"data": Location(spark, sf_dir).uri}
+    if not (home / "_input.json").claim(source):
+        raise ValueError(f"{folder} holds a run over other data than {sf_dir}")
     docs = CORPUS.read_in(spark, sf_dir)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        receipt = home / f"{name}.json"
+        if not receipt.exists():
+            table = home / f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(table.path)
+            kept = spark.read.parquet(table.path).count()
+            receipt.write_json({"table": table.name, "documents": kept})
+        docs = spark.read.parquet((home / receipt.read_json()["table"]).path)
     return docs
