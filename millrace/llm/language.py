@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import batches, suffix_automaton
@@ -21,6 +21,7 @@ from millrace.llm.columns import let, with_fields
 from millrace.llm.staging import sample_per_label, store
 
 UNDETERMINED = "und"
+AUTOMATA = "lang string, size bigint, table binary"
 MAX_MODEL_BYTES = 512 * 1024 * 1024
 # What a phrase costs beside its pointer: its length, or the byte itself if it matched nothing.
 LENGTH_BITS = 8
@@ -51,7 +52,20 @@ class LanguageModel:
             return pa.table({"lang": texts["label"][:1], "size": [len(source)], "table": [table]})
 
         sample = sample_per_label(usable, texts_per_language)
-        built = sample.groupBy("label").applyInArrow(build, "lang string, size long, table binary")
+        return cls._collected(sample.groupBy("label").applyInArrow(build, AUTOMATA))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that was saved at a path."""
+        return cls._collected(spark.read.parquet(path).select("lang", "size", "table"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new Parquet table with a row per language."""
+        rows = [(lang, size, table.tobytes()) for lang, (size, table) in self.automata.items()]
+        spark.createDataFrame(rows, AUTOMATA).write.parquet(path)
+
+    @classmethod
+    def _collected(cls, built: DataFrame) -> LanguageModel:
         built, measures = store(built, size=F.zeroifnull(F.sum(F.octet_length("table"))))
         if measures["size"] > MAX_MODEL_BYTES:
             raise ValueError(f"{measures['count']} languages need a smaller source_bytes")

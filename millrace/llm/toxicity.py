@@ -94,6 +94,19 @@ class ToxicityModel:
         kept = np.flatnonzero(weights[:-1])
         return cls(features[kept], weights[kept], float(weights[-1]))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """The model that was saved at a path."""
+        rows = spark.read.parquet(path).select("feature", "weight").toArrow().sort_by("feature")
+        weights = rows["weight"].to_numpy()
+        return cls(rows["feature"].drop_null().to_numpy(), weights[:-1], float(weights[-1]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new Parquet table of ``feature`` and ``weight``. The bias has a null feature."""
+        features = pa.array([*self.features.tolist(), None], pa.int64())
+        rows = pa.table({"feature": features, "weight": np.append(self.weights, self.bias)})
+        spark.createDataFrame(rows).write.parquet(path)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add each whole text's ``score``: how likely it is toxic, from 0 to 1.
 

@@ -1,5 +1,6 @@
 """The pipeline's decisions take effect, and every query copes with odd and empty tables."""
 
+import json
 import random
 import re
 
@@ -67,6 +68,32 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert_same_rows(verified, expected)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(
+    spark, odd_dir, empty_dir, tmp_path, monkeypatch
+):
+    calls = []
+
+    def drop_nulls(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("text IS NOT NULL")
+
+    def stop_once(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where(F.assert_true(F.lit(len(calls) > 2), "planned stop").isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_nulls), ("second", stop_once)])
+    with pytest.raises(Exception, match="planned stop"):
+        corpus_pipeline.run_in(spark, odd_dir, str(tmp_path))
+    result = corpus_pipeline.run_in(spark, odd_dir, str(tmp_path))
+    expected = [(doc_id,) for doc_id, text in ODD_ROWS if text is not None]
+    assert calls == ["first", "second", "second"]
+    assert_same_rows(result.select("doc_id"), expected)
+    assert json.loads((tmp_path / "second.json").read_text())["documents"] == len(expected)
+    with pytest.raises(ValueError, match="other data"):
+        corpus_pipeline.run_in(spark, empty_dir, str(tmp_path))
+    assert corpus_pipeline.run(spark, empty_dir).collect() == []
+
+
 @pytest.mark.parametrize(
     ("name", "dropped"),
     [("line_dedup", 0), ("near_duplicates", 1), ("decontamination", 2), ("language_id", None)],
