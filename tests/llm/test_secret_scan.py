@@ -35,7 +35,7 @@ WORDS = (
 
 def shaped_spans(text):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, least) in enumerate(PLAIN_SHAPES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -64,6 +64,11 @@ def test_shapes_are_found_where_python_finds_them(spark):
     assert found == expected
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_must_be_long(spark):
+    texts = ['😀 Token = "' + "5f" * 12 + '"', "my_passwd:abcdef", "password = abcde"]
+    assert scan(spark, texts) == [[("assign", 2, 35), ("hex", 11, 35)], [("assign", 3, 16)], []]
+
+
 def test_findings_in_realistic_documents(spark, data_dir, corpus_texts):
     expected = []
     for doc_id, text in corpus_texts.items():
