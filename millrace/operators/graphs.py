@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from millrace.operators.joins import broadcast_if_small, total_bytes
 from millrace.operators.ordered import Slices
-from millrace.session import cached, materialize, materialize_measured, shuffle_partitions
+from millrace.session import (
+    cached,
+    materialize,
+    materialize_measured,
+    shuffle_partitions,
+    without_estimate,
+)
 
 MAX_WALK_STEPS = 300
 
@@ -37,6 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             inner_nodes=F.count_if(F.col("parent").isNotNull() & ~F.col("is_leaf")),
         )
         parents = parents.select("node", F.coalesce("parent", "node").alias("parent"))
+        parents = without_estimate(parents)
         if not measures["inner_nodes"]:
             return parents.toDF("node", "component")
         parents = broadcast_if_small(parents, measures["nodes"], measures["name_bytes"])

@@ -10,6 +10,7 @@ every axis and asked again. The result is exact.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -75,12 +76,13 @@ def sequences(events: DataFrame, linking: Linking = Linking()) -> DataFrame:
         .select("event_id", "time_ms", *AXES, linking.box(0).alias("box"))
     )
     cells = materialize(points.groupBy("box").agg(F.min("event_id").alias("node"), *_bounds()))
-    components = connected_components(_links(_neighbours(cells), points, linking))
-    labelled = materialize(
-        cells.join(components, "node", "left").select(
-            "box", "node", "size", F.coalesce("component", "node").alias("component")
+    labelled = cells.select("box", "node", "size", F.col("node").alias("component"))
+    for merges in _merges(_neighbours(cells), points, linking):
+        labelled = materialize(
+            lookup(labelled, merges.toDF("component", "into"), ["component"], "node", count).select(
+                "box", "node", "size", F.coalesce("into", "component").alias("component")
+            )
         )
-    )
     totals = labelled.groupBy("component").agg(
         F.min("node").alias("sequence_id"), F.sum("size").alias("sequence_size")
     )
@@ -126,8 +128,12 @@ def _neighbours(cells: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "p", "q")
 
 
-def _links(pairs: DataFrame, points: DataFrame, linking: Linking) -> DataFrame:
-    """Edges ``(a, b)`` that connect cells exactly as the links between their events do."""
+def _merges(pairs: DataFrame, points: DataFrame, linking: Linking) -> Iterator[DataFrame]:
+    """Tables ``(node, component)`` that, applied in turn, join cells as their events' links do.
+
+    There are at most two. If the plain links between cells had to be followed to rule out crowded
+    pairs, their components are the first, and only the links between those are left to follow.
+    """
 
     def apart(axis: str, edge: str, other_edge: str) -> Column:
         one, other = f"{edge}.{axis}", f"{other_edge}.{axis}"
@@ -139,6 +145,8 @@ def _links(pairs: DataFrame, points: DataFrame, linking: Linking) -> DataFrame:
     must_link = linking.reaches([apart(axis, "high", "low") for axis in AXES])
     must_link |= linking.links(F.col("p.last"), F.col("q.first"))
     is_sparse = F.col("p.size").cast("double") * F.col("q.size") <= linking.direct_pairs
+    is_open = F.col("finding") != "linked"
+    open_boxes = {side: F.when(is_open, F.col(side)) for side in "pq"}
 
     found = []
     for halvings in range(MAX_HALVINGS + 1):
@@ -148,22 +156,27 @@ def _links(pairs: DataFrame, points: DataFrame, linking: Linking) -> DataFrame:
             .otherwise("crowded")
         )
         pairs, tally = materialize_measured(
-            pairs.where(may_link).withColumn("finding", finding),
+            pairs.where(may_link).withColumn("finding", finding).withColumns(open_boxes),
             crowded=F.count_if(F.col("finding") == "crowded"),
         )
-        linked = pairs.where(F.col("finding") == "linked").select("a", "b")
-        unsettled = _still_apart(pairs, linked) if tally["crowded"] else pairs
-        found += [linked, _compare(unsettled.where(F.col("finding") == "sparse"), points, linking)]
+        linked, unsettled = pairs.where(~is_open).select("a", "b"), pairs.where(is_open)
+        if tally["crowded"]:
+            components = connected_components(linked)
+            unsettled = _still_apart(unsettled, components)
+        if tally["crowded"] and not halvings:
+            yield components
+        else:
+            found.append(linked)
+        found.append(_compare(unsettled.where(F.col("finding") == "sparse"), points, linking))
         crowded = unsettled.where(F.col("finding") == "crowded")
         if not tally["crowded"] or crowded.isEmpty():
             break
         pairs, points = _halve(crowded, points, linking.box(halvings + 1))
-    return reduce(DataFrame.unionByName, found)
+    yield connected_components(reduce(DataFrame.unionByName, found))
 
 
-def _still_apart(pairs: DataFrame, linked: DataFrame) -> DataFrame:
-    """The pairs that the links leave unconnected, with one node for all cells that they join."""
-    components = materialize(connected_components(linked))
+def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs that lie in two components, with one node for all cells of a component."""
     for end in "ab":
         pairs = pairs.join(components.toDF(end, "component"), end, "left")
         pairs = pairs.withColumn(end, F.coalesce("component", end)).drop("component")

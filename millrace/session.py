@@ -100,6 +100,17 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measures["rows_stored"]
 
 
+def without_estimate(stored: DataFrame) -> DataFrame:
+    """Materialized rows without the size that Spark guessed for the plan behind them.
+
+    A checkpoint keeps that guess, and a join multiplies those of its sides. A loop that joins rows
+    to something made of them thus doubles the guess's digits with every turn, until planning takes
+    longer than the work. This is ``createDataFrame(rows.rdd)`` without the way through Python.
+    """
+    spark, rows = stored.sparkSession, stored._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some of the session's settings for the actions inside the block."""

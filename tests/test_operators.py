@@ -143,6 +143,16 @@ def test_components_of_a_random_graph_are_those_that_flooding_finds(spark):
     assert_same_rows(labels, least.items())
 
 
+def test_size_estimates_do_not_pile_up_over_the_turns_of_components(spark, capsys):
+    chain = spark.range(12).selectExpr("id AS a", "id + 1 AS b")
+    labels = connected_components(chain)
+    assert_same_rows(labels, [(node, 0) for node in range(13)])
+    labels.explain("cost")
+    estimates = re.findall(r"sizeInBytes=(\S+)", capsys.readouterr().out)
+    # Spark writes an exponent only for sizes that no unit fits.
+    assert estimates and not [size for size in estimates if "E+" in size]
+
+
 def test_page_rank_meets_its_tolerance_on_a_graph_that_mixes_slowly(spark):
     links = [(0, 1, 3), (1, 0, 1), (2, 0, 1), (2, 3, 2), (4, 5, 1), (5, 4, 9), (5, 3, 1)]
     scores = page_rank(

@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 
 from millrace.functions.geo import EARTH_RADIUS_KM
 from millrace.functions.times import epoch_millis
+from millrace.operators.graphs import connected_components
 from millrace.plans import quakes, quakes_sql
 from millrace.quakes import feed, jobs, locations, reports
 from millrace.quakes.alerts import Alerts
@@ -285,6 +286,21 @@ def test_sequences_that_are_only_settled_by_halving_cells(spark, monkeypatch):
     assert max(depths) >= 2
 
 
+def test_a_crowded_swarm_does_not_make_other_links_be_followed_twice(spark, monkeypatch):
+    draw, searched = random.Random(2), []
+
+    def recorded(edges):
+        searched.append({node for edge in rows_of(edges) for node in edge})
+        return connected_components(edges)
+
+    monkeypatch.setattr("millrace.quakes.sequences.connected_components", recorded)
+    events = [(f"blast{n}", n * HOUR_MS, 10.0, 10.0) for n in range(6)]
+    events += [(f"swarm{n}", 0, draw.uniform(40, 40.2), draw.uniform(20, 20.2)) for n in range(60)]
+    result = sequences(spark.createDataFrame(events, EVENT), Linking(direct_pairs=1))
+    assert_same_rows(result, sequences_by_brute_force(events))
+    assert len(searched) > 1 and sum("blast0" in nodes for nodes in searched) == 1
+
+
 def assert_settled(assigned, regions):
     members = defaultdict(list)
     for row in assigned.collect():
