@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -61,8 +63,12 @@ class Database:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SETTING_PREFIX}url to a database that executors can reach")
         folder = Location(spark, scratch_folder(spark, "database"))
-        folder.make_folder()
-        path = folder.path.removeprefix("file:")
+        # Derby needs a plain local path; it takes one that begins with // for a server's address.
+        if folder.uri.startswith("file:"):
+            folder.make_folder()
+            path = unquote(urlsplit(folder.uri).path)
+        else:
+            path = tempfile.mkdtemp(prefix="millrace-database-")
         spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
         return cls(spark, f"jdbc:derby:{path}/data;create=true", {"driver": EMBEDDED_CLASS})
 

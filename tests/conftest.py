@@ -68,6 +68,12 @@ def sliced(spark):
     spark.conf.unset(MIN_SLICE_ROWS_SETTING)
 
 
+@pytest.fixture
+def shared_by_uri(monkeypatch, tmp_path):
+    """Names the shared folder by a ``file:///`` address instead of a plain path."""
+    monkeypatch.setattr("millrace.session.shared_folder", lambda _: f"file://{tmp_path}/shared")
+
+
 @pytest.fixture
 def job(spark, tmp_path):
     """A job with a new target and new state."""

@@ -27,6 +27,27 @@ def database(spark):
     return Database.embedded(spark)
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_an_embedded_database_lies_in_a_local_shared_folder(spark, monkeypatch, tmp_path, scheme):
+    shared = tmp_path / "100% shared"
+    monkeypatch.setattr("millrace.session.shared_folder", lambda _: f"{scheme}{shared}")
+    database = Database.embedded(spark)
+    database.append(spark.range(3), "numbers")
+    assert_same_rows(database.read("numbers"), [(0,), (1,), (2,)])
+    assert len(list(shared.glob("database-*/data"))) == 1
+
+
+def test_an_embedded_database_stays_out_of_a_remote_shared_folder(spark, monkeypatch, tmp_path):
+    mount = "fs.viewfs.mounttable.remote.link./shared"
+    spark._jsc.hadoopConfiguration().set(mount, f"file://{tmp_path}/remote")
+    monkeypatch.setattr("millrace.session.shared_folder", lambda _: "viewfs://remote/shared")
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    database = Database.embedded(spark)
+    database.append(spark.range(3), "numbers")
+    assert_same_rows(database.read("numbers"), [(0,), (1,), (2,)])
+    assert len(list(tmp_path.glob("millrace-database-*/data"))) == 1
+
+
 def test_export_keeps_rows_and_describes_columns(spark, database, tmp_path):
     database.query('CREATE TABLE staff (name VARCHAR(20), "id" BIGINT NOT NULL, pay DOUBLE)')
     staff = [("", -(2**63), None), (None, 0, -1.5), (" Zoë 😀 ", 0, 2.0), ("z", 2**63 - 1, 0.1)]

@@ -30,6 +30,7 @@ from millrace.sources.web import RecordingTransport, Response, Transport
 from millrace.streaming.snapshots import SnapshotTable
 from tests.compare import (
     assert_dense_offsets,
+    assert_matches_sql,
     assert_one_partition_each,
     assert_same_rows,
     rows_of,
@@ -159,6 +160,11 @@ def test_snapshots_go_on_while_the_topic_is_idle(spark, awkward_dir, job, monkey
     assert len(sizes) >= 3 and set(sizes) == {len(sql_rows(awkward_dir, quakes_sql.FINAL_SNAPSHOT))}
 
 
+def test_snapshots_are_stored_when_the_shared_folder_is_a_uri(spark, awkward_dir, shared_by_uri):
+    snapshot = quakes.quake_snapshot_sync(spark, awkward_dir)
+    assert_matches_sql(snapshot, awkward_dir, quakes_sql.FINAL_SNAPSHOT)
+
+
 def test_a_poller_resumes_and_gets_every_event_once_even_on_a_tick(spark, job):
     service = event_service([START + timedelta(seconds=second) for second in (4.999, 5, 8, 10)])
     feeds = spark.createDataFrame([(2**40, "http://feed.example")], ["poller_id", "address"])
