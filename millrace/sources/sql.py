@@ -1,8 +1,13 @@
-"""SQL databases over JDBC. Executors move the rows; only definitions and counts go directly."""
+"""SQL databases over JDBC or in a shared file.
+
+Executors move the rows; only definitions and counts go directly.
+"""
 
 from __future__ import annotations
 
+import sqlite3
 import tempfile
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
@@ -10,12 +15,15 @@ from itertools import pairwise
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from millrace.session import scratch_folder, settings_under
+from millrace.session import compute, scratch_folder, settings_under, without_estimate
 from millrace.sources.files import Location
 
 SETTING_PREFIX = "spark.millrace.database."
@@ -28,6 +36,18 @@ RANGES_PER_QUERY = 64
 # TINYINT, SMALLINT, INTEGER and BIGINT in java.sql.Types.
 INTEGER_TYPE_CODES = (-6, 5, 4, -5)
 
+FILE_LOCK_SECONDS = 600
+FILE_CACHE_KB = 64_000
+FILE_ROWS_PER_FETCH = 10_000
+FILE_COLUMN_TYPES = {
+    "SMALLINT": pa.int16(),
+    "INTEGER": pa.int32(),
+    "BIGINT": pa.int64(),
+    "DOUBLE PRECISION": pa.float64(),
+    "VARCHAR": pa.string(),
+    "TIMESTAMP": pa.timestamp("us", "UTC"),
+}
+
 
 class SqlColumn(NamedTuple):
     """A column as the database describes it."""
@@ -59,10 +79,14 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
-        """A new Derby database that needs no server. Only a local session's tasks can see it."""
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {SETTING_PREFIX}url to a database that executors can reach")
+        """A new database that needs no server.
+
+        A local session gets Derby. As only one process can open that, a cluster gets a file
+        database in its shared folder.
+        """
         folder = Location(spark, scratch_folder(spark, "database"))
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            return FileDatabase.inside(folder)
         # Derby needs a plain local path; it takes one that begins with // for a server's address.
         if folder.uri.startswith("file:"):
             folder.make_folder()
@@ -130,9 +154,12 @@ class Database:
             split_by = self._quoted(integers[0]) if integers else None
         ranges = [] if split_by is None else self._ranges(table, split_by, where)
         predicates = [f"({where}) AND ({condition})" for condition in ranges] or [where]
+        return self._select(table, predicates).coalesce(self.connections)
+
+    def _select(self, table: str, predicates: list[str]) -> DataFrame:
+        """The rows that meet each predicate, as one partition each."""
         properties = {"fetchsize": "10000", **self.properties}
-        rows = self.spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
-        return rows.coalesce(self.connections)
+        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
 
     def _ranges(self, table: str, key: str, where: str) -> list[str]:
         """Conditions that divide the rows, none with over ``rows_per_read`` unless of one key.
@@ -181,6 +208,106 @@ class Database:
             yield connection
 
 
+class FileDatabase(Database):
+    """An SQLite database at a ``file:`` address, which every task opens for itself.
+
+    All machines must mount the file at the same path, with locks that hold between them. Tasks
+    read side by side, and take turns to write.
+    """
+
+    @classmethod
+    def inside(cls, folder: Location) -> FileDatabase:
+        """The database in a mounted folder; an empty one if the folder is new."""
+        if not folder.uri.startswith("file:"):
+            raise RuntimeError(
+                f"set {SETTING_PREFIX}url to a database that executors can reach, "
+                "or spark.checkpoint.dir to a folder that they all mount"
+            )
+        folder.make_folder()
+        return cls(folder.spark, (folder / "data.sqlite").uri)
+
+    def query(self, statement: str, *values: object) -> list[tuple]:
+        with _open_file(self.url) as connection, connection:
+            return connection.execute(statement, values).fetchall()
+
+    def columns(self, table: str) -> list[SqlColumn]:
+        described = self.query(f"PRAGMA table_info({table})")
+        if not described:
+            raise LookupError(f"there is no table {table}")
+        return [
+            SqlColumn(index + 1, name, kind.partition("(")[0], not required, "INT" in kind)
+            for index, name, kind, required, *_ in described
+        ]
+
+    def ensure_table(self, table: str, definition: str) -> None:
+        self.query(f"CREATE TABLE IF NOT EXISTS {table} ({definition})")
+
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Insert rows from at most ``connections`` tasks, each in one transaction.
+
+        A task gathers its rows in a private file first, and locks the shared one only to copy
+        them. It leaves a receipt with them, so that it adds nothing if Spark runs it again.
+        """
+        self.ensure_table("append_receipts", "task VARCHAR NOT NULL PRIMARY KEY")
+        url, append_id = self.url, uuid.uuid4().hex
+        names, slots = ", ".join(map(self._quoted, rows.columns)), ",".join("?" * len(rows.columns))
+
+        def insert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            task = f"{append_id}-{TaskContext.get().partitionId()}"
+            with _open_file("") as own:
+                own.execute(f"CREATE TABLE gathered ({names})")
+                for batch in batches:
+                    values = zip(*map(_to_file, batch.columns))
+                    own.executemany(f"INSERT INTO gathered VALUES ({slots})", values)
+                own.commit()
+                own.execute("ATTACH ? AS shared", [url])
+                own.execute(f"PRAGMA shared.cache_size = -{FILE_CACHE_KB}")
+                own.execute("BEGIN IMMEDIATE")
+                if own.execute("INSERT OR IGNORE INTO append_receipts VALUES (?)", [task]).rowcount:
+                    own.execute(f"INSERT INTO shared.{table} ({names}) SELECT * FROM main.gathered")
+                own.commit()
+            yield from ()
+
+        compute(rows.coalesce(self.connections).mapInArrow(insert, rows.schema))
+
+    def _select(self, table: str, predicates: list[str]) -> DataFrame:
+        url, columns = self.url, self.columns(table)
+        schema = pa.schema({column.name: FILE_COLUMN_TYPES[column.type_name] for column in columns})
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with _open_file(url) as connection:
+                for number in (number for batch in batches for number in batch["id"].to_pylist()):
+                    result = connection.execute(f"SELECT * FROM {table} WHERE {predicates[number]}")
+                    while rows := result.fetchmany(FILE_ROWS_PER_FETCH):
+                        arrays = list(map(_from_file, zip(*rows), schema.types))
+                        yield pa.record_batch(arrays, schema=schema)
+
+        numbers = self.spark.range(0, len(predicates), 1, len(predicates)).toDF("id")
+        # Spark would take the table to be as small as these numbers, and broadcast it in a join.
+        return without_estimate(numbers).mapInArrow(fetch, from_arrow_schema(schema))
+
+    def _quoted(self, name: str) -> str:
+        return '"' + name.replace('"', '""') + '"'
+
+
+def _open_file(url: str) -> closing[sqlite3.Connection]:
+    """Connect to an SQLite file. An empty address gives a private one, gone once it is closed."""
+    return closing(sqlite3.connect(url, timeout=FILE_LOCK_SECONDS, uri=True))
+
+
+def _to_file(column: pa.Array) -> list:
+    """A column's values as SQLite holds them, with times as text in UTC."""
+    if pa.types.is_timestamp(column.type):
+        column = column.cast(pa.timestamp("us", "UTC")).cast(pa.string())
+    return column.to_pylist()
+
+
+def _from_file(values: Sequence, kind: pa.DataType) -> pa.Array:
+    if pa.types.is_timestamp(kind):
+        return pa.array(values, pa.string()).cast(kind)
+    return pa.array(values, kind)
+
+
 def _histogram(rows: str, key: str, ranges: Sequence[KeyRange], limit: int) -> str:
     """SQL for the filled buckets of equal width within some ranges.
 

@@ -74,6 +74,12 @@ def shared_by_uri(monkeypatch, tmp_path):
     monkeypatch.setattr("millrace.session.shared_folder", lambda _: f"file://{tmp_path}/shared")
 
 
+@pytest.fixture
+def as_cluster(spark, monkeypatch):
+    """Makes the session pass for a cluster's. Its Python tasks do run in processes of their own."""
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster.example:7077")
+
+
 @pytest.fixture
 def job(spark, tmp_path):
     """A job with a new target and new state."""

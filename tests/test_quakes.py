@@ -170,6 +170,11 @@ def test_the_watcher_runs_when_the_shared_folder_is_a_uri(spark, awkward_dir, sh
     assert_matches_sql(snapshot, awkward_dir, quakes_sql.WATCHED_LOCATION_COUNTS)
 
 
+def test_the_watcher_needs_no_database_server_on_a_cluster(spark, awkward_dir, as_cluster):
+    snapshot = quakes.quake_watch_app(spark, awkward_dir)
+    assert_matches_sql(snapshot, awkward_dir, quakes_sql.WATCHED_LOCATION_COUNTS)
+
+
 def test_a_poller_resumes_and_gets_every_event_once_even_on_a_tick(spark, job):
     service = event_service([START + timedelta(seconds=second) for second in (4.999, 5, 8, 10)])
     feeds = spark.createDataFrame([(2**40, "http://feed.example")], ["poller_id", "address"])
