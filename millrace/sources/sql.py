@@ -21,7 +21,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from millrace.session import compute, scratch_folder, settings_under, without_estimate
 from millrace.sources.files import Location
@@ -150,12 +150,15 @@ class Database:
         one connection. All three arguments are SQL.
         """
         if split_by is None:
-            integers = [column.name for column in self.columns(table) if column.is_integer]
-            split_by = self._quoted(integers[0]) if integers else None
+            split_by = self._first_integer(table)
         ranges = [] if split_by is None else self._ranges(table, split_by, where)
         predicates = [f"({where}) AND ({condition})" for condition in ranges] or [where]
         return self._select(table, predicates).coalesce(self.connections)
 
+    def _first_integer(self, table: str) -> str | None:
+        integers = [column.name for column in self.columns(table) if column.is_integer]
+        return self._quoted(integers[0]) if integers else None
+
     def _select(self, table: str, predicates: list[str]) -> DataFrame:
         """The rows that meet each predicate, as one partition each."""
         properties = {"fetchsize": "10000", **self.properties}
@@ -248,6 +251,8 @@ class FileDatabase(Database):
         A task gathers its rows in a private file first, and locks the shared one only to copy
         them. It leaves a receipt with them, so that it adds nothing if Spark runs it again.
         """
+        if not self.query(f"PRAGMA table_info({table})"):
+            self._create_table(table, to_arrow_schema(rows.schema))
         self.ensure_table("append_receipts", "task VARCHAR NOT NULL PRIMARY KEY")
         url, append_id = self.url, uuid.uuid4().hex
         names, slots = ", ".join(map(self._quoted, rows.columns)), ",".join("?" * len(rows.columns))
@@ -270,6 +275,16 @@ class FileDatabase(Database):
 
         compute(rows.coalesce(self.connections).mapInArrow(insert, rows.schema))
 
+    def _create_table(self, table: str, schema: pa.Schema) -> None:
+        """Create a table, with an index on the column that divides its reads by default."""
+        type_names = {kind: name for name, kind in FILE_COLUMN_TYPES.items()}
+        if unfit := [column.name for column in schema if column.type not in type_names]:
+            raise TypeError(f"a file database has no type for {', '.join(unfit)}")
+        declared = [f"{self._quoted(column.name)} {type_names[column.type]}" for column in schema]
+        self.ensure_table(table, ", ".join(declared))
+        if key := self._first_integer(table):
+            self.query(f"CREATE INDEX {self._quoted(f'{table}_ranges')} ON {table} ({key})")
+
     def _select(self, table: str, predicates: list[str]) -> DataFrame:
         url, columns = self.url, self.columns(table)
         schema = pa.schema({column.name: FILE_COLUMN_TYPES[column.type_name] for column in columns})
@@ -299,12 +314,17 @@ def _to_file(column: pa.Array) -> list:
     """A column's values as SQLite holds them, with times as text in UTC."""
     if pa.types.is_timestamp(column.type):
         column = column.cast(pa.timestamp("us", "UTC")).cast(pa.string())
+    if pa.types.is_floating(column.type):
+        # SQLite would turn NaN into null.
+        return ["NaN" if value != value else value for value in column.to_pylist()]
     return column.to_pylist()
 
 
 def _from_file(values: Sequence, kind: pa.DataType) -> pa.Array:
     if pa.types.is_timestamp(kind):
         return pa.array(values, pa.string()).cast(kind)
+    if pa.types.is_floating(kind):
+        values = [float(value) if value == "NaN" else value for value in values]
     return pa.array(values, kind)
 
 

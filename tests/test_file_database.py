@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from millrace.session import compute
-from millrace.sources.sql import Database
+from millrace.sources.sql import Database, export_table
 from millrace.streaming.snapshots import SnapshotTable
 from tests.compare import assert_same_rows, rows_of
 
@@ -89,3 +89,38 @@ def test_a_stopped_snapshot_is_completed_once(spark, database, monkeypatch):
     table.append(spark.range(9), "second")
     stored = database.read(table.name).groupBy("snapshot_no", "query_time").count()
     assert_same_rows(stored.drop("query_time"), [(1, 2), (2, 5)])
+
+
+def test_a_new_table_is_described_and_exported_whole(spark, database, tmp_path):
+    keys = [None, None, -(2**63), 2**63 - 1, 7, 7, *range(30)]
+    staff = [(str(key), key, 0.5) for key in keys]
+    database.append(spark.createDataFrame(staff, "name string, `order` long, pay double"), "staff")
+    exported = export_table(replace(database, rows_per_read=2), "staff", str(tmp_path))
+    assert_same_rows(exported, staff)
+    assert_same_rows(
+        spark.read.json(f"{tmp_path}/columns").select("position", "name", "type", "nullable"),
+        [
+            (1, "name", "VARCHAR", True),
+            (2, "order", "BIGINT", True),
+            (3, "pay", "DOUBLE PRECISION", True),
+        ],
+    )
+
+
+def test_a_range_of_a_new_table_is_read_without_a_full_scan(spark, database):
+    database.append(spark.range(0).selectExpr("'' AS name", "id"), "fresh")
+    assert database.read("fresh").dtypes == [("name", "string"), ("id", "bigint")]
+    [step] = database.query("EXPLAIN QUERY PLAN SELECT * FROM fresh WHERE id > 1 AND id <= 5")
+    assert "USING INDEX" in step[-1]
+
+
+def test_numbers_that_are_not_finite_stay_apart_from_null(spark, database):
+    values = [float("nan"), float("inf"), float("-inf"), 5e-324, None]
+    database.append(spark.createDataFrame(zip(values), "x double"), "doubles")
+    stored = [row.x for row in database.read("doubles").collect()]
+    assert sorted(map(repr, stored)) == sorted(map(repr, values))
+
+
+def test_a_column_that_cannot_be_stored_is_refused(spark, database):
+    with pytest.raises(TypeError, match="ids"):
+        database.append(spark.range(1).select(F.array("id").alias("ids")), "lists")
